@@ -1,0 +1,66 @@
+"""General DataFrame steps that the other operators share."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
+    """A few rows, or none, as a table of the given schema.
+
+    Handed over as Arrow, they become a constant of the plan: reading them starts no Python worker.
+    """
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables, matched by column name. A column that a table lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def side_by_side(*figures: DataFrame) -> DataFrame:
+    """One row with the columns of several tables that have at most one row each. An empty table gives nulls."""
+    stacked = union_all(figures)
+    return stacked.agg(*(F.max(column).alias(column) for column in stacked.columns))
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Per key, the ``values`` of the row that comes first in ``order``.
+
+    This is an aggregation, not a window, so a key with very many rows is reduced before the shuffle.
+    """
+    first = F.min_by(F.struct(*values), F.struct(*order))
+    return rows.groupBy(*keys).agg(first.alias("first")).select(*keys, "first.*")
+
+
+def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
+    """The first ``count`` rows in the given order, numbered from 1 in a leading ``place`` column."""
+    best = rows.orderBy(*order).limit(count)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+
+
+def with_sequence_key(rows: DataFrame, name: str, block: Column) -> DataFrame:
+    """Put a key in front that numbers the rows from 0, by ``block`` and then by all their columns.
+
+    The numbering depends only on the content, not on how the rows are ordered or split. Each block, such as a year,
+    is numbered on its own; only the blocks' sizes are brought together.
+    """
+    blocked = rows.withColumn("block", block)
+    sizes = blocked.groupBy(F.col("block").alias("sized_block")).count()
+    offsets = sizes.select(
+        "sized_block", (F.sum("count").over(Window.orderBy("sized_block")) - F.col("count")).alias("offset")
+    )
+    within_block = F.row_number().over(Window.partitionBy("block").orderBy(*rows.columns)) - 1
+    return blocked.join(offsets, F.col("block").eqNullSafe(F.col("sized_block"))).select(
+        (F.col("offset") + within_block).cast("int").alias(name), *rows.columns
+    )

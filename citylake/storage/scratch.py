@@ -1,0 +1,52 @@
+"""Intermediate results that must outlive any one executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="citylake-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path under the cluster's shared ``spark.checkpoint.dir``.
+
+    Results are read from it lazily, so nothing here deletes it: let the cluster expire old folders.
+    """
+    return f"{_shared_root(spark).rstrip('/')}/citylake/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write the rows to a scratch table and read them back.
+
+    This cuts the lineage, survives lost executors, and tells the optimizer the true size of the rows.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block. Lost partitions are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
