@@ -9,23 +9,24 @@ from citylake.analytics.economy import air_levels
 from citylake.analytics.weather import city_weather
 from citylake.functions.dates import date_key, is_weekend, key_date
 from citylake.functions.exact import exact_mean, exact_sum
-from citylake.operators.series import RECORD_FIELDS, TEMPERATURE, WIND
+from citylake.operators.series import RECORD_FIELDS, TEMPERATURE, WIND, fields_of
 
 
-def hourly_trips_vs_weather(trips: DataFrame, points: DataFrame) -> DataFrame:
+def hourly_trips_vs_weather(trips: DataFrame, samples: DataFrame) -> DataFrame:
     """Each clock hour with a pickup: its trips, their mean fare, and the city's weather, null where unmeasured."""
     pickups = trips.withColumn("hour_start", F.window("pickup_datetime", "1 hour").start)
     demand = pickups.groupBy("hour_start").agg(F.count("*").alias("trips"), exact_mean("fare_amount").alias("avg_fare"))
-    weather = city_weather(points.withColumn("hour_start", F.window("ts", "1 hour").start), "hour_start", RECORD_FIELDS)
-    return demand.join(weather, "hour_start", "left")
+    measured = samples.withColumn("hour_start", F.window("ts", "1 hour").start)
+    return demand.join(city_weather(measured, "hour_start", RECORD_FIELDS), "hour_start", "left")
 
 
-def daily_weather(points: DataFrame) -> DataFrame:
+def daily_weather(samples: DataFrame) -> DataFrame:
     """The city's temperature and wind on every day that has a point of any field."""
-    return city_weather(points.withColumn("date_key", date_key("ts")), "date_key", [TEMPERATURE, WIND])
+    measured = samples.where(F.coalesce(*fields_of(samples)).isNotNull())
+    return city_weather(measured.withColumn("date_key", date_key("ts")), "date_key", [TEMPERATURE, WIND])
 
 
-def city_daily_overview(taxi: DataFrame, air: DataFrame, points: DataFrame, rates: DataFrame) -> DataFrame:
+def city_daily_overview(taxi: DataFrame, air: DataFrame, samples: DataFrame, rates: DataFrame) -> DataFrame:
     """One row per day with trips, air readings or weather. Each source is reduced to days before any join."""
     mobility = taxi.groupBy("date_key").agg(
         F.sum("total_trips").alias("trips"), exact_sum("total_fare").alias("revenue_usd")
@@ -33,7 +34,7 @@ def city_daily_overview(taxi: DataFrame, air: DataFrame, points: DataFrame, rate
     keyed_rates = rates.select(date_key("fx_date").alias("date_key"), F.col("usd_eur_rate").cast("double"))
     days = (
         mobility.join(air_levels(air, "date_key"), "date_key", "full")
-        .join(daily_weather(points), "date_key", "full")
+        .join(daily_weather(samples), "date_key", "full")
         .where("date_key IS NOT NULL")
         .join(keyed_rates, "date_key", "left")
     )

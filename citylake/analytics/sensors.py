@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from citylake.operators.air import sensor_days
 from citylake.operators.proximity import proximity_groups
+from citylake.operators.relational import join_lookup
 
 SAME_SITE_KM = 0.01
 
 
 def station_pollutant_summary(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per station and pollutant: the number of readings, the days that they cover, and their mean."""
-    days = sensor_days(readings).join(sensors, "sensor_id")
+    days = join_lookup(sensor_days(readings), sensors, "sensor_id")
     return days.groupBy("location_id", "parameter", "taxi_zone_id").agg(
         F.sum("readings").alias("readings"),
         F.count_distinct("reading_date").alias("days"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylake.functions.bands import Bands
@@ -15,8 +15,9 @@ from citylake.operators.series import (
     TEMPERATURE,
     WIND,
     TimeRange,
+    aggregate_fields,
+    fields_of,
     last_points,
-    unpivot_fields,
 )
 
 CHARTED_FIELDS = (TEMPERATURE, HUMIDITY, WIND)
@@ -32,11 +33,11 @@ GAUGE_COLORS = {
 GAUGE_FIELDS = tuple(GAUGE_COLORS)
 
 
-def latest_reading(points: DataFrame, clock: datetime) -> DataFrame:
+def latest_reading(samples: DataFrame, clock: datetime) -> DataFrame:
     """Each location's last temperature and humidity of the past hour, with its color. A silent series has no row."""
-    recent = points.where(F.col("field").isin(*GAUGE_FIELDS) & TimeRange.before(clock, CURRENT_FOR).covers())
+    latest = last_points(samples.where(TimeRange.before(clock, CURRENT_FOR).covers()), GAUGE_FIELDS)
     colors = (F.when(F.col("field") == field, bands.label("value")) for field, bands in GAUGE_COLORS.items())
-    return last_points(recent).select(*SERIES_KEY, "ts", "value", F.coalesce(*colors).alias("color"))
+    return latest.select(*SERIES_KEY, "ts", "value", F.coalesce(*colors).alias("color"))
 
 
 def series_stats(hourly_means: DataFrame) -> DataFrame:
@@ -55,30 +56,25 @@ def dashboard_panels(hourly_means: DataFrame, current: DataFrame) -> DataFrame:
     return series_stats(hourly_means).join(gauges, list(SERIES_KEY), "left")
 
 
-def city_weather(points: DataFrame, period: str, fields: Sequence[str]) -> DataFrame:
+def city_weather(samples: DataFrame, period: str, fields: Sequence[str]) -> DataFrame:
     """Per value of the ``period`` column and field, the mean over locations of each location's own mean.
 
     So a location weighs the same however often it reports.
     """
-    own_means = (F.avg(F.when(F.col("field") == field, F.col("value"))).alias(field) for field in fields)
-    locations = points.groupBy(period, "location").agg(*own_means)
-    return locations.groupBy(period).agg(*(F.avg(field).alias(field) for field in fields))
+    means = [F.avg(field).alias(field) for field in fields]
+    return samples.groupBy(period, "location").agg(*means).groupBy(period).agg(*means)
 
 
-def weather_revisions(hours: DataFrame, fields: Sequence[str]) -> DataFrame:
+def weather_revisions(hours: DataFrame) -> DataFrame:
     """Per series of parsed polls: its points, those sent again, those that changed, and the size of the changes.
 
     Only each point's first and last sending matter, so a poll delivered twice needs no deduplication.
     """
-    sending = F.struct("poll_id", "hour_pos")
-
-    def history(field: str) -> tuple[Column, Column]:
-        sent = F.when(F.isnotnull(field), sending)
-        change = F.when(F.min(sent) < F.max(sent), F.abs(F.max_by(field, sent) - F.min_by(field, sent)))
-        return (F.count(field) > 0).alias("is_point"), change.alias("change")
-
-    points = unpivot_fields(hours, ["location", "ts"], {field: history(field) for field in fields}).where("is_point")
-    return points.groupBy(*SERIES_KEY).agg(
+    sending = "nvl2({field}, struct(poll_id, hour_pos, {field} AS value), NULL)"
+    ends = aggregate_fields(hours, ["location", "ts"], fields_of(hours), first=f"min({sending})", last=f"max({sending})")
+    change = F.expr("IF(first < last, abs(last.value - first.value), NULL)")
+    changes = ends.where("first IS NOT NULL").withColumn("change", change)
+    return changes.groupBy(*SERIES_KEY).agg(
         F.count("*").alias("points"),
         F.count("change").alias("resent_points"),
         F.count_if(F.col("change") > 0).alias("revised_points"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,14 +11,20 @@ from citylake.functions.columns import ColumnOrName, as_column
 
 EARTH_RADIUS_KM = 6371.0
 
+_HALF_DEGREE = math.radians(0.5)
+
+
+def haversine(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName) -> Column:
+    """The haversine of the angle between two points. It grows with their distance, so it is enough to compare by."""
+    north = F.sin((as_column(lat2) - as_column(lat1)) * _HALF_DEGREE)
+    east = F.sin((as_column(lon2) - as_column(lon1)) * _HALF_DEGREE)
+    return north**2 + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east**2
+
 
 def haversine_km(lat1: ColumnOrName, lon1: ColumnOrName, lat2: ColumnOrName, lon2: ColumnOrName) -> Column:
     """The great-circle distance between two points; null if any coordinate is."""
-    north = F.sin(F.radians(as_column(lat2) - as_column(lat1)) / 2)
-    east = F.sin(F.radians(as_column(lon2) - as_column(lon1)) / 2)
-    half_chord_squared = north**2 + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east**2
-    # Rounding can push the term just outside 0 to 1. This form of clamping keeps nulls, which ``least`` would skip.
-    half_angle = F.nanvl(F.asin(F.sqrt(F.abs(half_chord_squared))), F.pi() / 2)
+    # Rounding can push the haversine just outside 0 to 1. This way of clamping keeps nulls, which ``least`` would skip.
+    half_angle = F.nanvl(F.asin(F.sqrt(F.abs(haversine(lat1, lon1, lat2, lon2)))), F.lit(math.pi / 2))
     return half_angle * (2 * EARTH_RADIUS_KM)
 
 

@@ -8,10 +8,9 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from citylake.analytics.weather import CHARTED_FIELDS, CURRENT_FOR, dashboard_panels, latest_reading
-from citylake.operators.series import DEFAULT_RANGE, TimeRange, hourly_mean, poll_points
+from citylake.operators.series import DEFAULT_RANGE, TimeRange, hourly_mean, poll_samples
 from citylake.sources.weather import SPARSE, PollFormat
 from citylake.storage.series_store import SeriesStore
 from citylake.storage.warehouse import RESULTS, Warehouse
@@ -56,7 +55,7 @@ def ingest_polls(
         .first()
     )
     if counts.records_written:
-        store.upsert(poll_points(poll_format.parse(polls), list(poll_format.measures)), batch)
+        store.upsert(poll_samples(poll_format.parse(polls)), batch)
     run = IngestRun(**counts.asDict(), duration_seconds=time.monotonic() - started)
     logger.log(logging.INFO if run.records_written else logging.ERROR, "weather ingest %s: %s", run.status, run)
     return run
@@ -66,6 +65,6 @@ def refresh_dashboard(
     store: SeriesStore, warehouse: Warehouse, clock: datetime, length: timedelta = DEFAULT_RANGE
 ) -> DataFrame:
     """Store the hourly temperature, humidity and wind of the range before the clock time, and return their panels."""
-    charted = store.read(TimeRange.before(clock, length)).where(F.col("field").isin(*CHARTED_FIELDS))
-    hourly = warehouse.publish(RESULTS, "weather_hourly", hourly_mean(charted))
+    charted = hourly_mean(store.read(TimeRange.before(clock, length)), CHARTED_FIELDS)
+    hourly = warehouse.publish(RESULTS, "weather_hourly", charted)
     return dashboard_panels(hourly, latest_reading(store.read(TimeRange.before(clock, CURRENT_FOR)), clock))

@@ -18,13 +18,13 @@ TERMS = ("zone_trips", TEMPERATURE, WIND, "is_weekend")
 MAX_PM25 = 500
 
 
-def pm25_observations(taxi: DataFrame, air: DataFrame, points: DataFrame) -> DataFrame:
+def pm25_observations(taxi: DataFrame, air: DataFrame, samples: DataFrame) -> DataFrame:
     """Each station day that has a zone and a credible PM2.5, with its zone's pickups and the city's weather."""
     pickups = zone_days(taxi).selectExpr("date_key", "pickup_zone_id AS taxi_zone_id", "trips")
     return (
         air.where(F.isnotnull("taxi_zone_id") & (F.col("pm25") <= MAX_PM25))
         .join(pickups, ["date_key", "taxi_zone_id"], "left")
-        .join(daily_weather(points), "date_key", "left")
+        .join(daily_weather(samples), "date_key", "left")
         .select(
             "pm25",
             F.zeroifnull("trips").alias("zone_trips"),

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from citylake.functions.air import POLLUTANTS, aqi_from_pm25, null_if_negative
 from citylake.functions.dates import date_key
 from citylake.functions.exact import hundredths, rounded_quotient
+from citylake.operators.relational import join_lookup
 
 LOOKBACK_DAYS = 90
 
-# A station has one taxi zone, so carrying the zone along does not split the key.
 STATION_DAY = ("date_key", "location_id", "taxi_zone_id")
 FACT_COLUMNS = (*STATION_DAY, *POLLUTANTS, "aqi")
 _TOTALS = [(pollutant, total) for pollutant in POLLUTANTS for total in ("hundredths", "readings")]
@@ -25,7 +25,7 @@ def enrich_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     The sensor list grows with the data, so Spark decides by its size whether to broadcast it. In a shuffled join,
     adaptive execution splits the readings of a hot sensor over many tasks.
     """
-    return readings.join(sensors, "sensor_id").select(
+    return join_lookup(readings, sensors, "sensor_id").select(
         "response_id", "reading_pos", "sensor_id", "reading_date", "location_id", "taxi_zone_id", "parameter", "value"
     )
 
@@ -51,14 +51,19 @@ def station_day_totals(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     by_pollutant = (
         F.when(F.col("parameter") == pollutant, F.col(total)).alias(f"{pollutant}_{total}") for pollutant, total in _TOTALS
     )
-    days = sensor_days(readings).join(sensors, "sensor_id").withColumn("date_key", date_key("reading_date"))
+    days = join_lookup(sensor_days(readings), sensors, "sensor_id").withColumn("date_key", date_key("reading_date"))
     return add_station_day_totals(days.select(*STATION_DAY, *by_pollutant))
 
 
 def add_station_day_totals(totals: DataFrame) -> DataFrame:
-    """Add up totals that belong to the same station and day."""
+    """Add up totals that belong to the same station and day.
+
+    The station's one taxi zone is carried as an aggregate, so a query that does not use it never has it worked out.
+    """
     names = (f"{pollutant}_{total}" for pollutant, total in _TOTALS)
-    return totals.groupBy(*STATION_DAY).agg(*(F.sum(name).alias(name) for name in names))
+    return totals.groupBy("date_key", "location_id").agg(
+        F.max("taxi_zone_id").alias("taxi_zone_id"), *(F.sum(name).alias(name) for name in names)
+    )
 
 
 def with_pollutant_means(totals: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from citylake.functions.columns import literal_rows
-from citylake.functions.geo import haversine_km, position_km
+from citylake.functions.geo import haversine, haversine_km, position_km
 from citylake.operators.grid import cube, with_cubes_in_reach
 from citylake.operators.relational import first_per_key, union_all
 from citylake.storage.scratch import materialize
@@ -29,8 +30,7 @@ def with_nearest_zone(points: DataFrame, zones: DataFrame, max_inline_zones: int
     """
     listed = zones.take(max_inline_zones + 1)
     if len(listed) <= max_inline_zones:
-        lookup = literal_rows((zone.asDict() for zone in listed), zones.schema)
-        matched = points.withColumn("match", F.when(_is_located(), F.array_min(F.transform(lookup, _candidate))))
+        matched = _compare_in_place(points, listed, zones.schema)
     else:
         matched = points.join(_search_outwards(points, zones), _POINT, "left")
     return matched.select(
@@ -46,6 +46,15 @@ def _is_located() -> Column:
     return F.abs("latitude") + F.abs("longitude") < float("inf")
 
 
+def _compare_in_place(points: DataFrame, zones: list[Row], schema: StructType) -> DataFrame:
+    """Add each point's best ``match`` from a constant array, without moving or multiplying any row."""
+    ranked = sorted(zones, key=lambda zone: (zone.ordinal, zone.zone_id))
+    lookup = literal_rows((zone.asDict() for zone in ranked), schema)
+    distances = F.transform(lookup, lambda zone: haversine("latitude", "longitude", zone["lat"], zone["lon"]))
+    measured = points.withColumn("distances", F.when(_is_located(), distances))
+    return measured.withColumn("match", F.get(lookup, F.expr("int(array_position(distances, array_min(distances))) - 1")))
+
+
 def _candidate(zone: Column) -> Column:
     """A zone as a struct that sorts by how well it matches the current point."""
     distance = haversine_km("latitude", "longitude", zone["lat"], zone["lon"])

@@ -1,6 +1,11 @@
-"""Weather time series as points: one ``value`` per ``location``, ``field`` and second ``ts``.
+"""Weather time series.
 
-Points are sent more than once and corrected later. ``ingest_seq`` orders the writes, and the highest one counts.
+A *point* is one ``value`` of a ``field`` at a ``location`` and second ``ts``. Points are sent more than once and
+corrected later; a sequence number orders the writes, and the highest one counts.
+
+Series are processed and stored as *samples*: one row per location and second, in which every field has a column for
+its value and one, ``<field>_seq``, for the write that it comes from. That sends one row through each shuffle in place
+of one per field, and lets a query on one field skip the others' columns.
 """
 
 from __future__ import annotations
@@ -17,13 +22,13 @@ from citylake.functions.dates import wall_clock
 TEMPERATURE = "temperature_c"
 HUMIDITY = "humidity_pct"
 WIND = "wind_speed_kmh"
-PRECIPITATION = "precipitation_mm"
-RECORD_FIELDS = (TEMPERATURE, HUMIDITY, WIND, PRECIPITATION)
+RECORD_FIELDS = (TEMPERATURE, HUMIDITY, WIND, "precipitation_mm")
+ALL_FIELDS = (*RECORD_FIELDS, "pressure_hpa", "cloud_cover_pct")
 
 SERIES_KEY = ("location", "field")
 DEFAULT_RANGE = timedelta(days=7)
 
-# Measures of wide records whose field has another name in the series.
+# Measures of incoming records whose field has another name in the series.
 _FIELD_OF_MEASURE = {"humidity_percent": HUMIDITY}
 
 
@@ -44,57 +49,78 @@ class TimeRange:
         return (F.col(column) >= wall_clock(self.start)) & (F.col(column) < wall_clock(self.stop))
 
 
-def field_names(measures: Sequence[str]) -> list[str]:
-    """The series' names for the measure columns of wide records."""
-    return [_FIELD_OF_MEASURE.get(measure, measure) for measure in measures]
+def fields_of(rows: DataFrame) -> list[str]:
+    """The weather fields that the rows have a column for."""
+    return [field for field in ALL_FIELDS if field in rows.columns]
+
+
+def _newest_values(records: DataFrame, sequence: str, order: str) -> DataFrame:
+    records = records.withColumnsRenamed(_FIELD_OF_MEASURE)
+    fields = fields_of(records)
+    return records.groupBy("location", "ts").agg(
+        *(F.expr(f"max_by({field}, nvl2({field}, {order}, NULL)) AS {field}") for field in fields),
+        *(F.expr(f"max(nvl2({field}, {sequence}, NULL)) AS {field}_seq") for field in fields),
+    )
+
+
+def record_samples(records: DataFrame) -> DataFrame:
+    """The samples of gauge records, cut down to the second. A null in a newer record erases nothing."""
+    return _newest_values(records.withColumn("ts", F.window("ts", "1 second").start), "ingest_seq", "ingest_seq")
+
 
+def poll_samples(hours: DataFrame) -> DataFrame:
+    """The samples of parsed polls, with the ``poll_id`` as sequence number. Within a poll, the later position wins."""
+    return _newest_values(hours, "poll_id", "struct(poll_id, hour_pos)")
 
-def unpivot_fields(rows: DataFrame, keys: Sequence[str], figures: Mapping[str, Sequence[Column]]) -> DataFrame:
-    """Aggregate wide rows by ``keys``, then give each field a row with its own named ``figures``.
 
-    Aggregating before unpivoting sends one row per key through the shuffle, not one per field.
-    """
-    per_field = (F.struct(F.lit(field).alias("field"), *aggregates) for field, aggregates in figures.items())
-    return rows.groupBy(*keys).agg(F.array(*per_field).alias("fields")).select(*keys, F.inline_outer("fields"))
+def newest_writes(samples: DataFrame) -> DataFrame:
+    """Combine samples of the same location and second, keeping each field's newest write."""
+    fields = fields_of(samples)
+    return samples.groupBy("location", "ts").agg(
+        *(F.max_by(field, f"{field}_seq").alias(field) for field in fields),
+        *(F.max(f"{field}_seq").alias(f"{field}_seq") for field in fields),
+    )
 
 
-def _newest_points(records: DataFrame, fields: Sequence[str], order: Column) -> DataFrame:
-    figures = {
-        field: (
-            F.max_by(field, F.when(F.isnotnull(field), order)).alias("value"),
-            F.max(F.when(F.isnotnull(field), F.col("ingest_seq"))).alias("ingest_seq"),
-        )
-        for field in fields
-    }
-    points = unpivot_fields(records.withColumnsRenamed(_FIELD_OF_MEASURE), ["location", "ts"], figures)
-    return points.where("value IS NOT NULL").select(*SERIES_KEY, "ts", "value", "ingest_seq")
+def _per_field(fields: Sequence[str], figures: Mapping[str, str]) -> Column:
+    members = ", ".join(f"{expression} AS {name}" for name, expression in {"field": "'{field}'", **figures}.items())
+    return F.expr(f"array({', '.join(f'struct({members.format(field=field)})' for field in fields)})")
 
 
-def record_points(records: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
-    """The points of wide gauge records, cut down to the second. A null in a newer record erases nothing."""
-    return _newest_points(records.withColumn("ts", F.window("ts", "1 second").start), fields, F.col("ingest_seq"))
+def aggregate_fields(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], **figures: str) -> DataFrame:
+    """One row per key and ``field``, with named SQL aggregates in which ``{field}`` stands for the field's column."""
+    aggregated = rows.groupBy(*keys).agg(_per_field(fields, figures).alias("fields"))
+    return aggregated.select(*keys, F.inline_outer("fields"))
 
 
-def poll_points(hours: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The points of parsed polls, with the ``poll_id`` as ``ingest_seq``. Within a poll, the later position wins."""
-    records = hours.withColumnRenamed("poll_id", "ingest_seq")
-    return _newest_points(records, field_names(measures), F.struct("ingest_seq", "hour_pos"))
+def points(samples: DataFrame) -> DataFrame:
+    """One row per point, with its sequence number as ``ingest_seq``."""
+    values = _per_field(fields_of(samples), {"value": "{field}", "ingest_seq": "{field}_seq"})
+    unpivoted = samples.select("location", "ts", F.inline(values))
+    return unpivoted.where("value IS NOT NULL").select(*SERIES_KEY, "ts", "value", "ingest_seq")
 
 
-def series_slice(points: DataFrame, field: str, time_range: TimeRange) -> DataFrame:
+def series_slice(samples: DataFrame, field: str, time_range: TimeRange) -> DataFrame:
     """One field's values over a time range, at every location."""
-    return points.where((F.col("field") == field) & time_range.covers()).select("location", "ts", "value")
+    return samples.where(F.isnotnull(field) & time_range.covers()).select("location", "ts", F.col(field).alias("value"))
 
 
-def hourly_mean(points: DataFrame) -> DataFrame:
+def hourly_mean(samples: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The number and mean of each series' points per clock hour, labelled with its end. Empty hours have no row."""
-    hours = points.withColumn("window_end", F.window("ts", "1 hour").end)
-    return hours.groupBy(*SERIES_KEY, "window_end").agg(
-        F.count("*").alias("points"), F.avg("value").alias("mean_value")
+    hours = samples.withColumn("window_end", F.window("ts", "1 hour").end)
+    means = aggregate_fields(
+        hours, ["location", "window_end"], fields, points="count({field})", mean_value="avg({field})"
     )
-
-
-def last_points(points: DataFrame) -> DataFrame:
-    """Each series' point with the latest time, and among those the newest write."""
-    last = F.max(F.struct("ts", "ingest_seq", "value")).alias("last")
-    return points.groupBy(*SERIES_KEY).agg(last).select(*SERIES_KEY, "last.ts", "last.value", "last.ingest_seq")
+    return means.where("points > 0").select(*SERIES_KEY, "window_end", "points", "mean_value")
+
+
+def last_points(samples: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Each series' point with the latest time."""
+    return aggregate_fields(
+        samples,
+        ["location"],
+        fields,
+        ts="max(nvl2({field}, ts, NULL))",
+        value="max_by({field}, nvl2({field}, ts, NULL))",
+        ingest_seq="max_by({field}_seq, nvl2({field}, ts, NULL))",
+    ).where("ts IS NOT NULL")

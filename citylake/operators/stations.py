@@ -29,7 +29,10 @@ def distinct_sensors(sensor_listings: DataFrame) -> DataFrame:
 
 def dim_zone(sensor_listings: DataFrame, taxi_zones: DataFrame) -> DataFrame:
     """The station dimension: every station that lists a sensor, with its nearest taxi zone."""
-    return with_nearest_zone(distinct_stations(sensor_listings), taxi_zones).selectExpr(
+    # Stations are few bytes but much work each, so Spark would otherwise give them too few tasks.
+    cores = sensor_listings.sparkSession.sparkContext.defaultParallelism
+    stations = distinct_stations(sensor_listings).repartition(cores, F.xxhash64("location_id"))
+    return with_nearest_zone(stations, taxi_zones).selectExpr(
         "location_id AS zone_key",
         "location_id AS zone_id",
         "location_name AS zone_name",

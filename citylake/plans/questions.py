@@ -10,7 +10,7 @@ from citylake.operators.dimensions import usable_gdp
 from citylake.plans.air import fact_air_quality_daily
 from citylake.plans.loads import loaded_warehouse
 from citylake.plans.star import clean_gdp, clean_trips, fact_taxi_daily, trip_totals, usable_rates
-from citylake.plans.weather import weather_points
+from citylake.plans.weather import gauge_samples
 from citylake.sources.inputs import TAXI_ZONES
 
 
@@ -112,7 +112,7 @@ def key_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_trips_vs_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's taxi demand beside the city's weather in that hour."""
-    return city.hourly_trips_vs_weather(clean_trips(spark, data_dir), weather_points(spark, data_dir))
+    return city.hourly_trips_vs_weather(clean_trips(spark, data_dir), gauge_samples(spark, data_dir))
 
 
 def city_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +120,6 @@ def city_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return city.city_daily_overview(
         trip_totals(spark, data_dir),
         fact_air_quality_daily(spark, data_dir),
-        weather_points(spark, data_dir),
+        gauge_samples(spark, data_dir),
         usable_rates(spark, data_dir),
     )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ def scratch_series(spark: SparkSession, tags: SeriesTags) -> SeriesStore:
 
 def polled_points(store: SeriesStore) -> DataFrame:
     """A series that polls have filled, with the ``poll_id`` that each value comes from."""
-    return store.read().drop("day").withColumnRenamed("ingest_seq", "poll_id")
+    return series.points(store.read()).withColumnRenamed("ingest_seq", "poll_id")
 
 
 def parse_weather_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def ingest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how much later polls revise the values of earlier ones."""
-    return weather.weather_revisions(SPARSE.parse(WEATHER_POLLS.read(spark, data_dir)), list(SPARSE.measures))
+    return weather.weather_revisions(SPARSE.parse(WEATHER_POLLS.read(spark, data_dir)))
 
 
 def _ingest(spark: SparkSession, data_dir: str, poll_format: PollFormat) -> DataFrame:
@@ -66,9 +65,9 @@ def weather_ingest_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingest(spark, data_dir, DENSE)
 
 
-def weather_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gauge records as points after all corrections, without storing them."""
-    return series.record_points(WEATHER_RECORDS.read(spark, data_dir))
+def gauge_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gauges' series after all corrections, without storing it."""
+    return series.record_samples(WEATHER_RECORDS.read(spark, data_dir))
 
 
 def upsert_weather_points(spark: SparkSession, data_dir: str, tags: SeriesTags = GAUGE_TAGS) -> DataFrame:
@@ -76,14 +75,14 @@ def upsert_weather_points(spark: SparkSession, data_dir: str, tags: SeriesTags =
     records, store = WEATHER_RECORDS.read(spark, data_dir), scratch_series(spark, tags)
     is_older = F.col("ingest_seq") <= records.agg(F.avg("ingest_seq")).first()[0]
     for part in (records.where(is_older), records.where(~is_older)):
-        store.upsert(series.record_points(part))
-    return store.read().drop("day")
+        store.upsert(series.record_samples(part))
+    return series.points(store.read())
 
 
-def _points_in(spark: SparkSession, data_dir: str, time_range: TimeRange, fields: Sequence[str]) -> DataFrame:
-    """The points of at least a time range. Filtering the records, not the points, lets the scan skip the rest."""
+def _samples_in(spark: SparkSession, data_dir: str, time_range: TimeRange) -> DataFrame:
+    """The samples of at least a time range. Filtering the records, not the samples, lets the scan skip the rest."""
     covering = TimeRange(time_range.start, time_range.stop + timedelta(seconds=1))
-    return series.record_points(WEATHER_RECORDS.read(spark, data_dir).where(covering.covers()), fields)
+    return series.record_samples(WEATHER_RECORDS.read(spark, data_dir).where(covering.covers()))
 
 
 def series_slice(
@@ -91,12 +90,12 @@ def series_slice(
 ) -> DataFrame:
     """One field of the gauges' series over the range before the clock time."""
     time_range = TimeRange.before(clock, length)
-    return series.series_slice(_points_in(spark, data_dir, time_range, [field]), field, time_range)
+    return series.series_slice(_samples_in(spark, data_dir, time_range), field, time_range)
 
 
 def hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean temperature, humidity and wind per location and hour, after corrections."""
-    return series.hourly_mean(series.record_points(WEATHER_RECORDS.read(spark, data_dir), weather.CHARTED_FIELDS))
+    return series.hourly_mean(gauge_samples(spark, data_dir), weather.CHARTED_FIELDS)
 
 
 def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +106,7 @@ def series_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_reading(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """Each location's current temperature and humidity, with their colors."""
     past_hour = TimeRange.before(clock, weather.CURRENT_FOR)
-    return weather.latest_reading(_points_in(spark, data_dir, past_hour, weather.GAUGE_FIELDS), clock)
+    return weather.latest_reading(_samples_in(spark, data_dir, past_hour), clock)
 
 
 def weather_dashboard(
@@ -115,5 +114,5 @@ def weather_dashboard(
 ) -> DataFrame:
     """Store the gauges' series, and refresh the dashboard from it: statistics, current values and colors."""
     store = scratch_series(spark, GAUGE_TAGS)
-    store.upsert(weather_points(spark, data_dir))
+    store.upsert(gauge_samples(spark, data_dir))
     return refresh_dashboard(store, scratch_warehouse(spark), clock, length)

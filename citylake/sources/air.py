@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citylake.functions.exact import round_to_hundredths
 from citylake.functions.parsing import parse_date
+from citylake.operators.relational import with_costly_column
 from citylake.sources.payloads import succeeded, with_document
 
 STATION_DOCUMENT = """struct<results: array<struct<
@@ -54,12 +55,9 @@ def daily_readings(pages: DataFrame) -> DataFrame:
         F.split_part("request_path", F.lit("/"), F.lit(3)).try_cast("bigint").alias("sensor_id"),
         "document",
     )
-    readings = entries.select("*", F.posexplode("document.results").alias("reading_pos", "reading")).select(
-        "response_id",
-        "reading_pos",
-        "sensor_id",
-        parse_date(F.substring("reading.period.datetimeFrom.local", 1, 10)).alias("reading_date"),
-        "reading.value",
+    readings = entries.select("response_id", "sensor_id", F.posexplode("document.results").alias("reading_pos", "sent"))
+    day = parse_date(F.substring("sent.period.datetimeFrom.local", 1, 10))
+    dated = with_costly_column(readings.where("sent.value IS NOT NULL"), "reading_date", day)
+    return dated.where("reading_date IS NOT NULL").select(
+        "response_id", "reading_pos", "sensor_id", "reading_date", round_to_hundredths("sent.value").alias("value")
     )
-    usable = readings.where("value IS NOT NULL AND reading_date IS NOT NULL")
-    return usable.withColumn("value", round_to_hundredths("value"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylake.functions.parsing import parse_date, parse_number
+from citylake.operators.relational import with_costly_column
 from citylake.sources.payloads import with_document
 
 GDP_RECORDS = """array<struct<
@@ -37,8 +38,7 @@ def fx_observations(files: DataFrame) -> DataFrame:
     """One row per data line of every CSV body: a line with eight fields and a real date. Other lines are skipped."""
     lines = files.select("file_id", F.explode(F.split("body", r"\r?\n")).alias("line"))
     parsed = F.from_csv("line", f"{FX_LINE}, corrupt string", {"escape": '"', "columnNameOfCorruptRecord": "corrupt"})
-    # Passing through a generator keeps the filter below from parsing each line again.
-    fields = lines.select("file_id", F.inline(F.array(parsed)))
+    fields = with_costly_column(lines, "fields", parsed).select("file_id", "fields.*")
     day = parse_date("time_period")
     return fields.where(F.isnull("corrupt") & day.isNotNull()).select(
         "file_id",

@@ -9,18 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 from citylake.storage.files import Location
 
 
+# Spark gives a scan task at least this many bytes of files, which can unpack to twenty times as much JSON.
+_BYTES_PER_SCAN_TASK = 4 * 2**20
+
+
 @dataclass(frozen=True)
 class RawTable:
-    """A Parquet input. Its schema is declared, so a delivery cannot change it and no file is opened to infer it."""
+    """A Parquet input. Its schema is declared, so a delivery cannot change it and no file is opened to infer it.
+
+    A table of payloads names a ``spread_by`` column. If its files are too small for the scan to use all cores, the
+    rows are spread by that column before they are parsed. A larger table is never shuffled for this.
+    """
 
     name: str
     schema: str
+    spread_by: str | None = None
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """Read the file or folder ``<root>/<name>.parquet``, or else ``<root>/<name>`` as the Bronze layer has it."""
         delivered = Location(spark, root) / f"{self.name}.parquet"
         source = delivered if delivered.exists() else Location(spark, root) / self.name
-        return spark.read.schema(self.schema).parquet(source.path)
+        rows = spark.read.schema(self.schema).parquet(source.path)
+        cores = spark.sparkContext.defaultParallelism
+        if self.spread_by and source.size() < cores * _BYTES_PER_SCAN_TASK / 2:
+            return rows.repartition(cores, self.spread_by)
+        return rows
 
 
 TRIPS = RawTable(
@@ -40,10 +53,12 @@ STATION_PAGES = RawTable(
 READING_PAGES = RawTable(
     "air_reading_pages",
     "response_id bigint, request_path string, fetched_at timestamp_ntz, http_status int, payload string",
+    spread_by="response_id",
 )
 WEATHER_POLLS = RawTable(
     "weather_polls",
     "poll_id bigint, location string, fetched_at timestamp_ntz, http_status int, payload string",
+    spread_by="poll_id",
 )
 WEATHER_RECORDS = RawTable(
     "weather_records",

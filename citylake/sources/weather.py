@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citylake.functions.parsing import parse_wall_clock
+from citylake.operators.relational import with_costly_column
 from citylake.sources.payloads import succeeded, with_document
 
 # The reasons for which a poll fails.
@@ -31,13 +32,8 @@ class PollFormat:
         """One row per usable hour of every successful poll. A poll that was delivered twice gives its rows twice."""
         documents = with_document(polls.where(succeeded()), self._document_type)
         hours = documents.select("poll_id", "location", F.posexplode(self._hours()).alias("hour_pos", "hour"))
-        return hours.select(
-            "poll_id",
-            "location",
-            "hour_pos",
-            parse_wall_clock("hour.time").alias("ts"),
-            *(f"hour.{measure}" for measure in self.measures),
-        ).where("ts IS NOT NULL")
+        timed = with_costly_column(hours, "ts", parse_wall_clock("hour.time")).where("ts IS NOT NULL")
+        return timed.select("poll_id", "location", "hour_pos", "ts", *(f"hour.{name}" for name in self.measures))
 
     def outcomes(self, polls: DataFrame) -> DataFrame:
         """One row per poll, however often delivered: its status, the hours it sent, those usable, and any error."""

@@ -36,6 +36,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         file_system, path = self._resolve()

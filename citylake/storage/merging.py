@@ -11,7 +11,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 
 from citylake.functions.columns import is_any_of
-from citylake.operators.relational import local_table
+from citylake.operators.relational import local_table, union_all
 from citylake.storage.files import Location
 from citylake.storage.scratch import cached
 
@@ -34,11 +34,13 @@ def read_partitions(table: Location, schema: str) -> DataFrame:
     return table.spark.read.schema(schema).parquet(table.path)
 
 
-def replace_partitions(rows: DataFrame, table: Location, column: str) -> None:
-    """Replace the partitions that the rows fall in and leave the rest. A large partition is split over many tasks."""
-    rows.hint("rebalance", column).write.partitionBy(column).save(
-        table.path, format="parquet", mode="overwrite", partitionOverwriteMode="dynamic"
-    )
+def replace_partitions(rows: DataFrame, table: Location, column: str, many_partitions: bool = False) -> None:
+    """Replace the partitions that the rows fall in, and leave the rest.
+
+    With ``many_partitions`` the rows are first regrouped, so that not every task writes a small file to each of them.
+    """
+    arranged = rows.hint("rebalance", column) if many_partitions else rows
+    arranged.write.partitionBy(column).option("partitionOverwriteMode", "dynamic").parquet(table.path, "overwrite")
 
 
 @dataclass(frozen=True)
@@ -54,6 +56,7 @@ class MergedTable:
     schema: str
     partition_column: str
     combine: Callable[[DataFrame], DataFrame]
+    many_partitions: bool = False
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first merge."""
@@ -83,7 +86,7 @@ class MergedTable:
         if self._holds_rows():
             with cached(changes):
                 touched = is_any_of(self.partition_column, partition_values(changes, self.partition_column))
-                self._stage(self.combine(self.read().where(touched).unionByName(changes)), entry)
+                self._stage(self.combine(union_all([self.read().where(touched), changes])), entry)
         else:
             self._stage(changes, entry)
         self._publish(entry)
@@ -105,7 +108,8 @@ class MergedTable:
         (self._staging / entry / _READY).write_text("")
 
     def _publish(self, entry: str) -> None:
-        replace_partitions(read_partitions(self._staging / entry, self.schema), self.location, self.partition_column)
+        staged = read_partitions(self._staging / entry, self.schema)
+        replace_partitions(staged, self.location, self.partition_column, self.many_partitions)
         self._receipt(entry).write_text("")
 
 

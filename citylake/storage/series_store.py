@@ -1,24 +1,27 @@
-"""The stored weather time series, partitioned by day."""
+"""The stored weather time series."""
 
 from __future__ import annotations
 
 import uuid
 from dataclasses import asdict, dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylake.operators.series import SERIES_KEY, TimeRange
+from citylake.functions.dates import date_key, wall_clock
+from citylake.operators.series import ALL_FIELDS, TimeRange, newest_writes
 from citylake.storage.files import Location
 from citylake.storage.merging import MergedTable
 
-POINT_SCHEMA = """measurement string, city string, source string, location string, field string, ts timestamp_ntz,
-    value double, ingest_seq bigint, day date"""
+SAMPLE_SCHEMA = ", ".join(
+    ["location string, ts timestamp_ntz", *(f"{field} double, {field}_seq bigint" for field in ALL_FIELDS), "day int"]
+)
 
 
 @dataclass(frozen=True)
 class SeriesTags:
-    """What tells one feed's points from another's in the same store."""
+    """What tells one feed's points from another's under the same root."""
 
     measurement: str
     city: str
@@ -29,37 +32,43 @@ GAUGE_TAGS = SeriesTags("city_weather", "New York", "gauges")
 POLL_TAGS = SeriesTags("city_weather", "New York", "polls")
 
 
-def _newest_writes(points: DataFrame) -> DataFrame:
-    return points.groupBy("measurement", "city", "source", *SERIES_KEY, "ts", "day").agg(
-        F.max_by("value", "ingest_seq").alias("value"), F.max("ingest_seq").alias("ingest_seq")
-    )
+def _with_day(samples: DataFrame) -> DataFrame:
+    return samples.withColumn("day", date_key("ts"))
 
 
 @dataclass(frozen=True)
 class SeriesStore:
-    """One feed's view of a stored series: it writes points under its tags and reads back only those."""
+    """One feed's samples, stored as ``<root>/measurement=…/city=…/source=…/day=…``.
 
-    location: Location
+    The tags are partitions. So they cost nothing per row, feeds never rewrite each other's files, and reading the
+    root as Parquet gives all feeds with their tags as columns.
+    """
+
+    root: Location
     tags: SeriesTags
 
+    @property
+    def location(self) -> Location:
+        """This feed's folder."""
+        return self.root / "/".join(f"{tag}={quote(value, safe=' ')}" for tag, value in asdict(self.tags).items())
+
     @property
     def _table(self) -> MergedTable:
-        return MergedTable(self.location, POINT_SCHEMA, "day", _newest_writes)
+        return MergedTable(
+            self.location, SAMPLE_SCHEMA, "day", lambda rows: _with_day(newest_writes(rows)), many_partitions=True
+        )
 
-    def upsert(self, points: DataFrame, batch: str | None = None) -> None:
-        """Write points; where one is stored already, the higher ``ingest_seq`` stays. Only their days are rewritten.
+    def upsert(self, samples: DataFrame, batch: str | None = None) -> None:
+        """Write samples of some or all fields. Where a point is stored already, the higher sequence number stays.
 
-        Writing the same points again changes nothing. Naming the ``batch`` also saves the work of such a replay.
+        Writing the same samples again changes nothing. Naming the ``batch`` also saves the work of such a replay.
         """
-        tags = {tag: F.lit(value) for tag, value in asdict(self.tags).items()}
-        self._table.merge(points.withColumns({**tags, "day": F.to_date("ts")}), batch or uuid.uuid4().hex)
+        self._table.merge(_with_day(samples), batch or uuid.uuid4().hex)
 
     def read(self, time_range: TimeRange | None = None) -> DataFrame:
-        """The feed's points, with their ``day``. With a time range, only the days that it touches are opened."""
-        points = self._table.read()
-        for tag, value in asdict(self.tags).items():
-            points = points.where(F.col(tag) == value).drop(tag)
+        """The stored samples, with the key of their ``day``. With a time range, only its days are opened."""
+        samples = self._table.read()
         if time_range is None:
-            return points
-        days = F.col("day").between(time_range.start.date(), time_range.stop.date())
-        return points.where(days & time_range.covers())
+            return samples
+        days = F.col("day").between(date_key(wall_clock(time_range.start)), date_key(wall_clock(time_range.stop)))
+        return samples.where(days & time_range.covers())

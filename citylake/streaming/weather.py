@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citylake.analytics.weather import CHARTED_FIELDS, CURRENT_FOR, GAUGE_FIELDS
 from citylake.functions.columns import is_any_of
-from citylake.functions.dates import wall_clock
+from citylake.functions.dates import date_key, wall_clock
 from citylake.jobs.weather import ingest_polls
 from citylake.operators.relational import local_table
-from citylake.operators.series import hourly_mean, last_points, record_points
+from citylake.operators.series import SERIES_KEY, hourly_mean, last_points, record_samples
 from citylake.sources.inputs import WEATHER_POLLS, WEATHER_RECORDS
 from citylake.sources.weather import SPARSE, PollFormat
 from citylake.storage.files import Location
@@ -24,7 +24,7 @@ from citylake.streaming.landing import HOURLY, Schedule, follow
 
 RUN_SCHEMA = """status string, polls bigint, failed_polls bigint, records_fetched bigint, records_written bigint,
     errors array<string>, duration_seconds double"""
-HOURLY_SCHEMA = "location string, field string, window_end timestamp_ntz, points bigint, mean_value double, day date"
+HOURLY_SCHEMA = "location string, field string, window_end timestamp_ntz, points bigint, mean_value double, day int"
 LAST_POINT_SCHEMA = "location string, ts timestamp_ntz, value double, ingest_seq bigint, field string"
 
 
@@ -48,10 +48,11 @@ def stream_hourly_mean(landing: str, store: SeriesStore, means: Location, schedu
     """
 
     def load(records: DataFrame, batch: str) -> None:
-        store.upsert(record_points(records, CHARTED_FIELDS), batch)
-        days = partition_values(records.withColumn("day", F.to_date("ts")), "day")
-        hours = hourly_mean(store.read().where(is_any_of("day", days)))
-        replace_partitions(hours.withColumn("day", F.expr("date(window_end - INTERVAL 1 HOUR)")), means, "day")
+        store.upsert(record_samples(records), batch)
+        days = partition_values(records.withColumn("day", date_key("ts")), "day")
+        hours = hourly_mean(store.read().where(is_any_of("day", days)), CHARTED_FIELDS)
+        dated = hours.withColumn("day", date_key(F.expr("window_end - INTERVAL 1 HOUR")))
+        replace_partitions(dated, means, "day", many_partitions=True)
 
     return follow(WEATHER_RECORDS, landing, store.location, load, schedule)
 
@@ -61,8 +62,13 @@ def read_hourly_means(means: Location) -> DataFrame:
     return read_partitions(means, HOURLY_SCHEMA).drop("day")
 
 
+def _later_points(points: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("ts", "ingest_seq", "value"))
+    return points.groupBy(*SERIES_KEY).agg(latest.alias("latest")).select(*SERIES_KEY, "latest.*")
+
+
 def _last_point_table(location: Location) -> MergedTable:
-    return MergedTable(location, LAST_POINT_SCHEMA, "field", last_points)
+    return MergedTable(location, LAST_POINT_SCHEMA, "field", _later_points)
 
 
 def stream_latest_reading(
@@ -76,7 +82,7 @@ def stream_latest_reading(
 
     def load(records: DataFrame, batch: str) -> None:
         measured = records.where(F.col("ts") < wall_clock(clock or datetime.now()))
-        table.merge(last_points(record_points(measured, GAUGE_FIELDS)), batch)
+        table.merge(last_points(record_samples(measured), GAUGE_FIELDS), batch)
 
     return follow(WEATHER_RECORDS, landing, last_values, load, schedule)
 
