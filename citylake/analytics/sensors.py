@@ -35,7 +35,8 @@ def sensor_coverage(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         F.max("reading_date").alias("last_date"),
         F.zeroifnull(F.max("gap")).alias("longest_gap_days"),
     )
-    return sensors.select("sensor_id", "location_id").join(reported, "sensor_id", "full").fillna(0, ["readings", "days"])
+    listed = sensors.select("sensor_id", "location_id")
+    return listed.join(reported, "sensor_id", "full").fillna(0, ["readings", "days"])
 
 
 def colocated_station_groups(stations: DataFrame, distance_km: float = SAME_SITE_KM) -> DataFrame:

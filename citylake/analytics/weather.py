@@ -71,7 +71,9 @@ def weather_revisions(hours: DataFrame) -> DataFrame:
     Only each point's first and last sending matter, so a poll delivered twice needs no deduplication.
     """
     sending = "nvl2({field}, struct(poll_id, hour_pos, {field} AS value), NULL)"
-    ends = aggregate_fields(hours, ["location", "ts"], fields_of(hours), first=f"min({sending})", last=f"max({sending})")
+    ends = aggregate_fields(
+        hours, ["location", "ts"], fields_of(hours), first=f"min({sending})", last=f"max({sending})"
+    )
     change = F.expr("IF(first < last, abs(last.value - first.value), NULL)")
     changes = ends.where("first IS NOT NULL").withColumn("change", change)
     return changes.groupBy(*SERIES_KEY).agg(

@@ -52,9 +52,9 @@ def fare_by_zone_rollup(taxi: DataFrame, taxi_zones: DataFrame) -> DataFrame:
         F.zeroifnull(exact_sum("total_tips")).alias("total_tips"),
     )
     boroughs = taxi_zones.selectExpr("zone_id AS pickup_zone_id", "borough")
-    zones = taxi.groupBy("pickup_zone_id").agg(*sums).join(boroughs, "pickup_zone_id", "left").fillna({"borough": UNKNOWN})
+    zones = taxi.groupBy("pickup_zone_id").agg(*sums).join(boroughs, "pickup_zone_id", "left")
     level = F.expr("CASE grouping_id() WHEN 0 THEN 'zone' WHEN 1 THEN 'borough' ELSE 'total' END AS level")
-    levels = zones.rollup("borough", "pickup_zone_id").agg(level, *sums)
+    levels = zones.fillna({"borough": UNKNOWN}).rollup("borough", "pickup_zone_id").agg(level, *sums)
     return levels.selectExpr(
         "level",
         "borough",

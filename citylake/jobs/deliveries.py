@@ -28,7 +28,9 @@ def merged_taxi_fact(warehouse: Warehouse) -> MergedTable:
 
 def merge_trips(trips: DataFrame, delivery: str, warehouse: Warehouse) -> bool:
     """Add cleaned trips to the stored fact. Returns False, and changes nothing, if that delivery is in it already."""
-    changes = taxi.fact_taxi_daily(trips).withColumns({"deliveries": F.lit(1).cast("bigint"), "month": key_month("date_key")})
+    changes = taxi.fact_taxi_daily(trips).withColumns(
+        {"deliveries": F.lit(1).cast("bigint"), "month": key_month("date_key")}
+    )
     return merged_taxi_fact(warehouse).merge(changes, delivery)
 
 

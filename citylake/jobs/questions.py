@@ -73,4 +73,5 @@ def answer_business_questions(warehouse: Warehouse) -> DataFrame:
         [FACT_TAXI, FACT_AIR, DIM_FX, DIM_GDP],
     )
     answers = answer_tables(Star(spark, found))
-    return headline_figures(run_concurrently(spark, lambda name: warehouse.publish(RESULTS, name, answers[name]), answers))
+    stored = run_concurrently(spark, lambda name: warehouse.publish(RESULTS, name, answers[name]), answers)
+    return headline_figures(stored)

@@ -28,7 +28,9 @@ def hourly_profiles(trips: DataFrame) -> DataFrame:
     pickups = trips.selectExpr("pickup_location_id AS pickup_zone_id", "hour(pickup_datetime) AS hour").dropna()
     shares = ", ".join(f"sum(IF(hour = {hour}, count, 0)) / sum(count)" for hour in _HOURS)
     hours = pickups.groupBy("pickup_zone_id", "hour").count()
-    return hours.groupBy("pickup_zone_id").agg(F.sum("count").alias("trips"), F.expr(f"array({shares})").alias("profile"))
+    return hours.groupBy("pickup_zone_id").agg(
+        F.sum("count").alias("trips"), F.expr(f"array({shares})").alias("profile")
+    )
 
 
 def zone_demand_clusters(trips: DataFrame, clusters: int = CLUSTERS) -> DataFrame:

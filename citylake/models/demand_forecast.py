@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,31 +12,23 @@ from citylake.functions.dates import wall_clock
 from citylake.operators.series import TimeRange
 from citylake.storage.scratch import materialize
 
-# A factor is estimated as if this many further trips had agreed with the coarser estimate, so thin data moves it little.
-PRIOR_TRIPS = 30.0
-
-# The groupings whose factors refine the forecast, one after another, from coarse to fine.
-FACTORS = (
-    ("hour",),
-    ("weekday",),
-    ("weekday", "hour"),
-    ("pickup_zone_id", "hour"),
-    ("pickup_zone_id", "is_weekend"),
-)
+# The groupings whose factors refine a zone's mean demand, one after another.
+FACTORS = (("hour",), ("pickup_zone_id", "hour"), ("weekday",), ("weekday", "hour"))
 
 _HOUR = timedelta(hours=1)
 _SLOT = ["pickup_zone_id", "weekday", "hour"]
 
 
 def zone_demand_forecast(trips: DataFrame, history: TimeRange, horizon: timedelta = timedelta(days=7)) -> DataFrame:
-    """The ``actual_trips`` and ``predicted_trips`` of each hour of the horizon, for every zone with trips in the history.
+    """The ``actual_trips`` and ``predicted_trips`` per hour of the horizon, for each zone seen in the history.
 
-    A forecast is the zone's mean hourly demand times factors for the hour and weekday, first the city's and then the
-    zone's own. Only the history, which starts and stops on whole hours, informs it. The trips are read once.
+    A forecast is the zone's mean hourly demand times factors for the hour of the day, the city's and the zone's own,
+    and for the weekday. Only the history, which starts and stops on whole hours, informs it. The trips are read once.
     """
     coming = TimeRange(history.stop, history.stop + horizon)
     pickups = trips.where(TimeRange(history.start, coming.stop).covers("pickup_datetime")).select(
-        F.col("pickup_location_id").alias("pickup_zone_id"), F.window("pickup_datetime", "1 hour").start.alias("hour_start")
+        F.col("pickup_location_id").alias("pickup_zone_id"),
+        F.window("pickup_datetime", "1 hour").start.alias("hour_start"),
     )
     demand = materialize(pickups.dropna().groupBy(*pickups.columns).agg(F.count("*").alias("trips")), "demand")
     past = demand.where(history.covers("hour_start"))
@@ -69,14 +62,26 @@ def _weekly_rates(past: DataFrame, zones: DataFrame, history: TimeRange) -> Data
     """The expected ``rate`` of each zone in each of the week's 168 hours."""
     observed = _with_slot(past).groupBy(*_SLOT).agg(F.sum("trips").alias("trips"))
     week = _with_slot(zones.withColumn("hour_start", _each_hour(TimeRange.before(history.stop, timedelta(days=7)))))
-    zone = Window.partitionBy("pickup_zone_id")
-    slots = (
-        week.join(observed, _SLOT, "left")
-        .withColumns({"trips": F.zeroifnull("trips"), "is_weekend": F.col("weekday") >= 5, "hours": _occurrences(history)})
-        .withColumn("rate", F.sum("trips").over(zone) / F.sum("hours").over(zone))
+    counted = week.join(observed, _SLOT, "left").withColumns(
+        {"trips": F.zeroifnull("trips"), "hours": _occurrences(history)}
     )
+    zone = Window.partitionBy("pickup_zone_id")
+    slots = materialize(counted.withColumn("rate", F.sum("trips").over(zone) / F.sum("hours").over(zone)), "slots")
     for keys in FACTORS:
-        group = Window.partitionBy(*keys)
-        seen, expected = F.sum("trips").over(group), F.sum(F.col("rate") * F.col("hours")).over(group)
-        slots = slots.withColumn("rate", F.col("rate") * (seen + PRIOR_TRIPS) / (expected + PRIOR_TRIPS))
+        slots = _refine(slots, keys)
     return slots.select(*_SLOT, "rate")
+
+
+def _refine(slots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Scale each group's rates by the trips seen over those expected, shrunk towards 1 where that may be chance.
+
+    This is the empirical Bayes estimate for Poisson counts: how far the groups differ beyond counting noise, measured
+    over all of them, decides how far any one of them is believed.
+    """
+    seen, expected = F.sum("trips"), F.sum(F.col("rate") * F.col("hours"))
+    groups = slots.groupBy(*keys).agg(seen.alias("seen"), expected.alias("expected"))
+    excess = groups.selectExpr("try_divide(sum(pow(seen - expected, 2) - expected), sum(pow(expected, 2)))").first()[0]
+    variance = max(excess or 0.0, 0.0)
+    group = Window.partitionBy(*keys)
+    factor = (1 + variance * seen.over(group)) / (1 + variance * expected.over(group))
+    return slots.withColumn("rate", F.col("rate") * factor)

@@ -49,7 +49,8 @@ def sensor_days(readings: DataFrame) -> DataFrame:
 def station_day_totals(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per station and day, each pollutant's exact sum and number of readings. Unlike means, these can be added to."""
     by_pollutant = (
-        F.when(F.col("parameter") == pollutant, F.col(total)).alias(f"{pollutant}_{total}") for pollutant, total in _TOTALS
+        F.when(F.col("parameter") == pollutant, F.col(total)).alias(f"{pollutant}_{total}")
+        for pollutant, total in _TOTALS
     )
     days = join_lookup(sensor_days(readings), sensors, "sensor_id").withColumn("date_key", date_key("reading_date"))
     return add_station_day_totals(days.select(*STATION_DAY, *by_pollutant))

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylake.operators.relational import local_table, union_all
 from citylake.storage.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_CHECKPOINT = 7
+_RESTART_LOOP = 0.15
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -41,63 +43,61 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node is either a centre, which only has higher neighbours, or has a single edge."""
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    return ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
-def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node`` at either end of flows of ``source``, ``target`` and ``weight``.
 
     A walker follows a flow with probability ``damping`` and otherwise restarts at any node, as it does where no flow
-    leads on. Scores sum to 1. Iteration ends when their total change over a checkpoint is below ``tolerance``.
+    leads on. Scores sum to 1. Iteration ends when their total change between two checkpoints is below ``tolerance``.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    moves = materialize(_moves(flows, damping), "moves")
-    scores = moves.where("source.is_restart").selectExpr("target AS state", "probability AS score")
-    while True:
-        before = scores
+    nodes = _nodes(flows, damping)
+    moves = materialize(_moves(flows, nodes, damping), "moves")
+    visits = moves.where("source IS NULL").selectExpr("target AS node", "probability AS share")
+    change = 1.0
+    while change >= tolerance:
+        before = visits
         for _ in range(_STEPS_PER_CHECKPOINT):
-            spread = moves.join(scores, F.expr("source = state"))
-            scores = spread.groupBy(F.col("target").alias("state")).agg(F.expr("sum(score * probability) AS score"))
-        scores = materialize(scores, "scores")
-        if _total_change(before, scores) < tolerance:
-            break
-    nodes = scores.where("NOT state.is_restart")
-    return nodes.select("state.node", (F.col("score") / nodes.agg(F.sum("score")).scalar()).alias("score"))
+            spread = moves.join(visits, F.expr("source <=> node"))
+            visits = spread.groupBy(F.col("target").alias("node")).agg(F.expr("sum(share * probability) AS share"))
+        visits = materialize(visits, "visits")
+        change = _total_change(before, visits)
+    time_spent = visits.join(nodes, "node").selectExpr("node", "share / leaving AS time")
+    return time_spent.select("node", (F.col("time") / time_spent.agg(F.sum("time")).scalar()).alias("score"))
 
 
-def _moves(flows: DataFrame, damping: float) -> DataFrame:
-    """The walk as a table of ``source`` state, ``target`` state and ``probability``.
+def _nodes(flows: DataFrame, damping: float) -> DataFrame:
+    """Each ``node`` with its ``outflow``, and its chance of ``leaving``: of not following a flow back to itself."""
+    sources = flows.selectExpr("source AS node", "weight AS out", "IF(source = target, weight, NULL) AS back")
+    ends = union_all([sources, flows.selectExpr("target AS node")])
+    leaving = 1 - damping * F.zeroifnull(F.try_divide(F.sum("back"), F.sum("out")))
+    return ends.groupBy("node").agg(F.sum("out").alias("outflow"), leaving.alias("leaving"))
 
-    Restarts pass through one extra state. That keeps the table as sparse as the flows and makes a step one join and
-    one sum, without changing the nodes' relative scores. The extra state links to itself so the walk cannot oscillate.
+
+def _moves(flows: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """Where a walker goes once it leaves a node, as rows of ``source``, ``target`` and ``probability``.
+
+    Restarts pass through one extra node, written null. That keeps the table as sparse as the flows, and makes a step
+    one join and one sum. Flows from a node to itself are left out, because they slow convergence; they only lengthen
+    each visit by a known factor. The extra node does link to itself, so that the walk cannot oscillate.
     """
-    return flows.sparkSession.sql(
-        """
-        WITH nodes AS (
-            SELECT node, sum(weight) AS outflow
-            FROM (SELECT source AS node, weight FROM {flows} UNION ALL SELECT target, 0 FROM {flows})
-            GROUP BY node
-        ), moves (source, target, probability) AS (
-            SELECT source, target, :damping * weight / outflow FROM {flows} JOIN nodes ON source = node
-            UNION ALL
-            SELECT node, NULL, IF(outflow > 0, 1 - :damping, 1) FROM nodes
-            UNION ALL
-            SELECT NULL, node, (1 - :stay) / (SELECT count(*) FROM nodes) FROM nodes
-            UNION ALL
-            SELECT NULL, NULL, :stay
-        )
-        SELECT struct(source IS NULL AS is_restart, source AS node) AS source,
-               struct(target IS NULL AS is_restart, target AS node) AS target,
-               probability
-        FROM moves
-        """,
-        args={"damping": damping, "stay": min(1 - damping, 0.5)},
-        flows=flows,
+    followed = flows.where("source <> target").join(nodes, F.expr("source = node"))
+    restarting = F.when(F.col("outflow") > 0, 1 - damping).otherwise(1.0) / F.col("leaving")
+    return union_all(
+        [
+            followed.select("source", "target", (F.expr("weight / outflow / leaving") * damping).alias("probability")),
+            nodes.select(F.col("node").alias("source"), restarting.alias("probability")),
+            nodes.select("node", (1 - _RESTART_LOOP) / nodes.agg(F.count("*")).scalar()).toDF("target", "probability"),
+            local_table(flows.sparkSession, [[_RESTART_LOOP]], "probability double"),
+        ]
     )
 
 
 def _total_change(before: DataFrame, after: DataFrame) -> float:
-    signed = after.unionByName(before.withColumn("score", -F.col("score")))
-    changes = signed.groupBy("state").agg(F.abs(F.sum("score")).alias("change"))
+    signed = after.unionByName(before.withColumn("share", -F.col("share")))
+    changes = signed.groupBy("node").agg(F.abs(F.sum("share")).alias("change"))
     return changes.agg(F.sum("change")).first()[0]

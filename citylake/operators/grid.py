@@ -14,7 +14,7 @@ def cube(side: float) -> Column:
 
 
 def with_cubes_in_reach(rows: DataFrame, name: str, reach: float, side: float) -> DataFrame:
-    """Repeat each row for every cube that may hold a point within ``reach``: eight at most if ``side`` is twice that."""
+    """Repeat each row for every cube that may hold a point within ``reach``: eight if ``side`` is twice that."""
     indexes = [f"{name}_{axis}" for axis in AXES]
     for axis, index in zip(AXES, indexes, strict=True):
         first, last = F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side)

@@ -20,6 +20,7 @@ MAX_INLINE_ZONES = 2_000
 _FIRST_REACH_KM = 0.1
 _REACH_GROWTH = 4
 _POINT = ["latitude", "longitude"]
+_ZONE = ["ordinal", "zone_id", "zone_name", "borough"]
 
 
 def with_nearest_zone(points: DataFrame, zones: DataFrame, max_inline_zones: int = MAX_INLINE_ZONES) -> DataFrame:
@@ -52,13 +53,14 @@ def _compare_in_place(points: DataFrame, zones: list[Row], schema: StructType) -
     lookup = literal_rows((zone.asDict() for zone in ranked), schema)
     distances = F.transform(lookup, lambda zone: haversine("latitude", "longitude", zone["lat"], zone["lon"]))
     measured = points.withColumn("distances", F.when(_is_located(), distances))
-    return measured.withColumn("match", F.get(lookup, F.expr("int(array_position(distances, array_min(distances))) - 1")))
+    first_nearest = F.expr("int(array_position(distances, array_min(distances))) - 1")
+    return measured.withColumn("match", F.get(lookup, first_nearest))
 
 
 def _candidate(zone: Column) -> Column:
     """A zone as a struct that sorts by how well it matches the current point."""
     distance = haversine_km("latitude", "longitude", zone["lat"], zone["lon"])
-    members = (zone[name].alias(name) for name in ("ordinal", "zone_id", "zone_name", "borough"))
+    members = (zone[name].alias(name) for name in _ZONE)
     return F.struct(distance.alias("distance_km"), *members)
 
 
@@ -67,7 +69,7 @@ def _search_outwards(points: DataFrame, zones: DataFrame) -> DataFrame:
 
     A match within the reach is final, since every zone that the join left out is farther away than that.
     """
-    centroids = first_per_key(zones, ["lat", "lon"], ["ordinal", "zone_id"], ["ordinal", "zone_id", "zone_name", "borough"])
+    centroids = first_per_key(zones, ["lat", "lon"], ["ordinal", "zone_id"], _ZONE)
     centroids = centroids.withColumns({"zone": F.struct("*"), **position_km("lat", "lon")})
     unmatched = points.where(_is_located()).select(*_POINT).distinct()
     matches = []

@@ -49,13 +49,18 @@ class TimeRange:
         return (F.col(column) >= wall_clock(self.start)) & (F.col(column) < wall_clock(self.stop))
 
 
+def with_field_names(records: DataFrame) -> DataFrame:
+    """Incoming records with their measures under the series' field names."""
+    return records.withColumnsRenamed(_FIELD_OF_MEASURE)
+
+
 def fields_of(rows: DataFrame) -> list[str]:
     """The weather fields that the rows have a column for."""
     return [field for field in ALL_FIELDS if field in rows.columns]
 
 
 def _newest_values(records: DataFrame, sequence: str, order: str) -> DataFrame:
-    records = records.withColumnsRenamed(_FIELD_OF_MEASURE)
+    records = with_field_names(records)
     fields = fields_of(records)
     return records.groupBy("location", "ts").agg(
         *(F.expr(f"max_by({field}, nvl2({field}, {order}, NULL)) AS {field}") for field in fields),
@@ -105,13 +110,15 @@ def series_slice(samples: DataFrame, field: str, time_range: TimeRange) -> DataF
     return samples.where(F.isnotnull(field) & time_range.covers()).select("location", "ts", F.col(field).alias("value"))
 
 
+def window_means(samples: DataFrame, window: str, fields: Sequence[str]) -> DataFrame:
+    """The number and mean of each series' points per value of the ``window`` column. Empty windows have no row."""
+    means = aggregate_fields(samples, ["location", window], fields, points="count({field})", mean_value="avg({field})")
+    return means.where("points > 0").select(*SERIES_KEY, window, "points", "mean_value")
+
+
 def hourly_mean(samples: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The number and mean of each series' points per clock hour, labelled with its end. Empty hours have no row."""
-    hours = samples.withColumn("window_end", F.window("ts", "1 hour").end)
-    means = aggregate_fields(
-        hours, ["location", "window_end"], fields, points="count({field})", mean_value="avg({field})"
-    )
-    return means.where("points > 0").select(*SERIES_KEY, "window_end", "points", "mean_value")
+    """The means per clock hour, each labelled with the hour's end."""
+    return window_means(samples.withColumn("window_end", F.window("ts", "1 hour").end), "window_end", fields)
 
 
 def last_points(samples: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -106,7 +106,8 @@ GROUP BY 1
 """
 
 FARE_USD_EUR = f"""
-SELECT date_key, is_complete, (row_number() OVER (PARTITION BY is_complete ORDER BY date_key) - 1)::INTEGER AS day_index,
+SELECT date_key, is_complete,
+       (row_number() OVER (PARTITION BY is_complete ORDER BY date_key) - 1)::INTEGER AS day_index,
        total_trips, avg_fare_usd, usd_eur_rate, avg_fare_usd / nullif(usd_eur_rate, 0) AS avg_fare_eur
 FROM ({DAILY_FARE_COMPLETE_DAYS}) JOIN ({DAILY_RATES}) USING (date_key)
 """
@@ -179,7 +180,9 @@ GROUP BY 1
 
 CITY_DAILY_OVERVIEW = f"""
 WITH mobility AS (
-    SELECT date_key, sum(trips)::BIGINT AS trips, {exact_sum("revenue_usd")} AS revenue_usd FROM ({ZONE_DAYS}) GROUP BY 1
+    SELECT date_key, sum(trips)::BIGINT AS trips, {exact_sum("revenue_usd")} AS revenue_usd
+    FROM ({ZONE_DAYS})
+    GROUP BY 1
 ), air AS (
     SELECT date_key, {_MEAN_PM25} AS avg_pm25, avg(aqi) FILTER (pm25 IS NOT NULL) AS avg_aqi
     FROM ({FACT_AIR_QUALITY_DAILY})

@@ -1,4 +1,4 @@
-"""The cleaned tables and the star schema's taxi and economy tables, derived from the raw inputs without storing them."""
+"""The cleaned tables and the star's taxi and economy tables, derived from the raw inputs without storing them."""
 
 from __future__ import annotations
 

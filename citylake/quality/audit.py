@@ -43,7 +43,7 @@ CRITICAL_COLUMNS = {
 # Headline figures, each with its table, its aggregate and the inclusive band known from public statistics.
 PLAUSIBLE_FIGURES = {
     "mean_fare": (FACT_TAXI, "avg(avg_fare)", 15, 50),
-    "october_rate": (DIM_FX, "avg(double(usd_eur_rate)) FILTER (WHERE trunc(fx_date, 'month') = '2025-10-01')", 1, 1.25),
+    "october_rate": (DIM_FX, "avg(double(usd_eur_rate)) FILTER (WHERE string(fx_date) LIKE '2025-10-%')", 1, 1.25),
     "mean_pm25": (FACT_AIR, "avg(double(pm25))", 2, 25),
     "total_trips": (FACT_TAXI, "sum(total_trips)", 2_000_000, 6_000_000),
     "gdp_2023": (DIM_GDP, "max(gdp_usd) FILTER (WHERE year = 2023)", 25e12, 32e12),

@@ -98,7 +98,7 @@ def not_null(column: str | None, threshold: float = 0.0) -> Check:
 def between(
     column: str | None, min_value: float | None = None, max_value: float | None = None, *, nulls_fail: bool = False
 ) -> Check:
-    """Values lie in an inclusive range, which is open where a bound is None. Nulls are ignored unless ``nulls_fail``."""
+    """Values lie in an inclusive range; a bound of None is open. Nulls are ignored unless ``nulls_fail``."""
 
     def measure(table: DataFrame) -> Measure:
         values = _numbers(table, column)

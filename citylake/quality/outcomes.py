@@ -50,7 +50,9 @@ def summarize(results: DataFrame, suites: Sequence[str] = ()) -> DataFrame:
 def failed_checks(summary: DataFrame) -> DataFrame:
     """Every failed check with its ``place`` among its suite's failures, from 1."""
     failures = summary.select("suite", F.posexplode("failures").alias("position", "failure"))
-    return failures.selectExpr("suite", "position + 1 AS place", "failure.ordinal", "failure.check_name", "failure.details")
+    return failures.selectExpr(
+        "suite", "position + 1 AS place", "failure.ordinal", "failure.check_name", "failure.details"
+    )
 
 
 def validation_documents(summary: DataFrame, run_at: datetime) -> DataFrame:
@@ -73,7 +75,7 @@ def validation_documents(summary: DataFrame, run_at: datetime) -> DataFrame:
 
 
 def notifications(summary: DataFrame, listed_as: str = "check_name", max_listed: int | None = None) -> DataFrame:
-    """Add each suite's notification to its summary: ``rounded_rate``, ``status``, ``level``, ``failed_list``, ``message``.
+    """Add each suite's notification: ``rounded_rate``, ``status``, ``level``, ``failed_list`` and ``message``.
 
     Failed checks are listed by their 'check_name' or 'kind', all of them or the first ``max_listed``. The level is
     'warning' when data broke a check, and 'error' when a check could not even be evaluated.

@@ -6,10 +6,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from citylake.operators.relational import local_table, union_all
-from citylake.quality.checks import Check, CheckError, Measure
+from citylake.quality.checks import Check, CheckError
 from citylake.quality.measuring import Probe, measure_together
 
 RESULT_SCHEMA = """suite string, ordinal bigint, check_name string, kind string, column_name string, passed boolean,
@@ -81,7 +80,7 @@ def _probe(table: DataFrame, suite: str, ordinal: int, check: Check) -> Probe:
         "column_name": check.column,
     }
     try:
-        measure: Measure = check.measure(table)
+        measure = check.measure(table)
     except CheckError as error:
         return Probe({**description, "error": str(error), "holds": False})
     verdict = {"expected": measure.expected, "allowed_share": measure.allowed_share, "holds": measure.holds}

@@ -50,7 +50,9 @@ def flat_report(taxi_fact: DataFrame, header: ReportHeader) -> DataFrame:
         peak_record().alias("peak"),
     )
     revenue = revenue_text("total_revenue_usd")
-    message = F.format_string("Taxi data export completed. %d records processed. Total revenue: %s", "row_count", revenue)
+    message = F.format_string(
+        "Taxi data export completed. %d records processed. Total revenue: %s", "row_count", revenue
+    )
     return figures.select(
         F.lit(header.title).alias("report_title"),
         F.lit(header.period).alias("period"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from citylake.storage.files import Location
 
@@ -15,7 +17,9 @@ _BYTES_PER_SCAN_TASK = 4 * 2**20
 
 @dataclass(frozen=True)
 class RawTable:
-    """A Parquet input. Its schema is declared, so a delivery cannot change it and no file is opened to infer it.
+    """A Parquet input. Its schema is declared, so a delivery cannot change what later steps see.
+
+    Files must have the declared types, unless the table is ``convertible`` because its feeds differ in theirs.
 
     A table of payloads names a ``spread_by`` column. If its files are too small for the scan to use all cores, the
     rows are spread by that column before they are parsed. A larger table is never shuffled for this.
@@ -23,13 +27,18 @@ class RawTable:
 
     name: str
     schema: str
+    convertible: bool = False
     spread_by: str | None = None
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """Read the file or folder ``<root>/<name>.parquet``, or else ``<root>/<name>`` as the Bronze layer has it."""
         delivered = Location(spark, root) / f"{self.name}.parquet"
         source = delivered if delivered.exists() else Location(spark, root) / self.name
-        rows = spark.read.schema(self.schema).parquet(source.path)
+        if self.convertible:
+            casts = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema))
+            rows = spark.read.parquet(source.path).select(*casts)
+        else:
+            rows = spark.read.schema(self.schema).parquet(source.path)
         cores = spark.sparkContext.defaultParallelism
         if self.spread_by and source.size() < cores * _BYTES_PER_SCAN_TASK / 2:
             return rows.repartition(cores, self.spread_by)
@@ -65,7 +74,12 @@ WEATHER_RECORDS = RawTable(
     """ingest_seq bigint, ts timestamp_ntz, temperature_c double, humidity_percent double, wind_speed_kmh double,
     precipitation_mm double, location string""",
 )
-FX_RATES = RawTable("raw_fx_rates", "time_period date, obs_value string, freq string, currency string")
+# Rates come as published text, or as numbers where they were ingested from CSV files.
+FX_RATES = RawTable(
+    "raw_fx_rates",
+    "time_period date, obs_value string, freq string, currency string",
+    convertible=True,
+)
 FX_FILES = RawTable("fx_csv_files", "file_id bigint, file_name string, body string")
 GDP = RawTable(
     "raw_gdp",

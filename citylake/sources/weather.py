@@ -23,16 +23,21 @@ class PollFormat:
 
     With a ``filler``, that value stands in for the entry. Without one, an absent array gives nulls, while an array
     that is present but too short ends the poll there, because the entries can no longer be trusted to line up.
+    Times stay wall-clock times, unless ``source_tz`` names the zone to convert them to UTC from.
     """
 
     measures: Mapping[str, str]
     filler: float | None = None
+    source_tz: str | None = None
 
     def parse(self, polls: DataFrame) -> DataFrame:
         """One row per usable hour of every successful poll. A poll that was delivered twice gives its rows twice."""
         documents = with_document(polls.where(succeeded()), self._document_type)
         hours = documents.select("poll_id", "location", F.posexplode(self._hours()).alias("hour_pos", "hour"))
-        timed = with_costly_column(hours, "ts", parse_wall_clock("hour.time")).where("ts IS NOT NULL")
+        time = parse_wall_clock("hour.time")
+        if self.source_tz:
+            time = F.convert_timezone(F.lit(self.source_tz), F.lit("UTC"), time)
+        timed = with_costly_column(hours, "ts", time).where("ts IS NOT NULL")
         return timed.select("poll_id", "location", "hour_pos", "ts", *(f"hour.{name}" for name in self.measures))
 
     def outcomes(self, polls: DataFrame) -> DataFrame:

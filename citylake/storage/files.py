@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -64,7 +67,11 @@ class Location:
         if target.exists() or not file_system.rename(path, target._resolve()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def remove(self) -> None:
-        """Delete this file or folder. Only for what the running job has written itself."""
-        file_system, path = self._resolve()
+    @contextmanager
+    def working_folder(self, prefix: str) -> Iterator[Location]:
+        """A new subfolder ``<prefix>.<random>``. It is deleted when the block succeeds, and kept if that fails."""
+        folder = self / f"{prefix}.{uuid.uuid4().hex}"
+        folder.make_folder()
+        yield folder
+        file_system, path = folder._resolve()
         file_system.delete(path, True)

@@ -27,6 +27,12 @@ def partition_values(rows: DataFrame, column: str) -> list[Any]:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+def require_partitioned(table: Location, column: str) -> None:
+    """Raise if the folder holds data that is not partitioned by the column. Adding partitions would hide that data."""
+    if not all(name.startswith(f"{column}=") for name in _data_names(table)):
+        raise FileExistsError(f"{table.path} was written by a full load, and cannot be added to")
+
+
 def read_partitions(table: Location, schema: str) -> DataFrame:
     """The rows of a Parquet table of known schema; none if it has not been written yet."""
     if not table.exists():
@@ -66,31 +72,19 @@ class MergedTable:
         """Whether a batch of this name is already part of the table."""
         return self._receipt(_entry_name(batch)).exists()
 
-    def prepare(self) -> None:
-        """Finish a merge that was interrupted. Refuses a folder whose data was written in any other way."""
-        names = self.location.names()
-        if _JOURNAL not in names and any(not name.startswith(("_", ".")) for name in names):
-            raise FileExistsError(f"{self.location.path} holds a table that was not built by merges")
-        for entry in self._staging.names():
-            if (self._staging / entry / _READY).exists() and not self._receipt(entry).exists():
-                logger.warning("finishing the interrupted merge of %s into %s", entry, self.location.path)
-                self._publish(entry)
-
     def merge(self, changes: DataFrame, batch: str) -> bool:
         """Merge rows that are unique by key. Returns False, and does nothing, if the batch was merged before."""
-        self.prepare()
+        require_partitioned(self.location, self.partition_column)
+        self._finish_interrupted_merge()
         if self.has_merged(batch):
             logger.info("%s is already part of %s", batch, self.location.path)
             return False
-        entry = _entry_name(batch)
-        if self._holds_rows():
-            with cached(changes):
-                touched = is_any_of(self.partition_column, partition_values(changes, self.partition_column))
-                self._stage(self.combine(union_all([self.read().where(touched), changes])), entry)
-        else:
-            self._stage(changes, entry)
-        self._publish(entry)
-        (self._staging / entry).remove()
+        if not _data_names(self.location):
+            self._commit(changes, batch)
+            return True
+        with cached(changes):
+            touched = is_any_of(self.partition_column, partition_values(changes, self.partition_column))
+            self._commit(self.combine(union_all([self.read().where(touched), changes])), batch)
         return True
 
     @property
@@ -100,18 +94,29 @@ class MergedTable:
     def _receipt(self, entry: str) -> Location:
         return self.location / _JOURNAL / "merged" / entry
 
-    def _holds_rows(self) -> bool:
-        return any(name.startswith(f"{self.partition_column}=") for name in self.location.names())
-
-    def _stage(self, rows: DataFrame, entry: str) -> None:
-        rows.write.mode("overwrite").parquet((self._staging / entry).path)
-        (self._staging / entry / _READY).write_text("")
-
-    def _publish(self, entry: str) -> None:
-        staged = read_partitions(self._staging / entry, self.schema)
-        replace_partitions(staged, self.location, self.partition_column, self.many_partitions)
+    def _commit(self, rows: DataFrame, batch: str) -> None:
+        entry = _entry_name(batch)
+        with self._staging.working_folder(entry) as staged:
+            rows.write.parquet(staged.path, mode="append")
+            (staged / _READY).write_text("")
+            self._publish(staged, entry)
+
+    def _publish(self, staged: Location, entry: str) -> None:
+        rows = read_partitions(staged, self.schema)
+        replace_partitions(rows, self.location, self.partition_column, self.many_partitions)
         self._receipt(entry).write_text("")
 
+    def _finish_interrupted_merge(self) -> None:
+        for name in self._staging.names():
+            staged, entry = self._staging / name, name.rpartition(".")[0]
+            if (staged / _READY).exists() and not self._receipt(entry).exists():
+                logger.warning("finishing the interrupted merge of %s into %s", entry, self.location.path)
+                self._publish(staged, entry)
+
 
 def _entry_name(batch: str) -> str:
     return "batch-" + quote(batch, safe="")
+
+
+def _data_names(table: Location) -> list[str]:
+    return [name for name in table.names() if not name.startswith(("_", "."))]

@@ -34,7 +34,9 @@ def merged_air_fact(warehouse: Warehouse) -> MergedTable:
     )
 
 
-def stream_air_quality(landing: str, sensors: DataFrame, warehouse: Warehouse, schedule: Schedule = HOURLY) -> StreamingQuery:
+def stream_air_quality(
+    landing: str, sensors: DataFrame, warehouse: Warehouse, schedule: Schedule = HOURLY
+) -> StreamingQuery:
     """Upsert the station days that each batch has readings for.
 
     The pollutant ``sensors`` are read anew for every batch, so they should be a stored table.

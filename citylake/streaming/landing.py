@@ -1,6 +1,6 @@
 """Following a folder in which Parquet files land.
 
-None of the streams uses a watermark, because no row is ever too late for the warehouse, and none keeps state in
+The jobs built on this use no watermark, because no row is ever too late for the warehouse, and keep no state in
 memory: each batch is merged into a stored table under its batch number. After a stop, Spark sends the unfinished
 batch again with the same number and files, and the merge recognises it.
 """

@@ -10,7 +10,7 @@ from citylake.jobs.deliveries import merge_trips, merged_taxi_fact
 from citylake.operators.cleaning import clean_trips
 from citylake.quality.profiling import add_violations, trip_violations
 from citylake.sources.inputs import TRIPS
-from citylake.storage.merging import MergedTable
+from citylake.storage.merging import MergedTable, require_partitioned
 from citylake.storage.warehouse import RESULTS, SILVER, Warehouse
 from citylake.streaming.landing import HOURLY, Schedule, follow
 from citylake.tables import CLEANED_TRIPS
@@ -21,16 +21,16 @@ VIOLATION_SCHEMA = """vendorid bigint, hour_start timestamp_ntz, row_count bigin
 
 def stream_trips_to_gold(landing: str, warehouse: Warehouse, schedule: Schedule = HOURLY) -> StreamingQuery:
     """Append each batch's cleaned trips to the Silver table and add them to the stored taxi fact."""
-    fact = merged_taxi_fact(warehouse)
-    fact.prepare()
+    silver = warehouse.location(SILVER, CLEANED_TRIPS)
+    require_partitioned(silver, "batch")
 
     def load(raw_trips: DataFrame, batch: str) -> None:
         trips = clean_trips(raw_trips)
         # Each batch owns one partition, so a replay overwrites its earlier attempt and doubles nothing.
-        trips.write.mode("overwrite").parquet((warehouse.location(SILVER, CLEANED_TRIPS) / f"batch={batch}").path)
+        trips.write.mode("overwrite").parquet((silver / f"batch={batch}").path)
         merge_trips(trips, batch, warehouse)
 
-    return follow(TRIPS, landing, fact.location, load, schedule)
+    return follow(TRIPS, landing, merged_taxi_fact(warehouse).location, load, schedule)
 
 
 def _with_month(counts: DataFrame) -> DataFrame:

@@ -14,7 +14,14 @@ from citylake.functions.columns import is_any_of
 from citylake.functions.dates import date_key, wall_clock
 from citylake.jobs.weather import ingest_polls
 from citylake.operators.relational import local_table
-from citylake.operators.series import SERIES_KEY, hourly_mean, last_points, record_samples
+from citylake.operators.series import (
+    SERIES_KEY,
+    hourly_mean,
+    last_points,
+    record_samples,
+    window_means,
+    with_field_names,
+)
 from citylake.sources.inputs import WEATHER_POLLS, WEATHER_RECORDS
 from citylake.sources.weather import SPARSE, PollFormat
 from citylake.storage.files import Location
@@ -41,7 +48,9 @@ def stream_polls(
     return follow(WEATHER_POLLS, landing, store.location, load, schedule)
 
 
-def stream_hourly_mean(landing: str, store: SeriesStore, means: Location, schedule: Schedule = HOURLY) -> StreamingQuery:
+def stream_hourly_mean(
+    landing: str, store: SeriesStore, means: Location, schedule: Schedule = HOURLY
+) -> StreamingQuery:
     """Upsert each batch of gauge records into the series, then recompute the hourly means of the days it touched.
 
     A running windowed mean would count a point and its correction both; the series has already settled which counts.
@@ -62,6 +71,19 @@ def read_hourly_means(means: Location) -> DataFrame:
     return read_partitions(means, HOURLY_SCHEMA).drop("day")
 
 
+def closed_hourly_means(records: DataFrame, max_delay: str = "8 days") -> DataFrame:
+    """A stream of each hour's means, sent once the feed has moved ``max_delay`` past that hour.
+
+    This needs no stored series, but only suits a feed without corrections or replays. Later records are dropped.
+    """
+    # A watermark needs a timestamp with a zone. Reading the wall clock as UTC leaves no gaps or repeated hours.
+    event_time = F.to_timestamp(F.concat(F.col("ts").cast("string"), F.lit("Z")))
+    timed = with_field_names(records).withColumn("event_time", event_time).withWatermark("event_time", max_delay)
+    means = window_means(timed.withColumn("hour", F.window("event_time", "1 hour")), "hour", CHARTED_FIELDS)
+    window_end = wall_clock(datetime(1970, 1, 1)) + F.unix_seconds("hour.end").cast("interval second")
+    return means.select(*SERIES_KEY, window_end.alias("window_end"), "points", "mean_value")
+
+
 def _later_points(points: DataFrame) -> DataFrame:
     latest = F.max(F.struct("ts", "ingest_seq", "value"))
     return points.groupBy(*SERIES_KEY).agg(latest.alias("latest")).select(*SERIES_KEY, "latest.*")
@@ -88,6 +110,6 @@ def stream_latest_reading(
 
 
 def read_latest_readings(last_values: Location, clock: datetime) -> DataFrame:
-    """The values that ``stream_latest_reading`` has stored. ``is_current`` is false for a series that has gone quiet."""
+    """The values that ``stream_latest_reading`` has stored. ``is_current`` is false for a quiet series."""
     is_current = (F.col("ts") >= wall_clock(clock - CURRENT_FOR)).alias("is_current")
     return _last_point_table(last_values).read().select("location", "field", "ts", "value", "ingest_seq", is_current)

@@ -3,6 +3,7 @@
 CLEANED_TRIPS = "cleaned_taxi_trips"
 CLEANED_GDP = "cleaned_gdp"
 CLEANED_FX = "cleaned_fx_rates"
+WEATHER_SERIES = "weather_series"
 
 DIM_DATE = "DimDate"
 DIM_FX = "DimFX"
