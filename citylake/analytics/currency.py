@@ -49,11 +49,15 @@ def fare_fx_summary(converted_days: DataFrame) -> DataFrame:
 def _rates_in_force(rates: DataFrame) -> DataFrame:
     """For every ``day`` from the first rate to the last, the latest rate on or before it.
 
-    This turns the as-of join into an equi-join. The window holds one row per published day, whatever the trip volume.
+    This turns the as-of join into an equi-join. Each year is ordered on its own, and its last rate holds until the
+    first of the next year that has any.
     """
-    last_valid_day = F.coalesce(F.date_sub(F.lead("fx_date").over(Window.orderBy("fx_date")), 1), "fx_date")
-    return rates.withColumn("last_valid_day", last_valid_day).where("last_valid_day >= fx_date").select(
-        F.explode(F.sequence(F.unix_date("fx_date"), F.unix_date("last_valid_day"))).alias("day"),
+    rates = rates.withColumn("year", F.year("fx_date"))
+    years = rates.groupBy("year").agg(F.lead(F.min("fx_date")).over(Window.orderBy("year")).alias("next_years_first"))
+    next_date = F.coalesce(F.lead("fx_date").over(Window.partitionBy("year").orderBy("fx_date")), "next_years_first")
+    spans = rates.join(years, "year").withColumn("last_day", F.coalesce(F.date_sub(next_date, 1), "fx_date"))
+    return spans.where("last_day >= fx_date").select(
+        F.explode(F.sequence(F.unix_date("fx_date"), F.unix_date("last_day"))).alias("day"),
         F.col("fx_date").alias("rate_date"),
         F.col("usd_eur_rate").cast("double"),
     )

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylake.frames import side_by_side, top_rows
 from citylake.functions.dates import key_year
 from citylake.functions.exact import exact_mean, exact_sum
-from citylake.operators.relational import side_by_side, top_rows
 
 RECENT_YEARS = 20
 MILLION = 1e6

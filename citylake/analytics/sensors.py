@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citylake.joins import join_lookup
 from citylake.operators.air import sensor_days
 from citylake.operators.proximity import proximity_groups
-from citylake.operators.relational import join_lookup
 
 SAME_SITE_KM = 0.01
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylake.analytics.traffic_air import mean_pm25
+from citylake.frames import top_rows
 from citylake.functions.exact import exact_sum, rounded_mean
 from citylake.functions.statistics import percentage
 from citylake.operators.graph import page_rank
 from citylake.operators.nearest import UNKNOWN
-from citylake.operators.relational import top_rows
-from citylake.storage.scratch import materialize
+from citylake.scratch import materialize
 
 TOP_ZONES = 20
 

@@ -23,7 +23,6 @@ from citylake.session import build_session
 from citylake.sources.failover import AUTO
 from citylake.sources.inputs import QUALITY_RULES, TRIPS, WEATHER_POLLS, WEATHER_RECORDS
 from citylake.sources.weather import DENSE, SPARSE
-from citylake.storage.scratch import materialize
 from citylake.storage.series_store import GAUGE_TAGS, POLL_TAGS, SeriesStore, SeriesTags
 from citylake.storage.warehouse import GOLD, RESULTS, SILVER, Warehouse
 from citylake.streaming.air import stream_air_quality
@@ -76,10 +75,9 @@ def _questions(warehouse: Warehouse, _: Arguments) -> bool:
 def _audit(warehouse: Warehouse, _: Arguments) -> bool:
     """Audit the star schema; fails if a gating check does."""
     report = audit.audit_warehouse(warehouse.spark, warehouse.root)
-    findings = materialize(report.findings(), "audit")
-    for part in (findings.orderBy("section", "check_name"), report.table_counts(), report.metrics()):
+    for part in (report.findings.orderBy("section", "check_name"), report.table_counts, report.metrics):
         _show(part)
-    return findings.first().warehouse_ok
+    return report.passed
 
 
 def _validate(warehouse: Warehouse, args: Arguments) -> bool:

@@ -1,4 +1,4 @@
-"""General DataFrame steps that the other operators share."""
+"""General DataFrame steps that the whole library shares."""
 
 from __future__ import annotations
 
@@ -39,16 +39,6 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """An inner join in which Spark may broadcast the lookup, if it is small enough, but never the rows.
-
-    Spark estimates rows unpacked from payloads by the size of the compressed files, which is far too low, and would
-    broadcast them in a plain inner join. The left side of an outer join is never broadcast.
-    """
-    matched = rows.join(lookup.withColumn("matched_key", F.col(key)), key, "left")
-    return matched.where(F.isnotnull(key) & F.col(key).eqNullSafe(F.col("matched_key"))).drop("matched_key")
-
-
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Per key, the ``values`` of the row that comes first in ``order``.
 

@@ -1,4 +1,4 @@
-"""Auditing a stored warehouse. The audit only reads, and reports every check whatever the others find."""
+"""Auditing a stored warehouse. The star is only read, and every check is reported whatever the others find."""
 
 from __future__ import annotations
 
@@ -9,13 +9,11 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from citylake.concurrency import run_concurrently
-from citylake.operators.relational import union_all
 from citylake.operators.star import Star
 from citylake.quality import audit
-from citylake.storage.warehouse import GOLD, Warehouse
+from citylake.storage.warehouse import GOLD, RESULTS, Warehouse
 from citylake.tables import DIM_FX, FACT_AIR, FACT_TAXI, GOLD_SCHEMAS
 
 logger = logging.getLogger(__name__)
@@ -25,39 +23,39 @@ _UNREADABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "FAILED_READ_FILE", "
 
 
 @dataclass(frozen=True)
-class WarehouseAudit:
-    """The parts of an audit report, each computed when asked for."""
+class AuditReport:
+    """The stored ``findings`` of every check with the verdicts, and the summary of ``table_counts`` and ``metrics``."""
 
-    star: Star
-    sections: Sequence[audit.Section] = audit.SECTIONS
+    findings: DataFrame
+    table_counts: DataFrame
+    metrics: DataFrame
 
-    def findings(self) -> DataFrame:
-        """One row per check, with the verdicts ``section_ok`` and ``warehouse_ok``."""
-        return audit.with_verdicts(audit.run_audit(self.star, self.sections))
-
-    def table_counts(self) -> DataFrame:
-        """Each Gold table's row count and the status 'OK', or a null count and 'ERROR' if it is unreadable."""
-        return union_all(
-            self.star[table].agg(
-                F.lit(table).alias("table_name"),
-                F.when(F.lit(self.star.has_table(table)), F.count("*")).alias("row_count"),
-                F.lit("OK" if self.star.has_table(table) else "ERROR").alias("status"),
-            )
-            for table in GOLD_SCHEMAS
-        )
-
-    def metrics(self) -> DataFrame:
-        """One row of business figures across the tables."""
-        return audit.warehouse_metrics(self.star[FACT_TAXI], self.star[FACT_AIR], self.star[DIM_FX])
+    @property
+    def passed(self) -> bool:
+        """Whether no gating check has failed."""
+        return self.findings.where("NOT warehouse_ok").isEmpty()
 
 
 def audit_warehouse(
-    spark: SparkSession, root: str, format: str = "parquet", sections: Sequence[audit.Section] = audit.SECTIONS
-) -> WarehouseAudit:
-    """Open the six Gold tables under a warehouse root for auditing. One that cannot be read counts as missing."""
-    warehouse = Warehouse(spark, root, format)
-    tables = run_concurrently(spark, lambda table: _read_if_sound(warehouse, table), GOLD_SCHEMAS)
-    return WarehouseAudit(Star(spark, tables), sections)
+    spark: SparkSession,
+    root: str,
+    report_root: str | None = None,
+    format: str = "parquet",
+    sections: Sequence[audit.Section] = audit.SECTIONS,
+) -> AuditReport:
+    """Audit the six Gold tables under a warehouse root. One that cannot be read counts as missing.
+
+    The report is stored in the results layer under ``report_root``, which is by default the warehouse's own root.
+    """
+    warehouse, reports = Warehouse(spark, root, format), Warehouse(spark, report_root or root, format)
+    star = Star(spark, run_concurrently(spark, lambda table: _read_if_sound(warehouse, table), GOLD_SCHEMAS))
+    parts = {
+        "findings": audit.with_verdicts(audit.run_audit(star, sections)),
+        "table_counts": audit.table_counts(star),
+        "metrics": audit.warehouse_metrics(star[FACT_TAXI], star[FACT_AIR], star[DIM_FX]),
+    }
+    stored = run_concurrently(spark, lambda part: reports.publish(RESULTS, f"audit_{part}", parts[part]), parts)
+    return AuditReport(**stored)
 
 
 def _read_if_sound(warehouse: Warehouse, table: str) -> DataFrame | None:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from citylake.functions.dates import key_month
 from citylake.operators import taxi
 from citylake.operators.cleaning import clean_trips
-from citylake.storage.merging import MergedTable
+from citylake.scratch import materialize
+from citylake.storage.merging import MergedTable, partition_values
 from citylake.storage.warehouse import GOLD, Warehouse
 from citylake.tables import FACT_TAXI, GOLD_SCHEMAS
 
@@ -26,16 +27,23 @@ def merged_taxi_fact(warehouse: Warehouse) -> MergedTable:
     return MergedTable(warehouse.location(GOLD, FACT_TAXI), schema, "month", _add_up)
 
 
+def _merge(partial_fact: DataFrame, delivery: str, warehouse: Warehouse) -> bool:
+    changes = partial_fact.withColumns({"deliveries": F.lit(1).cast("bigint"), "month": key_month("date_key")})
+    return merged_taxi_fact(warehouse).merge(changes, delivery)
+
+
 def merge_trips(trips: DataFrame, delivery: str, warehouse: Warehouse) -> bool:
     """Add cleaned trips to the stored fact. Returns False, and changes nothing, if that delivery is in it already."""
-    changes = taxi.fact_taxi_daily(trips).withColumns(
-        {"deliveries": F.lit(1).cast("bigint"), "month": key_month("date_key")}
-    )
-    return merged_taxi_fact(warehouse).merge(changes, delivery)
+    return _merge(taxi.fact_taxi_daily(trips), delivery, warehouse)
 
 
 def merge_provider_deliveries(raw_trips: DataFrame, shipment: str, warehouse: Warehouse) -> None:
-    """Merge a named shipment of raw trips as one delivery per provider, trips without a provider being one more."""
-    for (provider,) in raw_trips.select("vendorid").distinct().toLocalIterator():
-        delivered = raw_trips.where(F.col("vendorid").eqNullSafe(provider))
-        merge_trips(clean_trips(delivered), f"{shipment}-provider-{provider}", warehouse)
+    """Merge a named shipment of raw trips as one delivery per provider, trips without a provider being one more.
+
+    All deliveries are cleaned and added up in one scan of the shipment, and then merged in turn.
+    """
+    totals = taxi.trip_totals(clean_trips(raw_trips, "vendorid"), "vendorid")
+    partial_facts = materialize(taxi.roll_up(totals, key=("vendorid", *taxi.FACT_KEY)), "deliveries")
+    for provider in partition_values(partial_facts, "vendorid"):
+        delivered = partial_facts.where(F.col("vendorid").eqNullSafe(provider)).drop("vendorid")
+        _merge(delivered, f"{shipment}-provider-{provider}", warehouse)

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from citylake.functions.formatting import json_text
 from citylake.reports.documents import ReportHeader, flat_report, nested_report
 from citylake.reports.summary import monthly_summaries
+from citylake.scratch import materialize
 from citylake.sources.failover import AUTO, load_table
 from citylake.storage.documents import StoredDocument, write_document, write_documents
 from citylake.storage.files import Location
-from citylake.storage.scratch import materialize
 
 # Each layout's builder, and the member in which it holds the number of fact rows.
 LAYOUTS = {"flat": (flat_report, "row_count"), "nested": (nested_report, "metadata.row_count")}

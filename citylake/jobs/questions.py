@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from citylake.analytics import currency, economy, periods, traffic_air, zones
 from citylake.concurrency import run_concurrently
-from citylake.operators.relational import side_by_side
+from citylake.frames import side_by_side
 from citylake.operators.star import Star
 from citylake.sources.failover import read_if_present
 from citylake.storage.warehouse import GOLD, RESULTS, Warehouse

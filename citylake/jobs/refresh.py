@@ -10,8 +10,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citylake.frames import local_table
 from citylake.operators import air, cleaning, dimensions, stations, taxi
-from citylake.operators.relational import local_table
 from citylake.quality.reconciliation import load_completeness
 from citylake.sources.air import daily_readings, sensor_listings
 from citylake.sources.inputs import FX_RATES, GDP, READING_PAGES, STATION_PAGES, TAXI_ZONES, TRIPS

@@ -56,9 +56,12 @@ def store_validation_documents(results: DataFrame, warehouse: Warehouse, run_at:
     return stored
 
 
-def fill_alert_outbox(results: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store one notification per suite, naming its first few failed checks. Nothing is sent. Returns the table."""
+def fill_alert_outbox(results: DataFrame, warehouse: Warehouse, run_at: datetime | None = None) -> DataFrame:
+    """Add one notification per suite to the outbox table, naming its first few failed checks, and return them.
+
+    Nothing is sent. Each run has a partition of its own, so alerts that are still waiting are not overwritten.
+    """
     notices = outcomes.notifications(outcomes.summarize(results), "kind", outcomes.FAILURES_PER_ALERT)
     rate = percent_text("rounded_rate", 1).alias("success_rate")
     alerts = notices.select("suite", "evaluated", "failed", rate, "status", "level", "failed_list", "message")
-    return warehouse.publish(RESULTS, "alert_outbox", alerts)
+    return warehouse.publish(RESULTS, f"alert_outbox/run={run_at or datetime.now():%Y%m%d_%H%M%S_%f}", alerts)

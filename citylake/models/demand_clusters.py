@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylake.storage.scratch import materialize
+from citylake.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

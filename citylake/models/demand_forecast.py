@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from citylake.functions.dates import wall_clock
 from citylake.operators.series import TimeRange
-from citylake.storage.scratch import materialize
+from citylake.scratch import materialize
 
 # The groupings whose factors refine a zone's mean demand, one after another.
 FACTORS = (("hour",), ("pickup_zone_id", "hour"), ("weekday",), ("weekday", "hour"))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylake.analytics.city import daily_weather
+from citylake.frames import local_table
 from citylake.functions.dates import is_weekend, key_date
 from citylake.models.moments import Moments
-from citylake.operators.relational import local_table
 from citylake.operators.series import TEMPERATURE, WIND
 from citylake.operators.taxi import zone_days
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from citylake.functions.air import POLLUTANTS, aqi_from_pm25, null_if_negative
 from citylake.functions.dates import date_key
 from citylake.functions.exact import hundredths, rounded_quotient
-from citylake.operators.relational import join_lookup
+from citylake.joins import join_lookup
 
 LOOKBACK_DAYS = 90
 
@@ -19,13 +20,13 @@ FACT_COLUMNS = (*STATION_DAY, *POLLUTANTS, "aqi")
 _TOTALS = [(pollutant, total) for pollutant in POLLUTANTS for total in ("hundredths", "readings")]
 
 
-def enrich_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+def enrich_readings(readings: DataFrame, sensors: DataFrame, hot_sensors: Sequence[int] = ()) -> DataFrame:
     """The readings of the given sensors, each with its station, taxi zone and pollutant.
 
-    The sensor list grows with the data, so Spark decides by its size whether to broadcast it. In a shuffled join,
-    adaptive execution splits the readings of a hot sensor over many tasks.
+    The sensor list grows with the data, so Spark decides by its size whether to broadcast it. In a shuffled join, the
+    readings of ``hot_sensors``, as ``hot_keys`` gives them, are split over many tasks.
     """
-    return join_lookup(readings, sensors, "sensor_id").select(
+    return join_lookup(readings, sensors, "sensor_id", hot_sensors).select(
         "response_id", "reading_pos", "sensor_id", "reading_date", "location_id", "taxi_zone_id", "parameter", "value"
     )
 

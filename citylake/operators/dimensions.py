@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylake.frames import with_sequence_key
 from citylake.functions.dates import calendar_attributes, date_key
-from citylake.operators.relational import with_sequence_key
 
 FIRST_DAY = date(2025, 1, 1)
 LAST_DAY = date(2026, 12, 31)

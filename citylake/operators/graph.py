@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylake.operators.relational import local_table, union_all
-from citylake.storage.scratch import materialize
+from citylake.frames import local_table, union_all
+from citylake.scratch import materialize
 
 _STEPS_PER_CHECKPOINT = 7
 _RESTART_LOOP = 0.15

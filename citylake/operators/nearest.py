@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from citylake.frames import first_per_key, union_all
 from citylake.functions.columns import literal_rows
 from citylake.functions.geo import haversine, haversine_km, position_km
 from citylake.operators.grid import cube, with_cubes_in_reach
-from citylake.operators.relational import first_per_key, union_all
-from citylake.storage.scratch import materialize
+from citylake.scratch import materialize
 
 UNKNOWN = "Unknown"
 

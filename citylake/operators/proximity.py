@@ -13,11 +13,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylake.frames import union_all
 from citylake.functions.geo import EARTH_RADIUS_KM, position_km
 from citylake.operators.graph import connected_components
 from citylake.operators.grid import AXES, cube, with_cubes_in_reach
-from citylake.operators.relational import union_all
-from citylake.storage.scratch import materialize
+from citylake.scratch import materialize
 
 # A power of two, so that smaller boxes nest exactly in larger ones.
 _CUTS_PER_SIDE = 4

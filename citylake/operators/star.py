@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from citylake.operators.relational import local_table
+from citylake.frames import local_table
 from citylake.tables import GOLD_SCHEMAS
 
 

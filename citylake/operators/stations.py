@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylake.frames import first_per_key
 from citylake.functions.air import POLLUTANTS, normalize_parameter
 from citylake.functions.geo import haversine_km
 from citylake.operators.nearest import with_nearest_zone
-from citylake.operators.relational import first_per_key
 from citylake.sources.air import LISTING_ORDER
 
 # The city's centre as latitude and longitude, and how far from it stations still count as the city's.

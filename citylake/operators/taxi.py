@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from citylake.functions.exact import exact_sum, hundredths, rounded_quotient
 FACT_KEY = ("date_key", "pickup_zone_id", "dropoff_zone_id")
 
 
-def trip_totals(trips: DataFrame) -> DataFrame:
-    """Each cleaned trip as a fact row of its own, without the means.
+def trip_totals(trips: DataFrame, *also: str) -> DataFrame:
+    """Each cleaned trip as a fact row of its own, without the means but with the columns named in ``also``.
 
     Anything that only adds up the fact's ``total_`` columns gives the same result on these rows, and so can group
     trips straight to a coarser grain without building the fact first.
@@ -26,16 +28,17 @@ def trip_totals(trips: DataFrame) -> DataFrame:
         "trip_distance AS total_distance",
         "fare_amount AS total_fare",
         "tip_amount AS total_tips",
+        *also,
     )
 
 
-def roll_up(totals: DataFrame, *also: Column) -> DataFrame:
+def roll_up(totals: DataFrame, *also: Column, key: Sequence[str] = FACT_KEY) -> DataFrame:
     """Add up fact rows that share a key, and derive the means from the new totals. ``also`` are further aggregates.
 
     Totals are exact, so rolling up partial facts gives the very same rows as rolling up all their trips at once.
     """
     trips = F.sum("total_trips")
-    return totals.groupBy(*FACT_KEY).agg(
+    return totals.groupBy(*key).agg(
         trips.alias("total_trips"),
         F.sum("total_passengers").alias("total_passengers"),
         *(exact_sum(amount).alias(amount) for amount in ("total_distance", "total_fare", "total_tips")),

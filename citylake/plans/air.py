@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citylake.analytics import sensors
 from citylake.functions.air import POLLUTANTS
+from citylake.joins import hot_keys
 from citylake.operators import air, stations
 from citylake.plans.settings import CLOCK
-from citylake.sources.air import daily_readings, sensor_listings, station_listings
+from citylake.sources.air import daily_readings, sensor_listings, station_listings, with_sensor_id
 from citylake.sources.inputs import READING_PAGES, STATION_PAGES, TAXI_ZONES
 
 RUN_DATE = CLOCK.date()
@@ -39,7 +40,9 @@ def select_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PM2.5, NO2 and ozone readings, each with its station, taxi zone and normalised pollutant name."""
-    return air.enrich_readings(flatten_readings(spark, data_dir), select_sensors(spark, data_dir))
+    pages = READING_PAGES.read(spark, data_dir)
+    hot_sensors = hot_keys(with_sensor_id(pages), ["sensor_id"])
+    return air.enrich_readings(daily_readings(pages), select_sensors(spark, data_dir), hot_sensors)
 
 
 def pivot_pollutants(spark: SparkSession, data_dir: str) -> DataFrame:

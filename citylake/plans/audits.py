@@ -35,7 +35,7 @@ def _section(spark: SparkSession, data_dir: str, section: audit.Section, *figure
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit a stored star schema with all 38 checks, and give a verdict per section and overall."""
-    findings = audit_job.audit_warehouse(spark, loaded_warehouse(spark, data_dir).root).findings()
+    findings = audit_job.audit_warehouse(spark, loaded_warehouse(spark, data_dir).root).findings
     return findings.select("section", "check_name", "passed", "status", "gating", "section_ok", "warehouse_ok")
 
 
@@ -72,7 +72,7 @@ def audit_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that each Gold table would hold after a load."""
-    return audit_job.WarehouseAudit(_derived_star(spark, data_dir)).table_counts()
+    return audit.table_counts(_derived_star(spark, data_dir))
 
 
 def warehouse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citylake.frames import local_table
 from citylake.jobs import deliveries, ingest, refresh
-from citylake.operators.relational import local_table
 from citylake.plans.settings import PERIOD, scratch_warehouse
 from citylake.plans.star import fact_taxi_daily
 from citylake.sources.inputs import TRIPS

@@ -7,14 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylake.frames import local_table
 from citylake.jobs.export import export_monthly_reports, export_report
-from citylake.operators.relational import local_table
 from citylake.plans.loads import warehouse_with_taxi_fact
 from citylake.plans.settings import PERIOD, scratch_warehouse
 from citylake.plans.star import fact_taxi_daily
 from citylake.reports import summary
+from citylake.scratch import scratch_folder
 from citylake.sources.failover import AUTO, MissingSourceError, load_table
-from citylake.storage.scratch import scratch_folder
 from citylake.storage.warehouse import GOLD
 from citylake.tables import FACT_TAXI
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from citylake.operators.series import TimeRange
-from citylake.storage.scratch import scratch_folder
+from citylake.scratch import scratch_folder
 from citylake.storage.warehouse import Warehouse
 
 # The reporting month, and a fixed clock in it so that results can be reproduced.

@@ -11,8 +11,8 @@ from citylake.operators.air import FACT_COLUMNS
 from citylake.plans.air import select_sensors
 from citylake.plans.settings import CLOCK, scratch_warehouse
 from citylake.plans.weather import polled_points, scratch_series
+from citylake.scratch import materialize
 from citylake.sources.inputs import READING_PAGES, TRIPS, WEATHER_POLLS, WEATHER_RECORDS
-from citylake.storage.scratch import materialize
 from citylake.storage.series_store import GAUGE_TAGS, POLL_TAGS
 from citylake.storage.warehouse import RESULTS
 from citylake.streaming import air, trips, weather

@@ -12,10 +12,10 @@ from citylake.jobs.weather import ingest_polls, refresh_dashboard
 from citylake.operators import series
 from citylake.operators.series import DEFAULT_RANGE, TEMPERATURE, TimeRange
 from citylake.plans.settings import CLOCK, scratch_warehouse
+from citylake.scratch import scratch_folder
 from citylake.sources.inputs import WEATHER_POLLS, WEATHER_RECORDS
 from citylake.sources.weather import DENSE, SPARSE, PollFormat, distinct_polls
 from citylake.storage.files import Location
-from citylake.storage.scratch import scratch_folder
 from citylake.storage.series_store import GAUGE_TAGS, POLL_TAGS, SeriesStore, SeriesTags
 
 
@@ -86,7 +86,11 @@ def _samples_in(spark: SparkSession, data_dir: str, time_range: TimeRange) -> Da
 
 
 def series_slice(
-    spark: SparkSession, data_dir: str, field: str = TEMPERATURE, clock: datetime = CLOCK, length: timedelta = DEFAULT_RANGE
+    spark: SparkSession,
+    data_dir: str,
+    field: str = TEMPERATURE,
+    clock: datetime = CLOCK,
+    length: timedelta = DEFAULT_RANGE,
 ) -> DataFrame:
     """One field of the gauges' series over the range before the clock time."""
     time_range = TimeRange.before(clock, length)

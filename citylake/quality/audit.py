@@ -13,12 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citylake.frames import side_by_side, union_all
 from citylake.functions.exact import exact_mean, exact_sum
-from citylake.operators.relational import side_by_side, union_all
 from citylake.operators.star import Star
 from citylake.quality.measuring import Probe, measure_together
 from citylake.quality.reconciliation import missing_keys
-from citylake.tables import DIM_DATE, DIM_FX, DIM_GDP, DIM_ZONE, FACT_AIR, FACT_TAXI
+from citylake.tables import DIM_DATE, DIM_FX, DIM_GDP, DIM_ZONE, FACT_AIR, FACT_TAXI, GOLD_SCHEMAS
 
 # The inclusive band of each table's row count, for a warehouse that holds one month of one city.
 ROW_COUNT_BANDS = {
@@ -190,6 +190,17 @@ def with_verdicts(findings: DataFrame) -> DataFrame:
     )
 
 
+def table_counts(star: Star) -> DataFrame:
+    """Each Gold table's row count and the status 'OK', or a null count and 'ERROR' if it is missing."""
+    counts = union_all(
+        star[table].agg(
+            F.lit(table).alias("table_name"), F.when(F.lit(star.has_table(table)), F.count("*")).alias("row_count")
+        )
+        for table in GOLD_SCHEMAS
+    )
+    return counts.withColumn("status", F.expr("IF(row_count IS NULL, 'ERROR', 'OK')"))
+
+
 def warehouse_metrics(taxi: DataFrame, air: DataFrame, rates: DataFrame) -> DataFrame:
     """One row of business figures across the tables. A figure without values is null and leaves the others alone."""
     return side_by_side(

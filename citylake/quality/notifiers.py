@@ -8,7 +8,7 @@ from dataclasses import astuple, dataclass
 
 from pyspark.sql import functions as F
 
-from citylake.operators.relational import local_table
+from citylake.frames import local_table
 from citylake.storage.files import Location
 
 logger = logging.getLogger(__name__)

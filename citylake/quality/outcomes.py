@@ -11,8 +11,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylake.functions.formatting import count_text, json_text, numbered_lines, percent_text
-from citylake.operators.relational import local_table, union_all
+from citylake.frames import local_table, union_all
+from citylake.functions.formatting import json_text, numbered_lines, percent_text
 
 FAILURES_PER_ALERT = 5
 
@@ -91,7 +91,7 @@ def notifications(summary: DataFrame, listed_as: str = "check_name", max_listed:
     )
     lines = [
         F.format_string("%s Data quality of %s", "status", "suite"),
-        F.concat(F.lit("Rows checked: "), count_text("rows_checked")),
+        F.concat(F.lit("Rows checked: "), "rows_checked"),
         F.format_string("Checks: %d evaluated, %d passed, %d failed", "evaluated", "passed", "failed"),
         F.concat(F.lit("Success rate: "), percent_text("rounded_rate", 1)),
         F.when(~F.col("is_success"), F.concat(F.lit("Failed checks:\n"), "failed_list")),

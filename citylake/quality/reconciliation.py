@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylake.frames import union_all
 from citylake.functions.dates import date_key
 from citylake.operators.cleaning import has_distance, has_fare
-from citylake.operators.relational import union_all
 
 
 def missing_keys(fact: DataFrame, dimension: DataFrame, key: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from citylake.operators.relational import local_table, union_all
+from citylake.frames import local_table, union_all
 from citylake.quality.checks import Check, CheckError
 from citylake.quality.measuring import Probe, measure_together
 

@@ -8,10 +8,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citylake.frames import side_by_side
 from citylake.functions.dates import key_digits
 from citylake.functions.exact import rounded_mean
 from citylake.functions.formatting import fare_text, miles_text, revenue_text
-from citylake.operators.relational import side_by_side
 from citylake.reports.summary import TOP_RECORDS, export_summary, peak_record, top_revenue_records, totals
 from citylake.tables import FACT_TAXI
 

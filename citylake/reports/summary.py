@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citylake.frames import top_rows
 from citylake.functions.dates import key_digits, key_month_text
 from citylake.functions.exact import exact_sum, rounded_mean
 from citylake.functions.formatting import fare_text, revenue_text
-from citylake.operators.relational import top_rows
 from citylake.operators.taxi import FACT_KEY
 
 TOP_RECORDS = 5

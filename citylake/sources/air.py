@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylake.frames import with_costly_column
 from citylake.functions.exact import round_to_hundredths
 from citylake.functions.parsing import parse_date
-from citylake.operators.relational import with_costly_column
 from citylake.sources.payloads import succeeded, with_document
 
 STATION_DOCUMENT = """struct<results: array<struct<
@@ -48,13 +48,14 @@ def sensor_listings(pages: DataFrame) -> DataFrame:
     )
 
 
+def with_sensor_id(pages: DataFrame) -> DataFrame:
+    """Add the ``sensor_id`` that each page of readings was requested for."""
+    return pages.withColumn("sensor_id", F.expr("try_cast(split_part(request_path, '/', 3) AS bigint)"))
+
+
 def daily_readings(pages: DataFrame) -> DataFrame:
     """One row per reading that has a value and a real date. The date is the sensor's local one, never shifted."""
-    entries = with_document(pages.where(succeeded()), READING_DOCUMENT).select(
-        "response_id",
-        F.split_part("request_path", F.lit("/"), F.lit(3)).try_cast("bigint").alias("sensor_id"),
-        "document",
-    )
+    entries = with_sensor_id(with_document(pages.where(succeeded()), READING_DOCUMENT))
     readings = entries.select("response_id", "sensor_id", F.posexplode("document.results").alias("reading_pos", "sent"))
     day = parse_date(F.substring("sent.period.datetimeFrom.local", 1, 10))
     dated = with_costly_column(readings.where("sent.value IS NOT NULL"), "reading_date", day)

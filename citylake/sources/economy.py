@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylake.frames import with_costly_column
 from citylake.functions.parsing import parse_date, parse_number
-from citylake.operators.relational import with_costly_column
 from citylake.sources.payloads import with_document
 
 GDP_RECORDS = """array<struct<

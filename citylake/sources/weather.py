@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citylake.frames import with_costly_column
 from citylake.functions.parsing import parse_wall_clock
-from citylake.operators.relational import with_costly_column
 from citylake.sources.payloads import succeeded, with_document
 
 # The reasons for which a poll fails.

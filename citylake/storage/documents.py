@@ -47,5 +47,5 @@ def write_documents(rows: DataFrame, name: ColumnOrName, text: ColumnOrName, fol
     """Write each row's JSON text to its own ``report=<name>`` subfolder, replacing earlier reports of those names."""
     documents = rows.select(_folder_label(as_column(name)).alias("report"), as_column(text).alias("document"))
     documents.write.partitionBy("report").save(
-        folder, format="text", mode="overwrite", partitionOverwriteMode="dynamic"
+        folder, format="text", mode="overwrite", partitionOverwriteMode="DYNAMIC"
     )

@@ -10,10 +10,10 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
+from citylake.frames import local_table, union_all
 from citylake.functions.columns import is_any_of
-from citylake.operators.relational import local_table, union_all
+from citylake.scratch import cached
 from citylake.storage.files import Location
-from citylake.storage.scratch import cached
 
 logger = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def replace_partitions(rows: DataFrame, table: Location, column: str, many_parti
     With ``many_partitions`` the rows are first regrouped, so that not every task writes a small file to each of them.
     """
     arranged = rows.hint("rebalance", column) if many_partitions else rows
-    arranged.write.partitionBy(column).option("partitionOverwriteMode", "dynamic").parquet(table.path, "overwrite")
+    arranged.write.partitionBy(column).option("partitionOverwriteMode", "DYNAMIC").parquet(table.path, "overwrite")
 
 
 @dataclass(frozen=True)

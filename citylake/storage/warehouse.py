@@ -45,7 +45,7 @@ class Warehouse:
             format=self.format,
             mode="overwrite",
             partitionBy=list(partition_by),
-            partitionOverwriteMode="static",
+            partitionOverwriteMode="STATIC",
             overwriteSchema=True,
         )
         row_count = written.get["rows"]

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from citylake.scratch import scratch_folder
 from citylake.storage.files import Location
-from citylake.storage.scratch import scratch_folder
 
 DELIVERIES = 3
 

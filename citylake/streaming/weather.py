@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citylake.analytics.weather import CHARTED_FIELDS, CURRENT_FOR, GAUGE_FIELDS
+from citylake.frames import local_table
 from citylake.functions.columns import is_any_of
 from citylake.functions.dates import date_key, wall_clock
 from citylake.jobs.weather import ingest_polls
-from citylake.operators.relational import local_table
 from citylake.operators.series import (
     SERIES_KEY,
     hourly_mean,

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from citylake.operators.relational import local_table
+from citylake.frames import local_table
 from citylake.sources import inputs
 from citylake.tables import FACT_TAXI, GOLD_SCHEMAS
 

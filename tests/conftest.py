@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from citylake.operators.relational import local_table
+from citylake.frames import local_table
 from citylake.session import build_session
 from citylake.storage.files import Location
 from citylake.storage.series_store import GAUGE_TAGS, SeriesStore

@@ -92,9 +92,9 @@ def test_the_audit_goes_on_past_damaged_tables(spark, warehouse):
 
     report = audit.audit_warehouse(spark, warehouse.root)
 
-    assert_rows(report.table_counts().where("status = 'OK'"), [(FACT_TAXI, 1, "OK")])
-    assert_rows(report.metrics(), [(1, 10.0, None, None, 0, None)])
-    assert rows_of(report.findings(), "warehouse_ok") == [(False,)] * 38
+    assert_rows(report.table_counts.where("status = 'OK'"), [(FACT_TAXI, 1, "OK")])
+    assert_rows(report.metrics, [(1, 10.0, None, None, 0, None)])
+    assert rows_of(report.findings, "warehouse_ok") == [(False,)] * 38
 
 
 def test_a_notifier_that_fails_stops_nothing(warehouse):

@@ -196,7 +196,7 @@ def test_faults_of_single_sensors_are_flagged_but_a_smoky_day_is_not(table):
         for sensor in range(8)
         for day in range(40)
     }
-    values |= {(0, day): 6.5 for day in range(5, 11)} | {(1, 30): 90.0, (1, 31): 95.0, (2, 3): -999.0}
+    values |= {(0, day): 6.5 for day in range(5, 11)} | {(1, 30): 90.0, (1, 31): 95.0, (2, 3): -999.0, (3, 9): -2.0}
     values |= {(99, day): 4.0 for day in range(5)}
     readings = table(
         "sensor_id bigint, reading_date date, value double",
@@ -215,6 +215,7 @@ def test_faults_of_single_sensors_are_flagged_but_a_smoky_day_is_not(table):
             (0, "stuck", first_day + timedelta(5), 6),
             (1, "spike", first_day + timedelta(30), 2),
             (2, "stuck", first_day + timedelta(3), 1),
+            (3, "dip", first_day + timedelta(9), 1),
             (99, "stuck", first_day, 5),
         ],
     )

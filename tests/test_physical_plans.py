@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from citylake.joins import hot_keys
 from citylake.operators.air import enrich_readings
 from citylake.operators.series import TimeRange, record_samples
 from citylake.plans import air, audits, questions, star, validation, weather
@@ -57,15 +58,32 @@ def test_no_join_needs_a_broadcast_or_pairs_every_row(spark, tiny_data_dir, quer
     assert not re.search("Broadcast|Cartesian|NestedLoop|Python", plan)
 
 
-def test_the_readings_of_a_hot_sensor_are_split_over_several_tasks(spark, tiny_data_dir):
-    sensors = air.select_sensors(spark, tiny_data_dir)
-    readings = spark.range(60_000, numPartitions=8).select(
+@pytest.fixture
+def sensors(spark, tiny_data_dir):
+    return air.select_sensors(spark, tiny_data_dir)
+
+
+@pytest.fixture
+def readings(spark, sensors):
+    """Made-up readings, a third of them from one listed sensor and the rest from unlisted ones."""
+    return spark.range(60_000, numPartitions=8).select(
         F.col("id").alias("response_id"),
         F.lit(0).alias("reading_pos"),
         F.when(F.col("id") % 3 == 0, sensors.first().sensor_id).otherwise(-F.col("id")).alias("sensor_id"),
         F.current_date().alias("reading_date"),
-        F.rand(1).alias("value"),
+        F.sqrt("id").alias("value"),
     )
+
+
+def test_the_readings_of_a_hot_sensor_are_salted_over_all_tasks(spark, readings, sensors):
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        enriched = enrich_readings(readings, sensors, hot_keys(readings, ["sensor_id"]))
+        sizes = [size for _, size in enriched.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000
+    assert max(sizes) < 10_000
+
+
+def test_adaptive_execution_can_split_a_hot_sensor_that_was_not_named(spark, readings, sensors):
     scaled_down = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",

@@ -3,7 +3,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from citylake.operators import air, cleaning, dimensions, relational, stations, taxi
+from citylake import frames
+from citylake.joins import join_lookup
+from citylake.operators import air, cleaning, dimensions, stations, taxi
 from citylake.sources.air import daily_readings, sensor_listings, station_listings
 from tests.builders import raw_trips, reading_pages, station, station_pages, taxi_zones, trip
 from tests.support import assert_rows, rows_of
@@ -61,7 +63,7 @@ def test_gdp_rows_need_a_value_but_not_a_year(table):
 
 def test_sequence_keys_do_not_depend_on_order_or_partitioning(spark):
     shuffled = spark.range(100).repartition(7).sortWithinPartitions(F.desc("id"))
-    keyed = relational.with_sequence_key(shuffled, "key", block=F.floor(F.col("id") / 30))
+    keyed = frames.with_sequence_key(shuffled, "key", block=F.floor(F.col("id") / 30))
     assert_rows(keyed, [(n, n) for n in range(100)])
 
 
@@ -69,11 +71,11 @@ def test_a_lookup_join_is_an_inner_join(table):
     rows, lookup = table("key int", [1], [1], [2], [None]), table(
         "key int, name string", (1, None), (3, "c"), (None, "n")
     )
-    assert_rows(relational.join_lookup(rows, lookup, "key"), [(1, None), (1, None)])
+    assert_rows(join_lookup(rows, lookup, "key"), [(1, None), (1, None)])
 
 
 def test_figures_side_by_side_survive_an_empty_part(table):
-    assert_rows(relational.side_by_side(table("a int", [1]), table("b string"), table("c int", [3])), [(1, None, 3)])
+    assert_rows(frames.side_by_side(table("a int", [1]), table("b string"), table("c int", [3])), [(1, None, 3)])
 
 
 def test_a_station_and_a_sensor_count_as_first_listed():

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from citylake.operators.series import TimeRange, points, record_samples
+from citylake.scratch import CHECKPOINT_SETTING, materialize
 from citylake.storage import merging
 from citylake.storage.documents import write_documents
 from citylake.storage.files import Location
 from citylake.storage.merging import MergedTable
-from citylake.storage.scratch import CHECKPOINT_SETTING, materialize
 from citylake.storage.series_store import SeriesTags
 from citylake.storage.warehouse import GOLD
 from tests.builders import NOON, gauge, weather_records
