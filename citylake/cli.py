@@ -91,7 +91,7 @@ def _validate(warehouse: Warehouse, args: Arguments) -> bool:
 def _check_rules(warehouse: Warehouse, args: Arguments) -> bool:
     """Run the rule table's suites on the raw trips; fails if any rule does."""
     trips, rules = (table.read(warehouse.spark, args.input) for table in (TRIPS, QUALITY_RULES))
-    results = warehouse.publish(RESULTS, "rule_results", run_suites(trips, rule_suites(rules)))
+    results = warehouse.replace(RESULTS, "rule_results", run_suites(trips, rule_suites(rules)))
     validation.store_validation_documents(results, warehouse)
     return validation.fill_alert_outbox(results, warehouse).where("failed > 0").isEmpty()
 
@@ -128,7 +128,7 @@ def _dashboard(warehouse: Warehouse, args: Arguments) -> bool:
     """Refresh the weather dashboard's tables from the series."""
     store, clock = _series(warehouse, FEEDS[args.feed]), args.clock or datetime.now()
     panels = weather.refresh_dashboard(store, warehouse, clock, timedelta(days=args.days))
-    _show(warehouse.publish(RESULTS, "weather_panels", panels))
+    _show(warehouse.replace(RESULTS, "weather_panels", panels))
     return True
 
 
@@ -143,7 +143,7 @@ def _stream(warehouse: Warehouse, args: Arguments) -> bool:
         case "air":
             if args.input is None:
                 raise SystemExit("the air stream needs --input, a folder with the station pages and taxi zones")
-            sensors = warehouse.publish(SILVER, "pollutant_sensors", select_sensors(warehouse.spark, args.input))
+            sensors = warehouse.replace(SILVER, "pollutant_sensors", select_sensors(warehouse.spark, args.input))
             query = stream_air_quality(args.landing, sensors, warehouse, schedule)
         case "polls":
             run_log = warehouse.location(RESULTS, "weather_runs")
@@ -160,7 +160,7 @@ def _stream(warehouse: Warehouse, args: Arguments) -> bool:
 def _query(warehouse: Warehouse, args: Arguments) -> bool:
     """Run a ready-made query on the raw inputs and store its result."""
     plan = pkgutil.resolve_name(f"citylake.plans.{args.name}")
-    _show(warehouse.publish(RESULTS, plan.__name__, plan(warehouse.spark, args.input)))
+    _show(warehouse.replace(RESULTS, plan.__name__, plan(warehouse.spark, args.input)))
     return True
 
 

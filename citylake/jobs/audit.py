@@ -50,12 +50,11 @@ def audit_warehouse(
     warehouse, reports = Warehouse(spark, root, format), Warehouse(spark, report_root or root, format)
     star = Star(spark, run_concurrently(spark, lambda table: _read_if_sound(warehouse, table), GOLD_SCHEMAS))
     parts = {
-        "findings": audit.with_verdicts(audit.run_audit(star, sections)),
-        "table_counts": audit.table_counts(star),
-        "metrics": audit.warehouse_metrics(star[FACT_TAXI], star[FACT_AIR], star[DIM_FX]),
+        "audit_findings": audit.with_verdicts(audit.run_audit(star, sections)),
+        "audit_table_counts": audit.table_counts(star),
+        "audit_metrics": audit.warehouse_metrics(star[FACT_TAXI], star[FACT_AIR], star[DIM_FX]),
     }
-    stored = run_concurrently(spark, lambda part: reports.publish(RESULTS, f"audit_{part}", parts[part]), parts)
-    return AuditReport(**stored)
+    return AuditReport(*reports.replace_all(RESULTS, parts).values())
 
 
 def _read_if_sound(warehouse: Warehouse, table: str) -> DataFrame | None:

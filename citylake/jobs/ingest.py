@@ -12,17 +12,17 @@ from citylake.storage.warehouse import BRONZE, Warehouse
 
 def ingest_trip_files(input_root: str, warehouse: Warehouse) -> DataFrame:
     """Copy the delivered trip files unchanged: nothing is filtered, corrected or deduplicated."""
-    return warehouse.publish(BRONZE, TRIPS.name, TRIPS.read(warehouse.spark, input_root))
+    return warehouse.replace(BRONZE, TRIPS.name, TRIPS.read(warehouse.spark, input_root))
 
 
 def ingest_gdp_json(input_root: str, warehouse: Warehouse) -> DataFrame:
     """Store the records of the downloaded GDP pages. Unreadable pages are skipped."""
-    return warehouse.publish(BRONZE, GDP.name, gdp_records(GDP_PAGES.read(warehouse.spark, input_root)))
+    return warehouse.replace(BRONZE, GDP.name, gdp_records(GDP_PAGES.read(warehouse.spark, input_root)))
 
 
 def ingest_fx_csv(input_root: str, warehouse: Warehouse) -> DataFrame:
     """Store the data lines of the downloaded rate files. Notes, headers and trailers are skipped."""
-    return warehouse.publish(BRONZE, FX_RATES.name, fx_observations(FX_FILES.read(warehouse.spark, input_root)))
+    return warehouse.replace(BRONZE, FX_RATES.name, fx_observations(FX_FILES.read(warehouse.spark, input_root)))
 
 
 def landed_days(raw_trips: DataFrame) -> DataFrame:

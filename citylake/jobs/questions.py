@@ -72,6 +72,4 @@ def answer_business_questions(warehouse: Warehouse) -> DataFrame:
         lambda table: read_if_present(spark, warehouse.location(GOLD, table).path, warehouse.format),
         [FACT_TAXI, FACT_AIR, DIM_FX, DIM_GDP],
     )
-    answers = answer_tables(Star(spark, found))
-    stored = run_concurrently(spark, lambda name: warehouse.publish(RESULTS, name, answers[name]), answers)
-    return headline_figures(stored)
+    return headline_figures(warehouse.replace_all(RESULTS, answer_tables(Star(spark, found))))

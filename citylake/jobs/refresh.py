@@ -36,7 +36,7 @@ REPORT_SCHEMA = "phase int, table_name string, row_count bigint, rows_with_pm25
 def bronze_to_silver(input_root: str, warehouse: Warehouse) -> dict[str, int]:
     """Clean the raw trips, GDP and exchange rates into three Silver tables. Returns their row counts."""
     spark = warehouse.spark
-    return warehouse.replace_all(
+    return warehouse.load(
         SILVER,
         {
             CLEANED_TRIPS: cleaning.clean_trips(TRIPS.read(spark, input_root)),
@@ -48,7 +48,7 @@ def bronze_to_silver(input_root: str, warehouse: Warehouse) -> dict[str, int]:
 
 def silver_to_gold(warehouse: Warehouse) -> dict[str, int]:
     """Build three dimensions and the taxi fact from the stored Silver tables. Returns their row counts."""
-    return warehouse.replace_all(
+    return warehouse.load(
         GOLD,
         {
             DIM_DATE: dimensions.dim_date(warehouse.spark),
@@ -72,7 +72,7 @@ def air_quality_to_gold(input_root: str, warehouse: Warehouse) -> dict[str, int]
     dim_zone = stations.dim_zone(listings, TAXI_ZONES.read(spark, input_root))
     readings = daily_readings(READING_PAGES.read(spark, input_root))
     fact = air.fact_air_quality_daily(readings, stations.pollutant_sensors(listings, dim_zone))
-    return warehouse.replace_all(GOLD, {DIM_ZONE: dim_zone, FACT_AIR: fact})
+    return warehouse.load(GOLD, {DIM_ZONE: dim_zone, FACT_AIR: fact})
 
 
 def refresh_warehouse(spark: SparkSession, input_root: str, output_root: str, format: str = "parquet") -> DataFrame:
@@ -84,16 +84,17 @@ def refresh_warehouse(spark: SparkSession, input_root: str, output_root: str, fo
         air_quality_to_gold(input_root, warehouse),
     ]
     report = [
-        (phase, table, count, *(_verify_air_fact(warehouse, count) if table == FACT_AIR else (None, None)))
+        (phase, table, count, *(_verify_air_fact(warehouse) if table == FACT_AIR else (None, None)))
         for phase, counts in enumerate(phases, start=1)
         for table, count in counts.items()
     ]
     return local_table(spark, report, REPORT_SCHEMA)
 
 
-def _verify_air_fact(warehouse: Warehouse, written: int) -> tuple[int, int]:
-    """The stored rows with PM2.5 and with a zone. Raises if the table does not hold what was written."""
-    stored = load_completeness(warehouse.read(GOLD, FACT_AIR)).drop("stations").first()
-    if stored.row_count != written:
-        raise RuntimeError(f"{FACT_AIR} holds {stored.row_count} rows, but {written} were written")
-    return stored.rows_with_pm25, stored.rows_with_zone
+def _verify_air_fact(warehouse: Warehouse) -> tuple[int, int]:
+    """The numbers of stored rows with PM2.5 and with a zone. Without both, the questions on air have no answer."""
+    stored = load_completeness(warehouse.read(GOLD, FACT_AIR))
+    with_pm25, with_zone = stored.select("rows_with_pm25", "rows_with_zone").first()
+    if not (with_pm25 and with_zone):
+        logger.warning("%s has %d rows with PM2.5 and %d with a taxi zone", FACT_AIR, with_pm25, with_zone)
+    return with_pm25, with_zone

@@ -37,7 +37,7 @@ def validate_table(
     """
     try:
         checked = run_suites(warehouse.read(GOLD, table), [suite])
-        results = warehouse.publish(RESULTS, f"validation_{suite.name}", checked)
+        results = warehouse.replace(RESULTS, f"validation_{suite.name}", checked)
     except (PySparkException, Py4JJavaError) as error:
         reason = str(error).splitlines()[0]
         notify_all(notifiers, Notice(suite.name, "error", f"[ERROR] {table} could not be validated: {reason}"))
@@ -51,7 +51,7 @@ def validate_table(
 def store_validation_documents(results: DataFrame, warehouse: Warehouse, run_at: datetime | None = None) -> DataFrame:
     """Store each suite's figures as a table, and its nested JSON document in a folder of its own. Returns the table."""
     documents = outcomes.validation_documents(outcomes.summarize(results), run_at or datetime.now())
-    stored = warehouse.publish(RESULTS, "validation_summaries", documents)
+    stored = warehouse.replace(RESULTS, "validation_summaries", documents)
     write_documents(stored, "suite_name", "document", warehouse.location(RESULTS, "validation_documents").path)
     return stored
 
@@ -64,4 +64,4 @@ def fill_alert_outbox(results: DataFrame, warehouse: Warehouse, run_at: datetime
     notices = outcomes.notifications(outcomes.summarize(results), "kind", outcomes.FAILURES_PER_ALERT)
     rate = percent_text("rounded_rate", 1).alias("success_rate")
     alerts = notices.select("suite", "evaluated", "failed", rate, "status", "level", "failed_list", "message")
-    return warehouse.publish(RESULTS, f"alert_outbox/run={run_at or datetime.now():%Y%m%d_%H%M%S_%f}", alerts)
+    return warehouse.replace(RESULTS, f"alert_outbox/run={run_at or datetime.now():%Y%m%d_%H%M%S_%f}", alerts)

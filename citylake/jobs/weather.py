@@ -66,5 +66,5 @@ def refresh_dashboard(
 ) -> DataFrame:
     """Store the hourly temperature, humidity and wind of the range before the clock time, and return their panels."""
     charted = hourly_mean(store.read(TimeRange.before(clock, length)), CHARTED_FIELDS)
-    hourly = warehouse.publish(RESULTS, "weather_hourly", charted)
+    hourly = warehouse.replace(RESULTS, "weather_hourly", charted)
     return dashboard_panels(hourly, latest_reading(store.read(TimeRange.before(clock, CURRENT_FOR)), clock))

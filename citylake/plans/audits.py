@@ -1,17 +1,18 @@
-"""The warehouse audit, as a whole and section by section, and the reconciliation of layers and keys."""
+"""The warehouse audit, as a whole and section by section, the reconciliations, and the state of the feeds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citylake.frames import union_all
 from citylake.jobs import audit as audit_job
 from citylake.operators.dimensions import dim_date
 from citylake.operators.star import Star
 from citylake.plans.air import dim_zone, fact_air_quality_daily, flatten_stations
 from citylake.plans.loads import loaded_warehouse
 from citylake.plans.star import clean_trips, dim_fx, dim_gdp, fact_taxi_daily, trip_totals, usable_rates
-from citylake.quality import audit, reconciliation
-from citylake.sources.inputs import TAXI_ZONES, TRIPS
+from citylake.quality import audit, feeds, reconciliation
+from citylake.sources.inputs import READING_PAGES, STATION_PAGES, TAXI_ZONES, TRIPS, WEATHER_POLLS, WEATHER_RECORDS
 from citylake.tables import DIM_DATE, DIM_FX, DIM_GDP, DIM_ZONE, FACT_AIR, FACT_TAXI
 
 
@@ -97,3 +98,19 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.layer_reconciliation(
         TRIPS.read(spark, data_dir), clean_trips(spark, data_dir), fact_taxi_daily(spark, data_dir)
     )
+
+
+def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's booked trips and revenue, less what was recorded twice or refunded."""
+    return reconciliation.net_revenue(TRIPS.read(spark, data_dir))
+
+
+def response_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many station, reading and weather responses could be used each day, and why the rest were skipped."""
+    landed = (STATION_PAGES, READING_PAGES, WEATHER_POLLS)
+    return union_all(feeds.response_outcomes(table.read(spark, data_dir), table.name) for table in landed)
+
+
+def gauge_outages(spark: SparkSession, data_dir: str, min_hours: int = feeds.MIN_OUTAGE_HOURS) -> DataFrame:
+    """The spells in which a weather gauge sent nothing, which hourly means and dashboards simply leave out."""
+    return feeds.gauge_outages(WEATHER_RECORDS.read(spark, data_dir), min_hours)

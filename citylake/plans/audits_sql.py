@@ -1,4 +1,4 @@
-"""DuckDB SQL for the warehouse audit and the reconciliations."""
+"""DuckDB SQL for the warehouse audit, the reconciliations and the state of the feeds."""
 
 from citylake.plans.air_sql import DIM_ZONE, FACT_AIR_QUALITY_DAILY
 from citylake.plans.loads_sql import AIR_QUALITY_TO_GOLD, SILVER_TO_GOLD
@@ -156,3 +156,49 @@ SELECT {date_key("tpep_pickup_datetime")} AS date_key, count(*) AS bronze_rows,
 FROM fates
 GROUP BY 1
 """
+
+NET_REVENUE = f"""
+WITH records AS (
+    SELECT *, [vendorid, epoch_us(tpep_pickup_datetime), epoch_us(tpep_dropoff_datetime), pulocationid, dolocationid]
+              || [round(trip_distance * 100), round(abs(fare_amount) * 100)]::BIGINT[] AS journey
+    FROM raw_taxi_trips
+    WHERE trip_distance > 0
+), booked AS (
+    SELECT *, CASE WHEN row_number() OVER (PARTITION BY journey) > 1 THEN 'repeated'
+                   WHEN journey::VARCHAR IN (SELECT journey::VARCHAR FROM records WHERE fare_amount < 0) THEN 'refunded'
+                   ELSE 'net' END AS fate
+    FROM records
+    WHERE fare_amount > 0
+)
+SELECT {date_key("tpep_pickup_datetime")} AS date_key, count(*) AS booked_trips,
+       count(*) FILTER (fate = 'repeated') AS repeated_trips, count(*) FILTER (fate = 'refunded') AS refunded_trips,
+       count(*) FILTER (fate = 'net') AS net_trips, {exact_sum("fare_amount")} AS booked_revenue,
+       {exact_sum("if(fate = 'repeated', fare_amount, 0)")} AS repeated_revenue,
+       {exact_sum("if(fate = 'refunded', fare_amount, 0)")} AS refunded_revenue,
+       {exact_sum("if(fate = 'net', fare_amount, 0)")} AS net_revenue
+FROM booked
+GROUP BY 1
+"""
+
+RESPONSE_OUTCOMES = """
+WITH responses AS (
+    SELECT 'air_station_pages' AS feed, fetched_at, http_status, payload FROM air_station_pages
+    UNION ALL SELECT 'air_reading_pages', fetched_at, http_status, payload FROM air_reading_pages
+    UNION ALL SELECT 'weather_polls', fetched_at, http_status, payload FROM weather_polls
+)
+SELECT feed, fetched_at::DATE AS fetch_date,
+       CASE WHEN http_status IS NULL THEN 'timeout' WHEN http_status <> 200 THEN 'refused'
+            WHEN json_type(body) = 'OBJECT' THEN 'ok' ELSE 'unreadable' END AS outcome,
+       http_status, CASE WHEN http_status <> 200 THEN body ->> 'detail' END AS detail, count(*) AS responses
+FROM (SELECT *, (CASE WHEN json_valid(payload) THEN payload END)::JSON AS body FROM responses)
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+GAUGE_OUTAGES = """
+SELECT *, floor(epoch(resumed_at - last_seen)) / 3600 AS silent_hours
+FROM (
+    SELECT location, lag(ts) OVER (PARTITION BY location ORDER BY ts) AS last_seen, ts AS resumed_at
+    FROM weather_records
+)
+WHERE resumed_at >= last_seen + INTERVAL 3 HOUR
+"""

@@ -54,9 +54,9 @@ PLAUSIBLE_FIGURES = {
 class Band:
     """Expects the SQL aggregate ``figure`` over ``rows`` to lie from ``low`` to ``high``; a bound of None is open.
 
-    With ``every``, all values of that column must lie in the band, and the figure is only reported. ``if_passed``,
-    ``if_failed`` and ``without_data`` are the statuses to show. Without data a check neither passes nor fails,
-    unless its status for that is 'FAIL'.
+    With ``every``, all values of that column must lie in the band instead. A figure that would mean nothing to a
+    reader is not ``reported``. ``if_passed``, ``if_failed`` and ``without_data`` are the statuses to show. Without
+    data a check neither passes nor fails, unless its status for that is 'FAIL'.
     """
 
     name: str
@@ -65,6 +65,7 @@ class Band:
     low: float | None
     high: float | None
     every: str | None = None
+    reported: bool = True
     gating: bool = True
     gating_without_data: bool = True
     if_passed: str = "OK"
@@ -111,19 +112,21 @@ def foreign_key_checks(star: Star) -> Iterator[Band]:
 
 def business_rule_checks(star: Star) -> Iterator[Band]:
     """The calendar encloses the taxi days, some zone has both trips and air data, and clean air has a low index."""
-    periods = side_by_side(
-        star[FACT_TAXI].selectExpr("min(date_key) AS first_trip", "max(date_key) AS last_trip"),
-        star[DIM_DATE].selectExpr("min(date_key) AS first_day", "max(date_key) AS last_day"),
+    # Summing both facts up by zone first lets all three checks share one pass over each.
+    trips = star[FACT_TAXI].groupBy(F.col("pickup_zone_id").alias("zone")).agg(
+        F.count("*").alias("taxi_rows"), F.min("date_key").alias("first_trip"), F.max("date_key").alias("last_trip")
     )
-    margins = periods.selectExpr("least(first_trip - first_day, last_day - last_trip) AS margin")
-    yield Band("date_coverage", margins, None, 0, None, every="margin", gating=False, if_failed="WARN")
-
-    pickup_zones = star[FACT_TAXI].selectExpr("pickup_zone_id AS zone").distinct()
-    air_zones = star[FACT_AIR].selectExpr("taxi_zone_id AS zone").distinct()
-    yield Band("zone_overlap", pickup_zones.join(air_zones, "zone"), "count(*)", 1, None)
+    air = star[FACT_AIR].groupBy(F.col("taxi_zone_id").alias("zone")).agg(
+        F.expr("count_if(pm25 <= 12) AS clean_days"), F.expr("count_if(pm25 <= 12 AND aqi <= 50) AS rated_clean")
+    )
+    calendar = star[DIM_DATE].selectExpr("min(date_key) AS first_day", "max(date_key) AS last_day")
+    zones = union_all([trips.join(air, "zone", "full"), calendar])
 
-    accuracy = "try_divide(100 * count_if(pm25 <= 12 AND aqi <= 50), count_if(pm25 <= 12))"
-    yield Band("aqi_accuracy", star[FACT_AIR], accuracy, 90, None, gating=False, if_failed="WARN", without_data="SKIP")
+    is_covered = "min(first_trip) >= min(first_day) AND max(last_trip) <= max(last_day)"
+    yield Band("date_coverage", zones, f"int({is_covered})", 1, 1, reported=False, gating=False, if_failed="WARN")
+    yield Band("zone_overlap", zones, "count_if(taxi_rows IS NOT NULL AND clean_days IS NOT NULL)", 1, None)
+    accuracy = "try_divide(100 * sum(rated_clean), sum(clean_days))"
+    yield Band("aqi_accuracy", zones, accuracy, 90, None, gating=False, if_failed="WARN", without_data="SKIP")
 
 
 def plausibility_checks(
@@ -143,8 +146,8 @@ SECTIONS: Sequence[Section] = (
     plausibility_checks,
 )
 
-_DESCRIPTION = """section int, name string, low double, high double, every string, gating boolean,
-    gating_without_data boolean, if_passed string, if_failed string, without_data string"""
+_DESCRIPTION = """section int, name string, low double, high double, every string, reported boolean,
+    gating boolean, gating_without_data boolean, if_passed string, if_failed string, without_data string"""
 _IN_BAND = """IF(every IS NULL, observed, observed_min) >= coalesce(low, double('-inf'))
     AND IF(every IS NULL, observed, observed_max) <= coalesce(high, double('inf'))"""
 
@@ -168,7 +171,7 @@ def run_audit(star: Star, sections: Sequence[Section] = SECTIONS) -> DataFrame:
     return measured.withColumn("in_band", F.expr(_IN_BAND)).selectExpr(
         "section",
         "name AS check_name",
-        "observed",
+        "IF(reported, observed, NULL) AS observed",
         "observed_min",
         "observed_max",
         "low",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citylake.frames import union_all
 from citylake.functions.dates import date_key
+from citylake.functions.exact import exact_sum
 from citylake.operators.cleaning import has_distance, has_fare
 
 
@@ -55,6 +56,29 @@ def layer_reconciliation(raw_trips: DataFrame, cleaned_trips: DataFrame, taxi_fa
     return layers.groupBy("date_key").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in layers.columns[1:]))
 
 
+def net_revenue(raw_trips: DataFrame) -> DataFrame:
+    """Per pickup day, the revenue that the taxi fact books, and how much of it is repeated records or was refunded.
+
+    Cleaning keeps repeats, and drops a refund while keeping the trip that it cancels. A refund has the same provider,
+    times, zones and distance as its trip, and the negative of its fare. Records are counted per such identity, never
+    paired, so any number of copies costs one row.
+    """
+    identity = ["vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime", "pulocationid", "dolocationid"]
+    journeys = raw_trips.where(has_distance()).groupBy(*identity, "trip_distance", F.abs("fare_amount").alias("fare"))
+    counted = journeys.agg(F.count_if(has_fare()).alias("booked"), F.expr("int(bool_or(fare_amount < 0)) AS refunded"))
+    trips = {
+        "booked": F.col("booked"),
+        "repeated": F.col("booked") - 1,
+        "refunded": F.col("refunded"),
+        "net": 1 - F.col("refunded"),
+    }
+    days = counted.where("booked > 0").groupBy(date_key("tpep_pickup_datetime").alias("date_key"))
+    return days.agg(
+        *(F.sum(count).alias(f"{name}_trips") for name, count in trips.items()),
+        *(exact_sum(count * F.col("fare")).alias(f"{name}_revenue") for name, count in trips.items()),
+    )
+
+
 def load_completeness(air_fact: DataFrame) -> DataFrame:
     """One row: the air fact's rows in all, those with PM2.5, those with a taxi zone, and its number of stations."""
     return air_fact.agg(

@@ -6,8 +6,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from citylake.concurrency import run_concurrently
 from citylake.storage.files import Location
@@ -37,10 +36,9 @@ class Warehouse:
         """A stored table, with the schema it was written with."""
         return self.spark.read.format(self.format).load(self.location(layer, table).path)
 
-    def replace(self, layer: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Replace a table's rows and schema. Returns the number of rows, counted while they are written."""
-        written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.save(
+    def replace(self, layer: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace a table's rows and schema. Returns it as stored, so later steps do not compute the rows again."""
+        rows.write.save(
             self.location(layer, table).path,
             format=self.format,
             mode="overwrite",
@@ -48,15 +46,13 @@ class Warehouse:
             partitionOverwriteMode="STATIC",
             overwriteSchema=True,
         )
-        row_count = written.get["rows"]
-        logger.info("wrote %d rows to %s/%s", row_count, layer, table)
-        return row_count
-
-    def publish(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and return it as stored, so that later steps do not compute the rows again."""
-        self.replace(layer, table, rows)
+        logger.info("replaced %s/%s", layer, table)
         return self.read(layer, table)
 
-    def replace_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Replace several independent tables at the same time. Returns their row counts by name."""
+    def replace_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several independent tables at the same time. Returns them as stored, by name."""
         return run_concurrently(self.spark, lambda table: self.replace(layer, table, tables[table]), tables)
+
+    def load(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, int]:
+        """Like ``replace_all``, but returns the numbers of rows stored, which columnar files give without a scan."""
+        return run_concurrently(self.spark, lambda table: self.replace(layer, table, tables[table]).count(), tables)

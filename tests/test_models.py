@@ -8,14 +8,21 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from citylake.analytics.fares import fare_distribution_drift, fare_quantiles_by_zone
+from citylake.analytics.zones import zone_flow_rank
 from citylake.models.demand_clusters import zone_demand_clusters
+from citylake.models.demand_forecast import zone_demand_forecast
 from citylake.models.moments import Moments
+from citylake.models.pollution import fit_pm25, pm25_observations
 from citylake.models.sensor_faults import detect_faulty_sensors
 from citylake.models.tariff import predict_fares
 from citylake.models.trip_anomalies import score_trip_anomalies
 from citylake.operators.cleaning import clean_trips, rename_trips
-from citylake.plans import models, models_sql, validation, validation_sql
-from tests.builders import NOON, raw_trips, trip
+from citylake.operators.series import TimeRange, record_samples
+from citylake.operators.taxi import trip_totals
+from citylake.plans import air_sql, models, models_sql, validation, validation_sql
+from citylake.tables import FACT_AIR, GOLD_SCHEMAS
+from tests.builders import NOON, gauge, raw_trips, records, taxi_fact, trip, weather_records
 from tests.support import assert_rows, rows_of, run_sql
 
 
@@ -54,6 +61,19 @@ def test_drift_is_close_to_the_exact_distance(spark, data_dir, trips):
     assert estimates == pytest.approx(exact, abs=0.005)
 
 
+def test_quantiles_of_a_single_trip_and_of_the_null_zone():
+    rows = raw_trips(trip(fare=7.0), *(trip(fare=float(fare), origin=None) for fare in (*[5] * 8, 9, 9_000)))
+    assert_rows(fare_quantiles_by_zone(clean_trips(rows)), [(1, 1, 7.0, 7.0, 7.0), (None, 10, 5.0, 9.0, 9_000.0)])
+
+
+def test_drift_with_a_dominant_fare_null_keys_and_a_group_of_one():
+    rows = raw_trips(*[trip(fare=66.0, vendorid=1)] * 7, trip(fare=5.0), trip(fare=66.0), trip(fare=900.0, at=None))
+    assert_rows(
+        fare_distribution_drift(clean_trips(rows, "vendorid")),
+        [(20251015, 1, 7, 0.1), (20251015, None, 2, 0.4), (None, None, 1, 0.9)],
+    )
+
+
 def test_distinct_estimates_are_close_and_null_counts_exact(spark, data_dir):
     exact = {row[:3]: row[3] for row in run_sql(validation_sql.EXACT_COLUMN_PROFILE, data_dir)[1]}
     estimates = {row[:3]: row[3] for row in rows_of(validation.trip_column_profile(spark, data_dir))}
@@ -72,6 +92,11 @@ def test_zone_scores_solve_the_flow_equations(spark, data_dir, trips):
     assert list(ranked.score) == pytest.approx(list(expected), rel=1e-8)
 
 
+def test_a_zone_without_trips_out_is_ranked_and_trips_without_a_zone_are_not():
+    rows = raw_trips(trip(origin=1, destination=999), trip(origin=None, destination=5), trip(destination=None))
+    assert_rows(zone_flow_rank(trip_totals(clean_trips(rows))), [(1, 1, 0, 1 / 2.85), (999, 0, 1, 1.85 / 2.85)])
+
+
 def test_held_out_fares_are_predicted_far_better_than_by_the_median(spark, data_dir, trips):
     predictions = models.fare_model(spark, data_dir).toPandas()
     assert len(predictions) == (trips.pickup >= "2025-10-25").sum()
@@ -129,6 +154,12 @@ def test_planted_faults_are_found_although_each_figure_is_in_range():
     assert found == sorted((reason, row["total_amount"]) for reason, row in planted.items())
 
 
+def test_refunds_and_absurd_distances_in_the_sample_are_among_few_anomalies(spark, data_dir):
+    scored = models.score_trip_anomalies(spark, data_dir).toPandas()
+    assert scored.is_anomaly[(scored.fare_amount < 0) | (scored.trip_distance > 1_000)].all()
+    assert scored.is_anomaly.mean() < 0.06
+
+
 def test_the_forecast_beats_each_zones_mean_for_the_hour_of_the_day(spark, data_dir, trips):
     located = trips.dropna(subset=["pulocationid"])
     history = located[(located.pickup >= "2025-10-01") & (located.pickup < "2025-10-25")]
@@ -144,6 +175,21 @@ def test_the_forecast_beats_each_zones_mean_for_the_hour_of_the_day(spark, data_
     assert np.mean((actual - forecast.predicted_trips) ** 2) < np.mean((actual - naive.to_numpy()) ** 2)
 
 
+def test_the_forecast_learns_a_zones_rush_hour_from_the_history_alone():
+    history = TimeRange(datetime(2025, 3, 1), datetime(2025, 3, 9))
+    rush_hours = [trip(origin=zone, at=datetime(2025, 3, day, zone)) for day in range(1, 9) for zone in (2, 20)] * 5
+    coming = [trip(origin=zone, at=datetime(2025, 3, 9, 12, 30)) for zone in (2, 77)] * 50
+    odd = [trip(at=None), trip(origin=None, at=history.start), trip(origin=78, at=datetime(2009, 1, 1))]
+
+    forecast = zone_demand_forecast(clean_trips(raw_trips(*rush_hours, *coming, *odd)), history, timedelta(days=1))
+
+    hours = {(zone, start.hour): figures for zone, start, *figures in forecast.collect()}
+    assert set(hours) == {(zone, hour) for zone in (2, 20) for hour in range(24)}
+    assert hours[2, 2] == pytest.approx([0, 5], abs=0.3)
+    assert hours[2, 20] == pytest.approx([0, 0], abs=0.3)
+    assert hours[2, 12] == pytest.approx([50, 0], abs=0.3)
+
+
 def test_every_zone_is_nearest_to_the_mean_of_its_own_cluster(spark, data_dir, trips):
     clusters = models.zone_demand_clusters(spark, data_dir).toPandas().set_index("pickup_zone_id").sort_index()
     profiles = pd.crosstab(trips.pulocationid, trips.pickup.dt.hour, normalize="index").to_numpy()
@@ -176,6 +222,26 @@ def test_the_pm25_fit_is_the_least_squares_solution(spark, data_dir):
     assert_rows(models.pm25_regression(spark, data_dir), expected)
 
 
+def test_the_pm25_fit_recovers_planted_effects_and_leaves_out_unusable_days():
+    draw = random.Random(9)
+    taxi, air, gauges = [], [], []
+    for day in range(1, 15):
+        noon, key = datetime(2025, 10, day, 12), 20251000 + day
+        pickups, temperature, wind = draw.choice([0, 10, 30]), draw.randint(0, 20), draw.randint(0, 9)
+        pm25 = 20 + pickups // 10 + 2 * temperature - wind + 3 * (noon.weekday() >= 5)
+        taxi += [{"date_key": key, "total_trips": pickups}] if pickups else []
+        air += [(key, 1, pm25), (key, 1, 501), (key, 1, None), (key, None, 400), (key + 100, 1, 400)]
+        gauges.append({**gauge(day, noon, float(temperature)), "wind_speed_kmh": float(wind)})
+    air = records(
+        GOLD_SCHEMAS[FACT_AIR], *(dict(zip(["date_key", "taxi_zone_id", "pm25"], row, strict=True)) for row in air)
+    )
+
+    fit = fit_pm25(pm25_observations(taxi_fact(*taxi), air, record_samples(weather_records(*gauges))))
+
+    planted = {"intercept": 20.0, "zone_trips": 0.1, "temperature_c": 2.0, "wind_speed_kmh": -1.0, "is_weekend": 3.0}
+    assert_rows(fit, [(term, coefficient, 14, 1.0) for term, coefficient in planted.items()])
+
+
 def test_a_fit_without_a_unique_solution_is_refused(table):
     rows = table(
         "x double, twice double, flat double, y double", *((x / 7, x * 2 / 7 + 1, 0.1, x * x) for x in range(9))
@@ -219,3 +285,15 @@ def test_faults_of_single_sensors_are_flagged_but_a_smoky_day_is_not(table):
             (99, "stuck", first_day, 5),
         ],
     )
+
+
+def test_every_error_code_in_the_sample_lies_in_one_of_few_spells(spark, data_dir):
+    readings = run_sql(air_sql.FLATTEN_READINGS, data_dir)[1]
+    spells = models.detect_faulty_sensors(spark, data_dir).collect()
+    coded = [(sensor, day) for _, _, sensor, day, value in readings if value in (-999, 985, 99999)]
+    assert coded
+    for sensor, day in coded:
+        assert [row.fault for row in spells if row.sensor_id == sensor and row.first_date <= day <= row.last_date] == [
+            "stuck",
+        ]
+    assert sum(row.days for row in spells) < 0.05 * len(readings)

@@ -1,5 +1,5 @@
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from citylake.operators.cleaning import clean_trips
 from citylake.operators.dimensions import dim_date
 from citylake.operators.star import Star
-from citylake.quality import audit, checks, outcomes, profiling, reconciliation
+from citylake.quality import audit, checks, feeds, outcomes, profiling, reconciliation
 from citylake.quality.declarations import EXPECTATION_TYPES, declared_suite, rule_suites
 from citylake.quality.suites import CHECKS_PER_PASS, Suite, run_suites
 from citylake.sources.inputs import QUALITY_RULES
 from citylake.tables import DIM_DATE, FACT_AIR, FACT_TAXI, GOLD_SCHEMAS
-from tests.builders import NOON, raw_trips, records, taxi_fact, trip
+from tests.builders import NOON, gauge, raw_trips, records, taxi_fact, trip, weather_records
 from tests.support import assert_rows, rows_of
 
 
@@ -185,3 +185,31 @@ def test_the_profile_of_null_and_empty_columns(table):
         profiling.column_profile(table("x int, y string", (1, None), (1, None))), [("x", 2, 0, 1), ("y", 2, 2, 0)]
     )
     assert_rows(profiling.column_profile(table("x int")), [("x", 0, 0, 0)])
+
+
+def test_a_refund_cancels_its_trip_once_however_often_either_was_recorded():
+    refunded, refund = trip(fare=20.0, origin=None), trip(fare=-20.0, origin=None)
+    raw = raw_trips(refunded, refunded, refund, refund, trip(fare=7.0), trip(fare=-9.0), trip(fare=None))
+    assert_rows(reconciliation.net_revenue(raw), [(20251015, 3, 1, 1, 1, 47.0, 20.0, 20.0, 7.0)])
+
+
+def test_responses_are_counted_by_what_went_wrong(table):
+    # The cut-off body is made up.
+    bodies = [(200, '{"a": 1}'), (200, "{}"), (200, '{"a":'), (None, None), (429, '{"detail": "slow"}'), (500, "oops")]
+    pages = table("fetched_at timestamp_ntz, http_status int, payload string", *((NOON, *body) for body in bodies))
+    assert_rows(
+        feeds.response_outcomes(pages, "feed").drop("feed", "fetch_date"),
+        [
+            ("ok", 200, None, 2),
+            ("unreadable", 200, None, 1),
+            ("timeout", None, None, 1),
+            ("refused", 429, "slow", 1),
+            ("refused", 500, None, 1),
+        ],
+    )
+
+
+def test_an_outage_runs_from_the_last_record_before_it_to_the_first_after():
+    times = [NOON + timedelta(minutes=minutes) for minutes in (0, 30, 210, 220, 399)]
+    gauges = weather_records(*(gauge(n, time) for n, time in enumerate(times)), gauge(9, location="other"))
+    assert_rows(feeds.gauge_outages(gauges), [("Pier", times[1], times[2], 3.0)])

@@ -33,8 +33,8 @@ def counts(folder):
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])
 def test_replacing_a_table_replaces_its_rows_and_schema(warehouse, table, table_format):
     warehouse = replace(warehouse, format=table_format)
-    assert warehouse.replace(GOLD, "T", table("a int, b int", (1, 1), (2, 2)), partition_by=["b"]) == 2
-    assert warehouse.replace(GOLD, "T", table("c string")) == 0
+    assert warehouse.replace(GOLD, "T", table("a int, b int", (1, 1), (2, 2)), partition_by=["b"]).count() == 2
+    assert warehouse.load(GOLD, {"T": table("c string")}) == {"T": 0}
     stored = warehouse.read(GOLD, "T")
     assert stored.dtypes == [("c", "string")]
     assert stored.isEmpty()
