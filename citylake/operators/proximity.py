@@ -67,7 +67,9 @@ def _neighbouring_cells(cells: DataFrame, reach: float) -> DataFrame:
     boxed = cells.withColumn("box", F.struct("*"))
     homes = boxed.select(cube(2 * reach).alias("block"), F.col("box").alias("a"))
     visitors = with_cubes_in_reach(boxed, "block", reach, 2 * reach).select("block", F.col("box").alias("b"))
-    return homes.join(visitors, "block").where("a.id < b.id").selectExpr("a.id AS cell_a", "b.id AS cell_b", "a", "b")
+    # A block holds a bounded number of cells, so a shuffle is even, while Spark would underestimate a broadcast.
+    pairs = homes.hint("merge").join(visitors, "block")
+    return pairs.where("a.id < b.id").selectExpr("a.id AS cell_a", "b.id AS cell_b", "a", "b")
 
 
 def _cut(pairs: DataFrame, positions: DataFrame, side: float) -> DataFrame:

@@ -11,7 +11,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every expression triples the time it takes to build a plan.
+    # Keep generated code between the batches of a stream and the steps of an iteration, which all need the same.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording a Python call site for every expression makes plans markedly slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
