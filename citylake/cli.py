@@ -22,6 +22,7 @@ from citylake.quality.suites import run_suites
 from citylake.session import build_session
 from citylake.sources.failover import AUTO
 from citylake.sources.inputs import QUALITY_RULES, TRIPS, WEATHER_POLLS, WEATHER_RECORDS
+from citylake.sources.sample import sample_taxi_fact
 from citylake.sources.weather import DENSE, SPARSE
 from citylake.storage.series_store import GAUGE_TAGS, POLL_TAGS, SeriesStore, SeriesTags
 from citylake.storage.warehouse import GOLD, RESULTS, SILVER, Warehouse
@@ -66,6 +67,12 @@ def _merge_trips(warehouse: Warehouse, args: Arguments) -> bool:
     return True
 
 
+def _sample(warehouse: Warehouse, args: Arguments) -> bool:
+    """Give a new warehouse a made-up taxi fact to try suites and reports on; fails if it has a fact already."""
+    sample_taxi_fact(warehouse.spark, args.rows).write.parquet(warehouse.location(GOLD, FACT_TAXI).path, mode="error")
+    return True
+
+
 def _questions(warehouse: Warehouse, _: Arguments) -> bool:
     """Answer the business questions from the star schema."""
     _show(questions.answer_business_questions(warehouse))
@@ -182,6 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("merge-trips", _merge_trips, reads_inputs=True).add_argument(
         "--shipment", required=True, help="its unique name"
     )
+    add("sample", _sample).add_argument("--rows", type=int, default=1_000)
     add("questions", _questions)
     add("audit", _audit)
     add("check-rules", _check_rules, reads_inputs=True)

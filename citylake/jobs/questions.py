@@ -31,13 +31,16 @@ HEADLINES = {
 def answer_tables(star: Star) -> dict[str, DataFrame]:
     """The tables behind the questions' charts, by name."""
     taxi, air = star[FACT_TAXI], star[FACT_AIR]
+    trips_by_day, pm25_by_day = traffic_air.daily_trips(taxi), traffic_air.daily_pm25(air)
     return {
         "period_profile": periods.period_profile(taxi, air),
-        "daily_trips": traffic_air.daily_trips(taxi),
-        "daily_pm25": traffic_air.daily_pm25(air),
+        "daily_trips": trips_by_day,
+        "daily_pm25": pm25_by_day,
+        "traffic_air_summary": traffic_air.traffic_air_summary(trips_by_day, pm25_by_day),
         "zone_demand_vs_pollution": zones.zone_demand_vs_pollution(taxi, air),
         "fare_usd_eur": currency.fare_usd_eur(taxi, star[DIM_FX]),
         "gdp_recent_years": economy.gdp_recent_years(star[DIM_GDP]),
+        "yearly_mobility": economy.yearly_mobility(taxi),
         "key_metrics": economy.key_metrics(taxi, air),
     }
 
@@ -46,8 +49,8 @@ def headline_figures(answers: Mapping[str, DataFrame]) -> DataFrame:
     """One row of ``question``, ``metric`` and ``value`` per headline. A figure without data is null."""
     figures = side_by_side(
         answers["period_profile"].where("scope = 'common'").selectExpr("days AS common_days"),
-        answers["daily_trips"].selectExpr("zeroifnull(avg(trips)) AS mean_daily_trips"),
-        answers["daily_pm25"].selectExpr("zeroifnull(avg(avg_pm25)) AS mean_daily_pm25"),
+        answers["traffic_air_summary"].where("metric = 'trips'").selectExpr("mean_value AS mean_daily_trips"),
+        answers["traffic_air_summary"].where("metric = 'pm25'").selectExpr("mean_value AS mean_daily_pm25"),
         answers["zone_demand_vs_pollution"].selectExpr("count(*) AS zones_matched"),
         currency.fare_fx_summary(answers["fare_usd_eur"]).where("is_complete"),
         answers["key_metrics"],

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from citylake.functions.formatting import percent_text
 from citylake.quality import outcomes
 from citylake.quality.notifiers import Notice, Notifier, log_notice, notify_all
-from citylake.quality.suites import Suite, run_suites
+from citylake.quality.suites import Suite, evaluate_suite
 from citylake.storage.documents import write_documents
 from citylake.storage.warehouse import GOLD, RESULTS, Warehouse
 from citylake.tables import FACT_TAXI
@@ -36,7 +36,7 @@ def validate_table(
     If the table cannot be loaded, the notifiers get an error alert and the failure is raised.
     """
     try:
-        checked = run_suites(warehouse.read(GOLD, table), [suite])
+        checked = evaluate_suite(warehouse.read(GOLD, table), suite)
         results = warehouse.replace(RESULTS, f"validation_{suite.name}", checked)
     except (PySparkException, Py4JJavaError) as error:
         reason = str(error).splitlines()[0]

@@ -17,8 +17,8 @@ UNKNOWN = "Unknown"
 # A lookup of up to this many zones travels with the plan; a larger one is searched by joins.
 MAX_INLINE_ZONES = 2_000
 
-_FIRST_REACH_KM = 0.1
-_REACH_GROWTH = 4
+# From a city block to the far side of the globe.
+_REACHES_KM = [0.1 * 4**step for step in range(10)]
 _POINT = ["latitude", "longitude"]
 _ZONE = ["ordinal", "zone_id", "zone_name", "borough"]
 
@@ -73,8 +73,7 @@ def _search_outwards(points: DataFrame, zones: DataFrame) -> DataFrame:
     centroids = centroids.withColumns({"zone": F.struct("*"), **position_km("lat", "lon")})
     unmatched = points.where(_is_located()).select(*_POINT).distinct()
     matches = []
-    reach = _FIRST_REACH_KM
-    while True:
+    for reach in _REACHES_KM:
         probes = unmatched.withColumns(position_km(*_POINT)).withColumn("cube", cube(2 * reach))
         candidates = probes.join(with_cubes_in_reach(centroids, "cube", reach, 2 * reach), "cube", "left")
         best = materialize(candidates.groupBy(*_POINT).agg(F.min(_candidate(F.col("zone"))).alias("match")), "nearest")
@@ -82,5 +81,5 @@ def _search_outwards(points: DataFrame, zones: DataFrame) -> DataFrame:
         matches.append(best.where(is_final))
         unmatched = best.where(~is_final).select(*_POINT)
         if unmatched.isEmpty():
-            return union_all(matches)
-        reach *= _REACH_GROWTH
+            break
+    return union_all(matches)

@@ -13,7 +13,7 @@ from citylake.tables import GOLD_SCHEMAS
 
 
 class Star:
-    """Gives each Gold table by name with all its declared columns: a missing table is empty, a missing column null."""
+    """Gives each Gold table by name, with its declared types. A missing table is empty, and a missing column null."""
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> None:
         self._spark = spark
@@ -37,5 +37,11 @@ class Star:
         schema = StructType.fromDDL(GOLD_SCHEMAS[table])
         if not self.has_table(table):
             return local_table(self._spark, [], schema)
-        missing = (field for field in schema if not self.has_column(table, field.name))
-        return self._found[table].withColumns({field.name: F.lit(None).cast(field.dataType) for field in missing})
+        found = self._found[table]
+        types = {field.name: field.dataType for field in found.schema}
+        repairs = {
+            field.name: (F.col(field.name) if field.name in types else F.lit(None)).try_cast(field.dataType)
+            for field in schema
+            if types.get(field.name) != field.dataType
+        }
+        return found.withColumns(repairs)

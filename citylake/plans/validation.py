@@ -15,7 +15,7 @@ from citylake.quality.checks import not_null, row_check, table_check
 from citylake.quality.declarations import rule_suites
 from citylake.quality.presets import DECLARATIVE_SUITE, ON_DEMAND_SUITE, SERVICE_SUITE
 from citylake.quality.profiling import column_profile
-from citylake.quality.suites import Suite, run_suites
+from citylake.quality.suites import Suite, evaluate_suite, run_suites
 from citylake.sources.inputs import QUALITY_RULES, TRIPS
 
 
@@ -105,7 +105,7 @@ def custom_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
         row_check("total_covers_parts", covers_parts),
         table_check("no_repeated_rows", F.count("*") - F.count_distinct(F.struct("*"))),
     )
-    results = run_suites(clean_trips(spark, data_dir), [suite])
+    results = evaluate_suite(clean_trips(spark, data_dir), suite)
     return results.select(F.col("ordinal").cast("int"), "check_name", "unexpected_count", "passed", "is_error")
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from citylake.frames import local_table, union_all
-from citylake.quality.checks import Check, CheckError
+from citylake.quality.checks import Check, CheckError, invalid
 from citylake.quality.measuring import Probe, measure_together
 
 RESULT_SCHEMA = """suite string, ordinal bigint, check_name string, kind string, column_name string, passed boolean,
@@ -47,7 +48,7 @@ class Suite:
 
 
 def run_suites(table: DataFrame, suites: Sequence[Suite]) -> DataFrame:
-    """One row of ``RESULT_SCHEMA`` per check. A check that cannot be evaluated fails alone, with ``is_error`` set."""
+    """One row of ``RESULT_SCHEMA`` per check. A check that does not fit the table fails alone, as an error."""
     probes = [_probe(table, suite.name, *numbered) for suite in suites for numbered in suite.checks.items()]
     if not probes:
         return local_table(table.sparkSession, [], RESULT_SCHEMA)
@@ -71,6 +72,36 @@ def run_suites(table: DataFrame, suites: Sequence[Suite]) -> DataFrame:
     )
 
 
+def evaluate_suite(table: DataFrame, suite: Suite) -> DataFrame:
+    """Like ``run_suites``, but at once, so that a check which raises on some row can also be made to fail alone.
+
+    That takes a further scan per check, and only happens after the shared scan has raised a data exception.
+    """
+    try:
+        results = run_suites(table, [suite]).collect()
+    except PySparkException as error:
+        if not _is_data_exception(error):
+            raise
+        tried = {ordinal: _try_alone(table, check) for ordinal, check in suite.checks.items()}
+        results = run_suites(table, [Suite(suite.name, tried)]).collect()
+    return local_table(table.sparkSession, results, RESULT_SCHEMA)
+
+
+def _is_data_exception(error: PySparkException) -> bool:
+    """SQLSTATE class 22, such as a division by zero or a failed cast, as opposed to a fault of the cluster."""
+    return (error.getSqlState() or "").startswith("22")
+
+
+def _try_alone(table: DataFrame, check: Check) -> Check:
+    try:
+        run_suites(table, [Suite.of("trial", [check])]).collect()
+    except PySparkException as error:
+        if not _is_data_exception(error):
+            raise
+        return invalid(check.kind, check.column, str(error).splitlines()[0]).labelled(check.name)
+    return check
+
+
 def _probe(table: DataFrame, suite: str, ordinal: int, check: Check) -> Probe:
     description = {
         "suite": suite,

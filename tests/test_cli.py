@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from citylake.cli import main
 from citylake.storage.warehouse import GOLD, RESULTS
@@ -47,3 +48,10 @@ def test_streamed_trips_can_be_exported(run, tmp_path):
 def test_a_ready_made_query_is_stored_under_its_name(run, warehouse, tiny_data_dir):
     assert run("query", "questions.top_pickup_zones", "--input", tiny_data_dir) == 0
     assert warehouse.read(RESULTS, "top_pickup_zones").count() == 20
+
+
+def test_sample_rows_never_replace_a_stored_fact(run, warehouse):
+    assert run("sample", "--rows", 50) == 0
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        run("sample")
+    assert warehouse.read(GOLD, FACT_TAXI).count() == 50

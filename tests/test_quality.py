@@ -10,7 +10,7 @@ from citylake.operators.dimensions import dim_date
 from citylake.operators.star import Star
 from citylake.quality import audit, checks, feeds, outcomes, profiling, reconciliation
 from citylake.quality.declarations import EXPECTATION_TYPES, declared_suite, rule_suites
-from citylake.quality.suites import CHECKS_PER_PASS, Suite, run_suites
+from citylake.quality.suites import CHECKS_PER_PASS, Suite, evaluate_suite, run_suites
 from citylake.sources.inputs import QUALITY_RULES
 from citylake.tables import DIM_DATE, FACT_AIR, FACT_TAXI, GOLD_SCHEMAS
 from tests.builders import NOON, gauge, raw_trips, records, taxi_fact, trip, weather_records
@@ -62,6 +62,14 @@ def test_a_check_that_cannot_be_evaluated_fails_alone(table):
     ]
 
 
+def test_a_check_that_raises_on_a_row_fails_alone(table):
+    suite = Suite.of("suite", [checks.row_check("share", "1 / x > 0"), checks.not_null("x")])
+    results = evaluate_suite(table("x int", [1], [0]).repartition(2), suite)
+    assert_rows(
+        results.select("check_name", "passed", "is_error"), [("share", False, True), ("not_null(x)", True, False)]
+    )
+
+
 def test_own_checks_run_beside_built_in_ones(table):
     rows = table("x int, y int", (1, 2), (1, 2), (3, 2), (None, 2))
     own = [
