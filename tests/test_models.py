@@ -165,7 +165,10 @@ def test_the_forecast_beats_each_zones_mean_for_the_hour_of_the_day(spark, data_
     history = located[(located.pickup >= "2025-10-01") & (located.pickup < "2025-10-25")]
     forecast = models.zone_demand_forecast(spark, data_dir).toPandas()
     assert len(forecast) == 168 * history.pulocationid.nunique()
-    assert forecast.actual_trips.sum() == ((located.pickup >= "2025-10-25") & (located.pickup < "2025-11-01")).sum()
+    known = located[located.pulocationid.isin(history.pulocationid)]
+    week = known[(known.pickup >= "2025-10-25") & (known.pickup < "2025-11-01")]
+    busy_hours = forecast[forecast.actual_trips > 0].set_index(["pickup_zone_id", "hour_start"]).actual_trips
+    assert busy_hours.to_dict() == week.groupby(["pulocationid", week.pickup.dt.floor("h")]).size().to_dict()
     assert (forecast.predicted_trips >= 0).all()
     means = history.groupby(["pulocationid", history.pickup.dt.hour]).size() / 24
     naive = means.reindex(
