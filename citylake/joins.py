@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citylake.session import task_slots
+
 # A key is hot if it holds more than this share of the rows, so at most 100 keys can be.
 HOT_SHARE = 0.01
-SALTS_PER_CORE = 4
+SALTS_PER_SLOT = 4
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -20,12 +22,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 def left_join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Sequence[int] = ()) -> DataFrame:
     """A left join that Spark may do by broadcast if the lookup is small, and that is not skewed if it is not.
 
-    The rows of the ``hot`` keys are spread over all cores by a hash of their content, and only those keys' lookup rows
+    The rows of the ``hot`` keys are spread over all tasks by a hash of their content, and only those keys' lookup rows
     are copied to match.
     """
     if not hot:
         return rows.join(lookup, list(keys), "left")
-    salts = SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    salts = SALTS_PER_SLOT * task_slots(rows.sparkSession)
     is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, hot))})")
     salted = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), salts)).otherwise(0))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

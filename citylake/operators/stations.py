@@ -9,6 +9,7 @@ from citylake.frames import first_per_key
 from citylake.functions.air import POLLUTANTS, normalize_parameter
 from citylake.functions.geo import haversine_km
 from citylake.operators.nearest import with_nearest_zone
+from citylake.session import task_slots
 from citylake.sources.air import LISTING_ORDER
 
 # The city's centre as latitude and longitude, and how far from it stations still count as the city's.
@@ -30,8 +31,8 @@ def distinct_sensors(sensor_listings: DataFrame) -> DataFrame:
 def dim_zone(sensor_listings: DataFrame, taxi_zones: DataFrame) -> DataFrame:
     """The station dimension: every station that lists a sensor, with its nearest taxi zone."""
     # Stations are few bytes but much work each, so Spark would otherwise give them too few tasks.
-    cores = sensor_listings.sparkSession.sparkContext.defaultParallelism
-    stations = distinct_stations(sensor_listings).repartition(cores, F.xxhash64("location_id"))
+    slots = task_slots(sensor_listings.sparkSession)
+    stations = distinct_stations(sensor_listings).repartition(slots, F.xxhash64("location_id"))
     return with_nearest_zone(stations, taxi_zones).selectExpr(
         "location_id AS zone_key",
         "location_id AS zone_id",

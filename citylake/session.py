@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs on. Library functions accept any session."""
+"""Starting a Spark session, and asking about one. Library functions accept any session."""
 
 from __future__ import annotations
 
@@ -22,3 +22,14 @@ DEFAULT_SETTINGS = {
 def build_session(name: str = "citylake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to ``spark-submit`` or ``settings``."""
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_slots(spark: SparkSession) -> int:
+    """How many tasks to spread work over. A cluster may still be acquiring executors, so its shuffle width counts."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from citylake.session import task_slots
 from citylake.storage.files import Location
 
-
 # Spark gives a scan task at least this many bytes of files, which can unpack to twenty times as much JSON.
 _BYTES_PER_SCAN_TASK = 4 * 2**20
 
@@ -39,9 +39,9 @@ class RawTable:
             rows = spark.read.parquet(source.path).select(*casts)
         else:
             rows = spark.read.schema(self.schema).parquet(source.path)
-        cores = spark.sparkContext.defaultParallelism
-        if self.spread_by and source.size() < cores * _BYTES_PER_SCAN_TASK / 2:
-            return rows.repartition(cores, self.spread_by)
+        slots = task_slots(spark)
+        if self.spread_by and source.size() < slots * _BYTES_PER_SCAN_TASK / 2:
+            return rows.repartition(slots, self.spread_by)
         return rows
 
 

@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from citylake.analytics.fares import fare_distribution_drift, fare_quantiles_by_zone
 from citylake.analytics.zones import zone_flow_rank
@@ -20,7 +21,7 @@ from citylake.models.trip_anomalies import score_trip_anomalies
 from citylake.operators.cleaning import clean_trips, rename_trips
 from citylake.operators.series import TimeRange, record_samples
 from citylake.operators.taxi import trip_totals
-from citylake.plans import air_sql, models, models_sql, validation, validation_sql
+from citylake.plans import air_sql, models, models_sql, star, validation, validation_sql
 from citylake.tables import FACT_AIR, GOLD_SCHEMAS
 from tests.builders import NOON, gauge, raw_trips, records, taxi_fact, trip, weather_records
 from tests.support import assert_rows, rows_of, run_sql
@@ -160,6 +161,23 @@ def test_refunds_and_absurd_distances_in_the_sample_are_among_few_anomalies(spar
     assert scored.is_anomaly.mean() < 0.06
 
 
+def test_meter_faults_planted_in_the_sample_are_caught_with_few_false_alarms(spark, data_dir):
+    trips = star.clean_trips(spark, data_dir)
+    # One trip in 400 gets each of these made-up faults: a doubled fare, a tripled distance or a fourfold duration.
+    corrupted = trips.withColumn("fault", F.pmod(F.xxhash64(*trips.columns), 400)).withColumns(
+        {
+            "fare_amount": F.expr("fare_amount * IF(fault = 0, 2, 1)"),
+            "total_amount": F.expr("total_amount + IF(fault = 0, fare_amount, 0)"),
+            "trip_distance": F.expr("trip_distance * IF(fault = 1, 3, 1)"),
+            "dropoff_datetime": F.expr("pickup_datetime + (dropoff_datetime - pickup_datetime) * IF(fault = 2, 4, 1)"),
+        }
+    )
+    scored = score_trip_anomalies(corrupted).toPandas()
+    *recalls, other_trips_flagged = scored.is_anomaly.groupby(scored.fault.clip(upper=3)).mean()
+    assert min(recalls) > 0.9
+    assert other_trips_flagged < 0.02
+
+
 def test_the_forecast_beats_each_zones_mean_for_the_hour_of_the_day(spark, data_dir, trips):
     located = trips.dropna(subset=["pulocationid"])
     history = located[(located.pickup >= "2025-10-01") & (located.pickup < "2025-10-25")]
