@@ -1,4 +1,4 @@
-"""Fare distributions, from quantile sketches whose size does not grow with a group's number of trips."""
+"""Fare distributions, from histograms, so that no group's trips are ever sorted or brought together."""
 
 from __future__ import annotations
 
@@ -18,11 +18,18 @@ DRIFT_STEPS = 250
 
 
 def fare_quantiles_by_zone(trips: DataFrame) -> DataFrame:
-    """Per pickup zone, the exact number of trips and estimates of the median and upper percentiles of their fares."""
-    estimates = F.percentile_approx("fare_amount", list(QUANTILES.values()), SKETCH_ACCURACY)
-    return trips.groupBy(F.col("pickup_location_id").alias("pickup_zone_id")).agg(
-        F.count("*").alias("trips"), *(estimates[index].alias(name) for index, name in enumerate(QUANTILES))
+    """Per pickup zone, the number of trips and the median and upper percentiles of their fares, by nearest rank.
+
+    Fares are whole cents, so counting trips per zone and fare leaves few rows, spread evenly over the reducers. With a
+    sketch per zone, one reducer would have to merge the busiest zone's sketches from every scan task.
+    """
+    zone = Window.partitionBy("pickup_zone_id")
+    counts = trips.groupBy(F.col("pickup_location_id").alias("pickup_zone_id"), "fare_amount").count()
+    ranked = counts.withColumn("share", F.sum("count").over(zone.orderBy("fare_amount")) / F.sum("count").over(zone))
+    quantiles = (
+        F.min(F.when(F.col("share") >= share, F.col("fare_amount"))).alias(name) for name, share in QUANTILES.items()
     )
+    return ranked.groupBy("pickup_zone_id").agg(F.sum("count").alias("trips"), *quantiles)
 
 
 def _with_fare_bucket(trips: DataFrame, steps: int) -> DataFrame:

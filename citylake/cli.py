@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from citylake.jobs import audit, deliveries, export, ingest, questions, refresh, validation, weather
 from citylake.operators.series import DEFAULT_RANGE, record_samples
 from citylake.plans.air import select_sensors
-from citylake.quality.declarations import declared_suite, rule_suites
+from citylake.quality.declarations import declared_suite, run_rules
 from citylake.quality.notifiers import OutboxNotifier, log_notice
 from citylake.quality.presets import PRESETS
-from citylake.quality.suites import run_suites
 from citylake.session import build_session
 from citylake.sources.failover import AUTO
 from citylake.sources.inputs import QUALITY_RULES, TRIPS, WEATHER_POLLS, WEATHER_RECORDS
@@ -98,7 +97,7 @@ def _validate(warehouse: Warehouse, args: Arguments) -> bool:
 def _check_rules(warehouse: Warehouse, args: Arguments) -> bool:
     """Run the rule table's suites on the raw trips; fails if any rule does."""
     trips, rules = (table.read(warehouse.spark, args.input) for table in (TRIPS, QUALITY_RULES))
-    results = warehouse.replace(RESULTS, "rule_results", run_suites(trips, rule_suites(rules)))
+    results = warehouse.replace(RESULTS, "rule_results", run_rules(trips, rules))
     validation.store_validation_documents(results, warehouse)
     return validation.fill_alert_outbox(results, warehouse).where("failed > 0").isEmpty()
 

@@ -12,10 +12,10 @@ from citylake.plans.settings import scratch_warehouse
 from citylake.plans.star import clean_trips
 from citylake.quality import outcomes
 from citylake.quality.checks import not_null, row_check, table_check
-from citylake.quality.declarations import rule_suites
+from citylake.quality.declarations import run_rules
 from citylake.quality.presets import DECLARATIVE_SUITE, ON_DEMAND_SUITE, SERVICE_SUITE
 from citylake.quality.profiling import column_profile
-from citylake.quality.suites import Suite, evaluate_suite, run_suites
+from citylake.quality.suites import Suite, evaluate_suite
 from citylake.sources.inputs import QUALITY_RULES, TRIPS
 
 
@@ -90,7 +90,7 @@ def alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_suites(TRIPS.read(spark, data_dir), rule_suites(QUALITY_RULES.read(spark, data_dir)))
+    return run_rules(TRIPS.read(spark, data_dir), QUALITY_RULES.read(spark, data_dir))
 
 
 def custom_expectations(spark: SparkSession, data_dir: str) -> DataFrame:

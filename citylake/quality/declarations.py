@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
 
+from citylake.frames import union_all
 from citylake.quality import checks
 from citylake.quality.checks import Check
-from citylake.quality.suites import Suite
+from citylake.quality.suites import Suite, run_suites
+from citylake.scratch import materialize
 
-# Rules become expressions of the query plan, so they are read into memory. This bounds how many.
-MAX_RULES = 10_000
+# Rules become expressions of the query plan, so they are read into memory, this many at a time.
+RULES_AT_ONCE = 1_024
 
 EXPECTATION_TYPES: Mapping[str, Callable[..., Check]] = {
     "expect_column_to_exist": checks.column_exists,
@@ -42,13 +45,21 @@ def _declared_check(arguments: dict[str, Any], types: Mapping[str, Callable[...,
         return checks.invalid(kind, column, str(error))
 
 
-def rule_suites(rules: DataFrame, max_rules: int = MAX_RULES) -> list[Suite]:
-    """The suites of a rule table, with each rule's id as its ordinal."""
-    listed = rules.take(max_rules + 1)
-    if len(listed) > max_rules:
-        raise ValueError(f"more than {max_rules} rules; run the suites in several jobs or raise max_rules")
+def run_rules(table: DataFrame, rules: DataFrame, rules_at_once: int = RULES_AT_ONCE) -> DataFrame:
+    """Run a rule table's suites, with each rule's id as its ordinal. The result is that of ``run_suites``.
+
+    A longer rule table than ``rules_at_once`` is worked off in batches of that size, whose results are stored.
+    """
+    listed = rules.take(rules_at_once + 1)
+    if len(listed) <= rules_at_once:
+        return run_suites(table, _rule_suites(listed))
+    batches = batched(rules.toLocalIterator(), rules_at_once)
+    return union_all(materialize(run_suites(table, _rule_suites(batch)), "rules") for batch in batches)
+
+
+def _rule_suites(rules: Iterable[Row]) -> list[Suite]:
     suites: dict[str, dict[int, Check]] = defaultdict(dict)
-    for rule in sorted(listed, key=lambda rule: rule.rule_id):
+    for rule in rules:
         suites[rule.suite][rule.rule_id] = _rule_check(rule)
     return [Suite(name, numbered) for name, numbered in suites.items()]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylake.functions.columns import exact_column
@@ -12,25 +12,35 @@ from citylake.quality.presets import FARE_RANGE, ZONE_RANGE
 
 # A sketch of 2**14 registers takes 16 kB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
+_TASKS_PER_MERGE = 1_000
 
 PROVIDER_HOUR = ("vendorid", "hour_start")
 _VIOLATION_COUNTS = ("row_count", "bad_distance", "bad_fare", "bad_zone", "bad_rows")
 
 
 def column_profile(table: DataFrame) -> DataFrame:
-    """Per column, from one scan: the exact numbers of rows and nulls, and an estimate of its distinct values."""
-
-    def profile(name: str) -> Column:
-        values = exact_column(name)
-        sketch = F.hll_sketch_agg(F.when(values.isNotNull(), F.xxhash64(values)), _SKETCH_BITS)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(values.isNull()).alias("null_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+    """Per column, from one scan: the exact numbers of rows and nulls, and an estimate of its distinct values.
+
+    Every scan task makes a sketch per column. They are merged in two steps, so that no one task receives them all.
+    """
+    sketches, profiles = [], []
+    for place, name in enumerate(table.columns):
+        hashed = F.when(exact_column(name).isNotNull(), F.xxhash64(exact_column(name)))
+        sketches += [
+            F.count(exact_column(name)).alias(f"values_{place}"),
+            F.hll_sketch_agg(hashed, _SKETCH_BITS).alias(f"sketch_{place}"),
+        ]
+        profiles.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.expr("zeroifnull(sum(rows)) AS row_count"),
+                F.expr(f"zeroifnull(sum(rows - values_{place})) AS null_count"),
+                F.expr(f"hll_sketch_estimate(hll_union_agg(sketch_{place})) AS distinct_estimate"),
+            )
         )
-
-    return table.agg(F.array(*map(profile, table.columns)).alias("columns")).select(F.inline_outer("columns"))
+    task_group = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
+    merged = table.groupBy(task_group).agg(F.count("*").alias("rows"), *sketches)
+    return merged.agg(F.array(*profiles).alias("columns")).select(F.inline_outer("columns"))
 
 
 def trip_violations(raw_trips: DataFrame) -> DataFrame:

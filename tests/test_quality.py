@@ -9,7 +9,7 @@ from citylake.operators.cleaning import clean_trips
 from citylake.operators.dimensions import dim_date
 from citylake.operators.star import Star
 from citylake.quality import audit, checks, feeds, outcomes, profiling, reconciliation
-from citylake.quality.declarations import EXPECTATION_TYPES, declared_suite, rule_suites
+from citylake.quality.declarations import EXPECTATION_TYPES, declared_suite, run_rules
 from citylake.quality.suites import CHECKS_PER_PASS, Suite, evaluate_suite, run_suites
 from citylake.sources.inputs import QUALITY_RULES
 from citylake.tables import DIM_DATE, FACT_AIR, FACT_TAXI, GOLD_SCHEMAS
@@ -96,11 +96,12 @@ def test_declarations_can_use_own_types_and_bad_ones_become_errors(table):
     assert run(table("x int", [2]), *suite.checks.values()) == [(True, False, 0), *[(False, True, None)] * 2]
 
 
-def test_a_rule_table_that_is_too_large_is_refused_not_cut_short():
-    rules = records(QUALITY_RULES.schema, *({"rule_id": n, "suite": "s", "expectation": "positive"} for n in range(3)))
-    assert len(rule_suites(rules, max_rules=3)[0].checks) == 3
-    with pytest.raises(ValueError, match="more than 2 rules"):
-        rule_suites(rules, max_rules=2)
+@pytest.mark.parametrize("rules_at_once", [2, 5])
+def test_every_rule_is_run_however_long_the_rule_table(table, rules_at_once):
+    rule = {"suite": "bounds", "expectation": "greater_than", "column_name": "x"}
+    rules = records(QUALITY_RULES.schema, *({**rule, "rule_id": n, "threshold": float(n)} for n in range(5)))
+    results = run_rules(table("x int", [3]), rules, rules_at_once)
+    assert_rows(results.select("ordinal", "passed"), [(n, n < 3) for n in range(5)])
 
 
 def test_an_empty_suite_succeeds_at_a_rate_of_zero(table):
