@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from citylake.joins import join_lookup
+from citylake.joins import join_lookup, salted_left_join
 from citylake.operators.air import sensor_days
 from citylake.operators.proximity import proximity_groups
+from citylake.scratch import materialize
 
 SAME_SITE_KM = 0.01
 
@@ -41,6 +42,7 @@ def sensor_coverage(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
 def colocated_station_groups(stations: DataFrame, distance_km: float = SAME_SITE_KM) -> DataFrame:
     """Each station's site, which is all stations connected to it by steps of at most the distance, and its size."""
-    sites = proximity_groups(stations, "location_id", distance_km).withColumnRenamed("group_id", "site_id")
+    groups = proximity_groups(stations, "location_id", distance_km)
+    sites = materialize(groups.withColumnRenamed("group_id", "site_id"), "sites")
     sizes = sites.groupBy("site_id").agg(F.count("*").alias("site_size"))
-    return sites.join(sizes, "site_id").select("location_id", "site_id", "site_size")
+    return salted_left_join(sites, sizes, "site_id").select("location_id", "site_id", "site_size")

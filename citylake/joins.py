@@ -34,6 +34,11 @@ def left_join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], ho
     return salted.join(copied, [*keys, "salt"], "left").drop("salt")
 
 
+def salted_left_join(rows: DataFrame, lookup: DataFrame, *keys: str) -> DataFrame:
+    """``left_join_lookup`` for rows that are cheap to scan twice, and so can be asked for their own hot keys."""
+    return left_join_lookup(rows, lookup, keys, hot_keys(rows, keys))
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence[int] = ()) -> DataFrame:
     """An inner join in which Spark may broadcast the lookup, but never the rows.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from citylake.frames import union_all
 from citylake.functions.geo import EARTH_RADIUS_KM, position_km
+from citylake.joins import salted_left_join
 from citylake.operators.graph import connected_components
 from citylake.operators.grid import AXES, cube, with_cubes_in_reach
 from citylake.scratch import materialize
@@ -47,7 +48,7 @@ def proximity_groups(points: DataFrame, key: str, distance_km: float) -> DataFra
     cells = materialize(_boxes(placed, side), "cells")
     components = connected_components(_linked_cells(placed, cells, side, chord))
     cell_groups = cells.select("cube", F.col("id").alias("node")).join(components, "node", "left")
-    grouped = placed.withColumn("cube", cube(side)).join(cell_groups, "cube")
+    grouped = salted_left_join(placed.withColumn("cube", cube(side)), cell_groups, "cube")
     alone = positions.where("NOT located").select("id", F.col("id").alias("group_id"))
     return grouped.selectExpr("id", "coalesce(component, node) AS group_id").unionByName(alone).toDF(key, "group_id")
 

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from citylake.operators.graph import connected_components, page_rank
 from citylake.operators.nearest import with_nearest_zone
@@ -76,6 +77,12 @@ def test_proximity_groups(table):
     assert_rows(groups, [*expected.items(), (-1, -1), (-2, -2)])
 
 
+def test_a_crowd_far_too_large_for_pairing_is_one_group(spark):
+    width = 12 * float(DEGREES_PER_METRE)
+    crowd = spark.range(200_000).withColumns({"latitude": 40.7 + F.rand(1) * width, "longitude": F.rand(2) * width})
+    assert_rows(proximity_groups(crowd, "id", 0.01).groupBy("group_id").count(), [(0, 200_000)])
+
+
 def test_connected_components_of_a_long_shuffled_chain_and_odd_links(table):
     draw = random.Random(5)
     chain = draw.sample(range(100), 100)
