@@ -27,10 +27,3 @@ def literal_rows(rows: Iterable[Mapping[str, Any]], schema: StructType | str) ->
     """A short list of records as one constant array of structs, handed to Spark in a single call."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return F.from_json(F.lit(json.dumps(list(rows))), ArrayType(fields))
-
-
-def is_any_of(column: ColumnOrName, values: Iterable[Any]) -> Column:
-    """Like ``isin``, but a ``None`` among the values matches null."""
-    column, values = as_column(column), list(values)
-    listed = column.isin([value for value in values if value is not None])
-    return listed | column.isNull() if None in values else listed

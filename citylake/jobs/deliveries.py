@@ -9,7 +9,7 @@ from citylake.functions.dates import key_month
 from citylake.operators import taxi
 from citylake.operators.cleaning import clean_trips
 from citylake.scratch import materialize
-from citylake.storage.merging import MergedTable, partition_values
+from citylake.storage.merging import MergedTable
 from citylake.storage.warehouse import GOLD, Warehouse
 from citylake.tables import FACT_TAXI, GOLD_SCHEMAS
 
@@ -44,6 +44,6 @@ def merge_provider_deliveries(raw_trips: DataFrame, shipment: str, warehouse: Wa
     """
     totals = taxi.trip_totals(clean_trips(raw_trips, "vendorid"), "vendorid")
     partial_facts = materialize(taxi.roll_up(totals, key=("vendorid", *taxi.FACT_KEY)), "deliveries")
-    for provider in partition_values(partial_facts, "vendorid"):
+    for (provider,) in partial_facts.select("vendorid").distinct().toLocalIterator():
         delivered = partial_facts.where(F.col("vendorid").eqNullSafe(provider)).drop("vendorid")
         _merge(delivered, f"{shipment}-provider-{provider}", warehouse)

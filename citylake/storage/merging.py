@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Container
 from dataclasses import dataclass
-from typing import Any
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from citylake.frames import local_table, union_all
-from citylake.functions.columns import is_any_of
 from citylake.scratch import cached
 from citylake.storage.files import Location
 
@@ -21,10 +20,13 @@ logger = logging.getLogger(__name__)
 _JOURNAL = "_merges"
 _READY = "_READY"
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-def partition_values(rows: DataFrame, column: str) -> list[Any]:
-    """The partitions that the rows fall in: one value per folder, such as a day or a month."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+
+def partition_names(rows: DataFrame, column: str) -> set[str]:
+    """The partitions that the rows fall in, such as days or months, each as Spark writes it in a folder name."""
+    values = rows.select(F.col(column).cast("string")).distinct().collect()
+    return {value or _NULL_PARTITION for (value,) in values}
 
 
 def require_partitioned(table: Location, column: str) -> None:
@@ -33,11 +35,16 @@ def require_partitioned(table: Location, column: str) -> None:
         raise FileExistsError(f"{table.path} was written by a full load, and cannot be added to")
 
 
-def read_partitions(table: Location, schema: str) -> DataFrame:
-    """The rows of a Parquet table of known schema; none if it has not been written yet."""
-    if not table.exists():
+def read_partitions(table: Location, schema: str, names: Container[str] | None = None) -> DataFrame:
+    """The rows of a partitioned Parquet table; none if it has not been written yet.
+
+    With ``names``, the files of other partitions are not even listed, so the cost does not grow with the table's age.
+    """
+    folders = [name for name in _data_names(table) if names is None or unquote(name.partition("=")[2]) in names]
+    if not folders:
         return local_table(table.spark, [], schema)
-    return table.spark.read.schema(schema).parquet(table.path)
+    reader = table.spark.read.schema(schema).option("basePath", table.path)
+    return reader.parquet(*((table / folder).path for folder in folders))
 
 
 def replace_partitions(rows: DataFrame, table: Location, column: str, many_partitions: bool = False) -> None:
@@ -64,9 +71,9 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame]
     many_partitions: bool = False
 
-    def read(self) -> DataFrame:
-        """The stored rows; none before the first merge."""
-        return read_partitions(self.location, self.schema)
+    def read(self, partitions: Container[str] | None = None) -> DataFrame:
+        """The stored rows of the named partitions, or of all; none before the first merge."""
+        return read_partitions(self.location, self.schema, partitions)
 
     def has_merged(self, batch: str) -> bool:
         """Whether a batch of this name is already part of the table."""
@@ -83,8 +90,8 @@ class MergedTable:
             self._commit(changes, batch)
             return True
         with cached(changes):
-            touched = is_any_of(self.partition_column, partition_values(changes, self.partition_column))
-            self._commit(self.combine(union_all([self.read().where(touched), changes])), batch)
+            touched = self.read(partition_names(changes, self.partition_column))
+            self._commit(self.combine(union_all([touched, changes])), batch)
         return True
 
     @property
@@ -102,7 +109,7 @@ class MergedTable:
             self._publish(staged, entry)
 
     def _publish(self, staged: Location, entry: str) -> None:
-        rows = read_partitions(staged, self.schema)
+        rows = staged.spark.read.schema(self.schema).parquet(staged.path)
         replace_partitions(rows, self.location, self.partition_column, self.many_partitions)
         self._receipt(entry).write_text("")
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Container
 from dataclasses import asdict, dataclass
+from datetime import date
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from citylake.functions.dates import date_key, wall_clock
+from citylake.functions.dates import date_key
 from citylake.operators.series import ALL_FIELDS, TimeRange, newest_writes
 from citylake.storage.files import Location
 from citylake.storage.merging import MergedTable
@@ -65,10 +66,14 @@ class SeriesStore:
         """
         self._table.merge(_with_day(samples), batch or uuid.uuid4().hex)
 
+    def read_days(self, days: Container[str]) -> DataFrame:
+        """The stored samples of some days, each written yyyyMMdd."""
+        return self._table.read(days)
+
     def read(self, time_range: TimeRange | None = None) -> DataFrame:
         """The stored samples, with the key of their ``day``. With a time range, only its days are opened."""
-        samples = self._table.read()
         if time_range is None:
-            return samples
-        days = F.col("day").between(date_key(wall_clock(time_range.start)), date_key(wall_clock(time_range.stop)))
-        return samples.where(days & time_range.covers())
+            return self._table.read()
+        ordinals = range(time_range.start.toordinal(), time_range.stop.toordinal() + 1)
+        days = {f"{day.year}{day:%m%d}" for day in map(date.fromordinal, ordinals)}
+        return self.read_days(days).where(time_range.covers())

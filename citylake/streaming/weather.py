@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citylake.analytics.weather import CHARTED_FIELDS, CURRENT_FOR, GAUGE_FIELDS
 from citylake.frames import local_table
-from citylake.functions.columns import is_any_of
 from citylake.functions.dates import date_key, wall_clock
 from citylake.jobs.weather import ingest_polls
 from citylake.operators.series import (
@@ -25,7 +24,7 @@ from citylake.operators.series import (
 from citylake.sources.inputs import WEATHER_POLLS, WEATHER_RECORDS
 from citylake.sources.weather import SPARSE, PollFormat
 from citylake.storage.files import Location
-from citylake.storage.merging import MergedTable, partition_values, read_partitions, replace_partitions
+from citylake.storage.merging import MergedTable, partition_names, read_partitions, replace_partitions
 from citylake.storage.series_store import SeriesStore
 from citylake.streaming.landing import HOURLY, Schedule, follow
 
@@ -58,8 +57,8 @@ def stream_hourly_mean(
 
     def load(records: DataFrame, batch: str) -> None:
         store.upsert(record_samples(records), batch)
-        days = partition_values(records.withColumn("day", date_key("ts")), "day")
-        hours = hourly_mean(store.read().where(is_any_of("day", days)), CHARTED_FIELDS)
+        days = partition_names(records.withColumn("day", date_key("ts")), "day")
+        hours = hourly_mean(store.read_days(days), CHARTED_FIELDS)
         dated = hours.withColumn("day", date_key(F.expr("window_end - INTERVAL 1 HOUR")))
         replace_partitions(dated, means, "day", many_partitions=True)
 

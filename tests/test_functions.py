@@ -4,11 +4,9 @@ from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from citylake.analytics.weather import GAUGE_COLORS
 from citylake.functions import air, dates, exact, formatting, geo, parsing, statistics
-from citylake.functions.columns import is_any_of
 from tests.support import assert_rows, rows_of
 
 
@@ -129,8 +127,3 @@ def test_correlation_is_null_where_it_is_undefined(table):
     assert_rows(
         rows.groupBy("key").agg(statistics.correlation("x", "y")), [("line", -1.0), ("flat", None), ("short", None)]
     )
-
-
-def test_a_list_of_values_can_match_null(apply):
-    assert apply(lambda x: is_any_of(x, [1, None]), "int", 1, 2, None) == [True, False, True]
-    assert apply(lambda x: F.coalesce(is_any_of(x, []), F.lit(False)), "int", 1, None) == [False, False]

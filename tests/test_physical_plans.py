@@ -94,7 +94,7 @@ def test_adaptive_execution_can_split_a_hot_sensor_that_was_not_named(spark, rea
 
 
 def test_reading_a_time_range_prunes_days_and_fields(store):
-    store.upsert(record_samples(weather_records(gauge(1, NOON, 1.0))))
-    plan = final_plan(store.read(TimeRange.before(NOON)).select("temperature_c"))
-    assert re.search(r"PartitionFilters: \[[^]]*day#\d+ >= 20251008", plan)
-    assert "humidity" not in plan
+    store.upsert(record_samples(weather_records(*(gauge(day, NOON.replace(day=day), 1.0) for day in (7, 8, 15, 16)))))
+    temperatures = store.read(TimeRange.before(NOON)).select("temperature_c")
+    assert {file.split("/")[-2] for file in temperatures.inputFiles()} == {"day=20251008", "day=20251015"}
+    assert "humidity" not in final_plan(temperatures)

@@ -102,7 +102,8 @@ def test_an_older_or_replayed_write_overwrites_nothing(store):
 def test_feeds_under_one_root_are_told_apart_by_their_tags(spark, store):
     other = replace(store, tags=SeriesTags("roof", "Port A/B", "manual"))
     store.upsert(record_samples(weather_records(gauge(1, NOON, 10.0))))
-    other.upsert(record_samples(weather_records(gauge(2, NOON, 20.0))))
+    other.upsert(record_samples(weather_records(gauge(3, NOON, 20.0))))
+    other.upsert(record_samples(weather_records(gauge(2, NOON, 15.0))))
     assert rows_of(store.read(), "temperature_c") == [(10.0,)]
     assert_rows(
         spark.read.parquet(store.root.path).select("measurement", "city", "source", "temperature_c"),
