@@ -6,8 +6,8 @@ from pyspark.errors import AnalysisException
 from citylake.cli import main
 from citylake.storage.warehouse import GOLD, RESULTS
 from citylake.tables import FACT_TAXI
-from tests.builders import poll, raw_trips, taxi_fact, trip, weather_polls
-from tests.support import rows_of
+from tests.builders import NOON, gauge, poll, raw_trips, taxi_fact, trip, weather_polls, weather_records
+from tests.support import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -55,3 +55,36 @@ def test_sample_rows_never_replace_a_stored_fact(run, warehouse):
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         run("sample")
     assert warehouse.read(GOLD, FACT_TAXI).count() == 50
+
+
+def test_loaded_and_streamed_records_meet_on_the_dashboard(run, warehouse, tmp_path):
+    weather_records(gauge(1, NOON, 10.0, 55.0)).write.parquet(str(tmp_path / "weather_records"))
+    weather_records(gauge(2, NOON, 21.0)).write.parquet(str(tmp_path / "landing"))
+    assert run("load-records", "--input", tmp_path) == 0
+    assert run("stream", "hourly-mean", "--landing", tmp_path / "landing", "--once") == 0
+    assert run("dashboard", "--clock", "2025-10-15T12:30") == 0
+    panels = warehouse.read(RESULTS, "weather_panels").select("field", "current_value", "current_color")
+    assert_rows(panels, [("temperature_c", 21.0, "orange"), ("humidity_pct", 55.0, "green")])
+
+
+@pytest.mark.parametrize(
+    ("job", "landed", "result"),
+    [
+        ("trip-quality", lambda: raw_trips(trip()), "trip_quality"),
+        ("polls", lambda: weather_polls(poll(1, ["2025-10-15T12:00"], temperature_2m=[1.0])), "weather_runs"),
+        ("latest-reading", lambda: weather_records(gauge(1, NOON, 1.0)), "last_readings"),
+    ],
+)
+def test_a_stream_that_runs_once_stores_its_result(run, warehouse, tmp_path, job, landed, result):
+    landed().write.parquet(str(tmp_path / "landing"))
+    assert run("stream", job, "--landing", tmp_path / "landing", "--once") == 0
+    assert warehouse.read(RESULTS, result).count() == 1
+
+
+def test_a_merged_history_can_be_continued_by_the_stream(run, warehouse, tmp_path):
+    raw_trips(trip(), trip()).write.parquet(str(tmp_path / "raw_taxi_trips"))
+    raw_trips(trip()).write.parquet(str(tmp_path / "landing"))
+    assert run("ingest", "trips", "--input", tmp_path) == 0
+    assert run("merge-trips", "--input", f"{warehouse.root}/bronze", "--shipment", "history") == 0
+    assert run("stream", "trips", "--landing", tmp_path / "landing", "--once") == 0
+    assert rows_of(warehouse.read(GOLD, FACT_TAXI), "total_trips", "deliveries") == [(3, 2)]

@@ -2,12 +2,13 @@ import json
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from citylake.operators.series import TimeRange, points, record_samples
-from citylake.scratch import CHECKPOINT_SETTING, materialize
+from citylake.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from citylake.storage import merging
 from citylake.storage.documents import write_documents
 from citylake.storage.files import Location
@@ -47,6 +48,12 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_gets_an_error_and_no_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
 def test_a_merge_updates_and_inserts_once_and_rewrites_only_what_it_touches(counts, table):
     assert counts.read().isEmpty()
     assert counts.merge(table(COUNTS, ("a", 1, 1), ("b", 1, 2), (None, 1, None)), "first/of two")
