@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents, also where some words were changed, by pigeonhole edit matching.
 
-An item that may differ by k words is split into k + 1 pieces. However the k edits fall, one piece is untouched, so every
-match lies around an exact hit of a piece. Only there is the distance computed, with the algorithm of Myers, 'A Fast
-Bit-Vector Algorithm for Approximate String Matching Based on Dynamic Programming' (1999). No match is missed.
+An item that may differ by k words is split into k + 1 pieces. However the k edits fall, one piece is untouched, so
+every match lies around an exact hit of a piece. Only there is the distance computed, with the algorithm of Myers, 'A
+Fast Bit-Vector Algorithm for Approximate String Matching Based on Dynamic Programming' (1999). No match is missed.
 """
 
 from __future__ import annotations

@@ -38,8 +38,8 @@ _PIECE_SCHEMA = """example_id long, start long, length long, loss_tokens long, e
 class Limits:
     """What one sequence may hold.
 
-    An example is cut where it would exceed a limit on its own. With ``min_cut`` it is also cut to fill a gap of at least
-    so many tokens, rather than open a further sequence.
+    An example is cut where it would exceed a limit on its own. With ``min_cut`` it is also cut to fill a gap of at
+    least so many tokens, rather than open a further sequence.
     """
 
     tokens: int = 2048
@@ -77,7 +77,8 @@ def pack_documents(docs: DataFrame, encoder: Encoder, end_id: int, limits: Limit
 
     A piece has ``example_id`` (the ``doc_id``), its ``start`` in the example, its ``length`` and ``loss_tokens``, the
     ``example_tokens`` of the whole, its ``sequence_id`` and ``offset`` there, its ``ids`` as little-endian unsigned
-    32-bit numbers, and a ``loss_mask`` of one bit per token, lowest bit first. Sequence ids are unique, not consecutive.
+    32-bit numbers, and a ``loss_mask`` of one bit per token, lowest bit first. Sequence ids are unique, not
+    consecutive.
 
     A null text is just the end id. Every row is an example of its own, also if it is repeated or has no id.
     """
@@ -100,8 +101,9 @@ def pack_conversations(
     """Pack conversations, given as ``conv_id``, ``turn``, ``role`` and ``text``, into the pieces of ``pack_documents``.
 
     A turn is its text followed by ``end_id``, and bears loss if its role is one of ``trained_roles``. Turns go by
-    number (null first), then role and text; a repeated row counts once, and a null text is empty. A new example with the
-    same id starts every ``turns_per_example`` turn numbers, so that an endless conversation is not gathered in one task.
+    number (null first), then role and text; a repeated row counts once, and a null text is empty. A new example with
+    the same id starts every ``turns_per_example`` turn numbers, so that an endless conversation is not gathered in one
+    task.
     """
     distinct = turns.select("conv_id", "turn", "role", whole_text()).distinct()
     stretch = F.floor(F.coalesce("turn", F.lit(0)) / turns_per_example)
@@ -185,7 +187,7 @@ def _pools(examples: Iterable[Piece], limits: Limits) -> Iterator[list[Piece]]:
     for rest in examples:
         while len(rest.ids):
             piece, rest = rest.cut(limits.tokens, limits.loss_tokens)
-            if tokens + len(piece.ids) > POOL_SEQUENCES * limits.tokens or len(pool) == POOL_SEQUENCES * limits.segments:
+            if max((tokens + len(piece.ids)) / limits.tokens, (len(pool) + 1) / limits.segments) > POOL_SEQUENCES:
                 yield pool
                 pool, tokens = [], 0
             pool.append(piece)

@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citylake.llm import decontamination, near_duplicates, packing, substrings
-from citylake.llm.corpus import BENCHMARK, CONVERSATIONS, DOCUMENTS
+from citylake.llm import decontamination, extraction, language, licenses, near_duplicates, packing, substrings
+from citylake.llm.corpus import BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, PAGES
+from citylake.llm.license_rules import SIGNATURES
+from citylake.llm.neighbours import PermutationIndex
+from citylake.llm.secret_ledger import SecretLedger
+from citylake.llm.secret_rules import GENERAL_RULES
+from citylake.llm.token_rollup import TokenRollup, count_tokens, inserts
 from citylake.llm.tokenizing import Encoder
+from citylake.scratch import scratch_folder
+from citylake.storage.files import Location
 
 TRAINING_TOKENIZER = "byte_bpe_50k.json"
+COUNTED_TOKENIZERS = (TRAINING_TOKENIZER, "word_bpe_49k.json")
 END_ID = 1
 PRETRAINING_LIMITS = packing.Limits(tokens=2048, segments=256, loss_tokens=2048, min_cut=16)
 INSTRUCTION_LIMITS = packing.Limits(tokens=2048, segments=16, loss_tokens=1536)
+# The most common license names, which are reported wherever they stand, even inside a more specific detection.
+BASE_PHRASES = ("gnu general public license", "apache license", "cc by", "mit license")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other embeddings of each one whose id is divisible by 50."""
+    vectors = EMBEDDINGS.read(spark, data_dir)
+    return PermutationIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"), count=5)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +75,63 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at a similarity of 0.85 between sets of three words."""
     similarity = near_duplicates.Similarity(shingle_words=3, threshold=0.85)
     return near_duplicates.near_duplicate_classes(DOCUMENTS.read(spark, data_dir), similarity).drop("version")
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names, and how often and where the most common names stand in it."""
+    base_rules = [number for number, signature in enumerate(SIGNATURES) if signature.pattern in BASE_PHRASES]
+    scanned = licenses.scan_licenses(DOCUMENTS.read(spark, data_dir))
+    return scanned.withColumn("base", F.filter("detections", lambda one: one["rule"].isin(base_rules))).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(base)) AS n_base",
+        "bigint(array_min(base.start)) AS first_word",
+        "bigint(array_max(base.start)) AS last_word",
+        "array_join(array_sort(array_distinct(base.label)), ',') AS base_labels",
+        "array_join(array_sort(array_union(base.label, labels)), ',') AS labels",
+        "score",
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by weights learned from pages that declare their main element."""
+    pages = PAGES.read(spark, data_dir)
+    texts = extraction.extract_main_text(pages, extraction.learn_weights(extraction.label_by_markup(pages)))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by a model that never saw the quarter of them that is marked ``held_out``."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    held_out = F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")
+    identified = language.identify_languages(docs, language.fit_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents, tokens and bytes by source, language and tokenizer, after loading the corpus into a new rollup."""
+    rollup = TokenRollup(Location(spark, scratch_folder(spark, "token-rollup")))
+    encoders = [Encoder.load(name) for name in COUNTED_TOKENIZERS]
+    rollup.commit("corpus", inserts(count_tokens(DOCUMENTS.read(spark, data_dir), encoders)))
+    return rollup.totals()
+
+
+def new_secret_ledger(spark: SparkSession) -> SecretLedger:
+    """An empty ledger in the shared scratch folder. Keep one in a lasting folder to scan only what is new."""
+    return SecretLedger(Location(spark, scratch_folder(spark, "secret-ledger")))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of what the three general rules find."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
+
+    def listed(findings: Column | str) -> Column:
+        return F.array_join(F.transform(findings, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    general = [rule.kind for rule in GENERAL_RULES]
+    counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in general]
+    digest = F.sha2(listed(of_kinds(*general)), 256).alias("base_sha256")
+    scanned = new_secret_ledger(spark).scan(DOCUMENTS.read(spark, data_dir))
+    return scanned.select("doc_id", *counts, digest, listed("findings").alias("spans"))
