@@ -55,9 +55,9 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between texts. A null text has none."""
-        data, text_offsets = flat_bytes(texts)
-        cuts = self._word_starts(data) if self._encodes_words_alone else np.zeros(len(data) + 1, bool)
-        return self._encode_parts(data, text_offsets, cuts)
+        data, offsets = flat_bytes(texts)
+        cuts = self._word_starts(data, offsets) if self._encodes_words_alone else np.zeros(len(data) + 1, bool)
+        return self._encode_parts(data, offsets, cuts)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -71,15 +71,16 @@ class Encoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         if any(token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added):
             return False
-        data, text_offsets = flat_bytes(pa.array([_PROBE]))
-        by_word, _ = self._encode_parts(data, text_offsets, self._word_starts(data))
+        data, offsets = flat_bytes(pa.array([_PROBE]))
+        by_word, _ = self._encode_parts(data, offsets, self._word_starts(data, offsets))
         return "ByteLevel" in repr(self._tokenizer.pre_tokenizer) and by_word.tobytes() == self._ids(_PROBE.encode())
 
-    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+    def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where to cut: before the space or around the line break that leads a word, and after it at '.' or ','."""
         added = self._tokenizer.get_added_tokens_decoder().values()
         raw = data.tobytes()
         before_word = ~_among(_SPACE_STARTS + bytes(token.content.encode()[0] for token in added), raw)[1:]
+        before_word[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
         after_letter = _among(string.ascii_letters.encode(), raw)[:-1]
         line_break = before_word & (data[:-1] == ord("\n"))
         cuts = np.zeros(len(data) + 1, bool)
