@@ -50,12 +50,10 @@ def label_by_markup(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataF
     They are taken from a sample, chosen by hash, of about ``sample_pages`` rows.
     """
 
-    def declared_text(page: str) -> str:
-        return _text_of(token for token in tokens_of(page) if token.zone == MAIN)
-
     def label_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html"):
-            yield chunk.append_column("main_text", pa.array(map(declared_text, chunk["html"].to_pylist()), pa.string()))
+            texts = (_declared_text(tokens_of(page)) for page in chunk["html"].to_pylist())
+            yield chunk.append_column("main_text", pa.array(texts, pa.string()))
 
     sample = pages.where(lot("page_id", "html") < sample_pages / max(pages.count(), 1)).select(whole_text("html"))
     return sample.mapInArrow(label_task, "html string, main_text string").where("main_text <> ''")
@@ -64,18 +62,18 @@ def label_by_markup(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataF
 def learn_weights(labelled: DataFrame) -> Weights:
     """Count tokens in pages of ``html`` whose ``main_text`` is known, one block to a line. A null label is skipped.
 
-    Content reaches from the first to the last block of the main text. Each token also counts for pages that declare no
-    main element. There are a fixed number of kinds and zones, so the counts are small whatever the input.
+    Content reaches from the first to the last block of the main text, with their own tags. Each token also counts for
+    pages that declare no main element. There are a fixed number of kinds and zones, so the counts are small whatever
+    the input.
     """
 
     def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, total = Counter(), Counter()
         for chunk in chunks(batches, "html"):
             for page, main_text in zip(chunk["html"].to_pylist(), chunk["main_text"].to_pylist(), strict=True):
-                for token, is_content in _labelled_tokens(page, main_text):
-                    for zone in {token.zone, UNDECLARED}:
-                        inside[token.kind, zone] += token.size * is_content
-                        total[token.kind, zone] += token.size
+                for token, zone, is_content in _labelled_tokens(page, main_text):
+                    inside[token.kind, zone] += token.size * is_content
+                    total[token.kind, zone] += token.size
         if total:
             rows = [(*key, inside[key], seen) for key, seen in total.items()]
             yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True))), ["kind", "zone", "inside", "total"])
@@ -129,8 +127,17 @@ def _text_of(tokens: Iterable[Token]) -> str:
     return "\n".join(token.text for token in tokens if token.kind == WORDS)
 
 
-def _labelled_tokens(page: str, main_text: str) -> Iterator[tuple[Token, bool]]:
+def _declared_text(tokens: Iterable[Token]) -> str:
+    return _text_of(token for token in tokens if token.zone == MAIN)
+
+
+def _labelled_tokens(page: str, main_text: str) -> Iterator[tuple[Token, str, bool]]:
+    """Each token under each zone that it teaches about, and whether it is content."""
     tokens, blocks = tokens_of(page), set(main_text.split("\n")) - {""}
     places = [place for place, token in enumerate(tokens) if token.text in blocks]
-    content = range(places[0], places[-1] + 1) if places else ()
-    return ((token, place in content) for place, token in enumerate(tokens))
+    content = range(places[0] - 1, places[-1] + 2) if places else ()
+    is_all_of_main = main_text == _declared_text(tokens)
+    for place, token in enumerate(tokens):
+        yield token, UNDECLARED, place in content
+        if token.zone != UNDECLARED:
+            yield token, token.zone, token.zone == MAIN if is_all_of_main else place in content
