@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
+import re
 import string
+import struct
 from functools import cached_property
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from citylake.llm.arrays import flat_bytes, split_bytes
@@ -22,6 +27,11 @@ _REMEMBERED_WORD_BYTES = 48
 
 # ASCII white space and controls, and the bytes with which other white space starts in UTF-8.
 _SPACE_STARTS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_MARKS = b'.,;:!?")#$%&*'
+_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]){1,64}+")
+# A byte-level vocabulary writes the space and the unprintable bytes as the characters from U+0100 on.
+_UNPRINTABLE = [value for value in range(256) if value == 0x20 or not chr(value).isprintable()]
+_BYTE_OF = {chr(0x100 + _UNPRINTABLE.index(value) if value in _UNPRINTABLE else value): value for value in range(256)}
 _PROBE = "It's one,  two.\n\n Three   été.\nx 12,5... \t(日本) \n'll a.b "
 
 
@@ -66,17 +76,34 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _ranked_merges(self) -> tiktoken.Encoding | None:
+        """A faster way to encode one word of letters, if this is a plain byte-level BPE whose ids follow its merges."""
+        spec = json.loads(self._definition)
+        model, splitter = spec["model"], spec["pre_tokenizer"] or {}
+        options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+        is_plain = model.get("type") == "BPE" and not any(map(model.get, options)) and not spec["normalizer"]
+        has_added_words = any(token["content"].strip().isalpha() for token in spec["added_tokens"])
+        if not is_plain or has_added_words or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]:
+            return None
+        merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+        ids = [model["vocab"].get(token) for token in (*_BYTE_OF, *merged)]
+        if None in ids or any(earlier >= later for earlier, later in pairwise(ids[len(_BYTE_OF) :])):
+            return None
+        ranks = {bytes(map(_BYTE_OF.get, token)): rank for token, rank in zip((*_BYTE_OF, *merged), ids, strict=True)}
+        return tiktoken.Encoding(self.version, pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+
     @cached_property
     def _encodes_words_alone(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
-        if any(token.lstrip or token.rstrip or set(token.content) & set(" \n.,") for token in added):
+        if any(token.lstrip or token.rstrip or set(token.content.encode()) & set(b" \n" + _MARKS) for token in added):
             return False
         data, offsets = flat_bytes(pa.array([_PROBE]))
         by_word, _ = self._encode_parts(data, offsets, self._word_starts(data, offsets))
         return "ByteLevel" in repr(self._tokenizer.pre_tokenizer) and by_word.tobytes() == self._ids(_PROBE.encode())
 
     def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Where to cut: before the space or around the line break that leads a word, and after it at '.' or ','."""
+        """Where to cut: before the space or around the line break that leads a word, and before a mark after it."""
         added = self._tokenizer.get_added_tokens_decoder().values()
         raw = data.tobytes()
         before_word = ~_among(_SPACE_STARTS + bytes(token.content.encode()[0] for token in added), raw)[1:]
@@ -85,22 +112,30 @@ class Encoder:
         line_break = before_word & (data[:-1] == ord("\n"))
         cuts = np.zeros(len(data) + 1, bool)
         cuts[:-2] = line_break | (before_word & (data[:-1] == ord(" ")))
-        cuts[1:-1] |= line_break | (after_letter & ((data[1:] == ord(".")) | (data[1:] == ord(","))))
+        cuts[1:-1] |= line_break | (after_letter & _among(_MARKS, raw)[1:])
         return cuts
 
     def _encode_parts(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         parts = split_bytes(data, bounds).dictionary_encode()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        known = self._known.get
-        encoded = [known(part) or self._ids(part) for part in parts.dictionary.to_numpy(zero_copy_only=False)]
+        encoded = self._look_up(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
         ids, id_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(parts.indices))
         return ids.view(TOKEN), id_offsets[np.searchsorted(bounds, offsets)] // TOKEN.itemsize
 
+    def _look_up(self, parts: list[bytes]) -> list[bytes]:
+        """The ids of each part. When memory is full the later words are forgotten, since frequent ones come early."""
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS * 3 // 4))
+        known = self._known.get
+        return [known(part) or self._ids(part) for part in parts]
+
     def _ids(self, part: bytes) -> bytes:
-        ids = np.array(self._tokenizer.encode(part.decode(), add_special_tokens=False).ids, TOKEN).tobytes()
+        if self._ranked_merges and _LATIN_WORD.fullmatch(part):
+            ids = self._ranked_merges.encode_ordinary(part.decode())
+        else:
+            ids = self._tokenizer.encode(part.decode(), add_special_tokens=False).ids
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(part) <= _REMEMBERED_WORD_BYTES:
-            self._known[part] = ids
-        return ids
+            self._known[part] = packed
+        return packed
