@@ -11,10 +11,8 @@ from pyspark.sql import functions as F
 from citylake.scratch import materialize
 from citylake.sources.inputs import RawTable
 
-DOCUMENTS = RawTable(
-    "documents", "doc_id bigint, text string, lang string, source string, n_chars bigint", spread_by="doc_id"
-)
-PAGES = RawTable("pages", "page_id bigint, url string, html string", spread_by="page_id")
+DOCUMENTS = RawTable("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
+PAGES = RawTable("pages", "page_id bigint, url string, html string")
 EMBEDDINGS = RawTable("embeddings", "vec_id bigint, embedding array<double>", convertible=True)
 BENCHMARK = RawTable("benchmark", "item_id bigint, text string")
 CONVERSATIONS = RawTable("conversations", "conv_id bigint, turn bigint, role string, text string")

@@ -1,9 +1,9 @@
 """Grouping near duplicates: SetSketch registers are banded, candidates estimated by likelihood, and links verified.
 
 Documents with equal shingle sets are first reduced to one. Those that then share a band meet in two passes. The first
-compares every member of a bucket with its first member only, which settles a group of near copies in linear time. The
-second takes the buckets that still hold several classes, and compares whatever lies outside the largest class with
-all the rest. Both passes cut a large group into tiles of bounded size, and give only the links that join classes.
+compares every member of a bucket with its first member only, the pivot, which settles a group of near copies in linear
+time. The second takes the buckets that still hold several classes, and compares whatever lies outside the largest class
+with all the rest, in tiles of bounded size that give only the links that join classes.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,9 @@ from citylake.scratch import materialize
 # A key with more rows than this is salted in joins. The largest ones come first; Spark's skew handling has the rest.
 _HOT_ROWS = 500
 _MAX_HOT_KEYS = 1000
+_LINKS_AT_ONCE = 500_000
+_LINK_SCHEMA = "a long, b long"
+_COMPARED = ("n_shingles", "registers", "text")
 
 
 @dataclass(frozen=True)
@@ -73,33 +76,53 @@ class Similarity:
             doc_ids = np.repeat(chunk["doc_id"].to_numpy(), sizes)
             yield pa.record_batch({"doc_id": doc_ids, "shingle": hashes.view(np.int64)})
 
+    def link_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Compare the document of each row with its pivot."""
+        for chunk in chunks(chunks(batches), "pivot_text"):
+            own, pivots = (self._registers(chunk[name]) for name in ("registers", "pivot_registers"))
+            own_sizes, pivot_sizes = chunk["n_shingles"].to_numpy(), chunk["pivot_n_shingles"].to_numpy()
+            likely = chunk.filter(self._is_likely(own, pivots, own_sizes, pivot_sizes))
+            texts = pa.concat_arrays([likely["text"], likely["pivot_text"]])
+            shingles, sizes = numbered_shingles(texts, self.shingle_words)
+            by_pair = np.sort(np.repeat(np.tile(np.arange(len(likely)), 2), sizes) << 32 | shingles)
+            common = np.bincount(by_pair[1:][by_pair[1:] == by_pair[:-1]] >> 32, minlength=len(likely))
+            linked = likely.filter(self._is_linked(common, sizes[: len(likely)], sizes[len(likely) :]))
+            yield pa.record_batch({"a": linked["doc_id"], "b": linked["pivot"]})
+
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Compare the probes of a tile's first block with its second block, and give the links that join classes."""
         shingles, sizes = numbered_shingles(tile["text"], self.shingle_words)
-        registers = flat_bytes(tile["registers"])[0].view(REGISTER).reshape(len(tile), -1)
+        registers = self._registers(tile["registers"])
         classes, blocks = tile["component"].to_numpy().copy(), tile["block"].to_numpy()
         waiting = blocks == tile["second"].to_numpy()
         offsets, in_probe = offsets_of(sizes), np.zeros(len(shingles), bool)
-        needed, lowest = Fraction(self.threshold).limit_denominator(), self.sketch.lowest_estimate(self.threshold)
         links = []
         for probe in np.flatnonzero(tile["is_probe"].to_numpy() & (blocks == tile["first"].to_numpy())):
             waiting[probe] = False
             others = np.flatnonzero(waiting & (classes != classes[probe]))
             if not len(others):
                 continue
-            estimates = self.sketch.similarity(registers[probe], registers[others], sizes[probe], sizes[others])
-            others = others[estimates >= lowest]
+            others = others[self._is_likely(registers[probe], registers[others], sizes[probe], sizes[others])]
             own = shingles[offsets[probe] : offsets[probe + 1]]
             in_probe[own] = True
             hits = in_probe[shingles[ranges(offsets[others], sizes[others])]]
             in_probe[own] = False
             common = np.add.reduceat(hits, offsets_of(sizes[others])[:-1], dtype=np.int64)
-            union = sizes[probe] + sizes[others] - common
-            joined = np.unique(classes[others[needed.denominator * common >= needed.numerator * union]])
+            joined = np.unique(classes[others[self._is_linked(common, sizes[probe], sizes[others])]])
             links.extend((classes[probe], other) for other in joined)
             classes[np.isin(classes, joined)] = classes[probe]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
 
+    def _registers(self, column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return flat_bytes(column)[0].view(REGISTER).reshape(-1, self.sketch.size)
+
+    def _is_likely(self, left: np.ndarray, right: np.ndarray, *sizes: np.ndarray) -> np.ndarray:
+        return self.sketch.similarity(left, right, *sizes) >= self.sketch.lowest_estimate(self.threshold)
+
+    def _is_linked(self, common: np.ndarray, left_sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
+        needed = Fraction(self.threshold).limit_denominator()
+        return needed.denominator * common >= needed.numerator * (left_sizes + right_sizes - common)
+
 
 STANDARD = Similarity()
 
@@ -116,7 +139,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = STANDARD) -
     first = F.min(F.struct("doc_id", "version", "n_shingles", "registers")).alias("first")
     copies = sketched.where("n_shingles > 0").groupBy("digest").agg(first, F.count("*").alias("size"))
     sets = materialize(copies.select("digest", "size", "first.*"), "distinct-sets")
-    classes = _with_components(sets, _components(sets, texts, similarity)).select("digest", "component")
+    linked = sets.join(_components(sets, texts, similarity).toDF("doc_id", "component"), "doc_id", "left")
+    classes = linked.selectExpr("digest", "coalesce(component, doc_id) AS component")
     placed = left_join_lookup(sketched.drop("registers"), classes, ["digest"], _hot(sets, "digest"))
     component = F.coalesce("component", "doc_id")
     return placed.select(
@@ -141,20 +165,24 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each distinct set, as ``node``, that is linked with an earlier one."""
-    members = _bucket_members(sets, similarity)
-    involved = sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi").drop("digest", "size")
-    with_text = involved.join(texts, ["doc_id", "version"]).dropDuplicates(["doc_id", "version"])
-    candidates = materialize(with_text.drop("version"), "candidates")
-
-    stars = members.selectExpr("pivot AS group", "doc_id", "doc_id AS component", "doc_id = pivot AS is_probe")
-    components = connected_components(_links(stars.distinct(), candidates, similarity))
-
-    rest = _unsettled(_with_components(members.where("size > 2 AND doc_id <> pivot"), components))
-    if rest.isEmpty():
-        return components
-    open_candidates = candidates.join(rest, "doc_id", "left_semi")
-    rest = rest.join(_loners(open_candidates, similarity), "doc_id", "left_anti")
-    return connected_components(_links(rest, candidates, similarity).union(components))
+    postings = _postings(sets, similarity)
+    sizes = postings.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
+    buckets = materialize(sizes.where("size > 1"), "buckets")
+    sharing = left_join_lookup(postings, buckets, ["bucket"], _hot(buckets, "bucket")).where("size > 1")
+    members, hot_pivots = materialize(sharing.drop("bucket"), "bucket-members"), _hot(buckets, "pivot")
+    candidates = _candidates(members, sets, texts)
+
+    of_pivot = candidates.selectExpr("doc_id AS pivot", *(f"{name} AS pivot_{name}" for name in _COMPARED))
+    pairs = _distinct_per_document(members.where("doc_id <> pivot").drop("size")).join(candidates, "doc_id")
+    with_pivots = left_join_lookup(pairs, of_pivot, ["pivot"], hot_pivots)
+    components = _connect(with_pivots.mapInArrow(similarity.link_pairs, _LINK_SCHEMA))
+
+    rest = members.where("size > 2 AND doc_id <> pivot")
+    grouped = left_join_lookup(rest, components.toDF("pivot", "group"), ["pivot"], hot_pivots)
+    groups = _distinct_per_document(grouped.selectExpr("coalesce(group, pivot) AS group", "doc_id"))
+    linkable = _linkable(groups, candidates, components, similarity)
+    tiles = _tiles(linkable, candidates).groupBy("group", "first", "second")
+    return _connect(tiles.applyInArrow(lambda tile: similarity.link_tile(tile), _LINK_SCHEMA).union(components))
 
 
 def _hot(counted: DataFrame, key: str) -> list[int]:
@@ -162,64 +190,66 @@ def _hot(counted: DataFrame, key: str) -> list[int]:
     return [key_hash for (key_hash,) in largest.select(F.xxhash64(key)).collect()]
 
 
-def _join_counted(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
-    """An inner join with figures per key, salted for the keys whose ``size`` among them is large."""
-    stored = materialize(counted, f"per-{key}")
-    return left_join_lookup(rows, stored, [key], _hot(stored, key)).where(F.isnotnull("size"))
+def _distinct_per_document(rows: DataFrame) -> DataFrame:
+    """Like ``distinct``, but dealt out by document, so that joins on ``doc_id`` can follow without another shuffle."""
+    return rows.repartition("doc_id").distinct()
 
 
-def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    found = rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return found.withColumn("component", F.coalesce("component", "doc_id"))
-
-
-def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``doc_id`` in each ``bucket`` of equal band values that it shares, with its ``size`` and ``pivot``."""
+def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc_id`` with one ``bucket`` for each band, named by a hash of the band's register values."""
     width = similarity.sketch.band_width(similarity.threshold, similarity.miss_chance)
     length = width * REGISTER.itemsize
     bands = range(similarity.sketch.size // width)
-    keys = (F.xxhash64(F.lit(band), F.substring("registers", band * length + 1, length)) for band in bands)
-    postings = sets.select("doc_id", F.explode(F.array(*keys)).alias("bucket"))
-    buckets = postings.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-    return materialize(_join_counted(postings, buckets.where("size > 1"), "bucket"), "bucket-members")
+    keys = ", ".join(f"xxhash64({band}, substring(registers, {band * length + 1}, {length}))" for band in bands)
+    return sets.selectExpr("doc_id", f"explode(array({keys})) AS bucket")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets with several classes. Buckets with the same largest class form one ``group``."""
-    classes = members.groupBy("bucket", "component").count()
-    largest = F.min(F.struct(-F.col("count"), "component"))["component"].alias("group")
-    buckets = classes.groupBy("bucket").agg(largest, F.sum("count").alias("size"), F.count("*").alias("classes"))
-    grouped = _join_counted(members.select("bucket", "doc_id", "component"), buckets.where("classes > 1"), "bucket")
-    rest = grouped.selectExpr("group", "doc_id", "component", "component <> group AS is_probe")
-    return materialize(rest.distinct(), "unsettled")
+def _candidates(members: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """What is compared of each document that shares a bucket, and the ``size`` of its largest one."""
+    sized = members.groupBy("doc_id").agg(F.max("size").alias("size"))
+    found = sized.join(sets.drop("size"), "doc_id").join(texts.withColumnRenamed("version", "text_version"), "doc_id")
+    sketched = F.max_by(F.struct("size", *_COMPARED), F.col("version") == F.col("text_version")).alias("sketched")
+    return materialize(found.groupBy("doc_id").agg(sketched).select("doc_id", "sketched.*"), "candidates")
 
 
-def _loners(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The candidates with so many shingles that no other candidate has that they cannot reach the threshold.
+def _linkable(groups: DataFrame, candidates: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of groups with their ``component`` so far and their ``share`` of a block, less some that cannot link.
 
-    Pages with one template and a text of their own fill large buckets without any link. This spares comparing them.
+    Those have too many shingles that no other member has. Pages with one template and a text of their own fill large
+    buckets without any link, and this spares comparing them.
     """
-    shingles = candidates.select("doc_id", "text").mapInArrow(similarity.list_shingles, "doc_id long, shingle long")
+    crowded = candidates.where("size > 2")
+    shingles = crowded.select("doc_id", "text").mapInArrow(similarity.list_shingles, "doc_id long, shingle long")
     holders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-    private = holders.where("holders = 1").groupBy("doc_id").count().join(candidates, "doc_id")
-    shared = F.col("n_shingles") - F.col("count")
-    return private.where(shared < F.floor(F.col("n_shingles") * similarity.threshold)).select("doc_id")
+    private = holders.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
+    described = (
+        groups.join(crowded, "doc_id")
+        .join(private, "doc_id", "left")
+        .join(components.toDF("doc_id", "component"), "doc_id", "left")
+        .where(F.col("n_shingles") - F.zeroifnull("private") >= F.floor(F.col("n_shingles") * similarity.threshold))
+    )
+    share = ((F.col("n_shingles") + similarity.sketch.size) / similarity.block_shingles).alias("share")
+    component = F.coalesce("component", "doc_id").alias("component")
+    return materialize(described.select("group", "doc_id", component, share), "group-members")
 
 
-def _links(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``a``, ``b`` between components, from comparing the probes of each group with all its members.
+def _tiles(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The members of the groups that hold several classes, once for each tile that they are in.
 
-    A small group is one block. In a large one the probes fill the first blocks and the others the rest, and a tile is a
-    block of probes together with itself or a later block.
+    Members outside the largest class are probes. A small group is one block. In a large one the probes fill the first
+    blocks and the others the rest. A tile is a ``first`` block of probes with itself or a later ``second`` block.
     """
-    share = ((F.col("n_shingles") + similarity.sketch.size) / similarity.block_shingles).alias("share")
-    weighed = materialize(members.join(candidates.select("doc_id", share), "doc_id"), "group-members")
-    groups = weighed.groupBy("group").agg(
-        F.count("*").alias("size"),
-        F.expr("ceil(sum(share) FILTER (WHERE is_probe)) AS probe_blocks"),
-        F.expr("IF(sum(share) <= 1, 0, ceil(sum(IF(is_probe, 0, share)))) AS other_blocks"),
+    classes = members.groupBy("group", "component").agg(F.sum("share").alias("share"), F.count("*").alias("size"))
+    groups = classes.groupBy("group").agg(
+        F.expr("sum(size) AS size"),
+        F.expr("count(*) AS classes"),
+        F.expr("max_by(component, struct(share, component)) AS largest"),
+        F.expr("ceil(sum(share) - max(share)) AS probe_blocks"),
+        F.expr("IF(sum(share) <= 1, 0, ceil(max(share))) AS other_blocks"),
     )
-    blocked = _join_counted(weighed, groups.where("size > 1 AND probe_blocks > 0"), "group").selectExpr(
+    mixed = materialize(groups.where("classes > 1"), "mixed-groups")
+    placed = left_join_lookup(members, mixed, ["group"], _hot(mixed, "group")).where("classes > 1")
+    blocked = placed.withColumn("is_probe", F.col("component") != F.col("largest")).selectExpr(
         "*",
         """IF(is_probe OR other_blocks = 0, pmod(xxhash64(doc_id), probe_blocks),
               probe_blocks + pmod(xxhash64(doc_id), other_blocks)) AS block""",
@@ -227,6 +257,25 @@ def _links(members: DataFrame, candidates: DataFrame, similarity: Similarity) ->
     )
     copied = blocked.join(candidates, "doc_id").withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
     corners = ("least(block, partner) AS first", "greatest(block, partner) AS second")
-    tiles = copied.selectExpr("group", *corners, "block", "is_probe", "component", "registers", "text")
-    by_tile = tiles.groupBy("group", "first", "second")
-    return materialize(by_tile.applyInArrow(lambda tile: similarity.link_tile(tile), "a long, b long"), "links")
+    return copied.selectExpr("group", *corners, "block", "is_probe", "component", "registers", "text")
+
+
+def _connect(links: DataFrame) -> DataFrame:
+    """Connected components, after each task has resolved a bounded share of the links by itself to save joins."""
+    stored = materialize(links, "links")
+    shares = stored.coalesce(stored.count() // _LINKS_AT_ONCE + 1)
+    return connected_components(materialize(shares.mapInArrow(_contract, _LINK_SCHEMA), "stars"))
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace links by as many or fewer that connect the same, each leading straight to the lowest id in reach."""
+    links = (link for batch in batches for link in zip(*batch.to_pydict().values(), strict=True))
+    for some in batched(links, _LINKS_AT_ONCE):
+        nodes, ends = np.unique(np.array(some, np.int64), return_inverse=True)
+        lowest = np.arange(len(nodes))
+        while np.ptp(roots := lowest[ends], axis=1).any():
+            np.minimum.at(lowest, roots.max(axis=1), roots.min(axis=1))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+        moved = nodes != nodes[lowest]
+        yield pa.record_batch({"a": nodes[moved], "b": nodes[lowest][moved]})

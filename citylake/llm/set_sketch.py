@@ -51,15 +51,15 @@ class SetSketch:
         """The sketch of the union of two sets."""
         return np.maximum(left, right)
 
-    def similarity(self, one: np.ndarray, others: np.ndarray, one_size: int, other_sizes: np.ndarray) -> np.ndarray:
-        """The most likely Jaccard similarity of one set with each of the others, none of them empty.
+    def similarity(self, left: np.ndarray, right: np.ndarray, sizes: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
+        """The most likely Jaccard similarity of each right set with its left one, or a single one. None may be empty.
 
         The likelihood is that of how many registers are larger, smaller and equal, given both sizes. Its logarithm is
         concave, so the maximum is found by bisection on the slope.
         """
-        larger, smaller = np.count_nonzero(one > others, axis=1), np.count_nonzero(one < others, axis=1)
+        larger, smaller = np.count_nonzero(left > right, axis=1), np.count_nonzero(left < right, axis=1)
         unequal, equal = np.stack([larger, smaller]), self.size - larger - smaller
-        own_share = one_size / (one_size + other_sizes)
+        own_share = sizes / (sizes + right_sizes)
         shares = np.stack([own_share, 1 - own_share])
         estimate = step = (shares / shares[::-1]).min(axis=0) / 2
         for _ in range(_BISECTIONS):
