@@ -12,24 +12,27 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from citylake.jobs import audit, deliveries, export, ingest, questions, refresh, validation, weather
+from citylake.jobs import air, audit, deliveries, export, ingest, quarantine, questions, refresh, validation, weather
 from citylake.operators.series import DEFAULT_RANGE, record_samples
 from citylake.plans.air import select_sensors
 from citylake.quality.declarations import declared_suite, run_rules
 from citylake.quality.notifiers import OutboxNotifier, log_notice
 from citylake.quality.presets import PRESETS
+from citylake.quality.reconciliation import layer_reconciliation
 from citylake.session import build_session
 from citylake.sources.failover import AUTO
-from citylake.sources.inputs import QUALITY_RULES, TRIPS, WEATHER_POLLS, WEATHER_RECORDS
+from citylake.sources.inputs import QUALITY_RULES, STATION_PAGES, TAXI_ZONES, TRIPS, WEATHER_POLLS, WEATHER_RECORDS
 from citylake.sources.sample import sample_taxi_fact
 from citylake.sources.weather import DENSE, SPARSE
+from citylake.storage.daily_log import CROWDED_FILES
 from citylake.storage.series_store import GAUGE_TAGS, POLL_TAGS, SeriesStore, SeriesTags
-from citylake.storage.warehouse import GOLD, RESULTS, SILVER, Warehouse
+from citylake.storage.warehouse import GOLD, RESULTS, SILVER, STATION_BUCKETS, Warehouse
 from citylake.streaming.air import stream_air_quality
+from citylake.streaming.closed_hours import ALLOWED_DELAY, ClosedHours
 from citylake.streaming.landing import HOURLY, Schedule
 from citylake.streaming.trips import stream_trip_quality, stream_trips_to_gold
-from citylake.streaming.weather import stream_hourly_mean, stream_latest_reading, stream_polls
-from citylake.tables import FACT_TAXI, WEATHER_SERIES
+from citylake.streaming.weather import hourly_means_log, stream_hourly_mean, stream_latest_reading, stream_polls
+from citylake.tables import CLEANED_TRIPS, FACT_TAXI, WEATHER_SERIES
 
 Arguments = argparse.Namespace
 Command = Callable[[Warehouse, Arguments], bool]
@@ -38,6 +41,7 @@ ROWS_SHOWN = 60
 
 BRONZE_LOADS = {"trips": ingest.ingest_trip_files, "gdp": ingest.ingest_gdp_json, "fx": ingest.ingest_fx_csv}
 FEEDS = {"gauges": GAUGE_TAGS, "polls": POLL_TAGS}
+STREAMS = ("trips", "trip-quality", "air", "polls", "hourly-mean", "latest-reading", "closed-hours", "rejected-records")
 
 
 def _show(rows: DataFrame) -> None:
@@ -56,7 +60,44 @@ def _ingest(warehouse: Warehouse, args: Arguments) -> bool:
 
 def _refresh(warehouse: Warehouse, args: Arguments) -> bool:
     """Rebuild the cleaned tables and the star schema from the raw inputs."""
-    _show(refresh.refresh_warehouse(warehouse.spark, args.input, warehouse.root))
+    options = {"currency": args.currency, "country": args.country, "station_buckets": warehouse.station_buckets}
+    _show(refresh.refresh_warehouse(warehouse.spark, args.input, warehouse.root, **options))
+    return True
+
+
+def _load_economy(warehouse: Warehouse, args: Arguments) -> bool:
+    """Load one currency and one country from mixed downloads into the rate and GDP dimensions."""
+    _show(refresh.economy_to_gold(warehouse.spark, args.input, warehouse.root, args.currency, args.country))
+    return True
+
+
+def _load_stations(warehouse: Warehouse, args: Arguments) -> bool:
+    """Fit landed station pages into the stations' history."""
+    pages, zones = (table.read(warehouse.spark, args.input) for table in (STATION_PAGES, TAXI_ZONES))
+    air.update_station_history(pages, zones, warehouse)
+    return True
+
+
+def _quarantine(warehouse: Warehouse, args: Arguments) -> bool:
+    """Split the raw trips into those that keep the rules of some suites and those that break them."""
+    trips, rules = (table.read(warehouse.spark, args.input) for table in (TRIPS, QUALITY_RULES))
+    quarantine.quarantine_trips(trips, rules, args.suites, warehouse)
+    return True
+
+
+def _reconcile(warehouse: Warehouse, args: Arguments) -> bool:
+    """Account for every raw trip in the stored layers; fails if a day's figures do not add up."""
+    stored = warehouse.read(SILVER, CLEANED_TRIPS), warehouse.read(GOLD, FACT_TAXI)
+    days = layer_reconciliation(TRIPS.read(warehouse.spark, args.input), *stored)
+    adds_up = "bronze_rows = dropped_distance + dropped_fare + silver_rows AND silver_rows = gold_trips"
+    return warehouse.replace(RESULTS, "layer_reconciliation", days).where(f"NOT ({adds_up})").isEmpty()
+
+
+def _compact(warehouse: Warehouse, args: Arguments) -> bool:
+    """Rewrite the days of the weather series and the hourly means that many writes have added to."""
+    logs = [_series(warehouse, tags).log for tags in FEEDS.values()]
+    for log in (*logs, hourly_means_log(warehouse.location(RESULTS, "hourly_means"))):
+        log.compact(args.min_files)
     return True
 
 
@@ -118,7 +159,7 @@ def _export_months(warehouse: Warehouse, args: Arguments) -> bool:
 
 
 def _load_polls(warehouse: Warehouse, args: Arguments) -> bool:
-    """Upsert weather polls into the series; fails if they yield nothing."""
+    """Upsert weather polls into the series; fails if they yield nothing or cannot be written."""
     polls = WEATHER_POLLS.read(warehouse.spark, args.input)
     run = weather.ingest_polls(polls, _series(warehouse, POLL_TAGS), DENSE if args.dense else SPARSE)
     return run.status == "success"
@@ -159,6 +200,9 @@ def _stream(warehouse: Warehouse, args: Arguments) -> bool:
             query = stream_hourly_mean(args.landing, _series(warehouse, GAUGE_TAGS), means, schedule)
         case "latest-reading":
             query = stream_latest_reading(args.landing, warehouse.location(RESULTS, "last_readings"), None, schedule)
+        case "closed-hours" | "rejected-records":
+            hours = ClosedHours(warehouse.location(RESULTS, "closed_hours"), timedelta(minutes=args.delay_minutes))
+            query = (hours.send_means if args.job == "closed-hours" else hours.keep_rejected)(args.landing, schedule)
     query.awaitTermination()
     return True
 
@@ -179,12 +223,20 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         command.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+        command.add_argument("--station-buckets", type=int, default=STATION_BUCKETS, help="the same in every command")
         if reads_inputs:
             command.add_argument("--input", required=True, help="folder of the raw tables")
         return command
 
     add("ingest", _ingest, reads_inputs=True).add_argument("kind", choices=BRONZE_LOADS)
-    add("refresh", _refresh, reads_inputs=True)
+    for name, run in {"refresh": _refresh, "load-economy": _load_economy}.items():
+        command = add(name, run, reads_inputs=True)
+        command.add_argument("--currency", help="the one to take from downloads of several")
+        command.add_argument("--country", help="the one to take from downloads of several")
+    add("load-stations", _load_stations, reads_inputs=True)
+    add("quarantine", _quarantine, reads_inputs=True).add_argument("--suites", nargs="+", required=True)
+    add("reconcile", _reconcile, reads_inputs=True)
+    add("compact", _compact).add_argument("--min-files", type=int, default=CROWDED_FILES, help="per day")
     add("merge-trips", _merge_trips, reads_inputs=True).add_argument(
         "--shipment", required=True, help="its unique name"
     )
@@ -216,12 +268,14 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--days", type=float, default=DEFAULT_RANGE.days, help="length of the range")
 
     command = add("stream", _stream)
-    command.add_argument("job", choices=["trips", "trip-quality", "air", "polls", "hourly-mean", "latest-reading"])
+    command.add_argument("job", choices=STREAMS)
     command.add_argument("--landing", required=True, help="folder in which the Parquet files land")
     command.add_argument("--input", help="folder of the station pages and taxi zones, for the air stream")
     command.add_argument("--once", action="store_true", help="process what has landed, then stop")
     command.add_argument("--every", default=HOURLY.interval, help="how often to look for new files")
     command.add_argument("--max-files", type=int, help="split a backlog into batches of this many files")
+    delay = ALLOWED_DELAY // timedelta(minutes=1)
+    command.add_argument("--delay-minutes", type=int, default=delay, help="how late a record of the feed may be")
 
     command = add("query", _query, reads_inputs=True)
     command.add_argument("name", help="module and function in citylake.plans, such as questions.top_pickup_zones")
@@ -233,4 +287,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("citylake").setLevel(logging.INFO)
-    return 0 if args.run(Warehouse(build_session(), args.warehouse), args) else 1
+    warehouse = Warehouse(build_session(), args.warehouse, station_buckets=args.station_buckets)
+    return 0 if args.run(warehouse, args) else 1

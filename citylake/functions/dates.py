@@ -32,8 +32,8 @@ def _key_parts(key: ColumnOrName) -> tuple[Column, Column, Column]:
 
 
 def key_date(key: ColumnOrName) -> Column:
-    """The day that a valid date key stands for."""
-    return F.make_date(*_key_parts(key))
+    """The day that a date key stands for; null if there is no such day."""
+    return F.try_make_timestamp_ntz(*_key_parts(key), F.lit(0), F.lit(0), F.lit(0)).cast("date")
 
 
 def key_day_text(key: ColumnOrName) -> Column:

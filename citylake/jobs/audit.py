@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from citylake.concurrency import run_concurrently
 from citylake.operators.star import Star
 from citylake.quality import audit
+from citylake.quality.summaries import Summaries, summarize
+from citylake.scratch import materialize
 from citylake.storage.warehouse import GOLD, RESULTS, Warehouse
 from citylake.tables import DIM_FX, FACT_AIR, FACT_TAXI, GOLD_SCHEMAS
 
@@ -48,24 +50,29 @@ def audit_warehouse(
     The report is stored in the results layer under ``report_root``, which is by default the warehouse's own root.
     """
     warehouse, reports = Warehouse(spark, root, format), Warehouse(spark, report_root or root, format)
-    star = Star(spark, run_concurrently(spark, lambda table: _read_if_sound(warehouse, table), GOLD_SCHEMAS))
+    found = run_concurrently(spark, lambda table: _summarize_if_sound(warehouse, table), GOLD_SCHEMAS)
+    sound = {table: parts for table, parts in found.items() if parts}
+    star = Star(spark, {table: rows for table, (rows, _) in sound.items()})
+    summaries = Summaries(star, {table: summary for table, (_, summary) in sound.items()})
+    taxi = summaries[FACT_TAXI].selectExpr("total_trips_sum AS total_trips", "total_fare_sum AS total_fare")
     parts = {
-        "audit_findings": audit.with_verdicts(audit.run_audit(star, sections)),
-        "audit_table_counts": audit.table_counts(star),
-        "audit_metrics": audit.warehouse_metrics(star[FACT_TAXI], star[FACT_AIR], star[DIM_FX]),
+        "audit_findings": audit.with_verdicts(audit.run_audit(summaries, sections)),
+        "audit_table_counts": audit.table_counts(summaries),
+        # Distinct stations cannot be added up from a summary, so the air fact's three columns are read again.
+        "audit_metrics": audit.warehouse_metrics(taxi, star[FACT_AIR], star[DIM_FX]),
     }
     return AuditReport(*reports.replace_all(RESULTS, parts).values())
 
 
-def _read_if_sound(warehouse: Warehouse, table: str) -> DataFrame | None:
-    """The table, if all of it can be decoded. Damage that showed only later would end the checks on every table."""
+def _summarize_if_sound(warehouse: Warehouse, table: str) -> tuple[DataFrame, DataFrame] | None:
+    """The table and its stored summary, if all of it can be decoded."""
     try:
         rows = warehouse.read(GOLD, table)
-        rows.write.save(format="noop", mode="overwrite")
+        summary = materialize(summarize(Star(warehouse.spark, {table: rows}), table), "summary")
     except (PySparkException, Py4JJavaError) as error:
         condition = next((condition for condition in _UNREADABLE if condition in str(error)), None)
         if condition is None:
             raise
         logger.warning("%s cannot be read: %s", table, condition)
         return None
-    return rows
+    return rows, summary

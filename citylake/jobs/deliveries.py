@@ -1,17 +1,40 @@
-"""Adding deliveries of trips to the stored taxi fact without rebuilding it."""
+"""The cleaned trips and the taxi fact, in one layout for full loads, merged deliveries and streams.
+
+The cleaned trips have one folder per delivery, a full load being one, and within it one per month. The fact has one
+folder per month, which holds at most one row per day and pair of zones, whatever the trip volume.
+"""
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylake.functions.dates import key_month
+from citylake.functions.dates import date_key, key_month
 from citylake.operators import taxi
 from citylake.operators.cleaning import clean_trips
 from citylake.scratch import materialize
-from citylake.storage.merging import MergedTable
-from citylake.storage.warehouse import GOLD, Warehouse
-from citylake.tables import FACT_TAXI, GOLD_SCHEMAS
+from citylake.storage.merging import MergedTable, require_partitioned
+from citylake.storage.swapping import journal_of
+from citylake.storage.warehouse import GOLD, SILVER, Warehouse
+from citylake.tables import CLEANED_TRIPS, FACT_TAXI, GOLD_SCHEMAS, PARTITIONS
+
+FULL_LOAD = "full-load"
+
+
+def _with_month(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("month", key_month(date_key("pickup_datetime")))
+
+
+def stored_trips(trips: DataFrame) -> DataFrame:
+    """Cleaned trips as a full load stores them."""
+    return _with_month(trips).withColumn("delivery", F.lit(FULL_LOAD))
+
+
+def stored_fact(fact: DataFrame) -> DataFrame:
+    """The fact of one delivery as it is stored, with the number of ``deliveries`` behind each row and its ``month``."""
+    return fact.withColumns({"deliveries": F.lit(1).cast("bigint"), "month": key_month("date_key")})
 
 
 def _add_up(facts: DataFrame) -> DataFrame:
@@ -19,31 +42,48 @@ def _add_up(facts: DataFrame) -> DataFrame:
 
 
 def merged_taxi_fact(warehouse: Warehouse) -> MergedTable:
-    """The taxi fact as it is kept by merges, with the number of ``deliveries`` behind each row.
+    """The stored taxi fact, as a table to merge into."""
+    schema = f"{GOLD_SCHEMAS[FACT_TAXI]}, deliveries bigint, month int"
+    return MergedTable(warehouse.location(GOLD, FACT_TAXI), schema, PARTITIONS[FACT_TAXI], _add_up)
 
-    It is partitioned by ``month``. A month has at most one row per day and pair of zones, whatever the trip volume.
+
+def load_trips(raw_trips: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the cleaned trips and the fact, each entirely or not at all.
+
+    Deliveries that were merged or streamed before stay recorded as such, so their trips must be among these.
     """
-    schema = f"{GOLD_SCHEMAS[FACT_TAXI]}, deliveries bigint, month int"
-    return MergedTable(warehouse.location(GOLD, FACT_TAXI), schema, "month", _add_up)
+    trips = warehouse.replace(SILVER, CLEANED_TRIPS, stored_trips(clean_trips(raw_trips)), PARTITIONS[CLEANED_TRIPS])
+    warehouse.replace(GOLD, FACT_TAXI, stored_fact(taxi.fact_taxi_daily(trips)), PARTITIONS[FACT_TAXI])
 
 
-def _merge(partial_fact: DataFrame, delivery: str, warehouse: Warehouse) -> bool:
-    changes = partial_fact.withColumns({"deliveries": F.lit(1).cast("bigint"), "month": key_month("date_key")})
-    return merged_taxi_fact(warehouse).merge(changes, delivery)
+def _add_cleaned_trips(trips: DataFrame, delivery: str, warehouse: Warehouse) -> None:
+    """Add a delivery's folder by one rename, and note that, so that it is not added again after a full load either."""
+    table, name = warehouse.location(SILVER, CLEANED_TRIPS), f"delivery=added-{quote(delivery, safe='')}"
+    receipt = journal_of(table) / "added" / name
+    if not receipt.exists() and not (table / name).exists():
+        require_partitioned(table, "delivery")
+        with journal_of(table).working_folder("adding") as working:
+            _with_month(trips).write.partitionBy("month").parquet((working / "content").path)
+            (working / "content").move_to(table / name)
+    receipt.make_folder()
 
 
-def merge_trips(trips: DataFrame, delivery: str, warehouse: Warehouse) -> bool:
-    """Add cleaned trips to the stored fact. Returns False, and changes nothing, if that delivery is in it already."""
-    return _merge(taxi.fact_taxi_daily(trips), delivery, warehouse)
+def merge_trips(raw_trips: DataFrame, delivery: str, warehouse: Warehouse) -> bool:
+    """Clean a named delivery and add it to both tables. Returns False, and changes nothing, if it is there already."""
+    trips = clean_trips(raw_trips)
+    _add_cleaned_trips(trips, delivery, warehouse)
+    return merged_taxi_fact(warehouse).merge(stored_fact(taxi.fact_taxi_daily(trips)), delivery)
 
 
 def merge_provider_deliveries(raw_trips: DataFrame, shipment: str, warehouse: Warehouse) -> None:
-    """Merge a named shipment of raw trips as one delivery per provider, trips without a provider being one more.
+    """Merge a named shipment into the fact as one delivery per provider, trips without a provider being one more.
 
-    All deliveries are cleaned and added up in one scan of the shipment, and then merged in turn.
+    All deliveries are added up in one scan of the shipment, and then merged in turn. Its cleaned trips are stored too.
     """
+    _add_cleaned_trips(clean_trips(raw_trips), shipment, warehouse)
     totals = taxi.trip_totals(clean_trips(raw_trips, "vendorid"), "vendorid")
     partial_facts = materialize(taxi.roll_up(totals, key=("vendorid", *taxi.FACT_KEY)), "deliveries")
+    fact = merged_taxi_fact(warehouse)
     for (provider,) in partial_facts.select("vendorid").distinct().toLocalIterator():
         delivered = partial_facts.where(F.col("vendorid").eqNullSafe(provider)).drop("vendorid")
-        _merge(delivered, f"{shipment}-provider-{provider}", warehouse)
+        fact.merge(stored_fact(delivered), f"{shipment}-provider-{provider}")

@@ -1,7 +1,7 @@
 """The full load: raw inputs to cleaned tables to the star schema.
 
-Every table is replaced as a whole by a function of the inputs alone, so after a stop at any point, running the load
-again leaves the same tables as one undisturbed run.
+Every table is replaced entirely or not at all, by a function of the inputs alone. So a load that fails leaves the last
+good tables readable, and running it again leaves the same tables as one undisturbed run.
 """
 
 from __future__ import annotations
@@ -9,13 +9,19 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-
-from citylake.frames import local_table
-from citylake.operators import air, cleaning, dimensions, stations, taxi
+from pyspark.sql import functions as F
+
+from citylake.frames import local_table, union_all
+from citylake.functions.dates import date_key
+from citylake.jobs import deliveries, ingest
+from citylake.jobs.air import load_air_fact
+from citylake.operators import cleaning, dimensions, stations, taxi
+from citylake.operators.economy import one_country, one_currency
 from citylake.quality.reconciliation import load_completeness
+from citylake.scratch import materialize
 from citylake.sources.air import daily_readings, sensor_listings
 from citylake.sources.inputs import FX_RATES, GDP, READING_PAGES, STATION_PAGES, TAXI_ZONES, TRIPS
-from citylake.storage.warehouse import GOLD, SILVER, Warehouse
+from citylake.storage.warehouse import BRONZE, GOLD, SILVER, STATION_BUCKETS, Warehouse
 from citylake.tables import (
     CLEANED_FX,
     CLEANED_GDP,
@@ -26,6 +32,7 @@ from citylake.tables import (
     DIM_ZONE,
     FACT_AIR,
     FACT_TAXI,
+    PARTITIONS,
 )
 
 logger = logging.getLogger(__name__)
@@ -33,53 +40,95 @@ logger = logging.getLogger(__name__)
 REPORT_SCHEMA = "phase int, table_name string, row_count bigint, rows_with_pm25 bigint, rows_with_zone bigint"
 
 
-def bronze_to_silver(input_root: str, warehouse: Warehouse) -> dict[str, int]:
-    """Clean the raw trips, GDP and exchange rates into three Silver tables. Returns their row counts."""
+def _cleaned_economy(
+    spark: SparkSession, input_root: str, currency: str | None, country: str | None
+) -> dict[str, DataFrame]:
+    return {
+        CLEANED_GDP: cleaning.clean_gdp(one_country(GDP.read(spark, input_root), country)),
+        CLEANED_FX: cleaning.clean_fx(one_currency(FX_RATES.read(spark, input_root), currency)),
+    }
+
+
+def _economy_dimensions(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {
+        DIM_FX: dimensions.dim_fx(warehouse.read(SILVER, CLEANED_FX)),
+        DIM_GDP: dimensions.dim_gdp(warehouse.read(SILVER, CLEANED_GDP)),
+    }
+
+
+def bronze_to_silver(
+    input_root: str, warehouse: Warehouse, currency: str | None = None, country: str | None = None
+) -> dict[str, int]:
+    """Clean the raw trips, GDP and exchange rates into three Silver tables. Returns their row counts.
+
+    Downloads of several currencies or countries need a choice. Without one, this raises before writing anything.
+    """
     spark = warehouse.spark
-    return warehouse.load(
-        SILVER,
-        {
-            CLEANED_TRIPS: cleaning.clean_trips(TRIPS.read(spark, input_root)),
-            CLEANED_GDP: cleaning.clean_gdp(GDP.read(spark, input_root)),
-            CLEANED_FX: cleaning.clean_fx(FX_RATES.read(spark, input_root)),
-        },
-    )
+    trips = deliveries.stored_trips(cleaning.clean_trips(TRIPS.read(spark, input_root)))
+    tables = {CLEANED_TRIPS: trips, **_cleaned_economy(spark, input_root, currency, country)}
+    return warehouse.load(SILVER, tables, PARTITIONS)
 
 
 def silver_to_gold(warehouse: Warehouse) -> dict[str, int]:
     """Build three dimensions and the taxi fact from the stored Silver tables. Returns their row counts."""
-    return warehouse.load(
-        GOLD,
-        {
-            DIM_DATE: dimensions.dim_date(warehouse.spark),
-            DIM_FX: dimensions.dim_fx(warehouse.read(SILVER, CLEANED_FX)),
-            DIM_GDP: dimensions.dim_gdp(warehouse.read(SILVER, CLEANED_GDP)),
-            FACT_TAXI: taxi.fact_taxi_daily(warehouse.read(SILVER, CLEANED_TRIPS)),
-        },
+    fact = deliveries.stored_fact(taxi.fact_taxi_daily(warehouse.read(SILVER, CLEANED_TRIPS)))
+    tables = {DIM_DATE: dimensions.dim_date(warehouse.spark), **_economy_dimensions(warehouse), FACT_TAXI: fact}
+    return warehouse.load(GOLD, tables, PARTITIONS)
+
+
+def economy_to_gold(
+    spark: SparkSession, input_root: str, output_root: str, currency: str | None = None, country: str | None = None
+) -> DataFrame:
+    """Take one currency's rates and one country's GDP from mixed downloads through all three layers.
+
+    Bronze gets every download. Returns both dimensions as stored, as ``table_name``, ``period``, ``code`` and
+    ``value``. Without a choice, downloads of several currencies or countries are refused, and Silver and Gold stay as
+    they were.
+    """
+    warehouse = Warehouse(spark, output_root)
+    rates = ingest.ingest_fx_csv(input_root, warehouse)
+    ingest.ingest_gdp_json(input_root, warehouse)
+    warehouse.replace_all(SILVER, _cleaned_economy(spark, f"{output_root}/{BRONZE}", currency, country))
+    stored = warehouse.replace_all(GOLD, _economy_dimensions(warehouse))
+    code = F.lit(currency) if currency is not None else rates.agg(F.max("currency")).scalar()
+    parts = (
+        stored[DIM_FX].select(F.lit(DIM_FX), date_key("fx_date"), code, F.col("usd_eur_rate").cast("double")),
+        stored[DIM_GDP].select(F.lit(DIM_GDP), "year", "country_code", F.col("gdp_usd").cast("double")),
     )
+    return union_all(part.toDF("table_name", "period", "code", "value") for part in parts)
 
 
 def air_quality_to_gold(input_root: str, warehouse: Warehouse) -> dict[str, int]:
     """Build the station dimension and the air fact from landed responses. Returns their row counts.
 
+    The fact takes its zones from the stored dimension, so every payload is parsed once and every station placed once.
     No sensor at all means that fetching the station list failed, so the stored tables are then left as they are.
     """
     spark = warehouse.spark
-    listings = sensor_listings(STATION_PAGES.read(spark, input_root))
+    listings = materialize(sensor_listings(STATION_PAGES.read(spark, input_root)), "listings")
     if listings.isEmpty():
         logger.warning("no station lists a sensor; the air quality tables were not touched")
         return {}
-    dim_zone = stations.dim_zone(listings, TAXI_ZONES.read(spark, input_root))
+    dim_zone = warehouse.replace(GOLD, DIM_ZONE, stations.dim_zone(listings, TAXI_ZONES.read(spark, input_root)))
     readings = daily_readings(READING_PAGES.read(spark, input_root))
-    fact = air.fact_air_quality_daily(readings, stations.pollutant_sensors(listings, dim_zone))
-    return warehouse.load(GOLD, {DIM_ZONE: dim_zone, FACT_AIR: fact})
-
-
-def refresh_warehouse(spark: SparkSession, input_root: str, output_root: str, format: str = "parquet") -> DataFrame:
+    fact = load_air_fact(readings, stations.pollutant_sensors(listings, dim_zone), warehouse)
+    return {DIM_ZONE: dim_zone.count(), FACT_AIR: fact.count()}
+
+
+def refresh_warehouse(
+    spark: SparkSession,
+    input_root: str,
+    output_root: str,
+    format: str = "parquet",
+    *,
+    currency: str | None = None,
+    country: str | None = None,
+    station_buckets: int = STATION_BUCKETS,
+) -> DataFrame:
     """Run the three phases in order and verify the air fact by reading it back. Returns one row per table written."""
-    warehouse = Warehouse(spark, output_root, format)
+    warehouse = Warehouse(spark, output_root, format, station_buckets)
     phases = [
-        bronze_to_silver(input_root, warehouse),
+        bronze_to_silver(input_root, warehouse, currency, country),
         silver_to_gold(warehouse),
         air_quality_to_gold(input_root, warehouse),
     ]

@@ -3,60 +3,76 @@
 from __future__ import annotations
 
 import logging
-import time
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from citylake.analytics.weather import CHARTED_FIELDS, CURRENT_FOR, dashboard_panels, latest_reading
 from citylake.operators.series import DEFAULT_RANGE, TimeRange, hourly_mean, poll_samples
+from citylake.scratch import cached
 from citylake.sources.weather import SPARSE, PollFormat
 from citylake.storage.series_store import SeriesStore
 from citylake.storage.warehouse import RESULTS, Warehouse
 
 logger = logging.getLogger(__name__)
 
+NOT_WRITTEN = "Failed to write the points"
+
 
 @dataclass(frozen=True)
 class IngestRun:
-    """What one load did. ``errors`` lists the distinct reasons for which polls failed."""
+    """What one load did. ``errors`` lists the distinct reasons for which polls failed, and that of a failed write."""
 
     polls: int
     failed_polls: int
     records_fetched: int
     records_written: int
     errors: list[str]
-    duration_seconds: float
+    started_at: datetime
+    ended_at: datetime
 
     @property
     def status(self) -> str:
-        """'success', or 'failed' for a run that yielded nothing."""
+        """'success', or 'failed' for a run that parsed no row or could not write."""
         return "success" if self.records_written else "failed"
 
+    @property
+    def duration_seconds(self) -> float:
+        """How long the run took."""
+        return (self.ended_at - self.started_at).total_seconds()
+
+    @property
+    def write_error(self) -> str | None:
+        """Why the write failed, if it did."""
+        return next((error for error in self.errors if error.startswith(NOT_WRITTEN)), None)
+
 
-def ingest_polls(
-    polls: DataFrame, store: SeriesStore, poll_format: PollFormat = SPARSE, batch: str | None = None
-) -> IngestRun:
+def ingest_polls(polls: DataFrame, store: SeriesStore, poll_format: PollFormat = SPARSE) -> IngestRun:
     """Upsert the polls' points, newer polls winning. Failed polls and bad hours are skipped and counted.
 
-    A run without a single usable record leaves the store untouched.
+    Every payload is parsed once. The records written are the parsed hours, of which one without any measure stores
+    nothing. A run without a single one leaves the store untouched, and one whose write fails reports none.
     """
-    started = time.monotonic()
-    counts = (
-        poll_format.outcomes(polls)
-        .selectExpr(
+    started_at = datetime.now(UTC)
+    with cached(poll_format.read(polls)) as documents:
+        totals = poll_format.outcomes_in(documents).selectExpr(
             "count(*) AS polls",
             "count(error) AS failed_polls",
             "zeroifnull(sum(records_fetched)) AS records_fetched",
             "zeroifnull(sum(records_written)) AS records_written",
             "array_sort(collect_set(error)) AS errors",
         )
-        .first()
-    )
-    if counts.records_written:
-        store.upsert(poll_samples(poll_format.parse(polls)), batch)
-    run = IngestRun(**counts.asDict(), duration_seconds=time.monotonic() - started)
+        counts = totals.first().asDict()
+        if counts["records_written"]:
+            try:
+                store.upsert(poll_samples(poll_format.hours_in(documents)))
+            except (PySparkException, Py4JJavaError, OSError) as error:
+                reason = str(error.java_exception if isinstance(error, Py4JJavaError) else error).partition("\n")[0]
+                counts |= {"records_written": 0, "errors": [*counts["errors"], f"{NOT_WRITTEN}: {reason}"]}
+    run = IngestRun(**counts, started_at=started_at, ended_at=datetime.now(UTC))
     logger.log(logging.INFO if run.records_written else logging.ERROR, "weather ingest %s: %s", run.status, run)
     return run
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import logging
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,10 +10,7 @@ from pyspark.sql import functions as F
 
 from citylake.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 CLUSTERS = 4
-MAX_ITERATIONS = 300
 
 _HOURS = range(24)
 # Profiles and centres closer than this differ only by rounding.
@@ -38,18 +34,16 @@ def zone_demand_clusters(trips: DataFrame, clusters: int = CLUSTERS) -> DataFram
 
     Unlike MLlib's k-means this uses no random numbers, so a rerun gives the same grouping however the data is split,
     and it leaves no cluster empty while there are distinct profiles left. Only the centres leave the executors.
+    It runs until no centre moves, which must happen because every move lowers the sum of squared distances.
     """
     profiles = materialize(hourly_profiles(trips), "profiles")
     centres = _cluster_means(profiles.withColumn("cluster", F.lit(0)))
-    for _ in range(MAX_ITERATIONS):
+    while True:
         while len(centres) < clusters and (seed := _worst_served(profiles, centres)):
             centres.append(seed)
         before, centres = centres, _cluster_means(_assign(profiles, centres))
         if len(before) == len(centres) and np.allclose(before, centres, rtol=0, atol=_SAME_POINT):
-            break
-    else:
-        logger.warning("the clusters were still moving after %d iterations", MAX_ITERATIONS)
-    return _assign(profiles, centres).drop("profile")
+            return _assign(profiles, centres).drop("profile")
 
 
 def _assign(profiles: DataFrame, centres: Centres) -> DataFrame:

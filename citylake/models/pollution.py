@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from citylake.functions.dates import is_weekend, key_date
 from citylake.models.moments import Moments
 from citylake.operators.series import TEMPERATURE, WIND
 from citylake.operators.taxi import zone_days
+from citylake.scratch import materialize
 
 TERMS = ("zone_trips", TEMPERATURE, WIND, "is_weekend")
 
@@ -19,25 +22,28 @@ MAX_PM25 = 500
 
 
 def pm25_observations(taxi: DataFrame, air: DataFrame, samples: DataFrame) -> DataFrame:
-    """Each station day that has a zone and a credible PM2.5, with its zone's pickups and the city's weather."""
+    """For each zone and day with weather, the ``moments`` of its stations' credible PM2.5 and of the terms.
+
+    All stations of a zone share the terms, so they are reduced to a count, a mean and a variance before any join.
+    """
+    credible = air.where(F.isnotnull("taxi_zone_id") & (F.col("pm25") <= MAX_PM25))
+    measured = credible.groupBy("date_key", "taxi_zone_id").agg(Moments.aggregate(["pm25"]).alias("pm25"))
     pickups = zone_days(taxi).selectExpr("date_key", "pickup_zone_id AS taxi_zone_id", "trips")
-    return (
-        air.where(F.isnotnull("taxi_zone_id") & (F.col("pm25") <= MAX_PM25))
-        .join(pickups, ["date_key", "taxi_zone_id"], "left")
-        .join(daily_weather(samples), "date_key", "left")
-        .select(
-            "pm25",
-            F.zeroifnull("trips").alias("zone_trips"),
-            TEMPERATURE,
-            WIND,
-            is_weekend(key_date("date_key")).cast("int").alias("is_weekend"),
-        )
+    weather = daily_weather(samples).dropna(subset=[TEMPERATURE, WIND])
+    terms = F.array(F.zeroifnull("trips"), TEMPERATURE, WIND, is_weekend(key_date("date_key")).cast("int"))
+    constant = F.array_repeat(F.lit(0.0), math.comb(len(TERMS) + 2, 2) - 1)
+    moments = F.struct(
+        "pm25.count",
+        F.concat("pm25.means", terms).alias("means"),
+        F.concat("pm25.covariances", constant).alias("covariances"),
     )
+    joined = measured.join(pickups, ["date_key", "taxi_zone_id"], "left").join(weather, "date_key")
+    return joined.select(moments.alias("moments"))
 
 
 def fit_pm25(observations: DataFrame) -> DataFrame:
     """One row per term with its least squares coefficient. Coefficients are null if the fit is not unique."""
-    moments = Moments.of(observations, ["pm25", *TERMS])
+    moments = Moments.pooled(materialize(observations, "zone-days"), ["pm25", *TERMS])
     fit = moments.regress("pm25", TERMS)
     coefficients = {"intercept": fit.intercept, **fit.slopes} if fit else {}
     r_squared = fit.r_squared if fit else None

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citylake.frames import local_table, union_all
 from citylake.joins import salted_left_join
-from citylake.scratch import materialize
+from citylake.scratch import Iteration, materialize
 
 _STEPS_PER_CHECKPOINT = 7
 _RESTART_LOOP = 0.15
@@ -20,8 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Kiveris et al., 'Connected Components in MapReduce and Beyond' (2014), which roughly halve a chain each time.
     """
     edges = links.where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    steps = Iteration("components")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "components")
+        edges = steps.advance(_small_star(_large_star(edges)))
     return edges.toDF("node", "component")
 
 
@@ -59,13 +60,13 @@ def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     nodes = _nodes(flows, damping)
     moves = materialize(_moves(flows, nodes, damping), "moves")
     visits = moves.where("source IS NULL").selectExpr("target AS node", "probability AS share")
-    change = 1.0
+    steps, change = Iteration("visits"), 1.0
     while change >= tolerance:
         before = visits
         for _ in range(_STEPS_PER_CHECKPOINT):
             spread = moves.join(visits, F.expr("source <=> node"))
             visits = spread.groupBy(F.col("target").alias("node")).agg(F.expr("sum(share * probability) AS share"))
-        visits = materialize(visits, "visits")
+        visits = steps.advance(visits)
         change = _total_change(before, visits)
     time_spent = visits.join(nodes, "node").selectExpr("node", "share / leaving AS time")
     return time_spent.select("node", (F.col("time") / time_spent.agg(F.sum("time")).scalar()).alias("score"))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from citylake.frames import first_per_key, union_all
 from citylake.functions.columns import literal_rows
 from citylake.functions.geo import haversine, haversine_km, position_km
+from citylake.joins import salted_left_join
 from citylake.operators.grid import cube, with_cubes_in_reach
 from citylake.scratch import materialize
 
@@ -33,7 +34,7 @@ def with_nearest_zone(points: DataFrame, zones: DataFrame, max_inline_zones: int
     if len(listed) <= max_inline_zones:
         matched = _compare_in_place(points, listed, zones.schema)
     else:
-        matched = points.join(_search_outwards(points, zones), _POINT, "left")
+        matched = salted_left_join(points, _search_outwards(points, zones), *_POINT)
     return matched.select(
         *points.columns,
         F.col("match.zone_id").alias("taxi_zone_id"),
@@ -58,10 +59,10 @@ def _compare_in_place(points: DataFrame, zones: list[Row], schema: StructType) -
 
 
 def _candidate(zone: Column) -> Column:
-    """A zone as a struct that sorts by how well it matches the current point."""
-    distance = haversine_km("latitude", "longitude", zone["lat"], zone["lon"])
+    """A zone as a struct that sorts as ``_compare_in_place`` ranks it, followed by its distance."""
+    ends = ("latitude", "longitude", zone["lat"], zone["lon"])
     members = (zone[name].alias(name) for name in _ZONE)
-    return F.struct(distance.alias("distance_km"), *members)
+    return F.struct(haversine(*ends).alias("haversine"), *members, haversine_km(*ends).alias("distance_km"))
 
 
 def _search_outwards(points: DataFrame, zones: DataFrame) -> DataFrame:

@@ -110,15 +110,11 @@ def series_slice(samples: DataFrame, field: str, time_range: TimeRange) -> DataF
     return samples.where(F.isnotnull(field) & time_range.covers()).select("location", "ts", F.col(field).alias("value"))
 
 
-def window_means(samples: DataFrame, window: str, fields: Sequence[str]) -> DataFrame:
-    """The number and mean of each series' points per value of the ``window`` column. Empty windows have no row."""
-    means = aggregate_fields(samples, ["location", window], fields, points="count({field})", mean_value="avg({field})")
-    return means.where("points > 0").select(*SERIES_KEY, window, "points", "mean_value")
-
-
 def hourly_mean(samples: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The means per clock hour, each labelled with the hour's end."""
-    return window_means(samples.withColumn("window_end", F.window("ts", "1 hour").end), "window_end", fields)
+    """The number and mean of each series' points per clock hour, labelled with its end. Empty hours have no row."""
+    hours, keys = samples.withColumn("window_end", F.window("ts", "1 hour").end), ["location", "window_end"]
+    means = aggregate_fields(hours, keys, fields, points="count({field})", mean_value="avg({field})")
+    return means.where("points > 0").select(*SERIES_KEY, "window_end", "points", "mean_value")
 
 
 def last_points(samples: DataFrame, fields: Sequence[str]) -> DataFrame:

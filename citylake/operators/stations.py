@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylake.frames import first_per_key
 from citylake.functions.air import POLLUTANTS, normalize_parameter
+from citylake.functions.dates import floor_to_hour
 from citylake.functions.geo import haversine_km
 from citylake.operators.nearest import with_nearest_zone
 from citylake.session import task_slots
@@ -16,6 +17,9 @@ from citylake.sources.air import LISTING_ORDER
 CITY_CENTRE = (40.7128, -74.0060)
 CITY_RADIUS_KM = 25.0
 
+_STATE = ("location_name", "latitude", "longitude")
+_HISTORY_ORDER = ("fetched_at", "page_id", "station_pos")
+
 
 def distinct_stations(sensor_listings: DataFrame) -> DataFrame:
     """One row per station that lists a sensor, with its name and coordinates."""
@@ -52,6 +56,30 @@ def pollutant_sensors(sensor_listings: DataFrame, station_dimension: DataFrame)
     return sensors.join(zones, "location_id", "left").select("sensor_id", "location_id", "taxi_zone_id", "parameter")
 
 
+def station_versions(listings: DataFrame, taxi_zones: DataFrame) -> DataFrame:
+    """One row for each spell in which a station kept its name and coordinates, with the taxi zone that these give.
+
+    Listings are thinned to the changes within each hour first, so that a station which is listed all the time is spread
+    over many tasks, and only its changes meet in one.
+    """
+
+    def changes(rows: DataFrame, *within: str) -> DataFrame:
+        state = F.struct(*_STATE)
+        before = F.lag(state).over(Window.partitionBy("location_id", *within).orderBy(*_HISTORY_ORDER))
+        return rows.withColumn("is_change", ~state.eqNullSafe(before)).where("is_change")
+
+    history = Window.partitionBy("location_id").orderBy(*_HISTORY_ORDER)
+    versions = changes(changes(listings.withColumn("hour", floor_to_hour("fetched_at")), "hour")).select(
+        "location_id",
+        F.row_number().over(history).alias("version"),
+        *_STATE,
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(history).alias("valid_to"),
+    )
+    placed = with_nearest_zone(versions, taxi_zones)
+    return placed.select("location_id", "version", *_STATE, "taxi_zone_id", "valid_from", "valid_to")
+
+
 def stations_in_radius(
     station_listings: DataFrame, centre: tuple[float, float] = CITY_CENTRE, radius_km: float = CITY_RADIUS_KM
 ) -> DataFrame:

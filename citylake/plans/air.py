@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citylake.analytics import sensors
+from citylake.analytics import interpolation, sensors
 from citylake.functions.air import POLLUTANTS
 from citylake.joins import hot_keys
 from citylake.operators import air, stations
@@ -78,3 +78,9 @@ def sensor_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations that stand at the same site under different ids, so that a site can be counted once."""
     return sensors.colocated_station_groups(stations.distinct_stations(flatten_stations(spark, data_dir)))
+
+
+def interpolate_zone_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each taxi zone's daily PM2.5, estimated from the stations within 5 km, so that zones without one have it too."""
+    fact, zones = fact_air_quality_daily(spark, data_dir), TAXI_ZONES.read(spark, data_dir)
+    return interpolation.interpolate_zone_pm25(fact, dim_zone(spark, data_dir), zones)

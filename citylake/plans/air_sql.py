@@ -57,17 +57,19 @@ FROM texts
 WHERE sent IS NOT NULL AND regexp_full_match(day, '\d\d\d\d-\d\d-\d\d') AND try_cast(day AS DATE) IS NOT NULL
 """
 
+NEAREST_ZONE = f"""
+SELECT * FROM taxi_zones
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+ORDER BY {distance_km("latitude", "longitude", "lat", "lon")}, ordinal, zone_id
+LIMIT 1
+"""
+
 DIM_ZONE = f"""
 SELECT location_id AS zone_key, location_id AS zone_id, location_name AS zone_name,
        coalesce(nearest.borough, 'Unknown') AS borough, nearest.zone_id AS taxi_zone_id,
        coalesce(nearest.zone_name, 'Unknown') AS taxi_zone_name, latitude, longitude
 FROM ({FIRST_STATION_LISTINGS})
-LEFT JOIN LATERAL (
-    SELECT * FROM taxi_zones
-    WHERE latitude IS NOT NULL AND longitude IS NOT NULL
-    ORDER BY {distance_km("latitude", "longitude", "lat", "lon")}, ordinal, zone_id
-    LIMIT 1
-) AS nearest ON true
+LEFT JOIN LATERAL ({NEAREST_ZONE}) AS nearest ON true
 """
 
 SELECT_SENSORS = f"""
@@ -147,3 +149,15 @@ WITH RECURSIVE stations AS ({FIRST_STATION_LISTINGS}), links AS (
 )
 SELECT location_id, min(other) AS site_id, count(*) AS site_size FROM reached GROUP BY 1
 """
+
+INTERPOLATE_ZONE_PM25 = f"""
+WITH pairs AS (
+    SELECT zones.zone_id AS taxi_zone_id, date_key, pm25, {distance_km("latitude", "longitude", "lat", "lon")} AS km,
+           if(km <= 5, 1 / pow(greatest(km, 0.1), 2), NULL) AS weight
+    FROM ({FACT_AIR_QUALITY_DAILY}) JOIN ({FIRST_STATION_LISTINGS}) USING (location_id), taxi_zones AS zones
+    WHERE pm25 IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+)
+SELECT taxi_zone_id, date_key, count(weight) AS stations, sum(weight * pm25) / sum(weight) AS estimated_pm25
+FROM pairs
+GROUP BY 1, 2
+"""

@@ -10,28 +10,32 @@ from citylake.operators.dimensions import dim_date
 from citylake.operators.star import Star
 from citylake.plans.air import dim_zone, fact_air_quality_daily, flatten_stations
 from citylake.plans.loads import loaded_warehouse
-from citylake.plans.star import clean_trips, dim_fx, dim_gdp, fact_taxi_daily, trip_totals, usable_rates
+from citylake.plans.star import dim_fx, dim_gdp, fact_taxi_daily, trip_totals, usable_rates
 from citylake.quality import audit, feeds, reconciliation
+from citylake.quality.summaries import Summaries
 from citylake.sources.inputs import READING_PAGES, STATION_PAGES, TAXI_ZONES, TRIPS, WEATHER_POLLS, WEATHER_RECORDS
 from citylake.tables import DIM_DATE, DIM_FX, DIM_GDP, DIM_ZONE, FACT_AIR, FACT_TAXI
 
 
-def _derived_star(spark: SparkSession, data_dir: str) -> Star:
-    """The Gold tables that a full load would write, so that a section can be tried before anything is stored."""
+def _derived_star(spark: SparkSession, data_dir: str, as_loaded: bool) -> Summaries:
+    """The Gold tables from the raw inputs, so that a section can be tried before anything is stored.
+
+    With ``as_loaded``, the air tables are missing instead of empty where a load would not write them.
+    """
     tables = {
         DIM_DATE: dim_date(spark),
         DIM_FX: dim_fx(spark, data_dir),
         DIM_GDP: dim_gdp(spark, data_dir),
         FACT_TAXI: fact_taxi_daily(spark, data_dir),
     }
-    if not flatten_stations(spark, data_dir).isEmpty():
+    if not as_loaded or not flatten_stations(spark, data_dir).isEmpty():
         tables |= {DIM_ZONE: dim_zone(spark, data_dir), FACT_AIR: fact_air_quality_daily(spark, data_dir)}
-    return Star(spark, tables)
+    return Summaries(Star(spark, tables))
 
 
 def _section(spark: SparkSession, data_dir: str, section: audit.Section, *figures: str) -> DataFrame:
-    findings = audit.run_audit(_derived_star(spark, data_dir), [section])
-    return findings.selectExpr("check_name", *figures, "passed", "status", "gating")
+    star = _derived_star(spark, data_dir, as_loaded=section in (audit.row_count_checks, audit.null_checks))
+    return audit.run_audit(star, [section]).selectExpr("check_name", *figures, "passed", "status", "gating")
 
 
 def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +77,7 @@ def audit_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that each Gold table would hold after a load."""
-    return audit.table_counts(_derived_star(spark, data_dir))
+    return audit.table_counts(_derived_star(spark, data_dir, as_loaded=True))
 
 
 def warehouse_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +99,7 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw trip accounted for from Bronze through Silver to Gold, per day, with the reasons for drops."""
-    return reconciliation.layer_reconciliation(
-        TRIPS.read(spark, data_dir), clean_trips(spark, data_dir), fact_taxi_daily(spark, data_dir)
-    )
+    return reconciliation.expected_layers(TRIPS.read(spark, data_dir))
 
 
 def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB SQL for the warehouse audit, the reconciliations and the state of the feeds."""
 
-from citylake.plans.air_sql import DIM_ZONE, FACT_AIR_QUALITY_DAILY
+from citylake.plans.air_sql import DIM_ZONE, FACT_AIR_QUALITY_DAILY, FLATTEN_STATIONS
 from citylake.plans.loads_sql import AIR_QUALITY_TO_GOLD, SILVER_TO_GOLD
 from citylake.plans.star_sql import DIM_DATE, DIM_FX, DIM_GDP, FACT_TAXI_DAILY, date_key, exact_sum
 
@@ -102,13 +102,20 @@ SELECT *, observed BETWEEN low AND high AS passed, {_STATUS}, observed IS NOT NU
 """
 
 AUDIT_WAREHOUSE = f"""
-WITH checks AS (
+WITH sections AS (
     SELECT 1 AS section, check_name, passed, status, gating FROM ({AUDIT_ROW_COUNTS})
     UNION ALL SELECT 2, check_name, passed, status, gating FROM ({AUDIT_NULLS})
     UNION ALL SELECT 3, check_name, passed, status, gating FROM ({AUDIT_RANGES})
     UNION ALL SELECT 4, check_name, passed, status, gating FROM ({AUDIT_FOREIGN_KEYS})
     UNION ALL SELECT 5, check_name, passed, status, gating FROM ({AUDIT_BUSINESS_RULES})
     UNION ALL SELECT 6, check_name, passed, status, gating FROM ({AUDIT_PLAUSIBILITY})
+), checks AS (
+    SELECT * EXCLUDE (no_air) REPLACE (if(no_air, NULL, passed) AS passed, if(no_air, 'WARN', status) AS status)
+    FROM (
+        SELECT *, check_name IN ('FactAirQualityDaily.date_key', 'zone_overlap', 'aqi_accuracy')
+                  AND NOT EXISTS ({FLATTEN_STATIONS}) AS no_air
+        FROM sections
+    )
 )
 SELECT *, count(*) FILTER (gating AND NOT passed) OVER (PARTITION BY section) = 0 AS section_ok,
        count(*) FILTER (gating AND NOT passed) OVER () = 0 AS warehouse_ok

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citylake.frames import local_table
-from citylake.jobs import deliveries, ingest, refresh
-from citylake.plans.settings import PERIOD, scratch_warehouse
+from citylake.jobs import air, deliveries, ingest, quarantine, refresh
+from citylake.plans.settings import COUNTRY, CURRENCY, PERIOD, QUARANTINE_SUITES, scratch_warehouse
 from citylake.plans.star import fact_taxi_daily
-from citylake.sources.inputs import TRIPS
+from citylake.sources.inputs import QUALITY_RULES, STATION_PAGES, TAXI_ZONES, TRIPS
 from citylake.storage.warehouse import GOLD, Warehouse
 from citylake.tables import FACT_TAXI
 
@@ -75,3 +76,22 @@ def merge_trip_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     deliveries.merge_provider_deliveries(TRIPS.read(spark, data_dir), PERIOD, warehouse)
     return deliveries.merged_taxi_fact(warehouse).read().drop("month")
+
+
+def economy_to_gold(spark: SparkSession, data_dir: str, currency: str = CURRENCY, country: str = COUNTRY) -> DataFrame:
+    """Load one currency and one country from the mixed downloads, and return the stored rate and GDP dimensions."""
+    return refresh.economy_to_gold(spark, data_dir, scratch_warehouse(spark).root, currency, country)
+
+
+def quarantine_trips(spark: SparkSession, data_dir: str, suites: Collection[str] = QUARANTINE_SUITES) -> DataFrame:
+    """Split the raw trips by the rules of some suites, and return the stored quarantine with the rules each breaks."""
+    trips, rules = TRIPS.read(spark, data_dir), QUALITY_RULES.read(spark, data_dir)
+    return quarantine.quarantine_trips(trips, rules, suites, scratch_warehouse(spark))
+
+
+def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the station pages in two runs that pay no regard to their times, and return every station's versions."""
+    pages, zones = STATION_PAGES.read(spark, data_dir), TAXI_ZONES.read(spark, data_dir)
+    warehouse, is_first = scratch_warehouse(spark), F.hash("page_id") < 0
+    air.update_station_history(pages.where(is_first), zones, warehouse)
+    return air.update_station_history(pages.where(~is_first), zones, warehouse)

@@ -1,6 +1,6 @@
 """DuckDB SQL for what the load jobs store and report."""
 
-from citylake.plans.air_sql import DIM_ZONE, FACT_AIR_QUALITY_DAILY, FLATTEN_STATIONS
+from citylake.plans.air_sql import DIM_ZONE, FACT_AIR_QUALITY_DAILY, FLATTEN_STATIONS, NEAREST_ZONE
 from citylake.plans.star_sql import (
     CLEAN_FX,
     CLEAN_GDP,
@@ -12,6 +12,7 @@ from citylake.plans.star_sql import (
     date_key,
     number,
 )
+from citylake.plans.validation_sql import BREAKS_RULE, RULE_RESULTS
 
 INGEST_TRIP_FILES = """
 SELECT tpep_pickup_datetime::DATE AS pickup_date, count(*) AS row_count,
@@ -94,3 +95,54 @@ JOIN providers ON day IS NOT DISTINCT FROM date_key
     AND pulocationid IS NOT DISTINCT FROM pickup_zone_id AND dolocationid IS NOT DISTINCT FROM dropoff_zone_id
 GROUP BY ALL
 """
+
+ECONOMY_TO_GOLD = rf"""
+WITH usable AS (
+    SELECT 'DimFX' AS table_name, {date_key("time_period")} AS period, currency AS code, file_id AS download,
+           obs_value AS sent, try_cast(obs_value::VARCHAR AS DECIMAL(10, 6))::DOUBLE AS stored
+    FROM ({INGEST_FX_CSV})
+    WHERE currency = 'QZA'
+    UNION ALL
+    SELECT 'DimGDP', try_cast(trim(date) AS INTEGER), id, page_id, value, try_cast(value::VARCHAR AS DECIMAL(20, 2))
+    FROM ({INGEST_GDP_JSON})
+    WHERE id = 'X57' AND regexp_full_match(date, ' *[+-]?\d+ *')
+)
+SELECT table_name, period, code, stored AS value
+FROM usable
+WHERE stored IS NOT NULL AND period IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY table_name, period ORDER BY download DESC, sent DESC) = 1
+"""
+
+QUARANTINE_TRIPS = f"""
+WITH trips AS MATERIALIZED (
+    SELECT row_number() OVER () AS trip, * FROM raw_taxi_trips
+), cells AS (
+    SELECT trip::BIGINT AS trip, column_name, text IS NULL AS is_null, try_cast(text AS DOUBLE) AS value
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM trips)
+    UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (trip))))
+), broken AS (
+    SELECT trip, string_agg(rule_id, ',' ORDER BY rule_id) AS broken_rules
+    FROM cells JOIN quality_rules USING (column_name)
+    WHERE suite IN ('money', 'route') AND {BREAKS_RULE}
+      AND rule_id IN (SELECT rule_id FROM ({RULE_RESULTS}) WHERE NOT is_error)
+    GROUP BY 1
+)
+SELECT * EXCLUDE (trip) FROM trips JOIN broken USING (trip)
+"""
+
+STATION_HISTORY = f"""
+WITH listings AS (
+    SELECT DISTINCT fetched_at, page_id, station_pos, location_id, location_name, latitude, longitude
+    FROM ({FLATTEN_STATIONS}) JOIN air_station_pages USING (page_id)
+), changes AS (
+    SELECT * FROM listings
+    WINDOW history AS (PARTITION BY location_id ORDER BY fetched_at, page_id, station_pos)
+    QUALIFY location_name IS DISTINCT FROM lag(location_name) OVER history
+         OR latitude IS DISTINCT FROM lag(latitude) OVER history
+         OR longitude IS DISTINCT FROM lag(longitude) OVER history
+)
+SELECT location_id, (row_number() OVER history)::INTEGER AS version, location_name, latitude, longitude,
+       nearest.zone_id AS taxi_zone_id, fetched_at AS valid_from, lead(fetched_at) OVER history AS valid_to
+FROM changes LEFT JOIN LATERAL ({NEAREST_ZONE}) AS nearest ON true
+WINDOW history AS (PARTITION BY location_id ORDER BY fetched_at, page_id, station_pos)
+"""

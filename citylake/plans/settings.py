@@ -14,6 +14,11 @@ from citylake.storage.warehouse import Warehouse
 PERIOD = "2025-10"
 CLOCK = datetime(2025, 10, 30, 6)
 
+# The series to take from the mixed downloads, and the suites whose rules hold trips back.
+CURRENCY = "QZA"
+COUNTRY = "X57"
+QUARANTINE_SUITES = ("money", "route")
+
 # Models learn from this part of the month, and are tried on what follows.
 LEARNING_PERIOD = TimeRange(datetime(2025, 10, 1), datetime(2025, 10, 25))
 

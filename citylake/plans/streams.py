@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citylake.jobs.air import merged_air_fact
 from citylake.jobs.deliveries import merged_taxi_fact
 from citylake.operators.air import FACT_COLUMNS
 from citylake.plans.air import select_sensors
 from citylake.plans.settings import CLOCK, scratch_warehouse
 from citylake.plans.weather import polled_points, scratch_series
 from citylake.scratch import materialize
-from citylake.sources.inputs import READING_PAGES, TRIPS, WEATHER_POLLS, WEATHER_RECORDS
+from citylake.sources.inputs import READING_PAGES, TRIPS, WEATHER_FEED, WEATHER_POLLS, WEATHER_RECORDS
 from citylake.storage.series_store import GAUGE_TAGS, POLL_TAGS
 from citylake.storage.warehouse import RESULTS
 from citylake.streaming import air, trips, weather
+from citylake.streaming.closed_hours import ALLOWED_DELAY, ClosedHours
 from citylake.streaming.landing import RUN_ONCE
 from citylake.streaming.replay import replay
 
@@ -39,7 +41,7 @@ def stream_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, sensors = scratch_warehouse(spark), materialize(select_sensors(spark, data_dir), "sensors")
     pages = READING_PAGES.read(spark, data_dir)
     replay(pages, lambda landing: air.stream_air_quality(landing, sensors, warehouse, RUN_ONCE))
-    return air.merged_air_fact(warehouse).read().select(*FACT_COLUMNS)
+    return merged_air_fact(warehouse).read().select(*FACT_COLUMNS)
 
 
 def weather_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +65,15 @@ def stream_latest_reading(spark: SparkSession, data_dir: str, clock: datetime =
     records = WEATHER_RECORDS.read(spark, data_dir)
     replay(records, lambda landing: weather.stream_latest_reading(landing, last_values, clock, RUN_ONCE))
     return weather.read_latest_readings(last_values, clock)
+
+
+def closed_hourly_means(spark: SparkSession, data_dir: str, allowed_delay: timedelta = ALLOWED_DELAY) -> DataFrame:
+    """Stream the feed in order of arrival, and return the hourly means that were sent, are open or were rejected."""
+    hours = ClosedHours(scratch_warehouse(spark).location(RESULTS, "closed_hours"), allowed_delay)
+    replay(
+        WEATHER_FEED.read(spark, data_dir),
+        lambda landing: hours.send_means(landing, RUN_ONCE),
+        lambda landing: hours.keep_rejected(landing, RUN_ONCE),
+        order_by="received_at",
+    )
+    return hours.account()

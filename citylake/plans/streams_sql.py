@@ -30,3 +30,20 @@ FROM ({UPSERT_WEATHER_POINTS})
 WHERE field IN ('temperature_c', 'humidity_pct') AND ts < {CLOCK}
 QUALIFY ts = max(ts) OVER (PARTITION BY location, field)
 """
+
+CLOSED_HOURLY_MEANS = """
+WITH points AS (
+    SELECT *, received_at BETWEEN ts AND ts + INTERVAL 3 HOUR AS is_timely,
+           date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end
+    FROM (SELECT location, ts, received_at, temperature_c, humidity_percent AS humidity_pct, wind_speed_kmh
+          FROM weather_feed)
+    UNPIVOT (value FOR field IN (temperature_c, humidity_pct, wind_speed_kmh))
+)
+SELECT location, field, window_end,
+       CASE WHEN NOT is_timely THEN 'rejected'
+            WHEN window_end <= (SELECT max(ts) - INTERVAL 3 HOUR FROM points WHERE is_timely) THEN 'sent'
+            ELSE 'open' END AS state,
+       count(*) AS points, avg(value) AS mean_value
+FROM points
+GROUP BY 1, 2, 3, 4
+"""

@@ -2,7 +2,14 @@
 
 from citylake.plans.star_sql import CLEAN_TRIPS, FACT_TAXI_DAILY
 
-RULE_RESULTS = """
+BREAKS_RULE = """CASE expectation
+    WHEN 'not_null' THEN is_null
+    WHEN 'between' THEN value < min_value OR value > max_value
+    WHEN 'between_strict' THEN is_null OR value < min_value OR value > max_value
+    WHEN 'greater_than' THEN value <= coalesce(threshold, 0)
+    WHEN 'positive' THEN is_null OR value <= 0 END"""
+
+RULE_RESULTS = f"""
 WITH columns AS (
     SELECT column_name, column_type <> 'TIMESTAMP' AS is_numeric FROM (DESCRIBE raw_taxi_trips)
 ), cells AS (
@@ -19,12 +26,7 @@ WITH columns AS (
     FROM quality_rules LEFT JOIN columns USING (column_name)
 ), figures AS (
     SELECT rule_id, min(value) AS lowest, max(value) AS highest, sum(times) AS total,
-           coalesce(sum(times) FILTER (CASE expectation
-               WHEN 'not_null' THEN is_null
-               WHEN 'between' THEN value < min_value OR value > max_value
-               WHEN 'between_strict' THEN is_null OR value < min_value OR value > max_value
-               WHEN 'greater_than' THEN value <= coalesce(threshold, 0)
-               WHEN 'positive' THEN is_null OR value <= 0 END), 0)::BIGINT AS unexpected
+           coalesce(sum(times) FILTER ({BREAKS_RULE}), 0)::BIGINT AS unexpected
     FROM rules LEFT JOIN cells USING (column_name)
     WHERE NOT is_error AND expectation <> 'column_exists'
     GROUP BY 1

@@ -71,10 +71,10 @@ def gauge_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_weather_points(spark: SparkSession, data_dir: str, tags: SeriesTags = GAUGE_TAGS) -> DataFrame:
-    """Write the older gauge records to a stored series, upsert the newer ones into it, and return the series."""
+    """Write half of the gauge records to a stored series, upsert the other half into it, and return the series."""
     records, store = WEATHER_RECORDS.read(spark, data_dir), scratch_series(spark, tags)
-    is_older = F.col("ingest_seq") <= records.agg(F.avg("ingest_seq")).first()[0]
-    for part in (records.where(is_older), records.where(~is_older)):
+    is_first = F.hash("ingest_seq") < 0
+    for part in (records.where(is_first), records.where(~is_first)):
         store.upsert(series.record_samples(part))
     return series.points(store.read())
 

@@ -1,23 +1,23 @@
 """The audit of the star schema: 38 checks in six sections, and one verdict.
 
 Every check asks whether a figure lies in a band. A *gating* check decides the verdict; the others only report.
-All checks on one table are computed in one aggregation, whichever sections they belong to.
+All figures come from one summary of each table, whichever sections they belong to.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citylake.frames import side_by_side, union_all
 from citylake.functions.exact import exact_mean, exact_sum
-from citylake.operators.star import Star
 from citylake.quality.measuring import Probe, measure_together
 from citylake.quality.reconciliation import missing_keys
+from citylake.quality.summaries import Summaries, mean_of
 from citylake.tables import DIM_DATE, DIM_FX, DIM_GDP, DIM_ZONE, FACT_AIR, FACT_TAXI, GOLD_SCHEMAS
 
 # The inclusive band of each table's row count, for a warehouse that holds one month of one city.
@@ -40,21 +40,23 @@ CRITICAL_COLUMNS = {
     DIM_ZONE: ("zone_key", "zone_id"),
 }
 
-# Headline figures, each with its table, its aggregate and the inclusive band known from public statistics.
+# Headline figures, each with its table, its aggregate over the summary and the inclusive band of public statistics.
 PLAUSIBLE_FIGURES = {
-    "mean_fare": (FACT_TAXI, "avg(avg_fare)", 15, 50),
-    "october_rate": (DIM_FX, "avg(double(usd_eur_rate)) FILTER (WHERE string(fx_date) LIKE '2025-10-%')", 1, 1.25),
-    "mean_pm25": (FACT_AIR, "avg(double(pm25))", 2, 25),
-    "total_trips": (FACT_TAXI, "sum(total_trips)", 2_000_000, 6_000_000),
-    "gdp_2023": (DIM_GDP, "max(gdp_usd) FILTER (WHERE year = 2023)", 25e12, 32e12),
+    "mean_fare": (FACT_TAXI, mean_of("avg_fare"), 15, 50),
+    "october_rate": (DIM_FX, mean_of("usd_eur_rate", "string(fx_date) LIKE '2025-10-%'"), 1, 1.25),
+    "mean_pm25": (FACT_AIR, mean_of("pm25"), 2, 25),
+    "total_trips": (FACT_TAXI, "sum(total_trips_sum)", 2_000_000, 6_000_000),
+    "gdp_2023": (DIM_GDP, "max(gdp_usd_max) FILTER (WHERE year = 2023)", 25e12, 32e12),
 }
 
+_ROW_COUNT = "zeroifnull(sum(rows))"
+
 
 @dataclass(frozen=True)
 class Band:
     """Expects the SQL aggregate ``figure`` over ``rows`` to lie from ``low`` to ``high``; a bound of None is open.
 
-    With ``every``, all values of that column must lie in the band instead. A figure that would mean nothing to a
+    With ``every``, all values of that measure must lie in the band instead. A figure that would mean nothing to a
     reader is not ``reported``. ``if_passed``, ``if_failed`` and ``without_data`` are the statuses to show. Without
     data a check neither passes nor fails, unless its status for that is 'FAIL'.
     """
@@ -73,26 +75,26 @@ class Band:
     without_data: str = "WARN"
 
 
-Section = Callable[[Star], Iterable[Band]]
+Section = Callable[[Summaries], Iterable[Band]]
 
 
-def row_count_checks(star: Star, bands: Mapping[str, tuple[int, int]] = ROW_COUNT_BANDS) -> Iterator[Band]:
+def row_count_checks(star: Summaries, bands: Mapping[str, tuple[int, int]] = ROW_COUNT_BANDS) -> Iterator[Band]:
     """Each table has a plausible number of rows. A missing table fails."""
     for table, (low, high) in bands.items():
-        figure = "count(*)" if star.has_table(table) else None
+        figure = _ROW_COUNT if star.has(table) else None
         yield Band(table, star[table], figure, low, high, if_passed="PASS", without_data="FAIL")
 
 
-def null_checks(star: Star) -> Iterator[Band]:
+def null_checks(star: Summaries) -> Iterator[Band]:
     """The critical columns hold no nulls. A missing column is skipped, and a missing table gives warnings."""
     for table, columns in CRITICAL_COLUMNS.items():
         for column in columns:
-            figure = f"count_if({column} IS NULL)" if star.has_column(table, column) else None
-            without_data = "SKIP" if star.has_table(table) else "WARN"
+            figure = f"zeroifnull(sum(rows - {column}_count))" if star.has(table, column) else None
+            without_data = "SKIP" if star.has(table) else "WARN"
             yield Band(f"{table}.{column}", star[table], figure, 0, 0, without_data=without_data)
 
 
-def range_checks(star: Star) -> Iterator[Band]:
+def range_checks(star: Summaries) -> Iterator[Band]:
     """All fares, trip counts, rates and PM2.5 means lie in their ranges. The figure reported is the column's mean."""
     for table, column, low, high, gating in (
         (FACT_TAXI, "avg_fare", 0, 1000, True),
@@ -100,37 +102,44 @@ def range_checks(star: Star) -> Iterator[Band]:
         (DIM_FX, "usd_eur_rate", 0.5, 2, True),
         (FACT_AIR, "pm25", 0, 500, False),
     ):
-        yield Band(f"{table}.{column}", star[table], f"avg(double({column}))", low, high, every=column, gating=gating)
+        yield Band(f"{table}.{column}", star[table], mean_of(column), low, high, every=column, gating=gating)
+
+
+def _warn_unless(has_inputs: bool, band: Band) -> Band:
+    """A check whose table or column is missing neither passes nor fails, where an empty table might do either."""
+    return band if has_inputs else replace(band, figure=None, without_data="WARN")
 
 
-def foreign_key_checks(star: Star) -> Iterator[Band]:
+def foreign_key_checks(star: Summaries) -> Iterator[Band]:
     """Every day of the two facts is in the calendar. The figure counts distinct missing keys, null being one."""
     for fact in (FACT_TAXI, FACT_AIR):
         orphans = missing_keys(star[fact], star[DIM_DATE], "date_key")
-        yield Band(f"{fact}.date_key", orphans, "count(*)", 0, 0, gating=fact == FACT_TAXI, if_failed="WARN")
+        band = Band(f"{fact}.date_key", orphans, "count(*)", 0, 0, gating=fact == FACT_TAXI, if_failed="WARN")
+        yield _warn_unless(star.has(fact, "date_key") and star.has(DIM_DATE, "date_key"), band)
 
 
-def business_rule_checks(star: Star) -> Iterator[Band]:
+def business_rule_checks(star: Summaries) -> Iterator[Band]:
     """The calendar encloses the taxi days, some zone has both trips and air data, and clean air has a low index."""
-    # Summing both facts up by zone first lets all three checks share one pass over each.
     trips = star[FACT_TAXI].groupBy(F.col("pickup_zone_id").alias("zone")).agg(
-        F.count("*").alias("taxi_rows"), F.min("date_key").alias("first_trip"), F.max("date_key").alias("last_trip")
+        F.sum("rows").alias("taxi_rows"), F.min("date_key").alias("first_trip"), F.max("date_key").alias("last_trip")
     )
     air = star[FACT_AIR].groupBy(F.col("taxi_zone_id").alias("zone")).agg(
-        F.expr("count_if(pm25 <= 12) AS clean_days"), F.expr("count_if(pm25 <= 12 AND aqi <= 50) AS rated_clean")
+        F.sum("clean_days").alias("clean_days"), F.sum("rated_clean").alias("rated_clean")
     )
     calendar = star[DIM_DATE].selectExpr("min(date_key) AS first_day", "max(date_key) AS last_day")
     zones = union_all([trips.join(air, "zone", "full"), calendar])
 
-    is_covered = "min(first_trip) >= min(first_day) AND max(last_trip) <= max(last_day)"
-    yield Band("date_coverage", zones, f"int({is_covered})", 1, 1, reported=False, gating=False, if_failed="WARN")
-    yield Band("zone_overlap", zones, "count_if(taxi_rows IS NOT NULL AND clean_days IS NOT NULL)", 1, None)
-    accuracy = "try_divide(100 * sum(rated_clean), sum(clean_days))"
-    yield Band("aqi_accuracy", zones, accuracy, 90, None, gating=False, if_failed="WARN", without_data="SKIP")
+    is_covered = "int(min(first_trip) >= min(first_day) AND max(last_trip) <= max(last_day))"
+    yield Band("date_coverage", zones, is_covered, 1, 1, reported=False, gating=False, if_failed="WARN")
+    overlap = Band("zone_overlap", zones, "count_if(taxi_rows IS NOT NULL AND clean_days IS NOT NULL)", 1, None)
+    yield _warn_unless(star.has(FACT_TAXI, "pickup_zone_id") and star.has(FACT_AIR, "taxi_zone_id"), overlap)
+    share = "try_divide(100 * sum(rated_clean), sum(clean_days))"
+    accuracy = Band("aqi_accuracy", zones, share, 90, None, gating=False, if_failed="WARN", without_data="SKIP")
+    yield _warn_unless(star.has(FACT_AIR, "pm25", "aqi"), accuracy)
 
 
 def plausibility_checks(
-    star: Star, figures: Mapping[str, tuple[str, str, float, float]] = PLAUSIBLE_FIGURES
+    star: Summaries, figures: Mapping[str, tuple[str, str, float, float]] = PLAUSIBLE_FIGURES
 ) -> Iterator[Band]:
     """Headline figures agree with public statistics. A figure without data warns and does not gate."""
     for name, (table, figure, low, high) in figures.items():
@@ -161,7 +170,7 @@ def _probe(section: int, band: Band) -> Probe:
     )
 
 
-def run_audit(star: Star, sections: Sequence[Section] = SECTIONS) -> DataFrame:
+def run_audit(star: Summaries, sections: Sequence[Section] = SECTIONS) -> DataFrame:
     """One row per check of the given sections, numbered from 1, with its figures, band, outcome and status."""
     probes: dict[DataFrame, list[Probe]] = defaultdict(list)
     for number, section in enumerate(sections, start=1):
@@ -193,12 +202,10 @@ def with_verdicts(findings: DataFrame) -> DataFrame:
     )
 
 
-def table_counts(star: Star) -> DataFrame:
+def table_counts(star: Summaries) -> DataFrame:
     """Each Gold table's row count and the status 'OK', or a null count and 'ERROR' if it is missing."""
     counts = union_all(
-        star[table].agg(
-            F.lit(table).alias("table_name"), F.when(F.lit(star.has_table(table)), F.count("*")).alias("row_count")
-        )
+        star[table].selectExpr(f"'{table}' AS table_name", f"IF({star.has(table)}, {_ROW_COUNT}, NULL) AS row_count")
         for table in GOLD_SCHEMAS
     )
     return counts.withColumn("status", F.expr("IF(row_count IS NULL, 'ERROR', 'OK')"))

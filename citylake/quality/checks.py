@@ -22,7 +22,8 @@ class Measure:
     """What a check needs from one table, and how that decides its outcome.
 
     The check passes if ``holds`` is true and the aggregate ``unexpected`` is at most ``allowed_share`` of the rows.
-    The minimum and maximum of ``extremes_of`` are reported beside it.
+    The minimum and maximum of ``extremes_of`` are reported beside it. A built-in check on single rows also gives
+    the condition under which a row ``breaks`` it.
     """
 
     expected: str
@@ -30,6 +31,7 @@ class Measure:
     allowed_share: float = 0.0
     extremes_of: Column | None = None
     holds: bool = True
+    breaks: Column | None = None
 
 
 @dataclass(frozen=True)
@@ -76,8 +78,8 @@ def _number(argument: object) -> float:
     return argument
 
 
-def _count(breaks: Column, values: Column, nulls_fail: bool) -> Column:
-    return F.count_if(breaks | values.isNull() if nulls_fail else breaks)
+def _breaks(condition: Column, values: Column, nulls_fail: bool) -> Column:
+    return condition | values.isNull() if nulls_fail else condition
 
 
 def column_exists(column: str | None) -> Check:
@@ -89,8 +91,8 @@ def not_null(column: str | None, threshold: float = 0.0) -> Check:
     """The share of nulls is at most ``threshold``. An empty table has a share of 0."""
 
     def measure(table: DataFrame) -> Measure:
-        nulls = F.count_if(_values(table, column).isNull())
-        return Measure(f"at most {_number(threshold):.2%} nulls", nulls, allowed_share=threshold)
+        is_null = _values(table, column).isNull()
+        return Measure(f"at most {_number(threshold):.2%} nulls", F.count_if(is_null), threshold, breaks=is_null)
 
     return Check("not_null", column, measure)
 
@@ -104,8 +106,8 @@ def between(
         values = _numbers(table, column)
         low = float("-inf") if min_value is None else _number(min_value)
         high = float("inf") if max_value is None else _number(max_value)
-        outside = _count((values < low) | (values > high), values, nulls_fail)
-        return Measure(f"values from {low} to {high}", outside, extremes_of=values)
+        outside = _breaks((values < low) | (values > high), values, nulls_fail)
+        return Measure(f"values from {low} to {high}", F.count_if(outside), extremes_of=values, breaks=outside)
 
     return Check("between_strict" if nulls_fail else "between", column, measure)
 
@@ -115,7 +117,8 @@ def greater_than(column: str | None, value: float = 0, *, nulls_fail: bool = Fal
 
     def measure(table: DataFrame) -> Measure:
         values = _numbers(table, column)
-        return Measure(f"values above {value}", _count(values <= _number(value), values, nulls_fail))
+        too_low = _breaks(values <= _number(value), values, nulls_fail)
+        return Measure(f"values above {value}", F.count_if(too_low), breaks=too_low)
 
     return Check("greater_than", column, measure)
 

@@ -60,11 +60,12 @@ def run_rules(table: DataFrame, rules: DataFrame, rules_at_once: int = RULES_AT_
 def _rule_suites(rules: Iterable[Row]) -> list[Suite]:
     suites: dict[str, dict[int, Check]] = defaultdict(dict)
     for rule in rules:
-        suites[rule.suite][rule.rule_id] = _rule_check(rule)
+        suites[rule.suite][rule.rule_id] = rule_check(rule)
     return [Suite(name, numbered) for name, numbered in suites.items()]
 
 
-def _rule_check(rule: Row) -> Check:
+def rule_check(rule: Row) -> Check:
+    """The check that one row of a rule table declares."""
     column, threshold = rule.column_name, rule.threshold or 0.0
     match rule.expectation:
         case "column_exists":

@@ -14,11 +14,19 @@ from citylake.functions.columns import literal_rows
 
 @dataclass(frozen=True)
 class Probe:
-    """One measurement: constants that describe it, an aggregate to observe, and values whose extremes to report."""
+    """One measurement: constants that describe it, an aggregate to observe, and values whose extremes to report.
+
+    Where rows stand for groups with extremes of their own, the maximum is taken of ``maximum_of`` instead.
+    """
 
     description: Mapping[str, Any]
     observed: Column | None = None
     extremes_of: Column | None = None
+    maximum_of: Column | None = None
+
+    def maximum(self) -> Column:
+        """The aggregate for the upper extreme."""
+        return F.max(self.extremes_of if self.maximum_of is None else self.maximum_of)
 
 
 def measure_together(table: DataFrame, probes: Sequence[Probe], description_schema: str) -> DataFrame:
@@ -30,7 +38,7 @@ def measure_together(table: DataFrame, probes: Sequence[Probe], description_sche
     figures = {
         "observed": [nothing if probe.observed is None else probe.observed for probe in probes],
         "observed_min": [nothing if probe.extremes_of is None else F.min(probe.extremes_of) for probe in probes],
-        "observed_max": [nothing if probe.extremes_of is None else F.max(probe.extremes_of) for probe in probes],
+        "observed_max": [nothing if probe.extremes_of is None else probe.maximum() for probe in probes],
     }
     measured = table.agg(
         F.count("*").alias("rows_checked"),

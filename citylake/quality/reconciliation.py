@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citylake.frames import union_all
@@ -39,17 +39,31 @@ def orphan_keys(taxi_fact: DataFrame, calendar: DataFrame, taxi_zones: DataFrame
     return used.join(known, ["column_name", "key_value"], "left").where("is_known IS NULL").drop("is_known")
 
 
+def _raw_counts() -> list[Column]:
+    return [
+        F.count("*").alias("bronze_rows"),
+        F.count_if(~has_distance().eqNullSafe(True)).alias("dropped_distance"),
+        F.count_if(has_distance() & ~has_fare().eqNullSafe(True)).alias("dropped_fare"),
+    ]
+
+
+def expected_layers(raw_trips: DataFrame) -> DataFrame:
+    """The figures of ``layer_reconciliation`` after a sound load of these trips, from one scan of them."""
+    routes = raw_trips.groupBy(date_key("tpep_pickup_datetime").alias("date_key"), "pulocationid", "dolocationid")
+    counted = routes.agg(*_raw_counts(), F.count_if(has_distance() & has_fare()).alias("silver_rows"))
+    return counted.groupBy("date_key").agg(
+        *(F.sum(name).alias(name) for name in counted.columns[3:]),
+        F.expr("count_if(silver_rows > 0) AS gold_rows"),
+        F.sum("silver_rows").alias("gold_trips"),
+    )
+
+
 def layer_reconciliation(raw_trips: DataFrame, cleaned_trips: DataFrame, taxi_fact: DataFrame) -> DataFrame:
     """Per pickup day, null being one: the rows in each layer, and why raw rows were dropped.
 
     Each layer is counted from its own table, so a load that lost or doubled rows shows as figures that do not add up.
     """
-    lacks_distance = ~has_distance().eqNullSafe(True)
-    bronze = raw_trips.groupBy(date_key("tpep_pickup_datetime").alias("date_key")).agg(
-        F.count("*").alias("bronze_rows"),
-        F.count_if(lacks_distance).alias("dropped_distance"),
-        F.count_if(has_distance() & ~has_fare().eqNullSafe(True)).alias("dropped_fare"),
-    )
+    bronze = raw_trips.groupBy(date_key("tpep_pickup_datetime").alias("date_key")).agg(*_raw_counts())
     silver = cleaned_trips.groupBy(date_key("pickup_datetime").alias("date_key")).agg(F.count("*").alias("silver_rows"))
     gold = taxi_fact.groupBy("date_key").agg(F.count("*").alias("gold_rows"), F.sum("total_trips").alias("gold_trips"))
     layers = union_all([bronze, silver, gold])

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from citylake.session import is_local
+from citylake.storage.files import Location, WorkingFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -25,12 +26,17 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_root(spark: SparkSession) -> Location:
+    """The library's part of the cluster's shared ``spark.checkpoint.dir``."""
+    return Location(spark, _shared_root(spark)) / "citylake"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under the cluster's shared ``spark.checkpoint.dir``.
 
     Results are read from it lazily, so nothing here deletes it: let the cluster expire old folders.
     """
-    return f"{_shared_root(spark).rstrip('/')}/citylake/{purpose}-{uuid.uuid4().hex}"
+    return (scratch_root(spark) / f"{purpose}-{uuid.uuid4().hex}").path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -38,10 +44,28 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, survives lost executors, and tells the optimizer the true size of the rows.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+class Iteration:
+    """Materializes the steps of an iteration, of which only the last two are still needed."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._steps: list[WorkingFolder] = []
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store the next step's rows, and remove those of the step before last."""
+        self._steps.append(scratch_root(rows.sparkSession).working_folder(self._purpose))
+        stored = _write_and_read(rows, (self._steps[-1] / "rows").path)
+        if len(self._steps) > 2:
+            self._steps.pop(0).remove()
+        return stored
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -20,10 +20,14 @@ READING_DOCUMENT = "struct<results: array<struct<value: double, period: struct<d
 LISTING_ORDER = ("page_id", "station_pos", "sensor_pos")
 
 
-def station_listings(pages: DataFrame) -> DataFrame:
-    """One row per station on every readable page, with its place there and its ``sensors`` still in an array."""
+def station_listings(pages: DataFrame, *also: str) -> DataFrame:
+    """One row per station on every readable page, with its place there and its ``sensors`` still in an array.
+
+    The page's columns that ``also`` names come first.
+    """
     documents = with_document(pages.where(succeeded()), STATION_DOCUMENT)
-    return documents.select("page_id", F.posexplode("document.results").alias("station_pos", "station")).select(
+    return documents.select(*also, "page_id", F.posexplode("document.results").alias("station_pos", "station")).select(
+        *also,
         "page_id",
         "station_pos",
         F.col("station.id").alias("location_id"),
@@ -53,12 +57,17 @@ def with_sensor_id(pages: DataFrame) -> DataFrame:
     return pages.withColumn("sensor_id", F.expr("try_cast(split_part(request_path, '/', 3) AS bigint)"))
 
 
-def daily_readings(pages: DataFrame) -> DataFrame:
+def sent_readings(pages: DataFrame) -> DataFrame:
     """One row per reading that has a value and a real date. The date is the sensor's local one, never shifted."""
     entries = with_sensor_id(with_document(pages.where(succeeded()), READING_DOCUMENT))
     readings = entries.select("response_id", "sensor_id", F.posexplode("document.results").alias("reading_pos", "sent"))
     day = parse_date(F.substring("sent.period.datetimeFrom.local", 1, 10))
     dated = with_costly_column(readings.where("sent.value IS NOT NULL"), "reading_date", day)
     return dated.where("reading_date IS NOT NULL").select(
-        "response_id", "reading_pos", "sensor_id", "reading_date", round_to_hundredths("sent.value").alias("value")
+        "response_id", "reading_pos", "sensor_id", "reading_date", "sent.value"
     )
+
+
+def daily_readings(pages: DataFrame) -> DataFrame:
+    """The readings as the warehouse takes them, rounded to two places."""
+    return sent_readings(pages).withColumn("value", round_to_hundredths("value"))

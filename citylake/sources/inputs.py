@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from citylake.session import task_slots
@@ -19,7 +18,8 @@ _BYTES_PER_SCAN_TASK = 4 * 2**20
 class RawTable:
     """A Parquet input. Its schema is declared, so a delivery cannot change what later steps see.
 
-    Files must have the declared types, unless the table is ``convertible`` because its feeds differ in theirs.
+    Files must have the declared types, unless the table is ``convertible`` because its feeds differ in theirs. Such a
+    table also keeps its ``provenance`` column, which tells what download a row is from, if the files have it.
 
     A table of payloads names a ``spread_by`` column. If its files are too small for the scan to use all cores, the
     rows are spread by that column before they are parsed. A larger table is never shuffled for this.
@@ -28,6 +28,7 @@ class RawTable:
     name: str
     schema: str
     convertible: bool = False
+    provenance: str | None = None
     spread_by: str | None = None
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
@@ -35,8 +36,7 @@ class RawTable:
         delivered = Location(spark, root) / f"{self.name}.parquet"
         source = delivered if delivered.exists() else Location(spark, root) / self.name
         if self.convertible:
-            casts = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema))
-            rows = spark.read.parquet(source.path).select(*casts)
+            rows = self._converted(spark.read.parquet(source.path))
         else:
             rows = spark.read.schema(self.schema).parquet(source.path)
         slots = task_slots(spark)
@@ -44,12 +44,18 @@ class RawTable:
             return rows.repartition(slots, self.spread_by)
         return rows
 
+    def _converted(self, stored: DataFrame) -> DataFrame:
+        fields = StructType.fromDDL(self.schema)
+        casts = (f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in fields)
+        return stored.selectExpr(*casts, *(name for name in stored.columns if name == self.provenance))
+
 
 TRIPS = RawTable(
     "raw_taxi_trips",
     """vendorid bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, passenger_count int,
     trip_distance double, pulocationid bigint, dolocationid bigint, payment_type int,
     fare_amount double, tip_amount double, total_amount double""",
+    convertible=True,
 )
 TAXI_ZONES = RawTable(
     "taxi_zones",
@@ -64,6 +70,7 @@ READING_PAGES = RawTable(
     "response_id bigint, request_path string, fetched_at timestamp_ntz, http_status int, payload string",
     spread_by="response_id",
 )
+ARCHIVE_PAGES = RawTable("air_archive_pages", READING_PAGES.schema, spread_by="response_id")
 WEATHER_POLLS = RawTable(
     "weather_polls",
     "poll_id bigint, location string, fetched_at timestamp_ntz, http_status int, payload string",
@@ -74,16 +81,20 @@ WEATHER_RECORDS = RawTable(
     """ingest_seq bigint, ts timestamp_ntz, temperature_c double, humidity_percent double, wind_speed_kmh double,
     precipitation_mm double, location string""",
 )
+WEATHER_FEED = RawTable("weather_feed", f"{WEATHER_RECORDS.schema}, received_at timestamp_ntz")
 # Rates come as published text, or as numbers where they were ingested from CSV files.
 FX_RATES = RawTable(
     "raw_fx_rates",
     "time_period date, obs_value string, freq string, currency string",
     convertible=True,
+    provenance="file_id",
 )
 FX_FILES = RawTable("fx_csv_files", "file_id bigint, file_name string, body string")
 GDP = RawTable(
     "raw_gdp",
     "id string, countryiso3code string, date string, value double, indicator_id string, indicator_value string",
+    convertible=True,
+    provenance="page_id",
 )
 GDP_PAGES = RawTable("gdp_pages", "page_id bigint, payload string")
 QUALITY_RULES = RawTable(

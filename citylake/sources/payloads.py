@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 HTTP_OK = 200
 
+_TEXTS = "array<string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -18,17 +19,23 @@ def succeeded() -> Column:
 def with_document(pages: DataFrame, document_type: str, *, keep_unreadable: bool = False) -> DataFrame:
     """Add ``document``, the parsed ``payload``, to pages whose payload is exactly one valid JSON value of that type.
 
-    Other pages are dropped, or kept with a null document if ``keep_unreadable`` is set.
+    The type is a struct or an array of strings. Other pages are dropped, or kept with a null document if
+    ``keep_unreadable`` is set.
     """
-    # ``from_json`` stops after the first value and ignores whatever follows. Inside an envelope, the closing member
-    # is only reached cleanly if the payload was neither cut off nor followed by anything.
-    envelope = F.from_json(
-        F.concat(F.lit('{"content":['), "payload", F.lit('],"closed":true}')),
-        f"content array<{document_type}>, closed boolean, corrupt string",
-        _STRICT_JSON,
-    )
-    is_sound = F.expr("envelope.closed AND envelope.corrupt IS NULL AND size(envelope.content) = 1")
+    # ``from_json`` stops after the first value and ignores whatever follows. So the payload is put in an array between
+    # two seals, which bear its own hash and so cannot be forged by it. If they come first and third, it is one value.
+    stamp = F.xxhash64("payload").cast("string")
+    if document_type == _TEXTS:
+        element, seal = _TEXTS, F.concat(F.lit('["'), stamp, F.lit('"]'))
+        stamps = F.expr("transform(envelope.content, texts -> get(texts, 0))")
+    else:
+        members = document_type.strip().removeprefix("struct<").removesuffix(">")
+        element = f"struct<{members}{', ' if members else ''}_seal: string>"
+        seal, stamps = F.concat(F.lit('{"_seal":"'), stamp, F.lit('"}')), F.col("envelope.content._seal")
+    text = F.concat(F.lit('{"content":['), seal, F.lit(","), "payload", F.lit(","), seal, F.lit("]}"))
+    envelope = F.from_json(text, f"content array<{element}>, corrupt string", _STRICT_JSON)
+    is_sealed = (F.size(stamps) == 3) & (F.get(stamps, 0) == stamp) & (F.get(stamps, 2) == stamp)
     # Exploding the one value, in place of a filter, stops the optimizer from copying the parse into later predicates.
     unwrap = F.explode_outer if keep_unreadable else F.explode
-    document = unwrap(F.when(is_sound, F.col("envelope.content")))
+    document = unwrap(F.when(is_sealed & F.isnull("envelope.corrupt"), F.slice("envelope.content", 2, 1)))
     return pages.withColumn("envelope", envelope).select(*pages.columns, document.alias("document"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from citylake.frames import with_costly_column
 from citylake.functions.parsing import parse_wall_clock
+from citylake.scratch import materialize
 from citylake.sources.payloads import succeeded, with_document
 
 # The reasons for which a poll fails.
@@ -32,29 +33,41 @@ class PollFormat:
 
     def parse(self, polls: DataFrame) -> DataFrame:
         """One row per usable hour of every successful poll. A poll that was delivered twice gives its rows twice."""
-        documents = with_document(polls.where(succeeded()), self._document_type)
-        hours = documents.select("poll_id", "location", F.posexplode(self._hours()).alias("hour_pos", "hour"))
-        time = parse_wall_clock("hour.time")
-        if self.source_tz:
-            time = F.convert_timezone(F.lit(self.source_tz), F.lit("UTC"), time)
-        timed = with_costly_column(hours, "ts", time).where("ts IS NOT NULL")
-        return timed.select("poll_id", "location", "hour_pos", "ts", *(f"hour.{name}" for name in self.measures))
+        return self.hours_in(self.read(polls.where(succeeded())))
 
     def outcomes(self, polls: DataFrame) -> DataFrame:
         """One row per poll, however often delivered: its status, the hours it sent, those usable, and any error."""
+        return self.outcomes_in(self.read(polls))
+
+    def read(self, polls: DataFrame) -> DataFrame:
+        """Each poll's parsed ``document``, and whether it ``was_fetched``. Cache this to use it twice."""
         documents = with_document(polls, self._document_type, keep_unreadable=True)
         has_members = F.col("payload").rlike(r'\A\s*\{\s*"')
         was_fetched = F.coalesce(succeeded() & F.isnotnull("document") & has_members, F.lit(False))
+        return documents.select("poll_id", "location", "http_status", was_fetched.alias("was_fetched"), "document")
+
+    def hours_in(self, documents: DataFrame) -> DataFrame:
+        """What ``parse`` gives, from polls that were ``read``."""
+        fetched = documents.where(succeeded())
+        hours = fetched.select("poll_id", "location", F.posexplode(self._hours()).alias("hour_pos", "hour"))
+        time = parse_wall_clock("hour.time")
+        if self.source_tz:
+            time = F.convert_timezone(F.lit(self.source_tz), F.lit("UTC"), time)
+        timed = with_costly_column(hours, "ts", time).where("ts IS NOT NULL")
+        return timed.select("poll_id", "location", "hour_pos", "ts", *(f"hour.{name}" for name in self.measures))
+
+    def outcomes_in(self, documents: DataFrame) -> DataFrame:
+        """What ``outcomes`` gives, from polls that were ``read``."""
         times = F.col("document.hourly.time")
         usable = F.filter(F.slice(times, 1, self._hour_count()), lambda time: parse_wall_clock(time).isNotNull())
 
         def count(hours: Column) -> Column:
-            return F.coalesce(F.when(was_fetched, F.array_size(hours)), F.lit(0)).cast("bigint")
+            return F.coalesce(F.when(F.col("was_fetched"), F.array_size(hours)), F.lit(0)).cast("bigint")
 
         counts = documents.select(
             "poll_id",
             "location",
-            was_fetched.alias("was_fetched"),
+            "was_fetched",
             count(times).alias("records_fetched"),
             count(usable).alias("records_written"),
         ).distinct()
@@ -115,5 +128,12 @@ DENSE = PollFormat(
 
 
 def distinct_polls(polls: DataFrame) -> DataFrame:
-    """Each successful poll once. Rows with the same ``poll_id`` are copies, so any of them will do."""
-    return polls.where(succeeded()).select("poll_id", "location", "http_status", "payload").distinct()
+    """Each successful poll once. Rows with the same ``poll_id`` are copies, so any of them will do.
+
+    The repeated ids are found from the ids alone and stored. While they are few enough for Spark to broadcast, only
+    their payloads are shuffled.
+    """
+    fetched = polls.where(succeeded()).select("poll_id", "location", "http_status", "payload")
+    repeated = materialize(fetched.groupBy("poll_id").count().where("count > 1").select("poll_id"), "repeated-polls")
+    copies = fetched.join(repeated, "poll_id", "left_semi")
+    return fetched.join(repeated, "poll_id", "left_anti").union(copies.distinct())

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -23,8 +21,21 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    @property
+    def parent(self) -> Location:
+        """The folder that holds this one."""
+        return Location(self.spark, self.path.rstrip("/").removesuffix(self.name) or ".")
+
+    def _hadoop_path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._hadoop_path()
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
     def exists(self) -> bool:
@@ -39,6 +50,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def data_names(self) -> list[str]:
+        """The names in this folder that Spark's readers do not skip."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
     def size(self) -> int:
         """The bytes of this file, or of all files under this folder."""
         file_system, path = self._resolve()
@@ -62,16 +77,30 @@ class Location:
             raise OSError(f"cannot write {self.path}") from error
 
     def move_to(self, target: Location) -> None:
-        """Rename this file or folder to a place that is not taken yet."""
+        """Rename this file or folder to a place on the same file system that is not taken yet."""
         file_system, path = self._resolve()
-        if target.exists() or not file_system.rename(path, target._resolve()[1]):
+        destination = target._hadoop_path()
+        file_system.mkdirs(destination.getParent())
+        if file_system.exists(destination) or not file_system.rename(path, destination):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    @contextmanager
-    def working_folder(self, prefix: str) -> Iterator[Location]:
-        """A new subfolder ``<prefix>.<random>``. It is deleted when the block succeeds, and kept if that fails."""
-        folder = self / f"{prefix}.{uuid.uuid4().hex}"
+    def working_folder(self, prefix: str) -> WorkingFolder:
+        """Create a new subfolder ``<prefix>.<random>``."""
+        folder = WorkingFolder(self.spark, (self / f"{prefix}.{uuid.uuid4().hex}").path)
         folder.make_folder()
-        yield folder
-        file_system, path = folder._resolve()
+        return folder
+
+
+class WorkingFolder(Location):
+    """A folder that this run has made for itself, which is the only kind it deletes. A ``with`` block ends by that."""
+
+    def __enter__(self) -> WorkingFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Delete the folder and what is left in it."""
+        file_system, path = self._resolve()
         file_system.delete(path, True)

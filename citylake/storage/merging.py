@@ -3,127 +3,113 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Container
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from citylake.frames import local_table, union_all
 from citylake.scratch import cached
 from citylake.storage.files import Location
+from citylake.storage.swapping import journal_of, new_archive, swap_in
 
 logger = logging.getLogger(__name__)
 
-# Parquet readers skip names that start with an underscore, so these stay invisible inside the table's folder.
-_JOURNAL = "_merges"
-_READY = "_READY"
+# The values of a table's partition columns, each as Spark writes it in a folder name.
+Partition = tuple[str, ...]
 
+# Inside the table, where readers skip it, so that a full load discards an unfinished merge along with the old rows.
+_STAGED = "_staged"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def partition_names(rows: DataFrame, column: str) -> set[str]:
-    """The partitions that the rows fall in, such as days or months, each as Spark writes it in a folder name."""
-    values = rows.select(F.col(column).cast("string")).distinct().collect()
-    return {value or _NULL_PARTITION for (value,) in values}
+def partitions_of(rows: DataFrame, *columns: str) -> set[Partition]:
+    """The partitions that the rows fall in, such as days or months."""
+    found = rows.select(*(F.col(column).cast("string") for column in columns)).distinct().collect()
+    return {tuple(value or _NULL_PARTITION for value in values) for values in found}
 
 
-def require_partitioned(table: Location, column: str) -> None:
-    """Raise if the folder holds data that is not partitioned by the column. Adding partitions would hide that data."""
-    if not all(name.startswith(f"{column}=") for name in _data_names(table)):
-        raise FileExistsError(f"{table.path} was written by a full load, and cannot be added to")
-
+def partition_folders(table: Location, depth: int, wanted: Collection[Partition] | None = None) -> list[str]:
+    """The paths, within the table, of its stored partitions. Others than the ``wanted`` are not even listed."""
+    found: dict[Partition, str] = {(): ""}
+    for level in range(1, depth + 1):
+        listed = {
+            (*values, unquote(name.partition("=")[2])): f"{path}{name}/"
+            for values, path in found.items()
+            for name in (table / path).data_names()
+        }
+        kept = listed if wanted is None else {partition[:level] for partition in wanted}
+        found = {values: path for values, path in listed.items() if values in kept}
+    return list(found.values())
 
-def read_partitions(table: Location, schema: str, names: Container[str] | None = None) -> DataFrame:
-    """The rows of a partitioned Parquet table; none if it has not been written yet.
 
-    With ``names``, the files of other partitions are not even listed, so the cost does not grow with the table's age.
-    """
-    folders = [name for name in _data_names(table) if names is None or unquote(name.partition("=")[2]) in names]
+def read_folders(table: Location, schema: str, folders: Sequence[str]) -> DataFrame:
+    """The rows in some partition folders of a Parquet table, which may be none."""
     if not folders:
         return local_table(table.spark, [], schema)
     reader = table.spark.read.schema(schema).option("basePath", table.path)
     return reader.parquet(*((table / folder).path for folder in folders))
 
 
-def replace_partitions(rows: DataFrame, table: Location, column: str, many_partitions: bool = False) -> None:
-    """Replace the partitions that the rows fall in, and leave the rest.
-
-    With ``many_partitions`` the rows are first regrouped, so that not every task writes a small file to each of them.
-    """
-    arranged = rows.hint("rebalance", column) if many_partitions else rows
-    arranged.write.partitionBy(column).option("partitionOverwriteMode", "DYNAMIC").parquet(table.path, "overwrite")
+def require_partitioned(table: Location, column: str) -> None:
+    """Raise if the folder holds data that is not partitioned by the column. Adding partitions would hide that data."""
+    if not all(name.startswith(f"{column}=") for name in table.data_names()):
+        raise FileExistsError(f"{table.path} is not partitioned by {column}, and cannot be added to")
 
 
 @dataclass(frozen=True)
 class MergedTable:
     """A table that named batches of changes are merged into, each exactly once, by one writer at a time.
 
-    ``combine`` reduces stored and new rows of ``schema`` to one row per key. Only the partitions that a batch touches
-    are read and rewritten. Their new content is first staged in full, then published, then recorded as merged. A stop
-    before staging ends has changed nothing, and a later stop is repaired by publishing the staged rows again.
+    ``combine`` reduces stored and new rows to the rows to store. Only the partitions that a batch touches are read.
+    Their new content is written once, aside, and then renamed into place. A stop before the writing ends has changed
+    nothing, and after a later stop the next merge first makes the remaining renames.
     """
 
     location: Location
     schema: str
-    partition_column: str
+    partition_by: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
-    many_partitions: bool = False
-
-    def read(self, partitions: Container[str] | None = None) -> DataFrame:
-        """The stored rows of the named partitions, or of all; none before the first merge."""
-        return read_partitions(self.location, self.schema, partitions)
 
-    def has_merged(self, batch: str) -> bool:
-        """Whether a batch of this name is already part of the table."""
-        return self._receipt(_entry_name(batch)).exists()
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The stored rows of some partitions, or of all; none before the first write."""
+        folders = partition_folders(self.location, len(self.partition_by), partitions)
+        return read_folders(self.location, self.schema, folders)
 
     def merge(self, changes: DataFrame, batch: str) -> bool:
         """Merge rows that are unique by key. Returns False, and does nothing, if the batch was merged before."""
-        require_partitioned(self.location, self.partition_column)
-        self._finish_interrupted_merge()
-        if self.has_merged(batch):
+        require_partitioned(self.location, self.partition_by[0])
+        for interrupted in (self.location / _STAGED).names():
+            logger.warning("finishing the interrupted merge of %s into %s", interrupted, self.location.path)
+            self._publish(interrupted)
+        entry = "batch-" + quote(batch, safe="")
+        if self._receipt(entry).exists():
             logger.info("%s is already part of %s", batch, self.location.path)
             return False
-        if not _data_names(self.location):
-            self._commit(changes, batch)
-            return True
-        with cached(changes):
-            touched = self.read(partition_names(changes, self.partition_column))
-            self._commit(self.combine(union_all([touched, changes])), batch)
+        if not self.location.data_names():
+            self._stage(changes, entry)
+        else:
+            with cached(changes):
+                touched = self.read(partitions_of(changes, *self.partition_by))
+                self._stage(self.combine(union_all([touched, changes])), entry)
+        self._publish(entry)
         return True
 
-    @property
-    def _staging(self) -> Location:
-        return self.location / _JOURNAL / "staged"
-
     def _receipt(self, entry: str) -> Location:
-        return self.location / _JOURNAL / "merged" / entry
-
-    def _commit(self, rows: DataFrame, batch: str) -> None:
-        entry = _entry_name(batch)
-        with self._staging.working_folder(entry) as staged:
-            rows.write.parquet(staged.path, mode="append")
-            (staged / _READY).write_text("")
-            self._publish(staged, entry)
-
-    def _publish(self, staged: Location, entry: str) -> None:
-        rows = staged.spark.read.schema(self.schema).parquet(staged.path)
-        replace_partitions(rows, self.location, self.partition_column, self.many_partitions)
-        self._receipt(entry).write_text("")
-
-    def _finish_interrupted_merge(self) -> None:
-        for name in self._staging.names():
-            staged, entry = self._staging / name, name.rpartition(".")[0]
-            if (staged / _READY).exists() and not self._receipt(entry).exists():
-                logger.warning("finishing the interrupted merge of %s into %s", entry, self.location.path)
-                self._publish(staged, entry)
-
-
-def _entry_name(batch: str) -> str:
-    return "batch-" + quote(batch, safe="")
-
-
-def _data_names(table: Location) -> list[str]:
-    return [name for name in table.names() if not name.startswith(("_", "."))]
+        return journal_of(self.location) / "merged" / entry
+
+    def _stage(self, rows: DataFrame, entry: str) -> None:
+        arranged = rows.select(*StructType.fromDDL(self.schema).names).hint("rebalance", *self.partition_by)
+        with journal_of(self.location).working_folder("merging") as working:
+            arranged.write.partitionBy(*self.partition_by).parquet((working / "content").path)
+            (working / "content").move_to(self.location / _STAGED / entry)
+
+    def _publish(self, entry: str) -> None:
+        """Move the staged partitions into the table. The folder that they leave empty becomes the receipt."""
+        staged, archive = self.location / _STAGED / entry, new_archive(self.location)
+        for folder in partition_folders(staged, len(self.partition_by)):
+            swap_in(staged / folder, self.location / folder, archive / folder)
+        staged.move_to(self._receipt(entry))

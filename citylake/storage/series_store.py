@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Container
 from dataclasses import asdict, dataclass
 from datetime import date
 from urllib.parse import quote
@@ -11,12 +9,12 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 
 from citylake.functions.dates import date_key
-from citylake.operators.series import ALL_FIELDS, TimeRange, newest_writes
+from citylake.operators.series import ALL_FIELDS, TimeRange, fields_of, newest_writes
+from citylake.storage.daily_log import DailyLog
 from citylake.storage.files import Location
-from citylake.storage.merging import MergedTable
 
 SAMPLE_SCHEMA = ", ".join(
-    ["location string, ts timestamp_ntz", *(f"{field} double, {field}_seq bigint" for field in ALL_FIELDS), "day int"]
+    ["location string, ts timestamp_ntz", *(f"{field} double, {field}_seq bigint" for field in ALL_FIELDS)]
 )
 
 
@@ -33,10 +31,6 @@ GAUGE_TAGS = SeriesTags("city_weather", "New York", "gauges")
 POLL_TAGS = SeriesTags("city_weather", "New York", "polls")
 
 
-def _with_day(samples: DataFrame) -> DataFrame:
-    return samples.withColumn("day", date_key("ts"))
-
-
 @dataclass(frozen=True)
 class SeriesStore:
     """One feed's samples, stored as ``<root>/measurement=…/city=…/source=…/day=…``.
@@ -54,26 +48,21 @@ class SeriesStore:
         return self.root / "/".join(f"{tag}={quote(value, safe=' ')}" for tag, value in asdict(self.tags).items())
 
     @property
-    def _table(self) -> MergedTable:
-        return MergedTable(
-            self.location, SAMPLE_SCHEMA, "day", lambda rows: _with_day(newest_writes(rows)), many_partitions=True
-        )
+    def log(self) -> DailyLog:
+        """The samples as they were written. Reading it gives each field's newest write."""
+        return DailyLog(self.location, SAMPLE_SCHEMA, newest_writes)
 
-    def upsert(self, samples: DataFrame, batch: str | None = None) -> None:
-        """Write samples of some or all fields. Where a point is stored already, the higher sequence number stays.
+    def upsert(self, samples: DataFrame) -> None:
+        """Write samples of some or all fields. Where a point is stored already, the higher sequence number counts.
 
-        Writing the same samples again changes nothing. Naming the ``batch`` also saves the work of such a replay.
+        Only these samples are written, and none without a value. Writing the same samples again changes no result.
         """
-        self._table.merge(_with_day(samples), batch or uuid.uuid4().hex)
-
-    def read_days(self, days: Container[str]) -> DataFrame:
-        """The stored samples of some days, each written yyyyMMdd."""
-        return self._table.read(days)
+        self.log.append(samples.dropna("all", subset=fields_of(samples)), date_key("ts"))
 
     def read(self, time_range: TimeRange | None = None) -> DataFrame:
-        """The stored samples, with the key of their ``day``. With a time range, only its days are opened."""
+        """The stored samples. With a time range, only its days are opened."""
         if time_range is None:
-            return self._table.read()
+            return self.log.read()
         ordinals = range(time_range.start.toordinal(), time_range.stop.toordinal() + 1)
         days = {f"{day.year}{day:%m%d}" for day in map(date.fromordinal, ordinals)}
-        return self.read_days(days).where(time_range.covers())
+        return self.log.read(days).where(time_range.covers())

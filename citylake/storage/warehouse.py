@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citylake.concurrency import run_concurrently
 from citylake.storage.files import Location
+from citylake.storage.swapping import finish_replacement, replace_folder
 
 logger = logging.getLogger(__name__)
 
@@ -19,40 +20,61 @@ GOLD = "gold"
 # What jobs deliver from the star schema: answers, audit results and dashboard series.
 RESULTS = "results"
 
+STATION_BUCKETS = 4
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables stored as ``<root>/<layer>/<table>``, in any self-describing format that the session can write."""
+    """Tables stored as ``<root>/<layer>/<table>``, in any self-describing format that the session can write.
+
+    Tables that grow with the stations are split into ``station_buckets``, so that a small batch rewrites only a few.
+    """
 
     spark: SparkSession
     root: str
     format: str = "parquet"
+    station_buckets: int = STATION_BUCKETS
 
     def location(self, layer: str, table: str) -> Location:
-        """Where a table is, or would be, stored."""
-        return Location(self.spark, self.root) / layer / table
+        """Where a table is, or would be, stored. A replacement that was stopped between its renames is completed."""
+        return finish_replacement(Location(self.spark, self.root) / layer / table)
 
     def read(self, layer: str, table: str) -> DataFrame:
         """A stored table, with the schema it was written with."""
         return self.spark.read.format(self.format).load(self.location(layer, table).path)
 
     def replace(self, layer: str, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table's rows and schema. Returns it as stored, so later steps do not compute the rows again."""
-        rows.write.save(
-            self.location(layer, table).path,
-            format=self.format,
-            mode="overwrite",
-            partitionBy=list(partition_by),
-            partitionOverwriteMode="STATIC",
-            overwriteSchema=True,
-        )
+        """Replace a table's rows and schema, entirely or not at all: a failed write raises and leaves the old table.
+
+        Returns the table as stored, so later steps do not compute the rows again.
+        """
+
+        def write(folder: Location) -> None:
+            rows.write.save(folder.path, self.format, partitionBy=list(partition_by))
+            if partition_by and not folder.data_names():
+                # Without rows there is no partition, so one empty file has to carry the schema.
+                holder = folder / "/".join(f"{column}=0" for column in partition_by)
+                rows.drop(*partition_by).limit(0).write.save(holder.path, self.format)
+
+        target = Location(self.spark, self.root) / layer / table
+        try:
+            replace_folder(target, write)
+        except Exception:
+            logger.error("loading %s/%s failed", layer, table)
+            raise
         logger.info("replaced %s/%s", layer, table)
-        return self.read(layer, table)
+        return self.spark.read.load(target.path, self.format, rows.schema)
 
     def replace_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables at the same time. Returns them as stored, by name."""
         return run_concurrently(self.spark, lambda table: self.replace(layer, table, tables[table]), tables)
 
-    def load(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Like ``replace_all``, but returns the numbers of rows stored, which columnar files give without a scan."""
-        return run_concurrently(self.spark, lambda table: self.replace(layer, table, tables[table]).count(), tables)
+    def load(
+        self, layer: str, tables: Mapping[str, DataFrame], partitions: Mapping[str, Sequence[str]] | None = None
+    ) -> dict[str, int]:
+        """Like ``replace_all``, with the partition columns of some tables. Returns the numbers of rows stored."""
+
+        def load_one(table: str) -> int:
+            return self.replace(layer, table, tables[table], (partitions or {}).get(table, ())).count()
+
+        return run_concurrently(self.spark, load_one, tables)

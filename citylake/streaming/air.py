@@ -5,33 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from citylake.functions.air import POLLUTANTS
-from citylake.functions.dates import key_month
-from citylake.operators import air
+from citylake.jobs.air import merge_readings, merged_air_fact
 from citylake.sources.air import daily_readings
 from citylake.sources.inputs import READING_PAGES
-from citylake.storage.merging import MergedTable
-from citylake.storage.warehouse import GOLD, Warehouse
+from citylake.storage.warehouse import Warehouse
 from citylake.streaming.landing import HOURLY, Schedule, follow
-from citylake.tables import FACT_AIR, GOLD_SCHEMAS
-
-
-def _stored_form(totals: DataFrame) -> DataFrame:
-    return air.with_fact_measures(totals).withColumn("month", key_month("date_key"))
-
-
-def merged_air_fact(warehouse: Warehouse) -> MergedTable:
-    """The air fact as it is kept by merges, partitioned by ``month``.
-
-    Beside the rounded means it holds each pollutant's exact sum and count, so that later readings can be added.
-    """
-    totals = ", ".join(f"{pollutant}_hundredths double, {pollutant}_readings bigint" for pollutant in POLLUTANTS)
-    return MergedTable(
-        warehouse.location(GOLD, FACT_AIR),
-        f"{GOLD_SCHEMAS[FACT_AIR]}, {totals}, month int",
-        "month",
-        lambda rows: _stored_form(air.add_station_day_totals(rows)),
-    )
 
 
 def stream_air_quality(
@@ -41,9 +19,8 @@ def stream_air_quality(
 
     The pollutant ``sensors`` are read anew for every batch, so they should be a stored table.
     """
-    fact = merged_air_fact(warehouse)
 
     def load(pages: DataFrame, batch: str) -> None:
-        fact.merge(_stored_form(air.station_day_totals(daily_readings(pages), sensors)), batch)
+        merge_readings(daily_readings(pages), sensors, batch, warehouse)
 
-    return follow(READING_PAGES, landing, fact.location, load, schedule)
+    return follow(READING_PAGES, landing, merged_air_fact(warehouse).location, load, schedule)

@@ -1,6 +1,6 @@
 """Following a folder in which Parquet files land.
 
-The jobs built on this use no watermark, because no row is ever too late for the warehouse, and keep no state in
+The jobs built on ``follow`` use no watermark, because no row is ever too late for the warehouse, and keep no state in
 memory: each batch is merged into a stored table under its batch number. After a stop, Spark sends the unfinished
 batch again with the same number and files, and the merge recognises it.
 """
@@ -10,11 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from citylake.sources.inputs import RawTable
 from citylake.storage.files import Location
+from citylake.storage.swapping import journal_of
 
 
 @dataclass(frozen=True)
@@ -32,21 +33,34 @@ RUN_ONCE = Schedule()
 HOURLY = Schedule("1 hour")
 
 
+def landed(spark: SparkSession, source: RawTable, landing: str, schedule: Schedule) -> DataFrame:
+    """The rows of the files that land in a folder, as a stream with the source's declared schema."""
+    reader = spark.readStream.schema(source.schema).option("recursiveFileLookup", True)
+    if schedule.max_files:
+        reader = reader.option("maxFilesPerTrigger", schedule.max_files)
+    return reader.parquet(landing)
+
+
+def checkpoint_of(target: Location, source: RawTable) -> Location:
+    """Where a stream into a table keeps its progress: in the table's journal, so that a full load does not reset it."""
+    return journal_of(target) / "checkpoints" / source.name
+
+
+def start(writer: DataStreamWriter, checkpoint: Location, schedule: Schedule) -> StreamingQuery:
+    """Start a stream, or resume it from its checkpoint."""
+    trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint.path).trigger(**trigger).start()
+
+
 def follow(
     source: RawTable, landing: str, target: Location, handle: Callable[[DataFrame, str], object], schedule: Schedule
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch of newly landed rows and a name that is the same whenever it is replayed.
+    """Call ``handle`` with each batch of newly landed rows and a name that is the same whenever it is replayed."""
+    rows = landed(target.spark, source, landing, schedule)
+    writer = rows.writeStream.foreachBatch(lambda batch, number: handle(batch, f"{source.name}-{number}"))
+    return start(writer, checkpoint_of(target, source), schedule)
 
-    The checkpoint lies inside the ``target`` table, so that neither can be restored or dropped without the other.
-    """
-    reader = target.spark.readStream.schema(source.schema).option("recursiveFileLookup", True)
-    if schedule.max_files:
-        reader = reader.option("maxFilesPerTrigger", schedule.max_files)
-    trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
-    return (
-        reader.parquet(landing)
-        .writeStream.foreachBatch(lambda rows, number: handle(rows, f"{source.name}-{number}"))
-        .option("checkpointLocation", (target / "_checkpoints" / source.name).path)
-        .trigger(**trigger)
-        .start()
-    )
+
+def batch_number(batch: str) -> int:
+    """The number in a name that ``follow`` gave, which rises from batch to batch."""
+    return int(batch.rpartition("-")[2])

@@ -3,29 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citylake.scratch import scratch_folder
-from citylake.storage.files import Location
+from citylake.functions.dates import minutes_between, wall_clock
+from citylake.scratch import scratch_root
 
 DELIVERIES = 3
 
 
-def replay(rows: DataFrame, run_once: Callable[[str], StreamingQuery], deliveries: int = DELIVERIES) -> None:
-    """Land all the rows, unchanged, in several deliveries, and let ``run_once`` process the folder after each.
+def replay(
+    rows: DataFrame, *jobs: Callable[[str], StreamingQuery], deliveries: int = DELIVERIES, order_by: str | None = None
+) -> None:
+    """Land all the rows, unchanged, in several deliveries, and let each job process the folder once after each.
 
-    So the job stops and resumes from its checkpoint between deliveries. Rows are dealt out by a hash of their
-    content, which is repeatable when a task is retried and pays no regard to their times.
+    So the jobs stop and resume from their checkpoints between deliveries. Rows are dealt out by a hash of their
+    content, or in the order of the timestamp ``order_by``. The landed copy is removed at the end.
     """
-    workspace = Location(rows.sparkSession, scratch_folder(rows.sparkSession, "replay"))
-    pending, landing = workspace / "pending", workspace / "landing"
-    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), deliveries))
-    dealt.write.partitionBy("delivery").parquet(pending.path)
-    landing.make_folder()
-    for name in pending.names():
-        if name.startswith("delivery="):
+    if order_by:
+        delivery = _stretch_of_time(rows, order_by, deliveries)
+    else:
+        delivery = F.pmod(F.xxhash64(*rows.columns), deliveries)
+    with scratch_root(rows.sparkSession).working_folder("replay") as workspace:
+        pending, landing = workspace / "pending", workspace / "landing"
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(pending.path)
+        for name in sorted(pending.data_names(), key=len):
             (pending / name).move_to(landing / name.replace("=", "-"))
-            run_once(landing.path).awaitTermination()
+            for query in [run_once(landing.path) for run_once in jobs]:
+                query.awaitTermination()
+
+
+def _stretch_of_time(rows: DataFrame, column: str, count: int) -> Column:
+    """Which of ``count`` stretches with about equally many rows each row's time falls in."""
+    minute = F.zeroifnull(minutes_between(wall_clock(datetime.min), column))
+    shares = [number / count for number in range(1, count)]
+    bounds = rows.select(minute.alias("minute")).approxQuantile("minute", shares, 0.01)
+    return sum(((minute > bound).cast("int") for bound in bounds), F.lit(0))

@@ -7,13 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citylake.functions.dates import date_key, key_month
 from citylake.jobs.deliveries import merge_trips, merged_taxi_fact
-from citylake.operators.cleaning import clean_trips
 from citylake.quality.profiling import add_violations, trip_violations
 from citylake.sources.inputs import TRIPS
-from citylake.storage.merging import MergedTable, require_partitioned
-from citylake.storage.warehouse import RESULTS, SILVER, Warehouse
+from citylake.storage.merging import MergedTable
+from citylake.storage.warehouse import RESULTS, Warehouse
 from citylake.streaming.landing import HOURLY, Schedule, follow
-from citylake.tables import CLEANED_TRIPS
 
 VIOLATION_SCHEMA = """vendorid bigint, hour_start timestamp_ntz, row_count bigint, bad_distance bigint, bad_fare bigint,
     bad_zone bigint, bad_rows bigint, passed boolean, month int"""
@@ -21,14 +19,9 @@ VIOLATION_SCHEMA = """vendorid bigint, hour_start timestamp_ntz, row_count bigin
 
 def stream_trips_to_gold(landing: str, warehouse: Warehouse, schedule: Schedule = HOURLY) -> StreamingQuery:
     """Append each batch's cleaned trips to the Silver table and add them to the stored taxi fact."""
-    silver = warehouse.location(SILVER, CLEANED_TRIPS)
-    require_partitioned(silver, "batch")
 
     def load(raw_trips: DataFrame, batch: str) -> None:
-        trips = clean_trips(raw_trips)
-        # Each batch owns one partition, so a replay overwrites its earlier attempt and doubles nothing.
-        trips.write.mode("overwrite").parquet((silver / f"batch={batch}").path)
-        merge_trips(trips, batch, warehouse)
+        merge_trips(raw_trips, batch, warehouse)
 
     return follow(TRIPS, landing, merged_taxi_fact(warehouse).location, load, schedule)
 
@@ -40,7 +33,7 @@ def _with_month(counts: DataFrame) -> DataFrame:
 def trip_quality_table(warehouse: Warehouse) -> MergedTable:
     """The stored violation counts and verdicts per provider and hour."""
     location = warehouse.location(RESULTS, "trip_quality")
-    return MergedTable(location, VIOLATION_SCHEMA, "month", lambda counts: _with_month(add_violations(counts)))
+    return MergedTable(location, VIOLATION_SCHEMA, ["month"], lambda counts: _with_month(add_violations(counts)))
 
 
 def stream_trip_quality(landing: str, warehouse: Warehouse, schedule: Schedule = HOURLY) -> StreamingQuery:

@@ -11,85 +11,88 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citylake.analytics.weather import CHARTED_FIELDS, CURRENT_FOR, GAUGE_FIELDS
 from citylake.frames import local_table
-from citylake.functions.dates import date_key, wall_clock
+from citylake.functions.dates import date_key, floor_to_hour, wall_clock
 from citylake.jobs.weather import ingest_polls
-from citylake.operators.series import (
-    SERIES_KEY,
-    hourly_mean,
-    last_points,
-    record_samples,
-    window_means,
-    with_field_names,
-)
+from citylake.operators.series import SERIES_KEY, hourly_mean, points, record_samples
 from citylake.sources.inputs import WEATHER_POLLS, WEATHER_RECORDS
 from citylake.sources.weather import SPARSE, PollFormat
+from citylake.storage.daily_log import DailyLog, location_bucket
 from citylake.storage.files import Location
-from citylake.storage.merging import MergedTable, partition_names, read_partitions, replace_partitions
+from citylake.storage.merging import MergedTable, partitions_of
 from citylake.storage.series_store import SeriesStore
-from citylake.streaming.landing import HOURLY, Schedule, follow
+from citylake.streaming.landing import HOURLY, Schedule, batch_number, follow
 
 RUN_SCHEMA = """status string, polls bigint, failed_polls bigint, records_fetched bigint, records_written bigint,
-    errors array<string>, duration_seconds double"""
-HOURLY_SCHEMA = "location string, field string, window_end timestamp_ntz, points bigint, mean_value double, day int"
+    errors array<string>, started_at timestamp, ended_at timestamp, duration_seconds double"""
+HOURLY_SCHEMA = "location string, field string, window_end timestamp_ntz, points bigint, mean_value double, run bigint"
 LAST_POINT_SCHEMA = "location string, ts timestamp_ntz, value double, ingest_seq bigint, field string"
 
 
 def stream_polls(
     landing: str, store: SeriesStore, run_log: Location, schedule: Schedule = HOURLY, poll_format: PollFormat = SPARSE
 ) -> StreamingQuery:
-    """Upsert each batch of polls into the series, and record its status and counts in the ``run_log`` table."""
+    """Upsert each batch of polls into the series, and record its status and counts in the ``run_log`` table.
+
+    A failed poll stops nothing. A failed write is recorded and then ends the stream, so that a restart repeats its
+    batch.
+    """
 
     def load(polls: DataFrame, batch: str) -> None:
-        run = ingest_polls(polls, store, poll_format, batch)
-        entry = local_table(run_log.spark, [(run.status, *astuple(run))], RUN_SCHEMA)
+        run = ingest_polls(polls, store, poll_format)
+        entry = local_table(run_log.spark, [(run.status, *astuple(run), run.duration_seconds)], RUN_SCHEMA)
         entry.write.mode("overwrite").parquet((run_log / f"batch={batch}").path)
+        if run.write_error:
+            raise OSError(run.write_error)
 
     return follow(WEATHER_POLLS, landing, store.location, load, schedule)
 
 
+def _latest_means(means: DataFrame) -> DataFrame:
+    hours = means.groupBy(*SERIES_KEY, "window_end")
+    return hours.agg(*(F.max_by(figure, "run").alias(figure) for figure in ("points", "mean_value", "run")))
+
+
+def hourly_means_log(means: Location) -> DailyLog:
+    """The means that ``stream_hourly_mean`` writes, of which those of the latest ``run`` count."""
+    return DailyLog(means, HOURLY_SCHEMA, _latest_means)
+
+
 def stream_hourly_mean(
     landing: str, store: SeriesStore, means: Location, schedule: Schedule = HOURLY
 ) -> StreamingQuery:
-    """Upsert each batch of gauge records into the series, then recompute the hourly means of the days it touched.
+    """Upsert each batch of gauge records into the series, then redo the means of the locations and hours it touched.
 
     A running windowed mean would count a point and its correction both; the series has already settled which counts.
     """
 
     def load(records: DataFrame, batch: str) -> None:
-        store.upsert(record_samples(records), batch)
-        days = partition_names(records.withColumn("day", date_key("ts")), "day")
-        hours = hourly_mean(store.read_days(days), CHARTED_FIELDS)
-        dated = hours.withColumn("day", date_key(F.expr("window_end - INTERVAL 1 HOUR")))
-        replace_partitions(dated, means, "day", many_partitions=True)
+        store.upsert(record_samples(records))
+        placed = records.select(date_key("ts").alias("day"), location_bucket().alias("bucket"))
+        touched = partitions_of(placed, "day", "bucket")
+        stored = store.log.read({day for day, _ in touched}, {int(bucket) for _, bucket in touched})
+        hour = floor_to_hour("ts").alias("hour")
+        keys = records.select("location", hour).distinct()
+        changed = stored.select("*", hour).join(keys, keys.columns, "left_semi")
+        hours = hourly_mean(changed, CHARTED_FIELDS).withColumn("run", F.lit(batch_number(batch)).cast("bigint"))
+        hourly_means_log(means).append(hours, date_key(F.expr("window_end - INTERVAL 1 HOUR")))
 
     return follow(WEATHER_RECORDS, landing, store.location, load, schedule)
 
 
 def read_hourly_means(means: Location) -> DataFrame:
     """The means that ``stream_hourly_mean`` has stored."""
-    return read_partitions(means, HOURLY_SCHEMA).drop("day")
-
-
-def closed_hourly_means(records: DataFrame, max_delay: str = "8 days") -> DataFrame:
-    """A stream of each hour's means, sent once the feed has moved ``max_delay`` past that hour.
-
-    This needs no stored series, but only suits a feed without corrections or replays. Later records are dropped.
-    """
-    # A watermark needs a timestamp with a zone. Reading the wall clock as UTC leaves no gaps or repeated hours.
-    event_time = F.to_timestamp(F.concat(F.col("ts").cast("string"), F.lit("Z")))
-    timed = with_field_names(records).withColumn("event_time", event_time).withWatermark("event_time", max_delay)
-    means = window_means(timed.withColumn("hour", F.window("event_time", "1 hour")), "hour", CHARTED_FIELDS)
-    window_end = wall_clock(datetime(1970, 1, 1)) + F.unix_seconds("hour.end").cast("interval second")
-    return means.select(*SERIES_KEY, window_end.alias("window_end"), "points", "mean_value")
+    return hourly_means_log(means).read().drop("run")
 
 
-def _later_points(points: DataFrame) -> DataFrame:
+def _latest_and_ahead(rows: DataFrame, clock: datetime) -> DataFrame:
+    """Each series' last point before the clock time, and the newest write of every point from then on."""
+    ahead = F.when(F.col("ts") >= wall_clock(clock), F.col("ts"))
     latest = F.max(F.struct("ts", "ingest_seq", "value"))
-    return points.groupBy(*SERIES_KEY).agg(latest.alias("latest")).select(*SERIES_KEY, "latest.*")
+    return rows.groupBy(*SERIES_KEY, ahead).agg(latest.alias("latest")).select(*SERIES_KEY, "latest.*")
 
 
-def _last_point_table(location: Location) -> MergedTable:
-    return MergedTable(location, LAST_POINT_SCHEMA, "field", _later_points)
+def _last_point_table(location: Location, clock: datetime) -> MergedTable:
+    return MergedTable(location, LAST_POINT_SCHEMA, ["field"], lambda rows: _latest_and_ahead(rows, clock))
 
 
 def stream_latest_reading(
@@ -97,18 +100,19 @@ def stream_latest_reading(
 ) -> StreamingQuery:
     """Keep each location's last temperature and humidity. A late point with an older time displaces nothing.
 
-    Points at or after the ``clock`` time, by default the time of each batch, are forecasts and are ignored.
+    Points at or after the ``clock`` time, by default the time of each batch, are all kept until their time has come.
     """
-    table = _last_point_table(last_values)
 
     def load(records: DataFrame, batch: str) -> None:
-        measured = records.where(F.col("ts") < wall_clock(clock or datetime.now()))
-        table.merge(last_points(record_samples(measured), GAUGE_FIELDS), batch)
+        now = clock or datetime.now()
+        gauged = points(record_samples(records)).where(F.col("field").isin(*GAUGE_FIELDS))
+        _last_point_table(last_values, now).merge(_latest_and_ahead(gauged, now), batch)
 
     return follow(WEATHER_RECORDS, landing, last_values, load, schedule)
 
 
 def read_latest_readings(last_values: Location, clock: datetime) -> DataFrame:
-    """The values that ``stream_latest_reading`` has stored. ``is_current`` is false for a quiet series."""
+    """The last values before a time no earlier than the stream's clock. ``is_current`` is false for a quiet series."""
+    due = _last_point_table(last_values, clock).read().where(F.col("ts") < wall_clock(clock))
     is_current = (F.col("ts") >= wall_clock(clock - CURRENT_FOR)).alias("is_current")
-    return _last_point_table(last_values).read().select("location", "field", "ts", "value", "ingest_seq", is_current)
+    return _latest_and_ahead(due, clock).select("location", "field", "ts", "value", "ingest_seq", is_current)

@@ -4,6 +4,9 @@ CLEANED_TRIPS = "cleaned_taxi_trips"
 CLEANED_GDP = "cleaned_gdp"
 CLEANED_FX = "cleaned_fx_rates"
 WEATHER_SERIES = "weather_series"
+STATION_LISTINGS = "station_listings"
+ACCEPTED_TRIPS = "accepted_taxi_trips"
+QUARANTINED_TRIPS = "quarantined_taxi_trips"
 
 DIM_DATE = "DimDate"
 DIM_FX = "DimFX"
@@ -11,6 +14,9 @@ DIM_GDP = "DimGDP"
 DIM_ZONE = "DimZone"
 FACT_TAXI = "FactTaxiDaily"
 FACT_AIR = "FactAirQualityDaily"
+STATION_HISTORY = "DimStationHistory"
+
+PARTITIONS = {CLEANED_TRIPS: ("delivery", "month"), FACT_TAXI: ("month",)}
 
 GOLD_SCHEMAS = {
     DIM_DATE: """date_key int, full_date date, year int, quarter int, month int, month_name string, week int,

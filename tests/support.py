@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from citylake.storage.files import Location
+
 
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, value) for value in row if not isinstance(value, float)]
@@ -74,3 +78,34 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_at_rename(number: int) -> Iterator[None]:
+    """Let the block end at its rename of this number, counted from 1, as if the process had been stopped."""
+    move_to, renames = Location.move_to, count(1)
+
+    def move_or_stop(source: Location, target: Location) -> None:
+        if next(renames) == number:
+            raise InterruptedError
+        move_to(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_or_stop)
+        yield
+
+
+def scans_during(spark: SparkSession, table: str, action: Callable[[], object]) -> int:
+    """How often the queries that an action runs scan the files of a table."""
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+        return [listed.apply(place) for place in range(listed.size())]
+
+    before = {execution.executionId() for execution in executions()}
+    with settings(spark, {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "1000"}):
+        action()
+    plans = (each.physicalPlanDescription() for each in executions() if each.executionId() not in before)
+    lines = (line for plan in plans for line in plan.split("== Initial Plan ==")[0].splitlines())
+    return sum("FileScan" in line and f"/{table}" in line for line in lines)

@@ -107,3 +107,18 @@ def test_tied_revenue_goes_to_the_lowest_key_with_null_last():
         ("N/A", 4, "$10.00", "$1234.50"),
     ]
     assert_rows(summary.monthly_summaries(fact).select("period", "peak_trips"), [("2025-10", 3), ("N/A", 4)])
+
+
+def test_complete_days_are_correlated_apart_from_the_others():
+    days = {20251001: (20_000, 5), 20251002: (30_000, 15), 20251003: (40_000, 10), 20251006: (7, 99)}
+    fact = taxi_fact(*({"date_key": day, "total_trips": trips} for day, (trips, _) in days.items()))
+    air = air_fact(*({"date_key": day, "pm25": Decimal(pm25)} for day, (_, pm25) in days.items()))
+    assert_rows(
+        traffic_air.traffic_air_correlation(fact, air).where("day_type = 'all'").drop("day_type"),
+        [(True, 3, 30_000.0, 10.0, 0.5), (False, 1, 7.0, 99.0, None)],
+    )
+
+
+def test_an_impossible_date_key_has_no_day_of_the_week():
+    air = air_fact(*({"date_key": day, "pm25": Decimal(1)} for day in (20251399, 20250229, 20251005)))
+    assert_rows(traffic_air.daily_pm25(air).drop("avg_pm25"), [(20251399, None), (20250229, None), (20251005, 1)])

@@ -4,9 +4,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from citylake.cli import main
-from citylake.storage.warehouse import GOLD, RESULTS
-from citylake.tables import FACT_TAXI
-from tests.builders import NOON, gauge, poll, raw_trips, taxi_fact, trip, weather_polls, weather_records
+from citylake.plans.air import select_sensors
+from citylake.storage.warehouse import GOLD, RESULTS, SILVER
+from citylake.tables import FACT_AIR, FACT_TAXI, QUARANTINED_TRIPS, STATION_HISTORY
+from tests.builders import NOON, gauge, poll, raw_trips, reading_pages, taxi_fact, trip, weather_polls, weather_records
 from tests.support import assert_rows, rows_of
 
 
@@ -62,6 +63,7 @@ def test_loaded_and_streamed_records_meet_on_the_dashboard(run, warehouse, tmp_p
     weather_records(gauge(2, NOON, 21.0)).write.parquet(str(tmp_path / "landing"))
     assert run("load-records", "--input", tmp_path) == 0
     assert run("stream", "hourly-mean", "--landing", tmp_path / "landing", "--once") == 0
+    assert run("compact", "--min-files", 2) == 0
     assert run("dashboard", "--clock", "2025-10-15T12:30") == 0
     panels = warehouse.read(RESULTS, "weather_panels").select("field", "current_value", "current_color")
     assert_rows(panels, [("temperature_c", 21.0, "orange"), ("humidity_pct", 55.0, "green")])
@@ -88,3 +90,32 @@ def test_a_merged_history_can_be_continued_by_the_stream(run, warehouse, tmp_pat
     assert run("merge-trips", "--input", f"{warehouse.root}/bronze", "--shipment", "history") == 0
     assert run("stream", "trips", "--landing", tmp_path / "landing", "--once") == 0
     assert rows_of(warehouse.read(GOLD, FACT_TAXI), "total_trips", "deliveries") == [(3, 2)]
+    assert run("reconcile", "--input", tmp_path) == 1
+
+
+def test_a_refreshed_warehouse_reconciles_answers_exports_and_takes_a_stream(run, warehouse, tiny_data_dir, tmp_path):
+    assert run("refresh", "--input", tiny_data_dir) == run("reconcile", "--input", tiny_data_dir) == 0
+    assert run("questions") == run("export-months", "--folder", tmp_path / "months") == 0
+    (report,) = (tmp_path / "months").glob("report=2025-10/part-*")
+    october = warehouse.read(RESULTS, "daily_trips").where("date_key div 100 = 202510")
+    assert json.loads(report.read_text())["total_trips"] == sum(row.trips for row in october.collect()) > 0
+
+    sensor = select_sensors(warehouse.spark, tiny_data_dir).first().sensor_id
+    reading_pages((sensor, {"2030-01-01": 5.0})).write.parquet(str(tmp_path / "landing"))
+    loaded = warehouse.read(GOLD, FACT_AIR).count()
+    assert run("stream", "air", "--landing", tmp_path / "landing", "--input", tiny_data_dir, "--once") == 0
+    assert warehouse.read(GOLD, FACT_AIR).count() == loaded + 1
+
+
+@pytest.mark.parametrize(
+    ("command", "code", "layer", "stored"),
+    [
+        ("check-rules", 1, RESULTS, "alert_outbox"),
+        ("quarantine --suites money", 0, SILVER, QUARANTINED_TRIPS),
+        ("load-stations", 0, GOLD, STATION_HISTORY),
+        ("load-economy --currency QZA --country X57", 0, GOLD, "DimGDP"),
+    ],
+)
+def test_a_command_on_the_raw_tables_stores_its_result(run, warehouse, tiny_data_dir, command, code, layer, stored):
+    assert run(*command.split(), "--input", tiny_data_dir) == code
+    assert not warehouse.read(layer, stored).isEmpty()

@@ -1,26 +1,36 @@
 import json
-from datetime import timedelta
+import re
+from datetime import date, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from citylake.jobs import audit, deliveries, export, ingest, questions, refresh, validation, weather
+from citylake.jobs import air, audit, deliveries, export, ingest, quarantine, questions, refresh, validation, weather
 from citylake.operators.cleaning import clean_trips
+from citylake.operators.economy import MixedSeriesError, one_currency
 from citylake.operators.series import record_samples
 from citylake.operators.taxi import fact_taxi_daily
+from citylake.quality.declarations import run_rules
 from citylake.quality.presets import SERVICE_SUITE
+from citylake.sources.inputs import FX_RATES, QUALITY_RULES, TRIPS
 from citylake.sources.weather import NO_POINTS, NOT_FETCHED
 from citylake.storage.warehouse import BRONZE, GOLD, RESULTS, SILVER
-from citylake.tables import CLEANED_FX, CLEANED_TRIPS, DIM_FX, DIM_ZONE, FACT_AIR, FACT_TAXI, GOLD_SCHEMAS
+from citylake.streaming.landing import RUN_ONCE
+from citylake.streaming.trips import stream_trips_to_gold
+from citylake.tables import CLEANED_TRIPS, DIM_FX, DIM_ZONE, FACT_AIR, FACT_TAXI, GOLD_SCHEMAS
 from tests import builders
 from tests.builders import NOON, gauge, poll, station, taxi_fact, trip
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, final_plan, rows_of
 
 
-def declared_types(table):
-    return [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(GOLD_SCHEMAS[table])]
+def declared_types(warehouse, table):
+    facts = {FACT_TAXI: deliveries.merged_taxi_fact(warehouse), FACT_AIR: air.merged_air_fact(warehouse)}
+    schema = facts[table].schema if table in facts else GOLD_SCHEMAS[table]
+    return [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)]
 
 
 @pytest.fixture
@@ -50,16 +60,119 @@ def test_a_rerun_after_a_stop_leaves_the_same_star(spark, tiny_data_dir, warehou
     assert_rows(refresh.refresh_warehouse(spark, tiny_data_dir, warehouse.root), report)
 
     for table, rows in first.items():
-        assert warehouse.read(GOLD, table).dtypes == declared_types(table)
+        assert warehouse.read(GOLD, table).dtypes == declared_types(warehouse, table)
         assert_rows(warehouse.read(GOLD, table), rows)
 
 
-def test_the_bronze_layer_feeds_the_silver_one(tiny_data_dir, warehouse):
+def test_mixed_downloads_reach_the_questions_only_as_one_currency_and_one_country(tiny_data_dir, warehouse):
     for load in (ingest.ingest_trip_files, ingest.ingest_gdp_json, ingest.ingest_fx_csv, ingest.ingest_fx_csv):
-        rates = load(tiny_data_dir, warehouse)
-    counts = refresh.bronze_to_silver(f"{warehouse.root}/{BRONZE}", warehouse)
-    assert counts[CLEANED_FX] == rates.where("obs_value IS NOT NULL").count()
-    assert all(counts.values())
+        load(tiny_data_dir, warehouse)
+    bronze = f"{warehouse.root}/{BRONZE}"
+    for choice in ({"currency": "QZA"}, {"country": "X57"}):
+        with pytest.raises(MixedSeriesError):
+            refresh.bronze_to_silver(bronze, warehouse, **choice)
+    assert not warehouse.location(SILVER, CLEANED_TRIPS).exists()
+
+    assert all(refresh.bronze_to_silver(bronze, warehouse, "QZA", "X57").values())
+    refresh.silver_to_gold(warehouse)
+    questions.answer_business_questions(warehouse)
+
+    days = rows_of(warehouse.read(GOLD, DIM_FX), "fx_date")
+    assert len(days) == len(set(days))
+    assert len(set(rows_of(warehouse.read(RESULTS, "gdp_recent_years"), "year"))) == 20
+
+
+def test_a_delivered_rate_table_with_two_rates_for_a_day_needs_a_choice(table):
+    rates = table(FX_RATES.schema, (NOON.date(), "1.1", "D", "USD"), (NOON.date(), "0.9", "D", "GBP"))
+    with pytest.raises(MixedSeriesError):
+        one_currency(rates)
+    assert rows_of(one_currency(rates, "USD"), "obs_value") == [("1.1",)]
+
+
+def test_full_loads_merges_and_streams_keep_the_same_tables(spark, warehouse, folder):
+    def assert_stored(*trips):
+        cleaned = clean_trips(builders.raw_trips(*trips))
+        assert_rows(warehouse.read(SILVER, CLEANED_TRIPS).drop("delivery", "month"), cleaned)
+        assert_rows(warehouse.read(GOLD, FACT_TAXI).drop("deliveries", "month"), fact_taxi_daily(cleaned))
+
+    def merge_and_stream():
+        deliveries.merge_trips(builders.raw_trips(merged), "late", warehouse)
+        stream_trips_to_gold((folder / "landing").path, warehouse, RUN_ONCE).awaitTermination()
+
+    history, merged, streamed = [trip(), trip(at=NOON.replace(month=9)), trip(at=None)], trip(fare=3.0), trip(fare=4.0)
+    builders.raw_trips(streamed).write.parquet((folder / "landing").path)
+    deliveries.load_trips(builders.raw_trips(*history), warehouse)
+    # This file is cut off on purpose.
+    (folder / "broken" / "part-0.parquet").write_text("PAR1")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        deliveries.load_trips(spark.read.schema(TRIPS.schema).parquet((folder / "broken").path), warehouse)
+    assert_stored(*history)
+
+    merge_and_stream()
+    assert_stored(*history, merged, streamed)
+
+    deliveries.load_trips(builders.raw_trips(*history, merged, streamed), warehouse)
+    merge_and_stream()
+    assert_stored(*history, merged, streamed)
+    for stored in (warehouse.read(SILVER, CLEANED_TRIPS), warehouse.read(GOLD, FACT_TAXI)):
+        assert re.search(r"PartitionFilters: \[[^]]*202509", final_plan(stored.where("month = 202509")))
+
+
+def test_a_late_station_page_splits_a_version_and_a_repeated_one_changes_nothing(warehouse):
+    here, there = station(1, {10: "pm25"}), station(1, {10: "pm25"}, latitude=None)
+    pages = builders.station_pages([here, station(2, {20: "o3"})], [there, station(3, {})], [here])
+    timed = pages.withColumn("fetched_at", F.expr("make_timestamp_ntz(2025, 10, 15, page_id, 0, 0)"))
+    for loaded in ("page_id <> 1", "page_id >= 1"):
+        history = air.update_station_history(timed.where(loaded), builders.taxi_zones((7, 40.7, -74.0)), warehouse)
+    assert_rows(
+        history.selectExpr("location_id", "version", "taxi_zone_id", "hour(valid_from)", "hour(valid_to)"),
+        [(1, 1, 7, 0, 1), (1, 2, None, 1, 2), (1, 3, 7, 2, None), (2, 1, 7, 0, None)],
+    )
+
+
+@pytest.fixture
+def rules(table):
+    return table(
+        QUALITY_RULES.schema,
+        (10, "money", "positive", "fare_amount", None, None, None),
+        (9, "money", "not_null", "fare_amount", None, None, 0.9),
+        (3, "money", "positive", "no_such_column", None, None, None),
+        (4, "money", "column_exists", "no_such_column", None, None, None),
+        (5, "other", "positive", "tip_amount", None, None, None),
+    )
+
+
+def test_the_quarantine_names_every_broken_rule_and_reports_unusable_ones(warehouse, rules):
+    trips = builders.raw_trips(trip(), trip(fare=None), trip(fare=-1.0), trip(fare=-1.0))
+    held = quarantine.quarantine_trips(trips, rules, ["money"], warehouse)
+    assert_rows(held.select("fare_amount", "broken_rules"), [(None, "9,10"), (-1.0, "10"), (-1.0, "10")])
+    assert_rows(warehouse.read(SILVER, "accepted_taxi_trips"), builders.raw_trips(trip()))
+    assert rows_of(warehouse.read(RESULTS, "unusable_rules"), "rule_id") == [(3,)]
+    marked, _ = quarantine.with_broken_rules(trips, rules, rules_at_once=2)
+    assert_rows(marked.select("broken_rules"), [("5",), ("5,9,10",), ("5,10",), ("5,10",)])
+
+
+def test_each_suites_document_is_written_to_a_file(warehouse, rules):
+    validation.store_validation_documents(run_rules(builders.raw_trips(trip()), rules), warehouse)
+    (file,) = Path(warehouse.location(RESULTS, "validation_documents").path).glob("report=money/part-*")
+    document = json.loads(file.read_text())
+    assert (document["total_checks"], document["failed"], len(document["results"])) == (4, 2, 4)
+
+
+def test_each_months_report_is_written_to_a_file(tmp_path):
+    fact = taxi_fact({"total_trips": 2}, {"total_trips": 3}, {"date_key": 20250901})
+    export.export_monthly_reports(fact, str(tmp_path))
+    written = {file.parent.name: json.loads(file.read_text())["total_trips"] for file in tmp_path.glob("*/part-*")}
+    assert written == {"report=2025-09": 1, "report=2025-10": 5}
+
+
+def test_the_fare_question_averages_the_complete_days_that_have_a_rate(warehouse, table):
+    days = {1: (10_001, 20.0, "1.25"), 2: (20_000, 30.0, "1.5"), 3: (10_000, 99.0, "1.1"), 4: (30_000, 99.0, None)}
+    fact = ({"date_key": 20251000 + day, "total_trips": n, "avg_fare": usd} for day, (n, usd, _) in days.items())
+    rates = ((day, date(2025, 10, day), Decimal(rate)) for day, (_, _, rate) in days.items() if rate)
+    warehouse.replace_all(GOLD, {FACT_TAXI: taxi_fact(*fact), DIM_FX: table(GOLD_SCHEMAS[DIM_FX], *rates)})
+    answers = questions.answer_business_questions(warehouse).where("question = 'Q3'").drop("question")
+    assert_rows(answers, [("avg_fare_usd", 25.0), ("avg_fare_eur", (16 + 20) / 2), ("avg_rate", 1.375)])
 
 
 def test_without_sensors_the_air_tables_are_left_alone(warehouse, air_inputs, table):
@@ -71,7 +184,7 @@ def test_without_sensors_the_air_tables_are_left_alone(warehouse, air_inputs, ta
 
 def test_without_readings_the_air_fact_is_stored_empty_with_its_schema(warehouse, air_inputs):
     assert refresh.air_quality_to_gold(air_inputs(station(1, {10: "pm25"})), warehouse) == {DIM_ZONE: 1, FACT_AIR: 0}
-    assert warehouse.read(GOLD, FACT_AIR).dtypes == declared_types(FACT_AIR)
+    assert warehouse.read(GOLD, FACT_AIR).dtypes == declared_types(warehouse, FACT_AIR)
 
 
 def test_questions_without_data_do_not_stop_the_others(warehouse):
@@ -175,6 +288,19 @@ def test_an_ingest_that_yields_nothing_fails_and_leaves_the_store_untouched(stor
     assert not store.root.exists()
 
 
+def test_an_hour_without_any_measure_counts_as_written_but_stores_nothing(store):
+    run = weather.ingest_polls(builders.weather_polls(poll(1, ["2025-10-15T12:00"], temperature_2m=[None])), store)
+    assert (run.status, run.records_written) == ("success", 1)
+    assert store.read().isEmpty()
+
+
+def test_a_failed_write_is_reported_as_a_failed_run(store):
+    store.root.write_text("a file where the series' folder should be")
+    run = weather.ingest_polls(builders.weather_polls(poll(1, ["2025-10-15T12:00"], temperature_2m=[1.0])), store)
+    assert (run.status, run.records_fetched, run.records_written, run.errors) == ("failed", 1, 0, [run.write_error])
+    assert run.started_at < run.ended_at
+
+
 def test_the_dashboard_delivers_the_hourly_series_behind_its_panels(store, warehouse):
     minutes_ago = {200: 99.0, 100: 1.0, 40: 4.0, 10: 10.0}
     gauges = (gauge(ago, NOON - timedelta(minutes=ago), value) for ago, value in minutes_ago.items())

@@ -15,7 +15,7 @@ from citylake.models.demand_clusters import zone_demand_clusters
 from citylake.models.demand_forecast import zone_demand_forecast
 from citylake.models.moments import Moments
 from citylake.models.pollution import fit_pm25, pm25_observations
-from citylake.models.sensor_faults import detect_faulty_sensors
+from citylake.models.sensor_faults import FaultSettings, detect_faulty_sensors
 from citylake.models.tariff import predict_fares
 from citylake.models.trip_anomalies import score_trip_anomalies
 from citylake.operators.cleaning import clean_trips, rename_trips
@@ -292,9 +292,8 @@ def test_faults_of_single_sensors_are_flagged_but_a_smoky_day_is_not(table):
     sensors = table("sensor_id bigint, location_id bigint, parameter string", *((n, n, "pm25") for n in range(8)))
     places = [(n, 40.7, -74.0) for n in range(7)] + [(7, None, None)]
 
-    spells = detect_faulty_sensors(
-        readings, sensors, table("location_id bigint, latitude double, longitude double", *places)
-    )
+    stations = table("location_id bigint, latitude double, longitude double", *places)
+    spells = detect_faulty_sensors(readings, sensors, stations, FaultSettings(error_codes=[-999]))
 
     assert_rows(
         spells.select("sensor_id", "fault", "first_date", "days"),
@@ -308,13 +307,45 @@ def test_faults_of_single_sensors_are_flagged_but_a_smoky_day_is_not(table):
     )
 
 
-def test_every_error_code_in_the_sample_lies_in_one_of_few_spells(spark, data_dir):
+def test_planted_spells_are_found_without_error_codes_and_in_any_unit(table):
+    draw, first_day = random.Random(3), date(2025, 6, 1)
+    weather = [6 if day in (30, 31) else draw.uniform(0.7, 1.4) for day in range(90)]
+    values, planted = {}, set()
+    for sensor in range(60):
+        # Every fourth sensor is so coarse that it often repeats a value without being stuck.
+        places = 2 if sensor % 4 == 0 else 5
+        values |= {(sensor, day): round(0.03 * weather[day] * draw.uniform(0.9, 1.1), places) for day in range(90)}
+        start, length = draw.randrange(35, 80), draw.randint(5, 9)
+        if sensor % 4 == 1:
+            values |= {(sensor, day): values[sensor, start] for day in range(start, start + length)}
+            planted.add((sensor, "stuck", first_day + timedelta(start), length))
+        elif sensor % 2 == 0:
+            values[sensor, start] *= 15
+            planted.add((sensor, "spike", first_day + timedelta(start), 1))
+    sensors = table("sensor_id bigint, location_id bigint, parameter string", *((n, 1, "o3") for n in range(60)))
+    stations = table("location_id bigint, latitude double, longitude double", (1, 40.7, -74.0))
+
+    def spells(unit):
+        rows = ((sensor, first_day + timedelta(day), value * unit) for (sensor, day), value in values.items())
+        readings = table("sensor_id bigint, reading_date date, value double", *rows)
+        found = detect_faulty_sensors(readings, sensors, stations)
+        return set(rows_of(found, "sensor_id", "fault", "first_date", "days"))
+
+    found = spells(1)
+    assert len(found & planted) >= 0.95 * max(len(planted), len(found))
+    assert spells(1000) == found
+
+
+def test_every_error_code_in_the_sample_lies_in_one_of_few_spells_without_being_named(spark, data_dir):
     readings = run_sql(air_sql.FLATTEN_READINGS, data_dir)[1]
     spells = models.detect_faulty_sensors(spark, data_dir).collect()
     coded = [(sensor, day) for _, _, sensor, day, value in readings if value in (-999, 985, 99999)]
     assert coded
     for sensor, day in coded:
-        assert [row.fault for row in spells if row.sensor_id == sensor and row.first_date <= day <= row.last_date] == [
-            "stuck",
-        ]
+        assert sum(row.sensor_id == sensor and row.first_date <= day <= row.last_date for row in spells) == 1
     assert sum(row.days for row in spells) < 0.05 * len(readings)
+
+
+def test_the_archive_has_long_stuck_spells_and_short_spikes(spark, data_dir):
+    days = dict(models.archive_sensor_faults(spark, data_dir).groupBy("fault").avg("days").collect())
+    assert days["spike"] < 3 < days["stuck"]

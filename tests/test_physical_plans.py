@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from citylake.jobs.audit import audit_warehouse
 from citylake.joins import hot_keys
 from citylake.operators.air import enrich_readings
 from citylake.operators.series import TimeRange, record_samples
-from citylake.plans import air, audits, questions, star, validation, weather
+from citylake.plans import air, audits, loads, models, questions, star, validation, weather
+from citylake.sources.weather import SPARSE, distinct_polls
 from tests.builders import NOON, gauge, weather_records
-from tests.support import final_plan, settings
+from tests.support import final_plan, scans_during, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -28,12 +30,38 @@ def test_all_declared_rules_share_one_scan(spark, tiny_data_dir):
     assert final_plan(validation.run_rule_suites(spark, tiny_data_dir)).count("FileScan") == 1
 
 
-@pytest.mark.parametrize("query", [air.flatten_stations, air.flatten_readings, weather.parse_weather_sparse])
+@pytest.mark.parametrize("query", [air.flatten_stations, air.flatten_readings, weather.weather_revisions])
 def test_payloads_are_parsed_once(spark, tiny_data_dir, query):
     optimized = query(spark, tiny_data_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert optimized.count("from_json") == 1
 
 
+def test_only_repeated_polls_are_shuffled_and_every_poll_is_parsed_once(spark, tiny_data_dir):
+    hours = SPARSE.parse(distinct_polls(spark.read.parquet(f"{tiny_data_dir}/weather_polls.parquet")))
+    plan = final_plan(hours)
+    single, _, repeated = plan.partition("LeftAnti")
+    assert "hashpartitioning" not in single
+    assert repeated.count("hashpartitioning") == single.count("from_json") == 1
+    assert repeated.count("from_json") <= 1
+
+
+@pytest.mark.parametrize(
+    ("query", "scanned", "times"),
+    [
+        (audits.layer_reconciliation, "raw_taxi_trips", 1),
+        (models.score_trip_anomalies, "raw_taxi_trips", 5),
+        (loads.air_quality_to_gold, "air_station_pages", 1),
+    ],
+)
+def test_large_tables_are_scanned_no_more_often_than_needed(spark, tiny_data_dir, query, scanned, times):
+    assert 1 <= scans_during(spark, scanned, lambda: query(spark, tiny_data_dir).collect()) <= times
+
+
+def test_the_audit_scans_the_taxi_fact_once(spark, tiny_data_dir):
+    root = loads.warehouse_with_taxi_fact(spark, tiny_data_dir).root
+    assert scans_during(spark, "FactTaxiDaily", lambda: audit_warehouse(spark, root)) == 1
+
+
 def test_zones_are_only_matched_for_queries_that_use_them(spark, tiny_data_dir):
     assert "SIN(" not in final_plan(questions.daily_pm25(spark, tiny_data_dir))
     assert "SIN(" in final_plan(questions.zone_pm25(spark, tiny_data_dir))

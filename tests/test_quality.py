@@ -5,14 +5,17 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from citylake.jobs.audit import audit_warehouse
 from citylake.operators.cleaning import clean_trips
 from citylake.operators.dimensions import dim_date
 from citylake.operators.star import Star
 from citylake.quality import audit, checks, feeds, outcomes, profiling, reconciliation
 from citylake.quality.declarations import EXPECTATION_TYPES, declared_suite, run_rules
 from citylake.quality.suites import CHECKS_PER_PASS, Suite, evaluate_suite, run_suites
+from citylake.quality.summaries import Summaries
 from citylake.sources.inputs import QUALITY_RULES
-from citylake.tables import DIM_DATE, FACT_AIR, FACT_TAXI, GOLD_SCHEMAS
+from citylake.storage.warehouse import GOLD
+from citylake.tables import DIM_DATE, DIM_FX, DIM_GDP, DIM_ZONE, FACT_AIR, FACT_TAXI, GOLD_SCHEMAS
 from tests.builders import NOON, gauge, raw_trips, records, taxi_fact, trip, weather_records
 from tests.support import assert_rows, rows_of
 
@@ -135,7 +138,8 @@ def test_a_validation_document_keeps_order_and_null_members(table):
 
 
 def test_the_audit_reports_every_check_when_tables_and_columns_are_missing(spark):
-    findings = audit.run_audit(Star(spark, {DIM_DATE: dim_date(spark), FACT_TAXI: taxi_fact({}).drop("total_fare")}))
+    star = Star(spark, {DIM_DATE: dim_date(spark), FACT_TAXI: taxi_fact({}).drop("total_fare")})
+    findings = audit.run_audit(Summaries(star))
     found = {(row.section, row.check_name): (row.passed, row.status, row.gating) for row in findings.collect()}
     assert len(found) == 38
     assert found[1, "DimDate"] == (True, "PASS", True)
@@ -145,8 +149,8 @@ def test_the_audit_reports_every_check_when_tables_and_columns_are_missing(spark
     assert found[3, "DimFX.usd_eur_rate"] == (None, "WARN", True)
     assert found[4, "FactTaxiDaily.date_key"] == (True, "OK", True)
     assert found[5, "date_coverage"] == (True, "OK", False)
-    assert found[5, "zone_overlap"] == (False, "FAIL", True)
-    assert found[5, "aqi_accuracy"] == (None, "SKIP", False)
+    assert found[5, "zone_overlap"] == found[4, "FactAirQualityDaily.date_key"] == (None, "WARN", True)
+    assert found[5, "aqi_accuracy"] == (None, "WARN", False)
     assert found[6, "gdp_2023"] == (None, "WARN", False)
 
 
@@ -154,7 +158,8 @@ def test_the_audit_reports_every_check_when_tables_and_columns_are_missing(spark
 def test_only_a_failed_gating_check_changes_the_verdict(spark, fare, verdict):
     air = records(GOLD_SCHEMAS[FACT_AIR], {"date_key": 19990101, "pm25": Decimal(900)})
     star = Star(spark, {DIM_DATE: dim_date(spark), FACT_TAXI: taxi_fact({"avg_fare": fare}), FACT_AIR: air})
-    findings = audit.with_verdicts(audit.run_audit(star, [audit.range_checks, audit.foreign_key_checks])).collect()
+    sections = [audit.range_checks, audit.foreign_key_checks]
+    findings = audit.with_verdicts(audit.run_audit(Summaries(star), sections)).collect()
     assert {row.passed for row in findings if row.check_name.startswith(FACT_AIR)} == {False}
     assert {(row.section, row.section_ok, row.warehouse_ok) for row in findings} == {
         (1, verdict, verdict),
@@ -162,6 +167,37 @@ def test_only_a_failed_gating_check_changes_the_verdict(spark, fare, verdict):
     }
 
 
+@pytest.mark.parametrize(
+    ("indexes", "accuracy"),
+    [([50] * 9 + [51], (90.0, True, "OK")), ([50] * 4 + [51], (80.0, False, "WARN")), ([], (None, None, "SKIP"))],
+)
+def test_nine_in_ten_clean_days_must_have_a_low_index(spark, indexes, accuracy):
+    days = [{"pm25": Decimal(12), "aqi": index} for index in indexes] + [{"pm25": Decimal(13), "aqi": 52}]
+    star = Summaries(Star(spark, {FACT_TAXI: taxi_fact({}), FACT_AIR: records(GOLD_SCHEMAS[FACT_AIR], *days)}))
+    findings = audit.run_audit(star, [audit.business_rule_checks]).select("check_name", "observed", "passed", "status")
+    others = [("zone_overlap", 0.0, False, "FAIL"), ("date_coverage", None, None, "WARN")]
+    assert_rows(findings, [("aqi_accuracy", *accuracy), *others])
+
+
+def test_a_sound_warehouse_passes_all_38_checks(spark, warehouse):
+    made_up = {
+        DIM_FX: (1000, "id, date'2025-10-31' - int(id), 1.1"),
+        DIM_GDP: (60, "id, 1965 + id, 'US', 27e12"),
+        DIM_ZONE: (10, "id, id, 'Pier', 'North', id, 'Zone', 40.7, -74"),
+        FACT_TAXI: (100_000, "20251001 + id % 25, id div 400, id % 400, 30, 40, 60, 600, 90, 2, 20"),
+        FACT_AIR: (100, "20251001 + id % 10, id div 10, id div 10, 6, 10, 30, 25"),
+    }
+    tables = {
+        table: spark.range(rows).selectExpr(f"CAST(struct({values}) AS struct<{GOLD_SCHEMAS[table]}>) AS row")
+        for table, (rows, values) in made_up.items()
+    }
+    warehouse.load(GOLD, {DIM_DATE: dim_date(spark), **{name: rows.select("row.*") for name, rows in tables.items()}})
+    report = audit_warehouse(spark, warehouse.root)
+    assert report.passed
+    assert rows_of(report.findings, "passed") == [(True,)] * 38
+    assert_rows(report.metrics, [(3_000_000, 60_000_000.0, 6.0, 25.0, 10, 1.1)])
+
+
 def test_missing_keys_count_once_and_include_null(table):
     fact, dimension = table("key int", [1], [2], [2], [None], [None]), table("key int", [1], [1])
     assert_rows(reconciliation.missing_keys(fact, dimension, "key"), [[2], [None]])

@@ -8,10 +8,11 @@ from citylake.quality.presets import DECLARATIVE_SUITE, SERVICE_SUITE
 from citylake.quality.suites import run_suites
 from citylake.sources import air, economy
 from citylake.sources.failover import MissingSourceError, load_table
+from citylake.sources.inputs import TRIPS
 from citylake.sources.payloads import with_document
 from citylake.sources.sample import sample_taxi_fact
 from citylake.sources.weather import DENSE, NO_POINTS, NOT_FETCHED, SPARSE, distinct_polls
-from tests.builders import poll, reading_pages, station, station_pages, weather_polls
+from tests.builders import poll, raw_trips, reading_pages, station, station_pages, trip, weather_polls
 from tests.support import assert_rows, rows_of
 
 HOURS = ["2025-10-01T00:00", "2025-10-01T01:00", "2025-10-01T02:00"]
@@ -22,6 +23,7 @@ def test_only_a_payload_that_is_exactly_one_json_value_is_read(table):
     # These payloads are corrupted on purpose.
     broken = [sound[:-1], sound[:-2], sound + "}", sound + "]", sound + " x", f"{sound},{sound}", f"[{sound}]"]
     broken += ["{'values': [1]}", '{"other": NaN, "values": [1]}', "<html></html>", "", None]
+    broken += [sound + '],"x":[2', sound + "]} x", '{}],"content":[{},' + sound, sound + ',{"_seal":"1"}]}']
     pages = table("payload string", [f" {sound}\n"], *([payload] for payload in broken))
     assert rows_of(with_document(pages, "struct<values: array<int>>"), "document.values") == [([1, 2],)]
     assert with_document(pages, "struct<values: array<int>>", keep_unreadable=True).count() == len(broken) + 1
@@ -134,3 +136,12 @@ def test_sample_rows_are_repeatable_and_their_null_fares_fail_only_the_strict_su
     assert_rows(sample, sample_taxi_fact(spark, rows=200, null_fares=5))
     failures = run_suites(sample, [SERVICE_SUITE, DECLARATIVE_SUITE]).where("NOT passed")
     assert rows_of(failures, "check_name", "unexpected_count") == [("values_between(avg_fare)", 5)]
+
+
+@pytest.mark.parametrize("stored_type", ["bigint", "double"])
+def test_trip_files_may_have_any_numeric_types(spark, tmp_path, stored_type):
+    trips = raw_trips(trip(passenger_count=3))
+    delivered = trips.withColumn("passenger_count", trips.passenger_count.cast(stored_type))
+    delivered.write.parquet(str(tmp_path / TRIPS.name))
+    read = TRIPS.read(spark, str(tmp_path))
+    assert (read.dtypes, read.collect()) == (trips.dtypes, trips.collect())

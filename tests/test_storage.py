@@ -3,20 +3,19 @@ from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
 from citylake.operators.series import TimeRange, points, record_samples
-from citylake.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from citylake.storage import merging
+from citylake.scratch import CHECKPOINT_SETTING, Iteration, materialize, scratch_folder
 from citylake.storage.documents import write_documents
-from citylake.storage.files import Location
 from citylake.storage.merging import MergedTable
 from citylake.storage.series_store import SeriesTags
 from citylake.storage.warehouse import GOLD
 from tests.builders import NOON, gauge, weather_records
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, stopped_at_rename
 
 COUNTS = "key string, total bigint, part int"
 
@@ -28,7 +27,7 @@ def counts(folder):
     def add_up(rows):
         return rows.groupBy("key", "part").agg(F.sum("total").alias("total"))
 
-    return MergedTable(folder / "counts", COUNTS, "part", add_up)
+    return MergedTable(folder / "counts", COUNTS, ["part"], add_up)
 
 
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])
@@ -41,6 +40,20 @@ def test_replacing_a_table_replaces_its_rows_and_schema(warehouse, table, table_
     assert stored.isEmpty()
 
 
+@pytest.mark.parametrize(("rename", "stored"), [(1, "old"), (2, "new"), (3, "new")])
+def test_a_replacement_that_was_stopped_leaves_one_whole_table(warehouse, table, rename, stored):
+    warehouse.replace(GOLD, "T", table("a string", ["old"]))
+    with stopped_at_rename(rename):
+        warehouse.replace(GOLD, "T", table("a string", ["new"]))
+    assert rows_of(warehouse.read(GOLD, "T")) == [(stored,)]
+
+
+def test_an_iteration_keeps_only_its_last_two_steps(spark):
+    steps = Iteration("numbers")
+    files = [steps.advance(spark.range(1)).inputFiles()[0] for _ in range(3)]
+    assert [Path(file.removeprefix("file:")).exists() for file in files] == [False, True, True]
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -66,31 +79,19 @@ def test_a_merge_updates_and_inserts_once_and_rewrites_only_what_it_touches(coun
     assert untouched == [file for file in counts.read().inputFiles() if "part=2" in file]
 
 
-@pytest.mark.parametrize("stop", ["while staging", "while publishing", "before the receipt"])
-def test_a_merge_that_was_stopped_loses_and_doubles_nothing(counts, table, monkeypatch, stop):
-    counts.merge(table(COUNTS, ("a", 1, 1), ("b", 1, 1)), "first")
-    write_text, replace_partitions = Location.write_text, merging.replace_partitions
-
-    def write_text_or_stop(location, text):
-        if ("_READY" in location.path) == (stop == "while staging"):
-            raise InterruptedError
-        write_text(location, text)
-
-    def publish_a_part(rows, *arguments):
-        replace_partitions(rows.where("key = 'a'"), *arguments)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Location, "write_text", write_text_or_stop)
-        if stop == "while publishing":
-            patch.setattr(merging, "replace_partitions", publish_a_part)
-        counts.merge(table(COUNTS, ("a", 10, 1)), "second")
+@pytest.mark.parametrize("rename", [1, 2, 3, 4, 6])
+def test_a_merge_that_was_stopped_loses_and_doubles_nothing(counts, table, rename):
+    counts.merge(table(COUNTS, ("a", 1, 1), ("b", 1, 1), ("c", 1, 2)), "first")
+    second = table(COUNTS, ("a", 10, 1), ("c", 10, 2))
+    with stopped_at_rename(rename):
+        counts.merge(second, "second")
 
     counts.merge(table(COUNTS, ("a", 100, 1)), "third")
-    counts.merge(table(COUNTS, ("a", 10, 1)), "second")
-    assert_rows(counts.read(), [("a", 111, 1), ("b", 1, 1)])
+    counts.merge(second, "second")
+    assert_rows(counts.read(), [("a", 111, 1), ("b", 1, 1), ("c", 11, 2)])
 
 
-def test_a_table_from_a_full_load_is_not_merged_into(counts, table):
+def test_a_table_of_another_layout_is_not_merged_into(counts, table):
     table(COUNTS, ("a", 1, 1)).write.parquet(counts.location.path)
     with pytest.raises(FileExistsError):
         counts.merge(table(COUNTS, ("a", 1, 1)), "first")
@@ -106,12 +107,30 @@ def test_an_older_or_replayed_write_overwrites_nothing(store):
     )
 
 
+def test_an_upsert_writes_only_its_own_rows_and_compacting_changes_no_result(spark, store):
+    store.upsert(record_samples(weather_records(*(gauge(n, NOON, 1.0, location=f"L{n}") for n in range(50)))))
+    before = set(store.read().inputFiles())
+    store.upsert(record_samples(weather_records(gauge(99, NOON, 2.0, location="L7"))))
+    after, samples = set(store.read().inputFiles()), rows_of(store.read())
+    assert before < after
+    assert spark.read.parquet(*map(unquote, after - before)).count() == 1
+
+    assert store.log.compact() == []
+    with stopped_at_rename(3):
+        store.log.compact(min_files=2)
+    assert_rows(store.read(), samples)
+    assert store.log.compact(min_files=2) == ["20251015"]
+    assert_rows(store.read(), samples)
+    assert spark.read.parquet(store.location.path).count() == 50
+
+
 def test_feeds_under_one_root_are_told_apart_by_their_tags(spark, store):
     other = replace(store, tags=SeriesTags("roof", "Port A/B", "manual"))
     store.upsert(record_samples(weather_records(gauge(1, NOON, 10.0))))
     other.upsert(record_samples(weather_records(gauge(3, NOON, 20.0))))
     other.upsert(record_samples(weather_records(gauge(2, NOON, 15.0))))
-    assert rows_of(store.read(), "temperature_c") == [(10.0,)]
+    assert [rows_of(feed.read(), "temperature_c") for feed in (store, other)] == [[(10.0,)], [(20.0,)]]
+    other.log.compact(min_files=2)
     assert_rows(
         spark.read.parquet(store.root.path).select("measurement", "city", "source", "temperature_c"),
         [("city_weather", "New York", "gauges", 10.0), ("roof", "Port A/B", "manual", 20.0)],

@@ -4,14 +4,17 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from citylake.jobs.air import load_air_fact, merged_air_fact
 from citylake.jobs.deliveries import merge_trips, merged_taxi_fact
 from citylake.operators.series import points
-from citylake.sources.inputs import WEATHER_RECORDS
+from citylake.sources.air import daily_readings
+from citylake.sources.inputs import WEATHER_FEED
 from citylake.storage.warehouse import SILVER
 from citylake.streaming import air, trips, weather
+from citylake.streaming.closed_hours import ClosedHours
 from citylake.streaming.landing import RUN_ONCE, Schedule
 from citylake.tables import CLEANED_TRIPS
-from tests.builders import NOON, gauge, poll, raw_trips, reading_pages, trip, weather_polls, weather_records
+from tests.builders import NOON, gauge, poll, raw_trips, reading_pages, records, trip, weather_polls, weather_records
 from tests.support import assert_rows, rows_of
 
 HOUR = timedelta(hours=1)
@@ -58,7 +61,19 @@ def test_later_readings_revive_a_mean_that_was_negative(landing, land, warehouse
     for value, expected in [(-4.0, (None, None)), (10.0, (Decimal(3), 12))]:
         land(reading_pages((1, {"2025-08-01": value})))
         air.stream_air_quality(landing, sensors, warehouse, RUN_ONCE).awaitTermination()
-        assert rows_of(air.merged_air_fact(warehouse).read(), "pm25", "aqi") == [expected]
+        assert rows_of(merged_air_fact(warehouse).read(), "pm25", "aqi") == [expected]
+
+
+def test_one_stations_readings_join_a_full_load_and_leave_other_buckets_alone(landing, land, warehouse, table):
+    schema = "sensor_id bigint, location_id bigint, taxi_zone_id bigint, parameter string"
+    sensors = table(schema, *((n, n, 4, "pm25") for n in range(30)))
+    history = daily_readings(reading_pages(*((n, {"2025-08-01": 2.0}) for n in range(30))))
+    before = set(load_air_fact(history, sensors, warehouse).inputFiles())
+    land(reading_pages((7, {"2025-08-01": 4.0})))
+    air.stream_air_quality(landing, sensors, warehouse, RUN_ONCE).awaitTermination()
+    fact = merged_air_fact(warehouse).read()
+    assert_rows(fact.select("location_id", "pm25"), [(n, Decimal(3 if n == 7 else 2)) for n in range(30)])
+    assert len(before & set(fact.inputFiles())) == warehouse.station_buckets - 1
 
 
 def test_a_running_poll_stream_logs_each_run_and_ignores_a_late_older_poll(spark, landing, land, store, folder):
@@ -96,12 +111,23 @@ def test_neither_a_late_point_nor_a_forecast_displaces_the_latest_reading(landin
     assert_rows(
         latest.select("field", "value", "is_current"), [("temperature_c", 10.0, True), ("humidity_pct", 60.0, False)]
     )
-
-
-def test_an_append_only_feed_sends_each_hour_once_it_has_closed(spark, landing, land, folder):
-    start = datetime(2025, 3, 9, 2)
-    land(weather_records(gauge(1, start, 1.0), gauge(2, start + HOUR / 2, 3.0), gauge(3, start + 5 * HOUR, 9.0)))
-    means = weather.closed_hourly_means(spark.readStream.schema(WEATHER_RECORDS.schema).parquet(landing), "2 hours")
-    writer = means.writeStream.trigger(availableNow=True).option("checkpointLocation", (folder / "checkpoint").path)
-    writer.start((folder / "means").path).awaitTermination()
-    assert_rows(spark.read.parquet((folder / "means").path), [("Pier", "temperature_c", start + HOUR, 2, 2.0)])
+    later = weather.read_latest_readings(folder / "last", NOON + HOUR)
+    assert_rows(later.where("is_current").select("field", "value"), [("temperature_c", 99.0)])
+
+
+def test_an_append_only_feed_sends_each_hour_once_and_accounts_for_the_rest(landing, land, folder):
+    # The first hour does not exist in the session's time zone.
+    start, hours = datetime(2025, 3, 9, 2), ClosedHours(folder / "hours", 2 * HOUR)
+
+    def deliver(*arrived):
+        rows = ({**gauge(0, start + at * HOUR, value), "received_at": start + got * HOUR} for at, got, value in arrived)
+        land(records(WEATHER_FEED.schema, *rows))
+        for query in (hours.send_means(landing, RUN_ONCE), hours.keep_rejected(landing, RUN_ONCE)):
+            query.awaitTermination()
+        return sorted(((end - start) / HOUR, *rest) for _, _, end, *rest in hours.account().collect())
+
+    assert hours.account().isEmpty()
+    first = deliver((0, 0, 1.0), (900, 1, 7.0), (2.4, 2.4, 5.0))
+    assert first == [(1, "open", 1, 1.0), (3, "open", 1, 5.0), (901, "rejected", 1, 7.0)]
+    second = deliver((0.5, 2.5, 3.0), (0.25, 2.5, 8.0), (3, 3, 9.0), (9, 9, None))
+    assert second == [(1, "rejected", 1, 8.0), (1, "sent", 2, 2.0), first[1], (4, "open", 1, 9.0), first[2]]
