@@ -166,7 +166,8 @@ def _probe(section: int, band: Band) -> Probe:
     return Probe(
         {"section": section, **description},
         observed=F.expr(f"double({band.figure})") if band.figure else None,
-        extremes_of=F.col(band.every) if band.every else None,
+        extremes_of=F.col(f"{band.every}_min") if band.every else None,
+        maximum_of=F.col(f"{band.every}_max") if band.every else None,
     )
 
 

@@ -149,7 +149,8 @@ def test_the_audit_reports_every_check_when_tables_and_columns_are_missing(spark
     assert found[3, "DimFX.usd_eur_rate"] == (None, "WARN", True)
     assert found[4, "FactTaxiDaily.date_key"] == (True, "OK", True)
     assert found[5, "date_coverage"] == (True, "OK", False)
-    assert found[5, "zone_overlap"] == found[4, "FactAirQualityDaily.date_key"] == (None, "WARN", True)
+    assert found[5, "zone_overlap"] == (None, "WARN", True)
+    assert found[4, "FactAirQualityDaily.date_key"] == (None, "WARN", False)
     assert found[5, "aqi_accuracy"] == (None, "WARN", False)
     assert found[6, "gdp_2023"] == (None, "WARN", False)
 
