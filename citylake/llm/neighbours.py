@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from citylake.frames import local_table
 from citylake.llm.arrays import offsets_of, ranges
-from citylake.llm.corpus import broadcast
+from citylake.llm.corpus import broadcast, lot
 from citylake.scratch import materialize
 
 SAMPLE_PER_PIVOT = 4
@@ -70,9 +70,11 @@ class PermutationIndex:
         counts as filled up with zeros. An id with several vectors is as near as the nearest of them.
         """
         usable = _usable(vectors)
-        count, width = usable.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+        widest = F.coalesce(F.max(F.size("embedding")), F.lit(1))
+        count, width, lowest_lot = usable.agg(F.count("*"), widest, F.zeroifnull(F.min(lot("vec_id")))).first()
         sample_rows = min(SAMPLE_PER_PIVOT * pivots, math.ceil(_MAX_SAMPLE_COMPONENTS / width))
-        sample = usable.orderBy(F.xxhash64("vec_id"), "embedding").limit(sample_rows).toArrow()
+        thinned = usable.where(lot("vec_id") <= max(sample_rows / max(count, 1), lowest_lot))
+        sample = thinned.orderBy(lot("vec_id"), "embedding").limit(sample_rows).toArrow()
         chosen = _spread_out(_unit_rows(sample["embedding"], width), pivots)
         depth, shard_count = min(depth, len(chosen)), math.ceil(count / shard_rows)
         by_shard = _with_orders(usable.distinct(), chosen, depth).groupBy(_part_of("vec_id", max(shard_count, 1)))
