@@ -63,8 +63,9 @@ class _Element(NamedTuple):
 def tokens_of(page: str) -> list[Token]:
     """The block-level tags and the blocks of a page, without scripts, styles, comments and the text of its furniture.
 
-    Furniture is what a tag, class, id or role marks as a menu, advert, notice, form or the like. If that leaves no
-    text, the page is read again in case an article is merely wrapped in some.
+    Furniture is what a tag, class, id or role marks as a menu, advert, notice, form or the like; of an article's own
+    header, the title stays. If that leaves no text, the page is read again in case an article is merely wrapped in
+    some.
     """
     reader = _Reader(page, trust_articles=False)
     if not any(kind == WORDS for kind, _, _ in reader.found):
@@ -123,9 +124,10 @@ class _Reader:
         if name in _ENDED_BY_THEIR_LIKE and self._open[-1].name == name:
             self._leave(name)
         parent, role = self._open[-1], _role(name, attributes)
+        is_title = name == "h1" and parent.name == "header" and parent.article and not self._open[-2].is_furniture
         element = _Element(
             name,
-            role == "furniture" or (parent.is_furniture and role not in self._trusted),
+            role == "furniture" or (parent.is_furniture and role not in self._trusted and not is_title),
             parent.is_link or (name == "a" and "href" in attributes.lower()),
             parent.article or (number if role == "article" else 0),
             parent.main or (number if role == "main" else 0),

@@ -26,7 +26,7 @@ from citylake.llm.corpus import broadcast, lot
 from citylake.scratch import materialize
 
 SAMPLE_PER_PIVOT = 4
-# Bounds the sample on the driver, and with it the broadcast pivots, at 128 MB.
+# Bounds the gathered sample, and with it the broadcast pivots, at 128 MB.
 _MAX_SAMPLE_COMPONENTS = 2**24
 _ROWS_AT_ONCE = 1024
 _FOUND_SCHEMA = "query_id long, vec_id long, score double"

@@ -29,6 +29,7 @@ CASES = {
     </div><div><div>Imprint and terms</div></div>""": f"Title\n{LONG}\nOk.",
     f"<BODY class=sidebar><FORM><nav>Menu</nav><ARTICLE><P>{LONG}</ARTICLE></FORM>": LONG,
     f"<article>{f'<p>{LONG}' * 5000}": "\n".join([LONG] * 5000),
+    f"<article><header><h1>Title</h1><p>By someone</header><p>{LONG}": f"Title\n{LONG}",
     "<nav>Menu</nav><article></article><footer>End</footer>": "",
     "plain\n text <unclosed a='": "plain text",
     "": "",
