@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citylake.concurrency import run_concurrently
 from citylake.frames import local_table, union_all
 from citylake.functions.dates import date_key
 from citylake.jobs import deliveries, ingest
@@ -125,13 +126,17 @@ def refresh_warehouse(
     country: str | None = None,
     station_buckets: int = STATION_BUCKETS,
 ) -> DataFrame:
-    """Run the three phases in order and verify the air fact by reading it back. Returns one row per table written."""
+    """Run the three phases and verify the air fact by reading it back. Returns one row per table written.
+
+    The air tables need nothing from the first two phases, so they are built at the same time.
+    """
     warehouse = Warehouse(spark, output_root, format, station_buckets)
-    phases = [
-        bronze_to_silver(input_root, warehouse, currency, country),
-        silver_to_gold(warehouse),
-        air_quality_to_gold(input_root, warehouse),
-    ]
+    chains = {
+        "trips": lambda: [bronze_to_silver(input_root, warehouse, currency, country), silver_to_gold(warehouse)],
+        "air": lambda: [air_quality_to_gold(input_root, warehouse)],
+    }
+    loaded = run_concurrently(spark, lambda chain: chains[chain](), chains)
+    phases = loaded["trips"] + loaded["air"]
     report = [
         (phase, table, count, *(_verify_air_fact(warehouse) if table == FACT_AIR else (None, None)))
         for phase, counts in enumerate(phases, start=1)
