@@ -264,10 +264,10 @@ def _connect(links: DataFrame) -> DataFrame:
     """Connected components, after each task has resolved a bounded share of the links by itself to save joins."""
     stored = materialize(links, "links")
     shares = stored.coalesce(stored.count() // _LINKS_AT_ONCE + 1)
-    return connected_components(materialize(shares.mapInArrow(_contract, _LINK_SCHEMA), "stars"))
+    return connected_components(materialize(shares.mapInArrow(_to_stars, _LINK_SCHEMA), "stars"))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace links by as many or fewer that connect the same, each leading straight to the lowest id in reach."""
     links = (link for batch in batches for link in zip(*batch.to_pydict().values(), strict=True))
     for some in batched(links, _LINKS_AT_ONCE):
