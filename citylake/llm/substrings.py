@@ -13,13 +13,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylake.llm.arrays import chunks, flat_bytes, mix, run_starts
+from citylake.llm.arrays import byte_slices, chunks, flat_bytes, mix, offsets_of, run_starts
 from citylake.llm.corpus import identified_texts
 from citylake.llm.words import Words, sequence_hashes
 from citylake.session import task_slots
@@ -54,7 +56,7 @@ def remove_repeated_passages(
         texts = texts.withColumn("version", F.lit(0).cast("long"))
     named = texts.where(F.isnotnull("doc_id"))
     layout = _plan_buckets(named, size or 0, window_words, minimiser_words, bucket_bytes)
-    parcels = named.mapInArrow(layout.send, "bucket long, parcel binary")
+    parcels = named.mapInArrow(layout.send, "bucket long, places binary, packed binary")
     spans = parcels.groupBy("bucket").applyInArrow(lambda bucket: layout.find_repeats(bucket), _SPAN_SCHEMA)
     per_text = spans.groupBy("doc_id", "version").agg(F.expr("sort_array(collect_set(array(start, end))) AS spans"))
     return texts.join(per_text, ["doc_id", "version"], "left").mapInArrow(_cut_out, _RESULT_SCHEMA)
@@ -71,6 +73,16 @@ def _plan_buckets(texts: DataFrame, size: int, window: int, minimiser: int, buck
     return replace(layout, crowded=np.array([bucket for (bucket,) in crowded.collect()], np.int64))
 
 
+class _Places(NamedTuple):
+    """For each string: its document, its first word there, its number of words, and whether it is known to repeat."""
+
+    doc_ids: np.ndarray
+    versions: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    settled: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Layout:
     """Where windows go. Those of a ``crowded`` bucket are dealt over all buckets by a hash of the whole window."""
@@ -111,55 +123,49 @@ class _Layout:
         A string that an earlier document of the same chunk has too is settled here. Only its place is sent, and to a
         bucket chosen by its document, so that copies do not gather anywhere.
         """
+        compress = zstandard.ZstdCompressor().compress
         for chunk in chunks(batches, limit=_SENT_TOGETHER_BYTES):
             words = Words.split(chunk["text"]).single_spaced()
             firsts, lengths, buckets = self._strings(words)
-            owners, packed = words.owners(firsts), words.phrases(firsts, lengths)
-            doc_ids = chunk["doc_id"].to_numpy()[owners]
-            settled = _seen_earlier(packed, doc_ids)
+            owners = words.owners(firsts)
+            doc_ids, versions = (chunk[name].to_numpy()[owners] for name in ("doc_id", "version"))
+            settled = _seen_earlier(words.phrases(firsts, lengths), doc_ids)
             buckets[settled] = self._bucket_of(doc_ids[settled].view(np.uint64))
             order = np.argsort(buckets, kind="stable")
-            strings = pa.record_batch(
+            places = np.stack(_Places(doc_ids, versions, firsts - words.offsets[owners], lengths, settled))[:, order]
+            stops = np.where(settled, words.starts[firsts], words.ends[firsts + lengths - 1] + 1)
+            packed, bounds = flat_bytes(byte_slices(words.data, words.starts[firsts][order], stops[order]))
+            heads = run_starts(buckets[order])
+            parcels = list(pairwise([*heads.tolist(), len(order)]))
+            yield pa.record_batch(
                 {
-                    "doc_id": doc_ids[order],
-                    "version": chunk["version"].take(owners[order]),
-                    "start": (firsts - words.offsets[owners])[order].astype(np.int32),
-                    "length": lengths[order].astype(np.int32),
-                    "packed": packed.take(pa.array(order, mask=settled[order])),
+                    "bucket": buckets[order[heads]],
+                    "places": pa.array([compress(places[:, a:b].tobytes()) for a, b in parcels], pa.binary()),
+                    "packed": pa.array([compress(packed[bounds[a] : bounds[b]]) for a, b in parcels], pa.binary()),
                 }
             )
-            heads = run_starts(buckets[order])
-            parcels = [_seal(strings[start:stop]) for start, stop in pairwise([*heads, len(order)])]
-            yield pa.record_batch({"bucket": buckets[order[heads]], "parcel": pa.array(parcels, pa.binary())})
 
     def find_repeats(self, parcels: pa.Table) -> pa.Table:
         """The spans of a bucket's windows that a document with a smaller id has too.
 
         Sorting by hash sets aside the windows that occur once. The others are compared by their words.
         """
-        strings = pa.concat_tables(pa.ipc.open_stream(parcel.as_buffer()).read_all() for parcel in parcels["parcel"])
-        words = Words.split(strings["packed"])
+        decompress = zstandard.ZstdDecompressor().decompress
+        columns = (np.frombuffer(decompress(blob), np.int64) for blob in parcels["places"].to_pylist())
+        places = _Places(*np.hstack([column.reshape(len(_Places._fields), -1) for column in columns]))
+        packed = Words.split(pa.array(map(decompress, parcels["packed"].to_pylist()), pa.large_binary()))
+        words = replace(packed, offsets=offsets_of(np.where(places.settled, 0, places.lengths)))
         starts = words.window_starts(self.window)
         shared = starts[_occurs_again(sequence_hashes(words.hashes(), self.window)[starts])]
-        doc_ids = strings["doc_id"].to_numpy()
-        repeats = shared[_seen_earlier(words.phrases(shared, self.window), doc_ids[words.owners(shared)])]
+        repeats = shared[_seen_earlier(words.phrases(shared, self.window), places.doc_ids[words.owners(shared)])]
         owners = words.owners(repeats)
         heads = run_starts(owners, repeats - np.arange(len(repeats)))
-        settled = np.flatnonzero(words.counts == 0)
+        settled = np.flatnonzero(places.settled)
         rows = np.concatenate([owners[heads], settled])
         skipped = np.concatenate([repeats[heads] - words.offsets[owners[heads]], np.zeros_like(settled)])
-        lengths = np.diff(heads, append=len(repeats)) + self.window - 1
-        start = strings["start"].to_numpy()[rows] + skipped
-        end = start + np.concatenate([lengths, strings["length"].to_numpy()[settled]])
-        return pa.table({"doc_id": doc_ids[rows], "version": strings["version"].take(rows), "start": start, "end": end})
-
-
-def _seal(strings: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
-    with pa.ipc.new_stream(sink, strings.schema, options=options) as writer:
-        writer.write_batch(strings)
-    return sink.getvalue().to_pybytes()
+        start = places.starts[rows] + skipped
+        end = start + np.concatenate([np.diff(heads, append=len(repeats)) + self.window - 1, places.lengths[settled]])
+        return pa.table({"doc_id": places.doc_ids[rows], "version": places.versions[rows], "start": start, "end": end})
 
 
 def _occurs_again(hashes: np.ndarray) -> np.ndarray:
