@@ -14,6 +14,7 @@ CHUNK_BYTES = 2**20
 _ROW_BYTES = 256
 
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
+_VARINT_LIMITS = np.array([2**bits for bits in range(7, 64, 7)], np.uint64)
 
 
 def chunks(
@@ -71,6 +72,22 @@ def split_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def to_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit numbers in as few bytes as each needs, seven bits to a byte, and the offsets between the numbers."""
+    unsigned = values.view(np.uint64)
+    lengths = np.searchsorted(_VARINT_LIMITS, unsigned, "right") + 1
+    data = (np.repeat(unsigned, lengths) >> (7 * ranges(0, lengths)).view(np.uint64)).astype(np.uint8) | 0x80
+    offsets = offsets_of(lengths)
+    data[offsets[1:] - 1] &= 0x7F
+    return data, offsets
+
+
+def from_varints(data: np.ndarray) -> np.ndarray:
+    """The signed numbers that ``to_varints`` gave these bytes for."""
+    offsets = np.append(0, np.flatnonzero(data < 0x80) + 1)
+    return np.add.reduceat((data & 0x7F).astype(np.int64) << 7 * ranges(0, np.diff(offsets)), offsets[:-1])
+
+
 def byte_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
     """A copy of each ``data[start:end]``. Slices may overlap, because what lies between two of them is never read."""
     bounds = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])

@@ -12,16 +12,25 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citylake.llm.arrays import byte_slices, chunks, flat_bytes, mix, offsets_of, run_starts
+from citylake.llm.arrays import (
+    byte_slices,
+    chunks,
+    flat_bytes,
+    from_varints,
+    mix,
+    offsets_of,
+    run_starts,
+    split_bytes,
+    to_varints,
+)
+from citylake.llm.compression import TextCodec
 from citylake.llm.corpus import identified_texts
 from citylake.llm.words import Words, sequence_hashes
 from citylake.session import task_slots
@@ -67,7 +76,7 @@ def _plan_buckets(texts: DataFrame, size: int, window: int, minimiser: int, buck
     windows_per_string = (window - minimiser + 2) / 2
     sent_bytes = size * (windows_per_string + window - 1) / windows_per_string
     buckets = max(math.ceil(sent_bytes / bucket_bytes), _BUCKETS_PER_SLOT * task_slots(texts.sparkSession))
-    layout = _Layout(window, minimiser, buckets, crowded=np.empty(0, np.int64))
+    layout = _Layout(window, minimiser, buckets, TextCodec.fit(texts, size), crowded=np.empty(0, np.int64))
     loads = texts.select("text").mapInArrow(layout.measure, "bucket long, bytes long").groupBy("bucket").sum("bytes")
     crowded = loads.where(F.col("sum(bytes)") > _CROWDED_FACTOR * sent_bytes / buckets).select("bucket")
     return replace(layout, crowded=np.array([bucket for (bucket,) in crowded.collect()], np.int64))
@@ -90,6 +99,7 @@ class _Layout:
     window: int
     minimiser: int
     buckets: int
+    codec: TextCodec
     crowded: np.ndarray
 
     def _bucket_of(self, keys: np.ndarray) -> np.ndarray:
@@ -108,22 +118,23 @@ class _Layout:
         return starts[heads], np.diff(heads, append=len(starts)) + self.window - 1, self._bucket_of(keys[heads])
 
     def measure(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes that a task's texts put into each bucket."""
-        loads = np.zeros(self.buckets, np.int64)
+        """The bytes that each chunk of texts puts into each bucket."""
         for chunk in chunks(batches):
             words = Words.split(chunk["text"])
             firsts, lengths, buckets = self._strings(words)
-            np.add.at(loads, buckets, words.ends[firsts + lengths - 1] - words.starts[firsts])
-        used = np.flatnonzero(loads)
-        yield pa.record_batch({"bucket": used, "bytes": loads[used]})
+            used, slots = np.unique(buckets, return_inverse=True)
+            loads = np.bincount(slots, words.ends[firsts + lengths - 1] - words.starts[firsts])
+            yield pa.record_batch({"bucket": used, "bytes": loads.astype(np.int64)})
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut texts into strings, and compress those for the same bucket into one parcel.
 
+        The more buckets there are, the fewer strings share a parcel, so neither they nor their places rely on one
+        another to be small.
+
         A string that an earlier document of the same chunk has too is settled here. Only its place is sent, and to a
         bucket chosen by its document, so that copies do not gather anywhere.
         """
-        compress = zstandard.ZstdCompressor().compress
         for chunk in chunks(batches, limit=_SENT_TOGETHER_BYTES):
             words = Words.split(chunk["text"]).single_spaced()
             firsts, lengths, buckets = self._strings(words)
@@ -132,16 +143,16 @@ class _Layout:
             settled = _seen_earlier(words.phrases(firsts, lengths), doc_ids)
             buckets[settled] = self._bucket_of(doc_ids[settled].view(np.uint64))
             order = np.argsort(buckets, kind="stable")
-            places = np.stack(_Places(doc_ids, versions, firsts - words.offsets[owners], lengths, settled))[:, order]
+            places = np.column_stack(_Places(doc_ids, versions, firsts - words.offsets[owners], lengths, settled))
+            numbers, number_bounds = to_varints(places[order].ravel())
             stops = np.where(settled, words.starts[firsts], words.ends[firsts + lengths - 1] + 1)
-            packed, bounds = flat_bytes(byte_slices(words.data, words.starts[firsts][order], stops[order]))
-            heads = run_starts(buckets[order])
-            parcels = list(pairwise([*heads.tolist(), len(order)]))
+            strings, bounds = flat_bytes(byte_slices(words.data, words.starts[firsts][order], stops[order]))
+            cuts = np.append(run_starts(buckets[order]), len(order))
             yield pa.record_batch(
                 {
-                    "bucket": buckets[order[heads]],
-                    "places": pa.array([compress(places[:, a:b].tobytes()) for a, b in parcels], pa.binary()),
-                    "packed": pa.array([compress(packed[bounds[a] : bounds[b]]) for a, b in parcels], pa.binary()),
+                    "bucket": buckets[order[cuts[:-1]]],
+                    "places": split_bytes(numbers, number_bounds[cuts * len(_Places._fields)]).cast(pa.binary()),
+                    "packed": self.codec.compress(split_bytes(strings, bounds[cuts])),
                 }
             )
 
@@ -150,10 +161,8 @@ class _Layout:
 
         Sorting by hash sets aside the windows that occur once. The others are compared by their words.
         """
-        decompress = zstandard.ZstdDecompressor().decompress
-        columns = (np.frombuffer(decompress(blob), np.int64) for blob in parcels["places"].to_pylist())
-        places = _Places(*np.hstack([column.reshape(len(_Places._fields), -1) for column in columns]))
-        packed = Words.split(pa.array(map(decompress, parcels["packed"].to_pylist()), pa.large_binary()))
+        places = _Places(*from_varints(flat_bytes(parcels["places"])[0]).reshape(-1, len(_Places._fields)).T)
+        packed = Words.split(self.codec.decompress(parcels["packed"]))
         words = replace(packed, offsets=offsets_of(np.where(places.settled, 0, places.lengths)))
         starts = words.window_starts(self.window)
         shared = starts[_occurs_again(sequence_hashes(words.hashes(), self.window)[starts])]
