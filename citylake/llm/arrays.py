@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,13 @@ def chunks(
     """The same rows in batches of at most ``limit`` bytes of the column, plus one row. No text is ever cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-        for start, stop in pairwise([*run_starts(offsets_of(sizes)[:-1] // limit), len(batch)]):
-            yield batch.slice(start, stop - start)
+        for part in portions(sizes, limit):
+            yield batch[part]
+
+
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive slices that cover all sizes, each adding up to less than ``limit`` without its last one."""
+    return starmap(slice, pairwise([*run_starts(offsets_of(sizes)[:-1] // limit).tolist(), len(sizes)]))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

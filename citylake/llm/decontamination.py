@@ -3,6 +3,9 @@
 An item that may differ by k words is split into k + 1 pieces. However the k edits fall, one piece is untouched, so
 every match lies around an exact hit of a piece. Only there is the distance computed, with the algorithm of Myers, 'A
 Fast Bit-Vector Algorithm for Approximate String Matching Based on Dynamic Programming' (1999). No match is missed.
+
+Items made from one template share pieces, so a common phrase can hit thousands of them. Hits are therefore handled a
+bounded number at a time, and a stretch with too few of an item's words to be within its budget is not verified.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citylake.frames import union_all
-from citylake.llm.arrays import chunks, ranges, run_starts
+from citylake.llm.arrays import GOLDEN_GAMMA, chunks, offsets_of, portions, ranges, run_starts
 from citylake.llm.corpus import broadcast, identified_texts, whole_text, without_rows
 from citylake.llm.words import Words, sequence_hashes
 from citylake.scratch import materialize
@@ -30,6 +33,9 @@ ERROR_RATE = 0.2
 BLOCK_BYTES = 16 * 2**20
 
 _FILTER_BITS = 22
+_SLOTS_PER_WORD = 8
+_HITS_AT_ONCE = 2**18
+_WORDS_AT_ONCE = 2**18
 _MATCH_COLUMNS = ("doc_id", "version", "item_id", "item_words", "distance", "end_word")
 
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -140,6 +146,8 @@ class _PieceIndex:
         self.piece_hashes, self.piece_items, self.piece_starts = hashes[order], item[order], starts[order]
         self.may_be_piece = np.zeros(2**_FILTER_BITS, bool)
         self.may_be_piece[_filter_slot(hashes)] = True
+        self.may_be_in_item = np.zeros(_SLOTS_PER_WORD * len(self.words) + 1, bool)
+        self.may_be_in_item[self._word_slot(np.repeat(np.arange(len(items)), self.sizes), self.words)] = True
 
     def search(self, chunk: pa.RecordBatch) -> pa.RecordBatch:
         """The matches in a chunk of documents."""
@@ -156,24 +164,41 @@ class _PieceIndex:
         names = [chunk["doc_id"].take(rows), chunk["version"].take(rows), self.item_ids.take(items)]
         return pa.record_batch([*names, self.sizes[items], distances, ends], list(_MATCH_COLUMNS))
 
-    def _hits(self, word_hashes: np.ndarray) -> np.ndarray:
-        """Two rows: every word at which a piece starts, and that piece."""
-        hits = [np.empty((2, 0), np.int64)]
+    def _hits(self, word_hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every word at which a piece starts, and that piece, in portions of bounded size."""
+        found = [np.empty((3, 0), np.int64)]
         for length in self.lengths:
             hashes = sequence_hashes(word_hashes, length)
             places = np.flatnonzero(self.may_be_piece[_filter_slot(hashes)])
             firsts = np.searchsorted(self.piece_hashes, hashes[places])
-            counts = np.searchsorted(self.piece_hashes, hashes[places], "right") - firsts
-            hits.append([np.repeat(places, counts), ranges(firsts, counts)])
-        return np.concatenate(hits, axis=1)
-
-    def _stretches(self, words: Words, word_hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """The row, item and words of each stretch that may hold a match. Overlapping stretches are joined."""
-        places, pieces = self._hits(word_hashes)
-        hits = np.stack([places - self.piece_starts[pieces], self.piece_items[pieces], words.owners(places)])
-        origins, items, rows = hits[:, np.lexsort(hits)]
-        starts = np.maximum(origins - self.budgets[items], words.offsets[rows])
-        stops = np.minimum(origins + self.sizes[items] + self.budgets[items], words.offsets[rows + 1])
-        heads = run_starts(rows, items, np.cumsum(starts > np.roll(stops, 1)))
-        for first, after in pairwise([*heads, len(rows)]):
-            yield rows[first], items[first], starts[first], stops[after - 1]
+            found.append([places, firsts, np.searchsorted(self.piece_hashes, hashes[places], "right") - firsts])
+        hits = np.concatenate(found, axis=1)
+        places, firsts, counts = hits[:, np.argsort(hits[0])]
+        for part in portions(counts, _HITS_AT_ONCE):
+            yield np.repeat(places[part], counts[part]), ranges(firsts[part], counts[part])
+
+    def _stretches(self, words: Words, word_hashes: np.ndarray) -> Iterator[list[int]]:
+        """The row, item, start and stop of each stretch that may hold a match. Overlapping stretches are joined."""
+        for places, pieces in self._hits(word_hashes):
+            hits = np.stack([places - self.piece_starts[pieces], self.piece_items[pieces], words.owners(places)])
+            origins, items, rows = hits[:, np.lexsort(hits)]
+            starts = np.maximum(origins - self.budgets[items], words.offsets[rows])
+            stops = np.minimum(origins + self.sizes[items] + self.budgets[items], words.offsets[rows + 1])
+            heads = run_starts(rows, items, np.cumsum(starts > np.roll(stops, 1)))
+            joined = np.stack([rows[heads], items[heads], starts[heads], np.maximum.reduceat(stops, heads)])
+            yield from joined.T[self._has_enough_words(word_hashes, *joined[1:])].tolist()
+
+    def _has_enough_words(
+        self, word_hashes: np.ndarray, items: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> np.ndarray:
+        """Whether each stretch has as many words of its item as the budget leaves untouched. It may count too many."""
+        lengths, common = stops - starts, np.zeros(len(items), np.int64)
+        for part in portions(lengths, _WORDS_AT_ONCE):
+            stretches = word_hashes[ranges(starts[part], lengths[part])]
+            known = self.may_be_in_item[self._word_slot(np.repeat(items[part], lengths[part]), stretches)]
+            common[part] = np.add.reduceat(known, offsets_of(lengths[part])[:-1], dtype=np.int64)
+        return common >= self.sizes[items] - self.budgets[items]
+
+    def _word_slot(self, items: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
+        keys = word_hashes + items.view(np.uint64) * GOLDEN_GAMMA
+        return (keys % np.uint64(len(self.may_be_in_item))).view(np.int64)

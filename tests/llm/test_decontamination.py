@@ -60,6 +60,17 @@ def test_case_punctuation_and_layout_hide_nothing_and_odd_rows_match_nothing(doc
     assert_rows(report, [*flagged, (3, False, 0, None), (4, False, 0, None)])
 
 
+def test_a_phrase_that_thousands_of_items_share_flags_only_the_real_leaks(docs, table, prose):
+    opening = "which of the following is true about".split()
+    items = [opening + prose(23) for _ in range(3000)]
+    texts = [prose(40) + opening + prose(40) for _ in range(200)]
+    # One edit in every piece but the first, so that only the shared phrase leads to the item.
+    texts += [["x" if place > 5 and place % 5 == 3 else word for place, word in enumerate(item)] for item in items[:3]]
+    rows, benchmark = docs(*enumerate(map(" ".join, texts))), table(ITEMS, *enumerate(map(" ".join, items)))
+    found = find_benchmark_items(rows.coalesce(1), benchmark, error_rate=0.17)
+    assert_rows(found.select("doc_id", "item_id", "distance"), [(200, 0, 5), (201, 1, 5), (202, 2, 5)])
+
+
 def test_empty_tables(docs, table):
     assert rows_of(contamination_report(docs(), table(ITEMS, (1, "a b")))) == []
     assert_rows(contamination_report(docs((1, "a b")), table(ITEMS)), [(1, False, 0, None)])
