@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from citylake.llm.arrays import chunks
 from citylake.llm.corpus import lot, whole_text
-from citylake.llm.markup import BESIDE, MAIN, TEXT_TAGS, UNDECLARED, WORDS, Token, tokens_of
+from citylake.llm.markup import BESIDE, LINKED_PROSE, MAIN, TEXT_TAGS, UNDECLARED, WORDS, Token, tokens_of
 
 SAMPLE_PAGES = 5000
 
@@ -88,8 +88,9 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """For every row: ``page_id``, ``url`` and the ``text`` of the best region of its whole ``html``.
 
     Blocks are joined in page order by line breaks, with references decoded and white space reduced to single spaces.
-    Furniture and blocks of nothing but links are left out, also inside the region. A null page, or one without such a
-    region, gives an empty text. Repeated rows and nulls in the id or address are kept; other columns are ignored.
+    Furniture and lists of links are left out, also inside the region. A heading or paragraph that is one link stays if
+    it stands between other text. A null page, or one without such a region, gives an empty text. Repeated rows and
+    nulls in the id or address are kept; other columns are ignored.
     """
 
     def main_text(page: str) -> str:
@@ -124,7 +125,9 @@ def _prior(token: Token) -> float:
 
 
 def _text_of(tokens: Iterable[Token]) -> str:
-    return "\n".join(token.text for token in tokens if token.kind == WORDS)
+    blocks = [token for token in tokens if token.kind in (WORDS, LINKED_PROSE)]
+    worded = [place for place, block in enumerate(blocks) if block.kind == WORDS]
+    return "\n".join(block.text for block in blocks[worded[0] : worded[-1] + 1]) if worded else ""
 
 
 def _declared_text(tokens: Iterable[Token]) -> str:

@@ -7,12 +7,14 @@ import re
 from collections import Counter
 from typing import NamedTuple
 
-WORDS, LINKS = "words", "links"
+# A block has words of its own, is a heading or paragraph that is one link, or is any other run of links.
+WORDS, LINKED_PROSE, LINKS = "words", "linked prose", "links"
 # Where a token lies: in or beside the element that the page declares as its main one, or in a page that declares none.
 MAIN, BESIDE, UNDECLARED = "main", "beside", "undeclared"
 
 TEXT_TAGS = frozenset("p br h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd figure figcaption".split())
-_FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog button select svg template object video".split())
+_PROSE_TAGS = ("p", "h2", "h3", "h4", "h5", "h6")
+_FURNITURE_TAGS = frozenset("nav footer aside form menu dialog button select svg template object video".split())
 _LAYOUT_TAGS = frozenset(
     """html head body main article section div center address hr details summary fieldset hgroup
     table caption thead tbody tfoot tr td th nav header footer aside form menu dialog""".split()
@@ -44,7 +46,7 @@ _MAIN_SHARE = 0.2
 
 
 class Token(NamedTuple):
-    """A tag such as ``<p>`` or ``</div>``, or a block of ``size`` words, which are ``LINKS`` if all are linked."""
+    """A tag such as ``<p>`` or ``</div>``, or a block of ``size`` words."""
 
     kind: str
     zone: str
@@ -56,6 +58,7 @@ class _Element(NamedTuple):
     name: str
     is_furniture: bool
     is_link: bool
+    in_article_header: bool
     article: int
     main: int
 
@@ -91,8 +94,8 @@ class _Reader:
     def __init__(self, page: str, trust_articles: bool) -> None:
         self.found: list[tuple[str, _Element, str]] = []
         self._trusted = ("main", "article") if trust_articles else ("main",)
-        self._open, self._open_names = [_Element("", False, False, 0, 0)], Counter()
-        self._parts, self._unlinked = [], 0
+        self._open, self._open_names = [_Element("", False, False, False, 0, 0)], Counter()
+        self._start_block()
         position = 0
         for token in _TOKEN.finditer(page):
             self._add_text(page[position : token.start()])
@@ -104,16 +107,27 @@ class _Reader:
         self._add_text(page[position:])
         self._end_block()
 
+    def _start_block(self) -> None:
+        self._parts, self._links, self._has_linked_text, self._has_own_words = [], 0, False, False
+
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].is_furniture:
             self._parts.append(_decode(text))
-            if not self._open[-1].is_link or self._open_names["h1"]:
-                self._unlinked += any(map(str.isalnum, self._parts[-1]))
+            if self._open[-1].is_link and not self._open_names["h1"]:
+                self._has_linked_text = True
+            else:
+                self._has_own_words |= any(map(str.isalnum, self._parts[-1]))
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.found.append((WORDS if self._unlinked else LINKS, self._open[-1], text))
-        self._parts, self._unlinked = [], 0
+            self.found.append((self._block_kind(), self._open[-1], text))
+        self._start_block()
+
+    def _block_kind(self) -> str:
+        if self._has_own_words or not self._has_linked_text:
+            return WORDS
+        is_prose = any(self._open_names[name] for name in _PROSE_TAGS) and not self._open_names["li"]
+        return LINKED_PROSE if is_prose and self._links == 1 else LINKS
 
     def _open_tag(self, name: str, attributes: str, number: int) -> None:
         is_block = name in TEXT_TAGS or name in _LAYOUT_TAGS
@@ -124,11 +138,14 @@ class _Reader:
         if name in _ENDED_BY_THEIR_LIKE and self._open[-1].name == name:
             self._leave(name)
         parent, role = self._open[-1], _role(name, attributes)
-        is_title = name == "h1" and parent.name == "header" and parent.article and not self._open[-2].is_furniture
+        is_title, is_link = name == "h1" and parent.in_article_header, name == "a" and "href" in attributes.lower()
+        heads_article = role == "header" and bool(parent.article or parent.main) and not parent.is_furniture
+        self._links += is_link
         element = _Element(
             name,
-            role == "furniture" or (parent.is_furniture and role not in self._trusted and not is_title),
-            parent.is_link or (name == "a" and "href" in attributes.lower()),
+            role in ("furniture", "header") or (parent.is_furniture and role not in self._trusted and not is_title),
+            parent.is_link or is_link,
+            heads_article or (parent.in_article_header and role != "furniture"),
             parent.article or (number if role == "article" else 0),
             parent.main or (number if role == "main" else 0),
         )
@@ -153,19 +170,20 @@ class _Reader:
 
 
 def _role(name: str, attributes: str) -> str | None:
-    """Whether an element is 'furniture', an 'article' or the 'main' part of its page."""
+    """Whether an element is a 'header', other 'furniture', an 'article' or the 'main' part of its page."""
     if name in _FURNITURE_TAGS:
         return "furniture"
-    if not attributes or name in ("html", "body", "main"):
-        return name if name in ("article", "main") else None
+    if not attributes or name in ("html", "body", "main", "header"):
+        return name if name in ("article", "main", "header") else None
     spaced = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", attributes).lower()
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(spaced)}
     names = [word for key in ("class", "id", "role") for word in values.get(key, "").split()]
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return "furniture"
     is_heading = name in TEXT_TAGS and name.startswith("h")
-    if not is_heading and any(_FURNITURE_NAME.search(word) and not _DESCRIPTIVE_NAME.search(word) for word in names):
-        return "furniture"
+    marks = {mark for word in names for mark in _FURNITURE_NAME.findall(word) if not _DESCRIPTIVE_NAME.search(word)}
+    if marks and not is_heading:
+        return "header" if marks == {"header"} else "furniture"
     if name == "article" or values.get("role") == "article" or values.get("itemprop") == "article-body":
         return "article"
     return "main" if values.get("role") == "main" else None

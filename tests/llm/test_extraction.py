@@ -30,6 +30,12 @@ CASES = {
     f"<BODY class=sidebar><FORM><nav>Menu</nav><ARTICLE><P>{LONG}</ARTICLE></FORM>": LONG,
     f"<article>{f'<p>{LONG}' * 5000}": "\n".join([LONG] * 5000),
     f"<article><header><h1>Title</h1><p>By someone</header><p>{LONG}": f"Title\n{LONG}",
+    f"""<div class=header><h1>Site</h1></div><article><div class=entry-header><div><h1>Title</h1></div><p>By someone
+    <div class=ad><h1>Buy</h1></div></div><p>{LONG}""": f"Title\n{LONG}",
+    f"<article><p>{LONG}<p>* * *<p>{LONG}<p>&euro; &hellip;": f"{LONG}\n* * *\n{LONG}\n€ …",
+    f"""<article><p><a href=/>Back</a><p>{LONG}<h2><a href=#two>Part two</a></h2><p><a href=/s>The study</a>.
+    <ul><li><p><a href=/x>Other story</a></ul><p><a href=/t>Post</a> <a href=/m>Mail</a><p>{LONG}
+    <p><a href=/n>Next story</a>""": f"{LONG}\nPart two\nThe study.\n{LONG}",
     "<nav>Menu</nav><article></article><footer>End</footer>": "",
     "plain\n text <unclosed a='": "plain text",
     "": "",
