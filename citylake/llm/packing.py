@@ -5,7 +5,8 @@ are placed from the largest down, each in the sequence whose remaining room has
 the heuristic of Panigrahy et al., 'Heuristics for Vector Bin Packing' (2011). An example that is mostly answer thus
 goes where loss-bearing tokens are to spare, and a short one where segments are.
 
-Every task packs its own rows, a bounded pool at a time, so token ids are never shuffled.
+Every task packs its own rows, a bounded pool at a time, so token ids are never shuffled. The same rows in the same
+order give the same sequences, so a task that reads a stored table can be run again at any time.
 """
 
 from __future__ import annotations
@@ -106,9 +107,11 @@ def pack_conversations(
     task.
     """
     distinct = turns.select("conv_id", "turn", "role", whole_text()).distinct()
-    stretch = F.floor(F.coalesce("turn", F.lit(0)) / turns_per_example)
+    stretch = F.floor(F.coalesce("turn", F.lit(0)) / turns_per_example).alias("stretch")
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
-    parts = distinct.groupBy("conv_id", stretch).agg(ordered).select(
+    # A shuffle delivers rows in any order, and a task that is run again must pack them as it did before.
+    examples = distinct.groupBy("conv_id", stretch).agg(ordered).sortWithinPartitions("conv_id", "stretch")
+    parts = examples.select(
         F.col("conv_id").cast("long").alias("example_id"),
         F.col("turns.text").alias("parts"),
         F.transform("turns.role", lambda role: role.isin(*trained_roles).eqNullSafe(True)).alias("trained"),

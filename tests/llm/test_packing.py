@@ -13,7 +13,7 @@ from citylake.llm import queries
 from citylake.llm.packing import Limits, Piece, pack_conversations, pack_documents, place
 from citylake.llm.queries import END_ID, TRAINING_TOKENIZER
 from citylake.llm.tokenizing import Encoder
-from tests.support import rows_of
+from tests.support import assert_rows, rows_of
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -96,6 +96,13 @@ def test_only_answers_bear_loss(table, encoder, ids_of):
     assert examples == {1: (ids_of(question) + ids_of(answer), mask), 2: ([END_ID], [0])}
 
 
+def test_conversations_are_packed_alike_in_whatever_order_they_arrive(table, encoder):
+    # These chat turns are made up for the test.
+    rows = [(conv_id, 0, "user", "the same length") for conv_id in range(60)]
+    packed = (pack_conversations(table(TURNS, *turns), encoder, END_ID, Limits(16)) for turns in (rows, rows[::-1]))
+    assert_rows(*packed)
+
+
 def test_empty_tables(docs, table, encoder):
     assert rows_of(pack_documents(docs(), encoder, END_ID, Limits())) == []
     assert rows_of(pack_conversations(table(TURNS), encoder, END_ID, Limits())) == []
