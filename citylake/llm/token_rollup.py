@@ -19,6 +19,7 @@ from citylake.frames import local_table
 from citylake.llm.arrays import chunks
 from citylake.llm.corpus import broadcast, whole_text
 from citylake.llm.tokenizing import Encoder
+from citylake.scratch import materialize
 from citylake.storage.files import Location
 
 KEYS = ("source", "lang", "tokenizer")
@@ -63,6 +64,20 @@ def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
     return deletes(before).unionByName(inserts(after))
 
 
+def changes_between(before: DataFrame, after: DataFrame, encoders: Sequence[Encoder]) -> DataFrame:
+    """The changes that lead from one snapshot of the documents to the next, for feeds that keep no log of their own.
+
+    Rows are compared by a digest of their id, source, language and text, and only those that differ are tokenized. A
+    repeated row that comes more or less often than before is deleted and inserted as often as each snapshot has it.
+    """
+    content = F.to_json(F.struct("doc_id", "source", "lang", F.sha2(whole_text(), 256).alias("text")))
+    digest = F.unhex(F.sha2(content, 256)).alias("digest")
+    old, new = (docs.select("doc_id", "source", "lang", "text", digest) for docs in (before, after))
+    signed = old.selectExpr("digest", "-1 AS sign").union(new.selectExpr("digest", "1 AS sign"))
+    differing = materialize(signed.groupBy("digest").agg(F.sum("sign").alias("net")).where("net <> 0"), "differing")
+    return revisions(*(count_tokens(docs.join(differing, "digest", "left_semi"), encoders) for docs in (old, new)))
+
+
 @dataclass(frozen=True)
 class TokenRollup:
     """Totals stored in one folder, for one writer at a time.

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from citylake.llm import queries
-from citylake.llm.token_rollup import TokenRollup, count_tokens, deletes, inserts, revisions
+from citylake.llm.token_rollup import TokenRollup, changes_between, count_tokens, deletes, inserts, revisions
 from citylake.llm.tokenizing import Encoder
 from citylake.storage.files import Location
 from tests.support import assert_rows, rows_of
@@ -52,6 +52,21 @@ def test_a_batch_that_stops_before_its_commit_or_overdraws_changes_nothing(rollu
     assert rows_of(rollup.totals()) == [("web", "en", "v1", 1, 10, 40)]
 
 
+def test_the_changes_between_snapshots_lead_to_a_recount_and_leave_equal_rows_out(table, folder, rollup):
+    schema = "doc_id long, text string, source string, lang string, digest string"
+    encoders = [Encoder.load(queries.TRAINING_TOKENIZER)]
+    same, twice = [(1, "stays", "web", "en"), (None, None, None, None)], (2, "twice", "web", "en")
+    old = [*same, twice, twice, (3, "short", "web", "en"), (4, "gone", "books", "en"), (5, "moved", "de", None)]
+    new = [*same, twice, (3, "now much longer", "web", "en"), (5, "moved", None, "de"), (6, "", "news", "fr")]
+    before, after = (table(schema, *((*row, "x") for row in rows)) for rows in (old, new))
+    changes, recount = changes_between(before, after, encoders), TokenRollup(folder / "recount")
+    assert_rows(changes.groupBy("sign").count(), [(-1, 5), (1, 4)])
+    rollup.commit("first", changes_between(table(schema), before, encoders))
+    rollup.commit("second", changes)
+    recount.commit("all", inserts(count_tokens(after, encoders)))
+    assert_rows(rollup.totals(), recount.totals())
+
+
 def test_counting_odd_rows(table):
     schema = "doc_id long, text string, source string, lang string, n_tokens string"
     encoders = [Encoder.load(queries.TRAINING_TOKENIZER)]
