@@ -3,13 +3,17 @@
 Words score above zero and tags below, by weights learned from labelled pages, and one linear scan finds the contiguous
 region with the largest sum. See Pasternack and Roth, 'Extracting Article Text from the Web with Maximum Subsequence
 Segmentation' (2009).
+
+Article and main elements are only hints to that scan: markup costs less inside them, and a region gains a bounded bonus
+for starting or ending where they do. A word of prose scores the same wherever it stands.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 
 from citylake.llm.arrays import chunks
 from citylake.llm.corpus import lot, whole_text
-from citylake.llm.markup import BESIDE, LINKED_PROSE, MAIN, TEXT_TAGS, UNDECLARED, WORDS, Token, tokens_of
+from citylake.llm.markup import ARTICLE, LINKED_PROSE, MAIN, TEXT_TAGS, UNDECLARED, WORDS, Token, tokens_of
 
 SAMPLE_PAGES = 5000
 
@@ -26,28 +30,41 @@ _TAG_COST = 3.25
 _LEAST_WEIGHT = 1e-3
 # The prior chance of being content counts as so many observations.
 _PRIOR_TOKENS = 20
+# The share of their cost that tags and links have in an article or main element, so that a table does not split it.
+_DECLARED_COST_SHARE = 0.05
+# How many words of certain content it takes to draw the region past the start or the end of such an element.
+_EDGE_BONUS = 40.0
+# All markup in such an element costs less than that bonus, so that even a long gallery leaves its text whole.
+_MOST_DECLARED_COST = _EDGE_BONUS / 2
 
 
 @dataclass(frozen=True)
 class Weights:
-    """For each kind of token in each zone: how many were seen inside content, and how many in all."""
+    """For each kind of token: how many were seen inside content, and how many in all.
+
+    Zones are not counted apart: where labels come from the markup, the zone alone would explain them.
+    """
 
-    counts: Mapping[tuple[str, str], tuple[int, int]] = field(default_factory=dict)
+    counts: Mapping[str, tuple[int, int]] = field(default_factory=dict)
 
     def score(self, token: Token) -> float:
-        """Words gain by how much likelier they are content than not. Tags cost by how often they stand outside it."""
-        inside, total = self.counts.get((token.kind, token.zone), (0, 0))
+        """Prose gains by its chance of being content, and links by how much likelier they are content than not.
+
+        Tags cost by how often they stand outside it.
+        """
+        inside, total = self.counts.get(token.kind, (0, 0))
         chance = (inside + _PRIOR_TOKENS * _prior(token)) / (total + _PRIOR_TOKENS)
-        if not token.text:
-            return -max(_TAG_COST * (1 - chance), _LEAST_WEIGHT)
-        is_prose = token.kind == WORDS and token.zone != BESIDE
-        return token.size * max(2 * chance - 1, _LEAST_WEIGHT if is_prose else -1)
+        if token.kind == WORDS:
+            return token.size * chance
+        score = token.size * (2 * chance - 1) if token.text else -max(_TAG_COST * (1 - chance), _LEAST_WEIGHT)
+        return score * _DECLARED_COST_SHARE if score < 0 and token.zone != UNDECLARED else score
 
 
 def label_by_markup(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """Labelled pages without hand work: those that declare their main element, with its text as ``main_text``.
+    """Labelled pages without hand work: those with most words in article or main elements, whose text is ``main_text``.
 
-    They are taken from a sample, chosen by hash, of about ``sample_pages`` rows.
+    They are taken from a sample, chosen by hash, of about ``sample_pages`` rows. A page with other text between those
+    elements gives no label, since its markup does not say which of them is the content.
     """
 
     def label_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,26 +79,25 @@ def label_by_markup(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> DataF
 def learn_weights(labelled: DataFrame) -> Weights:
     """Count tokens in pages of ``html`` whose ``main_text`` is known, one block to a line. A null label is skipped.
 
-    Content reaches from the first to the last block of the main text, with their own tags. Each token also counts for
-    pages that declare no main element. There are a fixed number of kinds and zones, so the counts are small whatever
-    the input.
+    Content reaches from the first to the last block of the main text, with their own tags. There are a fixed number of
+    kinds, so the counts are small whatever the input.
     """
 
     def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, total = Counter(), Counter()
         for chunk in chunks(batches, "html"):
             for page, main_text in zip(chunk["html"].to_pylist(), chunk["main_text"].to_pylist(), strict=True):
-                for token, zone, is_content in _labelled_tokens(page, main_text):
-                    inside[token.kind, zone] += token.size * is_content
-                    total[token.kind, zone] += token.size
+                for token, is_content in _labelled_tokens(page, main_text):
+                    inside[token.kind] += token.size * is_content
+                    total[token.kind] += token.size
         if total:
-            rows = [(*key, inside[key], seen) for key, seen in total.items()]
-            yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True))), ["kind", "zone", "inside", "total"])
+            rows = [(kind, inside[kind], seen) for kind, seen in total.items()]
+            yield pa.record_batch(list(map(pa.array, zip(*rows, strict=True))), ["kind", "inside", "total"])
 
     known = labelled.where(F.isnotnull("main_text")).select(whole_text("html"), whole_text("main_text"))
-    partial = known.mapInArrow(count_task, "kind string, zone string, inside long, total long")
-    summed = partial.groupBy("kind", "zone").sum("inside", "total").collect()
-    return Weights({(kind, zone): (inside, total) for kind, zone, inside, total in summed})
+    partial = known.mapInArrow(count_task, "kind string, inside long, total long")
+    summed = partial.groupBy("kind").sum("inside", "total").collect()
+    return Weights({kind: (inside, total) for kind, inside, total in summed})
 
 
 def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
@@ -95,7 +111,7 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
 
     def main_text(page: str) -> str:
         tokens = tokens_of(page)
-        return _text_of(tokens[best_region(map(weights.score, tokens))])
+        return _text_of(tokens[best_region(_scores(tokens, weights), *_declared_edges(tokens))])
 
     def extract_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html"):
@@ -106,21 +122,31 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     return typed.mapInArrow(extract_task, "page_id long, url string, text string")
 
 
-def best_region(scores: Iterable[float]) -> slice:
-    """The contiguous region with the largest sum: the first of several, and an empty one if no score is positive."""
+def best_region(scores: Iterable[float], starts: Container[int] = (), ends: Container[int] = ()) -> slice:
+    """The contiguous region with the largest sum: the first of several, and an empty one if no sum is positive.
+
+    A bonus is added to the sum if the region's first place is among ``starts``, and one if its last is among ``ends``.
+    """
     best, region, total, start = 0.0, slice(0, 0), 0.0, 0
     for place, score in enumerate(scores):
-        if total <= 0:
-            total, start = 0.0, place
+        if total <= (fresh := _EDGE_BONUS * (place in starts)):
+            total, start = fresh, place
         total += score
-        if total > best:
-            best, region = total, slice(start, place + 1)
+        if (ended := total + _EDGE_BONUS * (place in ends)) > best:
+            best, region = ended, slice(start, place + 1)
     return region
 
 
+def _scores(tokens: Iterable[Token], weights: Weights) -> Iterator[float]:
+    for zone, run in groupby(tokens, lambda token: token.zone):
+        scores = list(map(weights.score, run))
+        cost = -sum(score for score in scores if score < 0)
+        if zone != UNDECLARED and cost > _MOST_DECLARED_COST:
+            scores = [score * _MOST_DECLARED_COST / cost if score < 0 else score for score in scores]
+        yield from scores
+
+
 def _prior(token: Token) -> float:
-    if token.zone != UNDECLARED:
-        return float(token.zone == MAIN)
     return 0.9 if token.kind == WORDS or token.kind.strip("</>") in TEXT_TAGS else 0.1
 
 
@@ -130,17 +156,39 @@ def _text_of(tokens: Iterable[Token]) -> str:
     return "\n".join(block.text for block in blocks[worded[0] : worded[-1] + 1]) if worded else ""
 
 
-def _declared_text(tokens: Iterable[Token]) -> str:
-    return _text_of(token for token in tokens if token.zone == MAIN)
+def _hold_most_words(tokens: Iterable[Token], *zones: str) -> bool:
+    return sum(token.size if token.zone in zones else -token.size for token in tokens if token.kind == WORDS) > 0
+
 
+def _declared_text(tokens: Sequence[Token]) -> str:
+    """The text of all article and main elements, or none if other text parts them or has as many words."""
+    runs = groupby((token for token in tokens if token.text), lambda block: block.zone != UNDECLARED)
+    declared = [list(run) for is_declared, run in runs if is_declared]
+    return _text_of(declared[0]) if len(declared) == 1 and _hold_most_words(tokens, ARTICLE, MAIN) else ""
 
-def _labelled_tokens(page: str, main_text: str) -> Iterator[tuple[Token, str, bool]]:
-    """Each token under each zone that it teaches about, and whether it is content."""
+
+def _declared_edges(tokens: Sequence[Token]) -> tuple[set[int], set[int]]:
+    """Where the words of article and main elements start and end, unless these are the lesser part of their page.
+
+    In a main element that is mostly articles, what precedes them tends to be a title or lead, and what follows them an
+    extra. Its start counts then, but not its end.
+    """
+    starts, ends = set(), set()
+    if not _hold_most_words(tokens, ARTICLE, MAIN):
+        return starts, ends
+    ending = (ARTICLE,) if _hold_most_words(tokens, ARTICLE) else (ARTICLE, MAIN)
+    for zone, run in groupby(enumerate(tokens), lambda placed: placed[1].zone):
+        if zone != UNDECLARED and (places := [place for place, token in run if token.kind == WORDS]):
+            starts.add(places[0])
+            if zone in ending:
+                ends.add(places[-1])
+    return starts, ends
+
+
+def _labelled_tokens(page: str, main_text: str) -> Iterator[tuple[Token, bool]]:
+    """Each token, and whether it is content."""
     tokens, blocks = tokens_of(page), set(main_text.split("\n")) - {""}
     places = [place for place, token in enumerate(tokens) if token.text in blocks]
     content = range(places[0] - 1, places[-1] + 2) if places else ()
-    is_all_of_main = main_text == _declared_text(tokens)
     for place, token in enumerate(tokens):
-        yield token, UNDECLARED, place in content
-        if token.zone != UNDECLARED:
-            yield token, token.zone, token.zone == MAIN if is_all_of_main else place in content
+        yield token, place in content

@@ -9,8 +9,8 @@ from typing import NamedTuple
 
 # A block has words of its own, is a heading or paragraph that is one link, or is any other run of links.
 WORDS, LINKED_PROSE, LINKS = "words", "linked prose", "links"
-# Where a token lies: in or beside the element that the page declares as its main one, or in a page that declares none.
-MAIN, BESIDE, UNDECLARED = "main", "beside", "undeclared"
+# Where a token lies: in any of the page's articles, elsewhere in its main element, or in neither.
+ARTICLE, MAIN, UNDECLARED = "article", "main", "undeclared"
 
 TEXT_TAGS = frozenset("p br h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd figure figcaption".split())
 _PROSE_TAGS = ("p", "h2", "h3", "h4", "h5", "h6")
@@ -42,7 +42,6 @@ _FURNITURE_NAME = re.compile(
 )
 # A class such as 'has-sidebar' or 'tag-social' describes the article or its wrapper.
 _DESCRIPTIVE_NAME = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]")
-_MAIN_SHARE = 0.2
 
 
 class Token(NamedTuple):
@@ -59,8 +58,7 @@ class _Element(NamedTuple):
     is_furniture: bool
     is_link: bool
     in_article_header: bool
-    article: int
-    main: int
+    zone: str
 
 
 def tokens_of(page: str) -> list[Token]:
@@ -73,19 +71,7 @@ def tokens_of(page: str) -> list[Token]:
     reader = _Reader(page, trust_articles=False)
     if not any(kind == WORDS for kind, _, _ in reader.found):
         reader = _Reader(page, trust_articles=True)
-    sizes = [text.count(" ") + 1 for _, _, text in reader.found]
-    articles, mains = Counter(), Counter()
-    for (kind, element, _), size in zip(reader.found, sizes, strict=True):
-        if kind == WORDS:
-            articles[element.article] += size
-            mains[element.main] += size
-    ranked = (*articles.most_common(), *mains.most_common())
-    declared = next((number for number, words in ranked if number and words >= _MAIN_SHARE * mains.total()), None)
-    outside = BESIDE if declared else UNDECLARED
-    return [
-        Token(kind, MAIN if declared in (element.article, element.main) else outside, size, text)
-        for (kind, element, text), size in zip(reader.found, sizes, strict=True)
-    ]
+    return [Token(kind, element.zone, text.count(" ") + 1, text) for kind, element, text in reader.found]
 
 
 class _Reader:
@@ -94,7 +80,7 @@ class _Reader:
     def __init__(self, page: str, trust_articles: bool) -> None:
         self.found: list[tuple[str, _Element, str]] = []
         self._trusted = ("main", "article") if trust_articles else ("main",)
-        self._open, self._open_names = [_Element("", False, False, False, 0, 0)], Counter()
+        self._open, self._open_names = [_Element("", False, False, False, UNDECLARED)], Counter()
         self._start_block()
         position = 0
         for token in _TOKEN.finditer(page):
@@ -103,7 +89,7 @@ class _Reader:
             if token[2]:
                 self._close_tag(token[3].lower())
             elif token[3]:
-                self._open_tag(token[3].lower(), token[4], number=position)
+                self._open_tag(token[3].lower(), token[4])
         self._add_text(page[position:])
         self._end_block()
 
@@ -129,7 +115,7 @@ class _Reader:
         is_prose = any(self._open_names[name] for name in _PROSE_TAGS) and not self._open_names["li"]
         return LINKED_PROSE if is_prose and self._links == 1 else LINKS
 
-    def _open_tag(self, name: str, attributes: str, number: int) -> None:
+    def _open_tag(self, name: str, attributes: str) -> None:
         is_block = name in TEXT_TAGS or name in _LAYOUT_TAGS
         if is_block:
             self._end_block()
@@ -139,15 +125,14 @@ class _Reader:
             self._leave(name)
         parent, role = self._open[-1], _role(name, attributes)
         is_title, is_link = name == "h1" and parent.in_article_header, name == "a" and "href" in attributes.lower()
-        heads_article = role == "header" and bool(parent.article or parent.main) and not parent.is_furniture
+        heads_article = role == "header" and parent.zone != UNDECLARED and not parent.is_furniture
         self._links += is_link
         element = _Element(
             name,
             role in ("furniture", "header") or (parent.is_furniture and role not in self._trusted and not is_title),
             parent.is_link or is_link,
             heads_article or (parent.in_article_header and role != "furniture"),
-            parent.article or (number if role == "article" else 0),
-            parent.main or (number if role == "main" else 0),
+            role if role in (ARTICLE, MAIN) and parent.zone != ARTICLE else parent.zone,
         )
         if is_block and not (parent.is_furniture and element.is_furniture):
             self.found.append((f"<{name}>", element, ""))

@@ -4,11 +4,12 @@ import html
 import re
 
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from citylake.llm import queries
-from citylake.llm.extraction import Weights, best_region, extract_main_text, label_by_markup, learn_weights
+from citylake.llm.extraction import _EDGE_BONUS, Weights, best_region, extract_main_text, label_by_markup, learn_weights
 from citylake.llm.markup import tokens_of
 from tests.support import assert_rows, rows_of
 
@@ -42,6 +43,25 @@ CASES = {
     None: "",
 }
 
+# Made-up paragraphs of 25 words each, for layouts in which the main text is not just one article element.
+PARTS = {
+    name: [" ".join([f"{name}{number}"] * 25) for number in range(count)]
+    for name, count in {"story": 32, "teaser": 10, "post": 6, "update": 3, "note": 1}.items()
+}
+LINK_LIST = f"<ul>{'<li><a href=/x>Another story to read</a></li>' * 100}</ul>"
+LAYOUTS = {
+    "<main><div>{story}</div><article>{teaser}</article></main>": "story teaser",
+    "<main><div>{story}</div></main>{links}<article>{teaser}</article>": "story",
+    "<article>{teaser}</article>{links}<div>{story}</div>": "story",
+    "<div>{note}<article>{update}</article>{story}</div>": "note update story",
+    "<main>{story}<article>{update}</article>{note}</main>": "story update note",
+    "<article>{post}</article><article>{update}</article><article>{note}</article>": "post update note",
+    "<main><div><article>{note}</article></div><div><article>{post}</article></div></main>": "note post",
+    "<main>{note}<article>{story}</article></main>": "note story",
+    "<article>{story}</article><div>{update}</div>": "story update",
+    "<article>{note}{links}{story}</article>": "note story",
+}
+
 
 @settings(deadline=None)
 @given(st.lists(st.integers(-5, 5), max_size=30))
@@ -50,6 +70,17 @@ def test_no_region_has_a_larger_sum_than_the_best(scores):
     assert sum(scores[best_region(scores)]) == max(sums)
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(-60, 60), max_size=12), st.sets(st.integers(0, 11)), st.sets(st.integers(0, 11)))
+def test_no_region_has_a_larger_sum_with_the_bonuses_for_its_edges(scores, starts, ends):
+    def worth(start, stop):
+        return sum(scores[start:stop]) + _EDGE_BONUS * ((start in starts) + (stop - 1 in ends)) if start < stop else 0
+
+    sums = [worth(start, stop) for stop in range(len(scores) + 1) for start in range(stop + 1)]
+    best = best_region(scores, starts, ends)
+    assert worth(best.start, best.stop) == max(sums)
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_any_markup_can_be_read(page):
@@ -62,6 +93,22 @@ def test_pages_of_several_layouts_with_weights_learned_from_them(table):
     assert_rows(found, [*((number, None, text) for number, text in enumerate(CASES.values())), (None, "u", "A")] * 2)
 
 
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_the_scan_picks_the_region_whichever_elements_are_articles(table, layout):
+    marked_up = {name: "".join(f"<p>{block}</p>" for block in blocks) for name, blocks in PARTS.items()}
+    pages = table(PAGES, (1, "u", layout.format(links=LINK_LIST, **marked_up), "x"))
+    expected = [block for name in LAYOUTS[layout].split() for block in PARTS[name]]
+    for weights in (Weights(), learn_weights(label_by_markup(pages))):
+        assert extract_main_text(pages, weights).first().text.split("\n") == expected
+
+
+@pytest.mark.parametrize("row", ["<td>1</td>", f"<td>1</td>{'<td></td>' * 10}", "<td><div><img src=x></div></td>"])
+def test_a_long_table_does_not_split_an_article(table, row):
+    page = f"<article><p>{LONG}</p><table>{f'<tr>{row}</tr>' * 300}</table><p>{LONG}</p></article>"
+    found = extract_main_text(table(PAGES, (1, "u", page, "x")), Weights())
+    assert found.first().text.split("\n") == [LONG, *["1"] * 300 * row.count("1"), LONG]
+
+
 def test_labels_teach_which_tags_stand_inside_articles(table):
     page, main_text = f"<div><p>{LONG}</p><table><tr><td>1</td><td>2</td></tr></table></div>", f"{LONG}\n1\n2"
     learned = learn_weights(table("html string, main_text string", *[(page, main_text)] * 500, (page, None)))
