@@ -64,6 +64,20 @@ def final_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_broadcast(table: DataFrame) -> int:
+    """The most rows that the query broadcasts for any one join when it runs."""
+    table.collect()
+    nodes, most = [table._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "BroadcastExchange":
+            most = max(most, node.metrics().apply("numOutputRows").value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes.extend(node.children().apply(place) for place in range(node.children().size()))
+    return most
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

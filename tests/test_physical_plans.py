@@ -1,18 +1,20 @@
 """Properties of the physical plans that decide whether the queries hold up on large data."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from citylake.jobs.audit import audit_warehouse
-from citylake.joins import hot_keys
+from citylake.joins import HOT_SHARE, SALTS_PER_SLOT, hot_keys
+from citylake.models.sensor_faults import detect_faulty_sensors
 from citylake.operators.air import enrich_readings
 from citylake.operators.series import TimeRange, record_samples
 from citylake.plans import air, audits, loads, models, questions, star, validation, weather
 from citylake.sources.weather import SPARSE, distinct_polls
 from tests.builders import NOON, gauge, weather_records
-from tests.support import final_plan, scans_during, settings
+from tests.support import assert_rows, final_plan, largest_broadcast, scans_during, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -121,6 +123,27 @@ def test_adaptive_execution_can_split_a_hot_sensor_that_was_not_named(spark, rea
         assert "skew=true" in final_plan(enrich_readings(readings, sensors))
 
 
+@pytest.fixture
+def salted_copies(monkeypatch):
+    """Salts joins as on a cluster with 50 task slots, and gives the most rows that this may add to a lookup."""
+    slots = 50
+    monkeypatch.setattr("citylake.joins.task_slots", lambda spark: slots)
+    return slots * SALTS_PER_SLOT / HOT_SHARE
+
+
+def test_a_long_history_adds_no_copies_to_the_neighbours_medians(table, salted_copies):
+    days = [date(2022, 1, 1) + timedelta(day) for day in range(1_000)]
+    values = {(sensor, day): 10.0 + day.weekday() for sensor in range(6) for day in days} | {(2, days[700]): 400.0}
+    readings = table("sensor_id bigint, reading_date date, value double", *((*key, values[key]) for key in values))
+    sensors = table("sensor_id bigint, location_id bigint, parameter string", *((n, 1, "pm25") for n in range(6)))
+    stations = table("location_id bigint, latitude double, longitude double", (1, 40.7, -74.0))
+
+    spells = detect_faulty_sensors(readings, sensors, stations).select("sensor_id", "fault", "first_date", "days")
+
+    assert 0 < largest_broadcast(spells) <= len(days) + salted_copies
+    assert_rows(spells, [(2, "spike", days[700], 1)])
+
+
 def test_reading_a_time_range_prunes_days_and_fields(store):
     store.upsert(record_samples(weather_records(*(gauge(day, NOON.replace(day=day), 1.0) for day in (7, 8, 15, 16)))))
     temperatures = store.read(TimeRange.before(NOON)).select("temperature_c")
