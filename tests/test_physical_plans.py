@@ -13,7 +13,7 @@ from citylake.operators.air import enrich_readings
 from citylake.operators.series import TimeRange, record_samples
 from citylake.plans import air, audits, loads, models, questions, star, validation, weather
 from citylake.sources.weather import SPARSE, distinct_polls
-from tests.builders import NOON, gauge, weather_records
+from tests.builders import NOON, gauge, reading_pages, station, station_pages, weather_records
 from tests.support import assert_rows, final_plan, largest_broadcast, scans_during, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -144,6 +144,22 @@ def test_a_long_history_adds_no_copies_to_the_neighbours_medians(table, salted_c
     assert_rows(spells, [(2, "spike", days[700], 1)])
 
 
+def test_many_neighbourhoods_add_no_copies_to_the_neighbours_medians(spark, tmp_path, salted_copies):
+    sites, days = range(20), [date(2025, 9, 1) + timedelta(day) for day in range(30)]
+    listed = [station(site, {5 * site + n: "pm25" for n in range(5)}, latitude=40 + site / 10) for site in sites]
+    values = {sensor: {str(day): 10.0 + day.weekday() for day in days} for sensor in range(5 * len(sites))}
+    # Made-up smoke: all five sensors of the first site see it, and one sensor of the second.
+    for sensor in range(6):
+        values[sensor][str(days[20])] = 400.0
+    station_pages(listed).write.parquet(f"{tmp_path}/air_station_pages.parquet")
+    reading_pages(*values.items()).write.parquet(f"{tmp_path}/air_reading_pages.parquet")
+
+    spells = models.detect_faulty_sensors(spark, str(tmp_path)).select("sensor_id", "fault", "first_date", "days")
+
+    assert 0 < largest_broadcast(spells) <= len(sites) * len(days) + salted_copies
+    assert_rows(spells, [(5, "spike", days[20], 1)])
+
+
 def test_reading_a_time_range_prunes_days_and_fields(store):
     store.upsert(record_samples(weather_records(*(gauge(day, NOON.replace(day=day), 1.0) for day in (7, 8, 15, 16)))))
     temperatures = store.read(TimeRange.before(NOON)).select("temperature_c")
