@@ -160,6 +160,34 @@ def test_many_neighbourhoods_add_no_copies_to_the_neighbours_medians(spark, tmp_
     assert_rows(spells, [(5, "spike", days[20], 1)])
 
 
+@pytest.fixture
+def wide_network(table):
+    """Made-up readings of ten days, with one spike, from 40 sensors that each have a neighbourhood to themselves."""
+    sites, days = range(40), [date(2025, 9, 1) + timedelta(day) for day in range(10)]
+    values = {(site, day): 10.0 + day.weekday() for site in sites for day in days} | {(7, days[4]): 400.0}
+    return (
+        table("sensor_id bigint, reading_date date, value double", *((*key, values[key]) for key in values)),
+        table("sensor_id bigint, location_id bigint, parameter string", *((n, n, "pm25") for n in sites)),
+        table("location_id bigint, latitude double, longitude double", *((n, 30 + n / 2, -74.0) for n in sites)),
+    )
+
+
+def test_only_the_citywide_medians_of_a_wide_network_are_broadcast(wide_network):
+    spells = detect_faulty_sensors(*wide_network).select("sensor_id", "fault", "first_date", "days")
+
+    assert largest_broadcast(spells) == 10
+    assert_rows(spells, [(7, "spike", date(2025, 9, 5), 1)])
+
+
+def test_sensor_days_get_their_stations_without_a_broadcast(wide_network, monkeypatch):
+    stored = []
+    monkeypatch.setattr("citylake.models.sensor_faults.materialize", lambda rows, _: stored.append(rows) or rows)
+
+    detect_faulty_sensors(*wide_network)
+
+    assert [largest_broadcast(rows) for rows in stored] == [0]
+
+
 def test_reading_a_time_range_prunes_days_and_fields(store):
     store.upsert(record_samples(weather_records(*(gauge(day, NOON.replace(day=day), 1.0) for day in (7, 8, 15, 16)))))
     temperatures = store.read(TimeRange.before(NOON)).select("temperature_c")
