stream_hourly_mean: shuffle the stored samples once per batch

Symptom: Keeping the hourly means of a million gauge records (12 MB) wrote and read 384 MB of shuffle.
Evidence: The stored samples were shuffled to pick the newest writes, to join the touched hours and to average (170 MB); the means then moved as one row per field (101 MB).
Fix: Shuffle and sort the samples once by location and hour for all three steps, keep an hour's fields in one row while they move, and broadcast the touched hours only for batches of up to 100,000 records.
Effect: at 1 GB of input CPU 750 -> 588 s, shuffle 4.27 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 268 -> 210 MB; at 6 GB of input CPU 2655 -> 1995 s, shuffle 25.24 -> 16.12 GB, spill 1.95 -> 0.00 GB, read 6.55 -> 6.54 GB, longest task 33 -> 12 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 614 -> 568 s, shuffle 3.80 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 210 MB.

@@ -10,7 +10,7 @@ of one per field, and lets a query on one field skip the others' columns.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -26,11 +26,15 @@ RECORD_FIELDS = (TEMPERATURE, HUMIDITY, WIND, "precipitation_mm")
 ALL_FIELDS = (*RECORD_FIELDS, "pressure_hpa", "cloud_cover_pct")
 
 SERIES_KEY = ("location", "field")
+HOUR_KEY = ("location", "window_end")
 DEFAULT_RANGE = timedelta(days=7)
 
 # Measures of incoming records whose field has another name in the series.
 _FIELD_OF_MEASURE = {"humidity_percent": HUMIDITY}
 
+# A step that moves rows between tasks, and keeps all of them with their columns.
+Arrangement = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class TimeRange:
@@ -78,10 +82,24 @@ def poll_samples(hours: DataFrame) -> DataFrame:
     return _newest_values(hours, "poll_id", "struct(poll_id, hour_pos)")
 
 
+def _with_window_end(samples: DataFrame) -> DataFrame:
+    if "window_end" in samples.columns:
+        return samples
+    return samples.withColumn("window_end", F.window("ts", "1 hour").end)
+
+
+def by_hour(samples: DataFrame) -> DataFrame:
+    """Bring the samples of each location and clock hour together, in order of time and with the hour's ``window_end``.
+
+    ``newest_writes``, ``hourly_mean`` and joins on ``HOUR_KEY`` then need no shuffle of their own.
+    """
+    return _with_window_end(samples).repartition(*HOUR_KEY).sortWithinPartitions(*HOUR_KEY, "ts")
+
+
 def newest_writes(samples: DataFrame) -> DataFrame:
-    """Combine samples of the same location and second, keeping each field's newest write."""
-    fields = fields_of(samples)
-    return samples.groupBy("location", "ts").agg(
+    """Combine samples of the same location and second, keeping each field's newest write, and any ``window_end``."""
+    fields, keys = fields_of(samples), [key for key in HOUR_KEY if key in samples.columns]
+    return samples.groupBy(*keys, "ts").agg(
         *(F.max_by(field, f"{field}_seq").alias(field) for field in fields),
         *(F.max(f"{field}_seq").alias(f"{field}_seq") for field in fields),
     )
@@ -92,10 +110,15 @@ def _per_field(fields: Sequence[str], figures: Mapping[str, str]) -> Column:
     return F.expr(f"array({', '.join(f'struct({members.format(field=field)})' for field in fields)})")
 
 
-def aggregate_fields(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], **figures: str) -> DataFrame:
-    """One row per key and ``field``, with named SQL aggregates in which ``{field}`` stands for the field's column."""
+def aggregate_fields(
+    rows: DataFrame, keys: Sequence[str], fields: Sequence[str], arrange: Arrangement | None = None, **figures: str
+) -> DataFrame:
+    """One row per key and ``field``, with named SQL aggregates in which ``{field}`` stands for the field's column.
+
+    ``arrange`` moves the result while all fields of a key still share one row.
+    """
     aggregated = rows.groupBy(*keys).agg(_per_field(fields, figures).alias("fields"))
-    return aggregated.select(*keys, F.inline_outer("fields"))
+    return (arrange(aggregated) if arrange else aggregated).select(*keys, F.inline_outer("fields"))
 
 
 def points(samples: DataFrame) -> DataFrame:
@@ -110,10 +133,10 @@ def series_slice(samples: DataFrame, field: str, time_range: TimeRange) -> DataF
     return samples.where(F.isnotnull(field) & time_range.covers()).select("location", "ts", F.col(field).alias("value"))
 
 
-def hourly_mean(samples: DataFrame, fields: Sequence[str]) -> DataFrame:
+def hourly_mean(samples: DataFrame, fields: Sequence[str], arrange: Arrangement | None = None) -> DataFrame:
     """The number and mean of each series' points per clock hour, labelled with its end. Empty hours have no row."""
-    hours, keys = samples.withColumn("window_end", F.window("ts", "1 hour").end), ["location", "window_end"]
-    means = aggregate_fields(hours, keys, fields, points="count({field})", mean_value="avg({field})")
+    hours = _with_window_end(samples)
+    means = aggregate_fields(hours, HOUR_KEY, fields, arrange, points="count({field})", mean_value="avg({field})")
     return means.where("points > 0").select(*SERIES_KEY, "window_end", "points", "mean_value")
 
 

@@ -21,6 +21,11 @@ def location_bucket() -> Column:
     return F.pmod(F.hash("location"), F.lit(LOCATION_BUCKETS))
 
 
+def by_day(rows: DataFrame, day: Column) -> DataFrame:
+    """Add the key of their ``day``, and bring each day's rows together in as few tasks as its size allows."""
+    return rows.withColumn("day", day).hint("rebalance", "day")
+
+
 @dataclass(frozen=True)
 class DailyLog:
     """Rows of ``schema`` in one folder per ``day``, of which ``resolve`` picks one per key on reading.
@@ -33,16 +38,29 @@ class DailyLog:
     schema: str
     resolve: Callable[[DataFrame], DataFrame]
 
-    def append(self, rows: DataFrame, day: Column) -> None:
-        """Add rows under the key of their day. No stored file is read or changed."""
-        placed = rows.withColumns({"bucket": location_bucket(), "day": day}).hint("rebalance", "day")
+    def append(self, rows: DataFrame, day: Column, *, arranged: bool = False) -> None:
+        """Add rows under the key of their day. No stored file is read or changed.
+
+        Rows that ``by_day`` has ``arranged`` already are not shuffled again.
+        """
+        dated = rows.withColumn("day", day) if arranged else by_day(rows, day)
+        placed = dated.withColumn("bucket", location_bucket())
         placed.sortWithinPartitions("day", "bucket").write.partitionBy("day").parquet(self.location.path, "append")
 
-    def read(self, days: Collection[str] | None = None, buckets: Collection[int] | None = None) -> DataFrame:
-        """The rows that count, in all or for some days (yyyyMMdd) and values of ``location_bucket``."""
+    def read(
+        self,
+        days: Collection[str] | None = None,
+        buckets: Collection[int] | None = None,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """The rows that count, in all or for some days (yyyyMMdd) and values of ``location_bucket``.
+
+        ``arrange`` moves the rows before they are resolved, so that later steps can share that shuffle.
+        """
         folders = partition_folders(self.location, 1, None if days is None else {(day,) for day in days})
         rows = read_folders(self.location, f"{self.schema}, bucket int, day int", folders)
-        return self.resolve(rows if buckets is None else rows.where(F.col("bucket").isin(list(buckets))))
+        wanted = rows if buckets is None else rows.where(F.col("bucket").isin(list(buckets)))
+        return self.resolve(arrange(wanted) if arrange else wanted)
 
     def compact(self, min_files: int = CROWDED_FILES) -> list[str]:
         """Rewrite the days that have at least so many files with only the rows that count, and return those days.

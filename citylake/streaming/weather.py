@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple
+from dataclasses import astuple, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,18 @@ from citylake.analytics.weather import CHARTED_FIELDS, CURRENT_FOR, GAUGE_FIELDS
 from citylake.frames import local_table
 from citylake.functions.dates import date_key, floor_to_hour, wall_clock
 from citylake.jobs.weather import ingest_polls
-from citylake.operators.series import SERIES_KEY, hourly_mean, points, record_samples
+from citylake.operators.series import (
+    HOUR_KEY,
+    SERIES_KEY,
+    aggregate_fields,
+    by_hour,
+    hourly_mean,
+    points,
+    record_samples,
+)
 from citylake.sources.inputs import WEATHER_POLLS, WEATHER_RECORDS
 from citylake.sources.weather import SPARSE, PollFormat
-from citylake.storage.daily_log import DailyLog, location_bucket
+from citylake.storage.daily_log import DailyLog, by_day, location_bucket
 from citylake.storage.files import Location
 from citylake.storage.merging import MergedTable, partitions_of
 from citylake.storage.series_store import SeriesStore
@@ -27,6 +35,16 @@ RUN_SCHEMA = """status string, polls bigint, failed_polls bigint, records_fetche
 HOURLY_SCHEMA = "location string, field string, window_end timestamp_ntz, points bigint, mean_value double, run bigint"
 LAST_POINT_SCHEMA = "location string, ts timestamp_ntz, value double, ingest_seq bigint, field string"
 
+# The hours of a batch of up to this many records are broadcast, so that no other hour's samples are shuffled.
+SMALL_BATCH_RECORDS = 100_000
+
+_HOURLY_STREAM_SETTINGS = {
+    # Aggregate sorted rows as they pass, without hash tables. Spark 4.1 then ignores FILTER clauses, so use none here.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
+    # Spark judges a batch's hours by the size of its compressed files, which is far too low.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def stream_polls(
     landing: str, store: SeriesStore, run_log: Location, schedule: Schedule = HOURLY, poll_format: PollFormat = SPARSE
@@ -48,8 +66,11 @@ def stream_polls(
 
 
 def _latest_means(means: DataFrame) -> DataFrame:
-    hours = means.groupBy(*SERIES_KEY, "window_end")
-    return hours.agg(*(F.max_by(figure, "run").alias(figure) for figure in ("points", "mean_value", "run")))
+    """Each mean as its latest run wrote it. The fields of an hour go through the shuffle in one row."""
+    run = "if(field = '{field}', run, NULL)"
+    figures = {figure: f"max_by({figure}, {run})" for figure in ("points", "mean_value")}
+    latest = aggregate_fields(means, HOUR_KEY, CHARTED_FIELDS, **figures, run=f"max({run})")
+    return latest.where("run IS NOT NULL").select(*SERIES_KEY, "window_end", *figures, "run")
 
 
 def hourly_means_log(means: Location) -> DailyLog:
@@ -57,6 +78,25 @@ def hourly_means_log(means: Location) -> DailyLog:
     return DailyLog(means, HOURLY_SCHEMA, _latest_means)
 
 
+def _samples_of_touched_hours(records: DataFrame, store: SeriesStore) -> DataFrame:
+    """The stored samples of every location and hour that a batch has a record for, arranged ``by_hour``.
+
+    An upsert stores one sample per location and second, so a batch adds at most 3,600 to any such group.
+    """
+    # A stream runs in its own copy of the session, so the settings reach none of the caller's queries.
+    session = records.sparkSession
+    for setting, value in _HOURLY_STREAM_SETTINGS.items():
+        session.conf.set(setting, value)
+    log = replace(store, root=Location(session, store.root.path)).log
+    placed = records.groupBy(date_key("ts").alias("day"), location_bucket().alias("bucket")).count()
+    touched = partitions_of(placed, "day", "bucket", "count")
+    stored = log.read({day for day, _, _ in touched}, {int(bucket) for _, bucket, _ in touched}, by_hour)
+    keys = records.select("location", (floor_to_hour("ts") + F.expr("INTERVAL 1 HOUR")).alias("window_end")).distinct()
+    if sum(int(count) for _, _, count in touched) <= SMALL_BATCH_RECORDS:
+        keys = F.broadcast(keys)
+    return stored.join(keys, keys.columns, "left_semi").sortWithinPartitions(*HOUR_KEY)
+
+
 def stream_hourly_mean(
     landing: str, store: SeriesStore, means: Location, schedule: Schedule = HOURLY
 ) -> StreamingQuery:
@@ -64,17 +104,14 @@ def stream_hourly_mean(
 
     A running windowed mean would count a point and its correction both; the series has already settled which counts.
     """
+    day_of_hour = date_key(F.expr("window_end - INTERVAL 1 HOUR"))
 
     def load(records: DataFrame, batch: str) -> None:
         store.upsert(record_samples(records))
-        placed = records.select(date_key("ts").alias("day"), location_bucket().alias("bucket"))
-        touched = partitions_of(placed, "day", "bucket")
-        stored = store.log.read({day for day, _ in touched}, {int(bucket) for _, bucket in touched})
-        hour = floor_to_hour("ts").alias("hour")
-        keys = records.select("location", hour).distinct()
-        changed = stored.select("*", hour).join(keys, keys.columns, "left_semi")
-        hours = hourly_mean(changed, CHARTED_FIELDS).withColumn("run", F.lit(batch_number(batch)).cast("bigint"))
-        hourly_means_log(means).append(hours, date_key(F.expr("window_end - INTERVAL 1 HOUR")))
+        changed = _samples_of_touched_hours(records, store)
+        hours = hourly_mean(changed, CHARTED_FIELDS, lambda rows: by_day(rows, day_of_hour))
+        run = F.lit(batch_number(batch)).cast("bigint")
+        hourly_means_log(means).append(hours.withColumn("run", run), day_of_hour, arranged=True)
 
     return follow(WEATHER_RECORDS, landing, store.location, load, schedule)
 

@@ -109,8 +109,8 @@ def stopped_at_rename(number: int) -> Iterator[None]:
         yield
 
 
-def scans_during(spark: SparkSession, table: str, action: Callable[[], object]) -> int:
-    """How often the queries that an action runs scan the files of a table."""
+def plans_during(spark: SparkSession, action: Callable[[], object]) -> list[str]:
+    """The final physical plans of the queries that an action runs, in the order in which they began."""
 
     def executions() -> list:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
@@ -121,5 +121,10 @@ def scans_during(spark: SparkSession, table: str, action: Callable[[], object])
     with settings(spark, {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "1000"}):
         action()
     plans = (each.physicalPlanDescription() for each in executions() if each.executionId() not in before)
-    lines = (line for plan in plans for line in plan.split("== Initial Plan ==")[0].splitlines())
+    return [plan.split("== Initial Plan ==")[0] for plan in plans]
+
+
+def scans_during(spark: SparkSession, table: str, action: Callable[[], object]) -> int:
+    """How often the queries that an action runs scan the files of a table."""
+    lines = (line for plan in plans_during(spark, action) for line in plan.splitlines())
     return sum("FileScan" in line and f"/{table}" in line for line in lines)

@@ -13,8 +13,10 @@ from citylake.operators.air import enrich_readings
 from citylake.operators.series import TimeRange, record_samples
 from citylake.plans import air, audits, loads, models, questions, star, validation, weather
 from citylake.sources.weather import SPARSE, distinct_polls
+from citylake.streaming.landing import RUN_ONCE
+from citylake.streaming.weather import read_hourly_means, stream_hourly_mean
 from tests.builders import NOON, gauge, reading_pages, station, station_pages, weather_records
-from tests.support import assert_rows, final_plan, largest_broadcast, scans_during, settings
+from tests.support import assert_rows, final_plan, largest_broadcast, plans_during, scans_during, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -188,6 +190,36 @@ def test_sensor_days_get_their_stations_without_a_broadcast(wide_network, monkey
     assert [largest_broadcast(rows) for rows in stored] == [0]
 
 
+@pytest.fixture
+def plan_of_means(spark, store, folder):
+    """Streams one batch of gauge records, and gives the plan that writes its hourly means."""
+    landing = (folder / "landing").path
+    weather_records(gauge(1, NOON, 10.0, 50.0), gauge(2, NOON, 20.0, location="Park")).write.parquet(landing)
+
+    def stream():
+        stream_hourly_mean(landing, store, folder / "means", RUN_ONCE).awaitTermination()
+
+    return lambda: plans_during(spark, stream)[-1]
+
+
+def test_hourly_means_shuffle_the_samples_once_and_an_hours_fields_together(spark, folder, plan_of_means, monkeypatch):
+    monkeypatch.setattr("citylake.streaming.weather.SMALL_BATCH_RECORDS", 1)
+    plan = plan_of_means()
+    assert "Broadcast" not in plan
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["day", "location", "location"]
+    assert plan.index("Generate") < plan.index("Exchange")
+    assert not re.search("HashAggregate.*(max_by|avg)", plan)
+    assert spark.conf.get("spark.sql.execution.replaceHashWithSortAgg") == "false"
+    assert not re.search("Exchange.*field", final_plan(read_hourly_means(folder / "means")))
+
+
+def test_a_small_batch_shuffles_only_the_samples_of_its_own_hours(spark, plan_of_means):
+    with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "1"}):
+        plan = plan_of_means()
+    assert plan.index("Exchange hashpartitioning(location") < plan.index("BroadcastHashJoin")
+    assert not re.search("HashAggregate.*(max_by|avg)", plan)
+
+
 def test_reading_a_time_range_prunes_days_and_fields(store):
     store.upsert(record_samples(weather_records(*(gauge(day, NOON.replace(day=day), 1.0) for day in (7, 8, 15, 16)))))
     temperatures = store.read(TimeRange.before(NOON)).select("temperature_c")

@@ -103,6 +103,32 @@ def test_a_correction_replaces_its_point_in_the_hourly_mean(landing, land, store
     )
 
 
+@pytest.mark.parametrize("small_batch", [0, weather.SMALL_BATCH_RECORDS])
+def test_odd_records_change_no_hourly_mean_and_only_touched_hours_are_redone(
+    landing, land, store, folder, monkeypatch, small_batch
+):
+    monkeypatch.setattr(weather, "SMALL_BATCH_RECORDS", small_batch)
+    # The second of these hours does not exist in the session's time zone.
+    before_1970, skipped = datetime(1969, 12, 31, 23), datetime(2025, 3, 9, 2)
+    sound = [gauge(1, NOON, 10.0, 50.0), gauge(2, before_1970 + HOUR * 0.9999, 1.0), gauge(3, skipped, 2.0)]
+    odd = [gauge(4, NOON, 99.0, location=None), gauge(5, None, 99.0), gauge(None, NOON, 99.0), gauge(6, NOON + HOUR)]
+    later = [gauge(7, NOON, 30.0), gauge(8, NOON + HOUR / 2, 20.0), gauge(9, NOON, 3.0, location=""), sound[0]]
+    for batch in ([], 2 * (sound + odd), later + odd):
+        land(weather_records(*batch))
+        weather.stream_hourly_mean(landing, store, folder / "means", RUN_ONCE).awaitTermination()
+    expected = [
+        ("Pier", "temperature_c", before_1970 + HOUR, 1, 1.0, 1),
+        ("Pier", "temperature_c", skipped + HOUR, 1, 2.0, 1),
+        ("Pier", "temperature_c", NOON + HOUR, 2, 25.0, 2),
+        ("Pier", "humidity_pct", NOON + HOUR, 1, 50.0, 2),
+        ("", "temperature_c", NOON + HOUR, 1, 3.0, 2),
+    ]
+    log = weather.hourly_means_log(folder / "means")
+    assert_rows(log.read(), expected)
+    assert log.compact(min_files=2) == ["20251015"]
+    assert_rows(log.read(), expected)
+
+
 def test_neither_a_late_point_nor_a_forecast_displaces_the_latest_reading(landing, land, folder):
     for batch in ([gauge(1, NOON - HOUR, 10.0)], [gauge(2, NOON - 2 * HOUR, 5.0, 60.0), gauge(3, NOON, 99.0)]):
         land(weather_records(*batch))
