@@ -56,8 +56,11 @@ def load_trips(raw_trips: DataFrame, warehouse: Warehouse) -> None:
     warehouse.replace(GOLD, FACT_TAXI, stored_fact(taxi.fact_taxi_daily(trips)), PARTITIONS[FACT_TAXI])
 
 
-def _add_cleaned_trips(trips: DataFrame, delivery: str, warehouse: Warehouse) -> None:
-    """Add a delivery's folder by one rename, and note that, so that it is not added again after a full load either."""
+def _add_cleaned_trips(trips: DataFrame, delivery: str, warehouse: Warehouse) -> DataFrame:
+    """Add a delivery's folder by one rename, and note that, so that it is not added again after a full load either.
+
+    Returns the trips, read from that folder if they were written just now, so that their source is not read again.
+    """
     table, name = warehouse.location(SILVER, CLEANED_TRIPS), f"delivery=added-{quote(delivery, safe='')}"
     receipt = journal_of(table) / "added" / name
     if not receipt.exists() and not (table / name).exists():
@@ -65,13 +68,14 @@ def _add_cleaned_trips(trips: DataFrame, delivery: str, warehouse: Warehouse) ->
         with journal_of(table).working_folder("adding") as working:
             _with_month(trips).write.partitionBy("month").parquet((working / "content").path)
             (working / "content").move_to(table / name)
+        trips = warehouse.spark.read.schema(trips.schema).parquet((table / name).path).drop("month")
     receipt.make_folder()
+    return trips
 
 
 def merge_trips(raw_trips: DataFrame, delivery: str, warehouse: Warehouse) -> bool:
     """Clean a named delivery and add it to both tables. Returns False, and changes nothing, if it is there already."""
-    trips = clean_trips(raw_trips)
-    _add_cleaned_trips(trips, delivery, warehouse)
+    trips = _add_cleaned_trips(clean_trips(raw_trips), delivery, warehouse)
     return merged_taxi_fact(warehouse).merge(stored_fact(taxi.fact_taxi_daily(trips)), delivery)
 
 

@@ -24,7 +24,7 @@ from citylake.streaming.trips import stream_trips_to_gold
 from citylake.tables import CLEANED_TRIPS, DIM_FX, DIM_ZONE, FACT_AIR, FACT_TAXI, GOLD_SCHEMAS
 from tests import builders
 from tests.builders import NOON, gauge, poll, station, taxi_fact, trip
-from tests.support import assert_rows, final_plan, rows_of
+from tests.support import assert_rows, final_plan, rows_of, scans_during, stopped_at_rename
 
 
 def declared_types(warehouse, table):
@@ -118,6 +118,27 @@ def test_full_loads_merges_and_streams_keep_the_same_tables(spark, warehouse, fo
         assert re.search(r"PartitionFilters: \[[^]]*202509", final_plan(stored.where("month = 202509")))
 
 
+def test_a_delivery_is_read_once_and_a_repeated_one_not_at_all(spark, warehouse, folder):
+    builders.raw_trips(trip()).write.parquet((folder / "shipped").path)
+
+    def merge():
+        deliveries.merge_trips(spark.read.parquet((folder / "shipped").path), "late", warehouse)
+
+    assert [scans_during(spark, "shipped", merge) for _ in range(2)] == [1, 0]
+
+
+def test_empty_odd_and_interrupted_deliveries_give_the_fact_of_their_trips(warehouse):
+    odd = [trip(), trip(), trip(at=None), trip(origin=None), trip(at=NOON.replace(year=2002)), trip(fare=None)]
+    with stopped_at_rename(2):
+        deliveries.merge_trips(builders.raw_trips(trip(fare=3.0)), "stopped", warehouse)
+    sent = {"stopped": [trip(fare=3.0)], "empty": [], "undated": [trip(at=None)], "a/b=[1]* 5%": odd}
+    for name, trips in sent.items():
+        assert deliveries.merge_trips(builders.raw_trips(*trips), name, warehouse)
+    cleaned = clean_trips(builders.raw_trips(*(each for trips in sent.values() for each in trips)))
+    assert_rows(warehouse.read(SILVER, CLEANED_TRIPS).drop("delivery", "month"), cleaned)
+    assert_rows(warehouse.read(GOLD, FACT_TAXI).drop("deliveries", "month"), fact_taxi_daily(cleaned))
+
+
 def test_a_late_station_page_splits_a_version_and_a_repeated_one_changes_nothing(warehouse):
     here, there = station(1, {10: "pm25"}), station(1, {10: "pm25"}, latitude=None)
     pages = builders.station_pages([here, station(2, {20: "o3"})], [there, station(3, {})], [here])
