@@ -16,6 +16,9 @@ from citylake.storage.merging import MergedTable, partition_folders, partitions_
 from citylake.storage.warehouse import GOLD, SILVER, Warehouse
 from citylake.tables import FACT_AIR, GOLD_SCHEMAS, STATION_HISTORY, STATION_LISTINGS
 
+# A full load cuts a bucket's month into slices of about this many sensors' days, which bounds what a task must take.
+SENSORS_PER_SLICE = 5_000
+
 _STATE = "location_name string, latitude double, longitude double"
 _LISTING_SCHEMA = f"fetched_at timestamp_ntz, page_id bigint, station_pos int, location_id bigint, {_STATE}"
 _HISTORY_SCHEMA = f"""location_id bigint, version int, {_STATE}, taxi_zone_id bigint,
@@ -31,11 +34,16 @@ def _bucket(warehouse: Warehouse) -> Column:
     return F.pmod(F.hash("location_id"), F.lit(warehouse.station_buckets)).alias(_bucket_column(warehouse))
 
 
+def _layout(warehouse: Warehouse) -> dict[str, Column]:
+    return {_bucket_column(warehouse): _bucket(warehouse), "month": key_month("date_key")}
+
+
 def stored_air_fact(totals: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Station days as they are stored. They keep each pollutant's exact sum and count, so that they can be added to."""
-    rows = air.with_fact_measures(totals)
-    sums = [column for column in totals.columns if column not in air.FACT_COLUMNS]
-    return rows.select(*air.FACT_COLUMNS, *sums, _bucket(warehouse), key_month("date_key").alias("month"))
+    rows, layout = air.with_fact_measures(totals), _layout(warehouse)
+    sums = [column for column in totals.columns if column not in (*air.FACT_COLUMNS, *layout)]
+    missing = {name: value for name, value in layout.items() if name not in totals.columns}
+    return rows.withColumns(missing).select(*air.FACT_COLUMNS, *sums, *layout)
 
 
 def merged_air_fact(warehouse: Warehouse) -> MergedTable:
@@ -50,10 +58,15 @@ def merged_air_fact(warehouse: Warehouse) -> MergedTable:
 
 
 def load_air_fact(readings: DataFrame, sensors: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the fact by that of these readings, and return it as stored."""
-    layout = merged_air_fact(warehouse).partition_by
-    rows = stored_air_fact(air.station_day_totals(readings, sensors), warehouse)
-    return warehouse.replace(GOLD, FACT_AIR, rows.hint("rebalance", *layout), layout)
+    """Replace the fact by that of these readings, and return it as stored.
+
+    One shuffle brings together both a station's sensors and the rows of a file. A sensor has one row per day in it,
+    so the number of sensors tells how large a month can be. A station with very many is spread out by day.
+    """
+    slices = 1 + sensors.count() // (SENSORS_PER_SLICE * warehouse.station_buckets)
+    parts = {**_layout(warehouse), "slice": F.pmod(F.xxhash64("location_id", "date_key"), slices)}
+    rows = stored_air_fact(air.station_day_totals(readings, sensors, **parts).drop("slice"), warehouse)
+    return warehouse.replace(GOLD, FACT_AIR, rows, merged_air_fact(warehouse).partition_by)
 
 
 def merge_readings(readings: DataFrame, sensors: DataFrame, batch: str, warehouse: Warehouse) -> bool:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citylake.functions.air import POLLUTANTS, aqi_from_pm25, null_if_negative
@@ -47,24 +47,32 @@ def sensor_days(readings: DataFrame) -> DataFrame:
     )
 
 
-def station_day_totals(readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Per station and day, each pollutant's exact sum and number of readings. Unlike means, these can be added to."""
+def station_day_totals(readings: DataFrame, sensors: DataFrame, **parts: Column) -> DataFrame:
+    """Per station and day, each pollutant's exact sum and number of readings. Unlike means, these can be added to.
+
+    ``parts`` are further columns, made from ``location_id`` and ``date_key``. The totals are added up part by part, and
+    so can be written by part without another shuffle.
+    """
     by_pollutant = (
         F.when(F.col("parameter") == pollutant, F.col(total)).alias(f"{pollutant}_{total}")
         for pollutant, total in _TOTALS
     )
     days = join_lookup(sensor_days(readings), sensors, "sensor_id").withColumn("date_key", date_key("reading_date"))
-    return add_station_day_totals(days.select(*STATION_DAY, *by_pollutant))
+    if parts:
+        days = days.withColumns(parts).repartition(*parts)
+    return add_station_day_totals(days.select(*parts, *STATION_DAY, *by_pollutant), *parts)
 
 
-def add_station_day_totals(totals: DataFrame) -> DataFrame:
-    """Add up totals that belong to the same station and day.
+def add_station_day_totals(totals: DataFrame, *parts: str) -> DataFrame:
+    """Add up totals that belong to the same station and day, within the ``parts`` that the rows are partitioned by.
 
     The station's one taxi zone is carried as an aggregate, so a query that does not use it never has it worked out.
     """
     names = (f"{pollutant}_{total}" for pollutant, total in _TOTALS)
-    return totals.groupBy("date_key", "location_id").agg(
-        F.max("taxi_zone_id").alias("taxi_zone_id"), *(F.sum(name).alias(name) for name in names)
+    # Given a struct, Spark aggregates by sorting. A write by part needs that sort anyway, so no hash table is added.
+    zone = F.max(F.struct("taxi_zone_id"))["taxi_zone_id"] if parts else F.max("taxi_zone_id")
+    return totals.groupBy(*parts, "location_id", "date_key").agg(
+        zone.alias("taxi_zone_id"), *(F.sum(name).alias(name) for name in names)
     )
 
 

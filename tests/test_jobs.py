@@ -208,6 +208,22 @@ def test_without_readings_the_air_fact_is_stored_empty_with_its_schema(warehouse
     assert warehouse.read(GOLD, FACT_AIR).dtypes == declared_types(warehouse, FACT_AIR)
 
 
+def test_the_stored_air_fact_keeps_repeats_and_null_stations_and_days(warehouse, table):
+    day, schema = NOON.date(), "sensor_id bigint, location_id bigint, taxi_zone_id bigint, parameter string"
+    sensors = table(schema, (1, 9, 4, "pm25"), (2, 9, None, "no2"), (3, None, None, "o3"), (None, 9, 4, "o3"))
+    values = [(1, day, 2.0), (1, day, 2.0), (1, day, 5.0), (2, day, 7.0), (3, day, 1.0), (1, None, 6.0)]
+    readings = table("sensor_id bigint, reading_date date, value double", *values, (None, day, 8.0), (4, day, 8.0))
+    fact = air.load_air_fact(readings, sensors, warehouse)
+    assert_rows(
+        fact.select("date_key", "location_id", "taxi_zone_id", "pm25", "no2", "o3", "pm25_readings", "month"),
+        [
+            (20251015, 9, 4, 3, 7, None, 3, 202510),
+            (20251015, None, None, None, None, 1, None, 202510),
+            (None, 9, 4, 6, None, None, 1, None),
+        ],
+    )
+
+
 def test_questions_without_data_do_not_stop_the_others(warehouse):
     warehouse.replace(GOLD, FACT_TAXI, taxi_fact({"total_trips": 500_000}))
     figures = dict(rows_of(questions.answer_business_questions(warehouse), "metric", "value"))

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from citylake.jobs.air import load_air_fact
 from citylake.jobs.audit import audit_warehouse
 from citylake.joins import HOT_SHARE, SALTS_PER_SLOT, hot_keys
 from citylake.models.sensor_faults import detect_faulty_sensors
@@ -125,6 +126,27 @@ def test_adaptive_execution_can_split_a_hot_sensor_that_was_not_named(spark, rea
         assert "skew=true" in final_plan(enrich_readings(readings, sensors))
 
 
+def test_a_full_air_load_shuffles_and_sorts_once_after_its_join(spark, tiny_data_dir, sensors, warehouse):
+    readings = air.flatten_readings(spark, tiny_data_dir)
+    with settings(spark, NO_BROADCASTS):
+        plan = plans_during(spark, lambda: load_air_fact(readings, sensors, warehouse))[-1]
+    after_join, _, before_join = plan.partition("SortMergeJoin")
+    assert after_join.count("Exchange") == after_join.count("Sort [") == 1
+    assert "HashAggregate" not in after_join
+    assert "partial_sum" in before_join
+
+
+def test_the_month_of_a_station_with_many_sensors_is_spread_over_tasks(spark, table, warehouse, monkeypatch):
+    monkeypatch.setattr("citylake.jobs.air.SENSORS_PER_SLICE", 1)
+    schema = "sensor_id bigint, location_id bigint, taxi_zone_id bigint, parameter string"
+    sensors = table(schema, *((n, 1, 4, "pm25") for n in range(40)))
+    values = ((n, date(2025, 9, day), 2.0) for n in range(40) for day in range(1, 31))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        fact = load_air_fact(table("sensor_id bigint, reading_date date, value double", *values), sensors, warehouse)
+    assert len(fact.inputFiles()) > 3
+    assert_rows(fact.select("date_key", "pm25_readings"), [(20250900 + day, 40) for day in range(1, 31)])
+
+
 @pytest.fixture
 def salted_copies(monkeypatch):
     """Salts joins as on a cluster with 50 task slots, and gives the most rows that this may add to a lookup."""
